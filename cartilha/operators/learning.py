@@ -1,0 +1,102 @@
+"""Scaling, regression and clustering over columns given as SQL expressions.
+
+Fitting runs on the cluster. Only moments and coefficients come back, and they return to the plan
+as expressions, so scoring needs neither a join nor Python.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartilha.functions.sql import literal, named
+from cartilha.session import concurrently
+from cartilha.sources.scratch import checkpointed
+
+# Directions in which standardised inputs vary less than this share count as exact dependence.
+COLLINEARITY = 1e-12
+
+
+@dataclass(frozen=True)
+class Linear:
+    """An intercept and a weight per input."""
+
+    intercept: float
+    weights: Sequence[float]
+
+    def of(self, inputs: Sequence[str]) -> str:
+        """The linear predictor as an expression."""
+        terms = (f"{literal(w)} * ({x})" for w, x in zip(self.weights, inputs, strict=True))
+        return f"({' + '.join([literal(self.intercept), *terms])})"
+
+
+def _vector(inputs: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
+
+
+def standardise(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[str]]:
+    """The row count, and each column in sample standard deviations from its mean; 0 if constant."""
+    moments = [f"struct(avg({c}), stddev_samp({c}), min({c}) < max({c}))" for c in columns]
+    n_rows, *found = rows.selectExpr("count(*)", *moments).collect()[0]
+    return n_rows, [
+        f"(({column} - {literal(mean)}) / {literal(deviation)})" if varies and deviation else "0D"
+        for column, (mean, deviation, varies) in zip(columns, found)
+    ]
+
+
+def squared_distance(point: Sequence[str], centre: Sequence[float]) -> str:
+    """The squared Euclidean distance of a point of expressions from a fixed one."""
+    return " + ".join(f"pow({x} - {literal(c)}, 2)" for x, c in zip(point, centre, strict=True))
+
+
+def fit_least_squares(rows: DataFrame, inputs: Sequence[str], outcome: str) -> Linear:
+    """Ordinary least squares on standardised inputs, from one pass for the normal equations.
+
+    The minimum-norm solution keeps the fitted values exact when inputs are constant or dependent.
+    """
+    terms = {f"x{place}": term for place, term in enumerate(["1D", *inputs, outcome])}
+    pairs = combinations_with_replacement(terms, 2)
+    sums = rows.select(*named(**terms)).selectExpr(*(f"sum({a} * {b})" for a, b in pairs))
+    gram = np.zeros((len(terms), len(terms)))
+    gram[np.triu_indices(len(terms))] = [value or 0.0 for value in sums.collect()[0]]
+    gram += np.triu(gram, 1).T
+    solution = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=COLLINEARITY)[0].tolist()
+    return Linear(solution[0], solution[1:])
+
+
+def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str, n_rows: int, tolerance: float) -> Linear:
+    """Minimise the summed log loss plus half the sum of squared weights; both labels must occur."""
+    examples = rows.select(_vector(inputs), *named(label=f"double({label})"))
+    # MLlib penalises the mean loss, so the penalty is divided by the number of rows too.
+    model = LogisticRegression(
+        regParam=1 / n_rows, standardization=False, tol=tolerance, maxIter=500
+    ).fit(examples)
+    return Linear(model.intercept, model.coefficients.toArray().tolist())
+
+
+def fit_clusters(rows: DataFrame, point: Sequence[str], k: int, starts: int = 4) -> str:
+    """An expression for the number of a row's k-means cluster, from the best of several starts.
+
+    Equal points are fitted as one weighted point, so a crowd of copies cannot hide the others
+    from the seeding.
+    """
+    coordinates = {f"x{place}": expression for place, expression in enumerate(point)}
+    distinct = rows.select(*named(**coordinates)).groupBy(*coordinates).count()
+    examples = checkpointed(distinct.select(_vector(list(coordinates)), "count"))
+
+    def fit(seed: int) -> tuple[int, float, list[np.ndarray]]:
+        model = KMeans(k=k, seed=seed, weightCol="count", initSteps=3, tol=0.01, maxIter=100)
+        fitted = model.fit(examples)
+        filled = np.count_nonzero(fitted.summary.clusterSizes)
+        return -filled, fitted.summary.trainingCost, fitted.clusterCenters()
+
+    fits = concurrently(rows.sparkSession, fit, range(starts))
+    *_, centres = min(fits, key=lambda found: found[:2])
+    distances = (f"struct({squared_distance(point, c)}, {no})" for no, c in enumerate(centres))
+    return f"array_min(array({', '.join(distances)})).col2"

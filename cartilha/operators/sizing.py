@@ -1,0 +1,27 @@
+"""Size checks that choose between a plan for small inputs and one for any input."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Below this many stored bytes per core, a file has too few row groups to occupy the cluster.
+NARROW_BYTES_PER_CORE = 4 * 1024 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the rows' size, which it derives from the size of the input files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_narrow(rows: DataFrame) -> bool:
+    """Whether the input is so small that its scan would leave most cores without work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out by the keys, ahead of work that costs more than this shuffle."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
