@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.metrics import percentage
+from cartilha.functions.metrics import percentage, rounded
 from cartilha.functions.sql import as_rows, literal, named, record
 from cartilha.plans.layers.silver import silver_table
 from cartilha.plans.pupils.records import (
@@ -87,7 +87,7 @@ def variance_components(pupils: DataFrame, year: int = ASSESSMENT_YEAR) -> DataF
         "n_pupils",
         "n_municipalities",
         "n_schools",
-        *(f"round(greatest({part}, 0) / n_pupils, 6) AS {name}" for name, part in parts.items()),
+        *(f"{rounded(f'({part}) / n_pupils', 6)} AS {name}" for name, part in parts.items()),
     )
 
 

@@ -16,6 +16,7 @@ from cartilha.streaming.events import DEFAULT_SENDER, FIELDS, INDICATOR_UPDATE,
 
 log = logging.getLogger(__name__)
 
+SEED = 42
 # The Gold column that each type of event carries as its result.
 RESULT_OF = {
     INDICATOR_UPDATE: "pc_alfabetizado_aeeb_2025",
@@ -71,7 +72,7 @@ def _publish_gold(spark: SparkSession, data_dir: str, queue: Queue | None) -> Qu
     return queue
 
 
-def sample_n(spark: SparkSession, data_dir: str, n: int = 15, seed: int = 42) -> DataFrame:
+def sample_n(spark: SparkSession, data_dir: str, n: int = 15, seed: int = SEED) -> DataFrame:
     """Draw random municipalities that have a result, for spot checks or a trial of the feed."""
     return sample_rows(assessed(municipal_table(spark, data_dir)), n, seed)
 
