@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from cartilha.functions.sql import literal
 
+DELIMITERS = (",", ";", "|", "\t")
 # What may stand between the quotes of a field: anything, with each quote doubled.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
@@ -27,7 +28,7 @@ def has_content(line: str) -> str:
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a file is written: UTF-8 or ISO-8859-1 (by any alias) and a one-character delimiter."""
+    """How a file is written: UTF-8 or ISO-8859-1 (by any alias) and its delimiter."""
 
     charset: str = "UTF-8"
     delimiter: str = ","
@@ -35,8 +36,8 @@ class Dialect:
     def __post_init__(self) -> None:
         if codecs.lookup(self.charset).name not in ("utf-8", "iso8859-1"):
             raise ValueError(f"charset must be UTF-8 or ISO-8859-1, not {self.charset!r}")
-        if len(self.delimiter.encode()) != 1 or self.delimiter in '"\r\n':
-            raise ValueError(f"{self.delimiter!r} cannot be a delimiter")
+        if self.delimiter not in DELIMITERS:
+            raise ValueError(f"delimiter must be one of {DELIMITERS}, not {self.delimiter!r}")
 
     @property
     def _is_utf8(self) -> bool:
@@ -55,7 +56,7 @@ class Dialect:
     def outline(self, text: str) -> str:
         """The line with its quoted fields masked, so that every delimiter left is a real one."""
         closed = literal(f'(?<![^{re.escape(self.delimiter)}])"{_INSIDE_QUOTES}"')
-        return f"""if(contains({text}, '"'), regexp_replace({text}, {closed}, '…'), {text})"""
+        return f"""if(contains({text}, '"'), regexp_replace({text}, {closed}, 'x'), {text})"""
 
     def has_open_quote(self, outline: str) -> str:
         """Whether a field opens a quote that the line does not close."""
@@ -67,6 +68,16 @@ class Dialect:
         bare = f"replace({outline}, {literal(self.delimiter)})"
         return f"(octet_length({outline}) - octet_length({bare}) + 1)"
 
+    def shape(self, text: str) -> str:
+        """The line with its numbers and words cut short, as in ``0;0.0;x;;"x;x"``.
+
+        Quotes and delimiters stay and no field changes type, yet most lines of a file look alike.
+        """
+        words = literal(rf'\p{{Alpha}}\p{{Alpha}}[^{re.escape(self.delimiter)}"]*')
+        # Only a run of more than 18 digits can overflow an integer, so only such a run is kept.
+        digits = literal(r"\d(?:\d{0,17}+(?!\d)|(?<=(\d))(\d+))")
+        return f"regexp_replace(regexp_replace({text}, {words}, 'x'), {digits}, '0$1$2')"
+
     def fields(self, text: str) -> str:
         """The unquoted fields as an array, however many the line has."""
         end = re.escape(self.delimiter)

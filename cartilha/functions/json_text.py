@@ -38,7 +38,7 @@ def object_fields(parsed: str) -> str:
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any kind."""
     parsed = _parse_sealed(text, "STRING", f'"{_SEAL}"')
-    return f"exists(array({parsed}), p -> p.corrupt IS NULL AND get(p.{_SEAL}, 1) <=> '{_SEAL}')"
+    return f"({parsed}.corrupt IS NULL AND get({parsed}.{_SEAL}, 1) <=> '{_SEAL}')"
 
 
 def is_nested(text: str, key: str, value: str) -> str:

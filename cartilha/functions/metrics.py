@@ -1,17 +1,19 @@
 """Formulas that compare results with targets, and the aggregates built on them."""
 
-# Binary arithmetic on percentages is exact to about twelve decimals; beyond this it is noise.
-SIGNIFICANT_DECIMALS = 10
-# The largest magnitude whose sum over any realistic table still fits a 38-digit decimal.
-DECIMAL_LIMIT = 1e12
+# How far binary arithmetic on percentages and scores can land from the decimal result.
+NOISE = 5e-11
+# Figures below this keep their decimals in a double, and their sums fit a 38-digit decimal.
+DECIMAL_LIMIT = 1e9
 
 
 def rounded(value: str, decimals: int) -> str:
     """Round a figure derived from decimal inputs, halves away from zero.
 
-    In binary, 71.005 - 70 is 1.00499999…; dropping that noise first lets it round as on paper.
+    In binary, 71.005 - 70 is 1.00499999…; allowing for that noise lets it round as on paper.
     """
-    return f"round(round({value}, {SIGNIFICANT_DECIMALS}), {decimals})"
+    steps = f"floor((abs({value}) + {NOISE}D) * {10**decimals} + 0.5D)"
+    signed = f"sign({value}) * {steps} / {10**decimals} + 0"
+    return f"if(abs({value}) < {DECIMAL_LIMIT}D, {signed}, round({value}, {decimals}))"
 
 
 def difference(left: str, right: str, decimals: int = 2) -> str:

@@ -25,13 +25,17 @@ def to_integer(text: str, padded: bool = True) -> str:
     return f"CASE WHEN {_is(text, INTEGER, padded)} THEN try_cast({text} AS BIGINT) END"
 
 
+def is_decimal(text: str, padded: bool = True, decimal_comma: bool = False) -> str:
+    """Whether the text is in decimal or exponent notation; ``decimal_comma`` allows ``71,9``."""
+    return _is(text, DECIMAL.format(point="[.,]" if decimal_comma else r"\."), padded)
+
+
 def to_double(text: str, padded: bool = True, decimal_comma: bool = False) -> str:
-    """A finite number in decimal or exponent notation; ``decimal_comma`` also reads ``71,9``."""
-    pattern = DECIMAL.format(point="[.,]" if decimal_comma else r"\.")
+    """A finite number in the notation that :func:`is_decimal` accepts."""
     pointed = f"replace({text}, ',', '.')" if decimal_comma else text
-    value = f"try_cast({pointed} AS DOUBLE)"
-    fits = f"{_is(text, pattern, padded)} AND abs({value}) < double('inf')"
-    return f"CASE WHEN {fits} THEN {value} END"
+    # The remainder keeps a finite number as it is and turns an overflow into NaN.
+    finite = f"nanvl(try_cast({pointed} AS DOUBLE) % double('inf'), NULL)"
+    return f"CASE WHEN {is_decimal(text, padded, decimal_comma)} THEN {finite} END"
 
 
 def to_timestamp(text: str) -> str:

@@ -34,10 +34,10 @@ def as_rows(records: list[str]) -> Column:
     return F.expr(f"inline(array({', '.join(records)}))")
 
 
-def once(expression: str) -> str:
-    """Evaluate a costly expression one time per row, whatever is done with it later.
+def all_present(*columns: str) -> str:
+    """Whether none of the columns is null.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into every
-    place where the filter uses it. It does not push a filter below the generator of a column.
+    Unlike ``dropna``, this reaches the Parquet scan, and the time that Catalyst takes to infer
+    constraints from it does not double with each column.
     """
-    return f"explode_outer(array({expression}))"
+    return "({})".format(" AND ".join(f"{identifier(column)} IS NOT NULL" for column in columns))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.sql import identifier, named
-from cartilha.operators.sizing import broadcast_limit, estimated_bytes
+from cartilha.operators.planning import broadcast_limit, estimated_bytes
 
 
 def lookup(

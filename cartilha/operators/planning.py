@@ -1,9 +1,9 @@
-"""Size checks that choose between a plan for small inputs and one for any input."""
+"""Steering a physical plan: size checks, spreading small inputs, and avoiding repeated work."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this many stored bytes per core, a file has too few row groups to occupy the cluster.
-NARROW_BYTES_PER_CORE = 4 * 1024 * 1024
+NARROW_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,3 +25,13 @@ def is_narrow(rows: DataFrame) -> bool:
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out by the keys, ahead of work that costs more than this shuffle."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def with_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column that is computed one time per row, whatever is done with it later.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into every
+    place where the filter uses it. It does not push a filter below the generator of a column.
+    """
+    computed = rows.selectExpr("*", f"{expression} AS _once")
+    return computed.selectExpr("* EXCEPT (_once)", f"explode_outer(array(_once)) AS {name}")

@@ -15,7 +15,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import named
-from cartilha.session import concurrently
 from cartilha.sources.scratch import checkpointed
 
 # Tasks get this module's code with them, so executors need not have the library installed.
@@ -66,28 +65,33 @@ def _item_sums_on_cluster(groups: DataFrame, items: np.ndarray, difficulty: np.n
     return sums.toArrow().sort_by("item")
 
 
-def fit_difficulties(
-    groups: DataFrame, totals: DataFrame, in_memory_cells: int = IN_MEMORY_CELLS
-) -> DataFrame:
-    """Add ``difficulty`` to ``totals``, which has each ``item`` with its ``n_correct``.
+def fit_difficulties(groups: DataFrame, in_memory_cells: int = IN_MEMORY_CELLS) -> DataFrame:
+    """Each ``item`` with its ``n_answers`` and its ``difficulty``.
 
-    ``groups`` has the ``items`` answered, the ``score`` on them and the ``n`` examinees alike in
-    both. Their number depends on the test's design, and is checked before they are fetched.
+    A group is ``n`` examinees with the same ``items`` and ``score``; ``correct`` counts, per item,
+    those who had it right. How many groups there are depends on the test's design and not on how
+    many sat it. Their size is checked, and if it is large they stay on the cluster.
     """
-    spark = groups.sparkSession
-    steps = [lambda: checkpointed(groups), lambda: totals.toArrow().sort_by("item")]
-    kept, bank = concurrently(spark, lambda step: step(), steps)
+    kept = checkpointed(groups)
+    bank = (
+        kept.selectExpr("n", "inline(arrays_zip(items, correct)) AS (item, correct)")
+        .groupBy("item")
+        .agg(*named(n_answers="sum(n)", n_correct="sum(correct)", n_groups="count(*)"))
+        .toArrow()
+        .sort_by("item")
+    )
     items, correct = bank["item"].to_numpy(), bank["n_correct"].to_numpy()
-    cells = kept.selectExpr("coalesce(sum(size(items) + 1), 0)").collect()[0][0]
-    fetched = kept.toArrow() if cells <= in_memory_cells else None
+    answered = kept.where("size(items) > 0").drop("correct")
+    fetched = answered.toArrow() if bank["n_groups"].to_numpy().sum() <= in_memory_cells else None
 
     def difficulty_step(difficulty: np.ndarray) -> np.ndarray:
         if fetched is None:
-            sums = _item_sums_on_cluster(kept, items, difficulty)
+            sums = _item_sums_on_cluster(answered, items, difficulty)
         else:
             sums = _item_sums(fetched, items, difficulty)
         surplus = sums["expected"].to_numpy() - correct - difficulty
         return surplus / (sums["variance"].to_numpy() + 1)
 
     difficulty = _damped_newton(np.zeros(len(items)), difficulty_step)
-    return spark.createDataFrame(bank.append_column("difficulty", pa.array(difficulty)))
+    fitted = bank.select(["item", "n_answers"]).append_column("difficulty", pa.array(difficulty))
+    return groups.sparkSession.createDataFrame(fitted)

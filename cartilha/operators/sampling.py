@@ -7,6 +7,12 @@ from cartilha.functions.sql import named
 _UNIFORM_BITS = 52
 
 
+def exponential(*keys: str) -> str:
+    """A standard exponential variate hashed from the keys, and so the same on every attempt."""
+    bits = f"shiftrightunsigned(xxhash64({', '.join(keys)}), {64 - _UNIFORM_BITS})"
+    return f"-ln(({bits} + 0.5D) / {2**_UNIFORM_BITS})"
+
+
 def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """Draw ``n`` rows without replacement, each with the same chance, exact copies included.
 
@@ -15,8 +21,7 @@ def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     alike, so each distinct row draws its copies' times in order: while ``k`` copies are left, the
     next comes after an exponential wait divided by ``k``. No more than ``n`` of them can win.
     """
-    hashed = f"shiftrightunsigned(xxhash64({seed}L, _text, turn), {64 - _UNIFORM_BITS})"
-    wait = f"-ln(({hashed} + 0.5D) / {2**_UNIFORM_BITS}) / (_copies - turn + 1)"
+    wait = f"{exponential(f'{seed}L', '_text', 'turn')} / (_copies - turn + 1)"
     return (
         rows.groupBy(*rows.columns)
         .agg(*named(_copies="count(*)"))

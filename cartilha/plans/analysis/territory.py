@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import difference, ratio, total, weighted_mean
-from cartilha.functions.sql import as_rows, named, record
+from cartilha.functions.sql import all_present, as_rows, named, record
 from cartilha.operators.grouping import roll_up
 from cartilha.plans.layers.gold import municipal_table
 from cartilha.plans.layers.silver import LEVEL_SHARES, silver_table
@@ -51,7 +51,7 @@ def by_territory(municipalities: DataFrame, schools: DataFrame) -> DataFrame:
 
 def levels_by_state(municipalities: DataFrame) -> DataFrame:
     """Each state's enrolment-weighted share of pupils at, and at or below, each level."""
-    complete = municipalities.where(f"{PUPILS} > 0").dropna(subset=LEVEL_SHARES)
+    complete = municipalities.where(f"{PUPILS} > 0 AND {all_present(*LEVEL_SHARES)}")
     means = {share: weighted_mean(share, PUPILS) for share in LEVEL_SHARES}
     states = complete.groupBy("co_uf").agg(*named(n="count(*)", **means))
     levels = [

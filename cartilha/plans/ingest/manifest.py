@@ -77,9 +77,9 @@ def load_source(
     checked = Observation()
     records = delivery.records(source).observe(checked, *named(n_bad="count(reason)"))
 
-    def require_sound_records() -> None:
+    def require_sound_records(n_rows: int) -> None:
         if checked.get["n_bad"]:
-            raise LoadError(f"bad records: {checked.get['n_bad']}")
+            raise LoadError(f"bad records: {checked.get['n_bad']} of {n_rows}")
 
     rows = parse_records(records, source.dialect, layout)
     return warehouse.replace("bronze", source.name, rows, require_sound_records)

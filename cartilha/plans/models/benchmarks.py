@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.sql import named
+from cartilha.functions.sql import all_present, named
 from cartilha.operators.joins import lookup
-from cartilha.operators.learning import fit_least_squares, standardise
 from cartilha.operators.neighbours import nearest_neighbours
+from cartilha.operators.regression import fit_least_squares, standardise
 from cartilha.plans.models.features import CONTEXT, RESULT, municipality_features
 from cartilha.sources.scratch import checkpointed
 
+_COLUMNS = ["co_municipio", RESULT, *CONTEXT]
+
 
 def adjust_for_context(features: DataFrame) -> DataFrame:
     """Each result beside its least-squares prediction from the school context."""
-    rows = checkpointed(features.select("co_municipio", RESULT, *CONTEXT).dropna())
+    rows = checkpointed(features.select(*_COLUMNS).where(all_present(RESULT, *CONTEXT)))
     _, context = standardise(rows, CONTEXT)
     expected = fit_least_squares(rows, context, RESULT).of(context)
     verdict = named(expected_result=expected, residual=f"{RESULT} - expected_result")
@@ -21,7 +23,7 @@ def adjust_for_context(features: DataFrame) -> DataFrame:
 
 def find_peers(features: DataFrame, peers: int = 5) -> DataFrame:
     """Each municipality's nearest others by standardised school context, from any state."""
-    rows = checkpointed(features.select("co_municipio", RESULT, *CONTEXT).dropna(subset=CONTEXT))
+    rows = checkpointed(features.select(*_COLUMNS).where(all_present(*CONTEXT)))
     _, context = standardise(rows, CONTEXT)
     axes = {f"z_{column}": scaled for column, scaled in zip(CONTEXT, context)}
     points = rows.select(RESULT, *named(id="co_municipio", **axes))

@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.sql import named
-from cartilha.operators.learning import fit_clusters, squared_distance, standardise
+from cartilha.functions.sql import all_present, named
+from cartilha.operators.clustering import fit_clusters, squared_distance
 from cartilha.operators.ordering import Rank, with_position, with_ranks
+from cartilha.operators.regression import standardise
 from cartilha.plans.layers.census import FACILITIES
 from cartilha.plans.models.features import CONTEXT, RESULT, municipality_features
 from cartilha.sources.scratch import checkpointed
@@ -22,7 +23,7 @@ def cluster_by_vulnerability(features: DataFrame, profiles: int = PROFILES) -> D
     A municipality with a missing input is listed without a cluster.
     """
     inputs = [RESULT, *CONTEXT]
-    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in inputs)
+    is_complete = all_present(*inputs)
     rows = checkpointed(features.select("co_municipio", *inputs, *named(is_complete=is_complete)))
     complete = rows.where("is_complete")
     n_rows, point = standardise(complete, inputs)
@@ -54,7 +55,7 @@ def prioritise(features: DataFrame, weights: Mapping[str, int] = PRIORITY_WEIGHT
     index = f"round(({' + '.join(FACILITIES)}) / {len(FACILITIES)}, 5) AS facility_index"
     known = features.selectExpr("co_municipio", "gap_meta_2025", "evolucao_2023_2025", index)
     ranked = with_ranks(
-        known.dropna(),
+        known.where(all_present(*known.columns)),
         gap_rank=Rank("gap_meta_2025"),
         progress_rank=Rank("evolucao_2023_2025"),
         facility_rank=Rank("facility_index"),

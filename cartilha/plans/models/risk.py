@@ -2,17 +2,17 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.sql import literal, named
-from cartilha.operators.learning import fit_logistic, standardise
+from cartilha.functions.sql import all_present, named
+from cartilha.operators.regression import fit_logistic, standardise
 from cartilha.plans.models.features import CONTEXT, TRACK_RECORD, municipality_features
-from cartilha.session import concurrently
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import report_table
 
 FOLDS = 5
+# A probability needs fewer digits than a reported coefficient, which saves a pass or two.
+RISK_TOLERANCE = 0.05
 INPUTS = [*TRACK_RECORD, *CONTEXT]
 
 
@@ -38,8 +38,8 @@ _PREDICTORS = {
 def predict_risk(features: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each municipality's probability of missing, from a logistic model of the other folds.
 
-    Even the means that fill in missing inputs come from the other folds' labelled rows, so a
-    municipality's own 2025 outcome cannot reach its risk.
+    A missing input counts as 0 and has a flag of its own. Nothing is imputed or scaled from the
+    data, so a municipality's own 2025 outcome cannot reach its risk by any route.
     """
     rows = checkpointed(
         features.select(
@@ -48,28 +48,18 @@ def predict_risk(features: DataFrame, folds: int = FOLDS) -> DataFrame:
             *named(fold=f"int(pmod(co_municipio, {folds}))", **_PREDICTORS),
         )
     )
-    labelled = rows.where("missed_target IS NOT NULL")
-    columns = ["int(missed_target)", *_PREDICTORS]
-    tallies = ", ".join(f"array(count({c}), coalesce(sum({c}), 0D))" for c in columns)
-    tally_of = dict(labelled.groupBy("fold").agg(*named(tally=f"array({tallies})")).collect())
-
-    def risk(fold: int) -> str:
-        others = [tally for other, tally in sorted(tally_of.items()) if other != fold]
-        if not others:
-            return "0.5D"
-        (n_rows, n_missed), *sums = np.sum(others, axis=0).tolist()
-        if n_missed in (0, n_rows):
-            return literal((n_missed + 1) / (n_rows + 2))
-        filled = [
-            f"coalesce({name}, {literal(total / count)})" if count else "0D"
-            for name, (count, total) in zip(_PREDICTORS, sums)
-        ]
-        model = fit_logistic(labelled.where(f"fold != {fold}"), filled, "missed_target", n_rows, 1e-6)
-        return f"1 / (1 + exp(-{model.of(filled)}))"
-
-    risks = concurrently(features.sparkSession, risk, range(folds))
-    cases = " ".join(f"WHEN {fold} THEN {formula}" for fold, formula in enumerate(risks))
-    return rows.selectExpr("co_municipio", "fold", "missed_target", f"CASE fold {cases} END AS risk")
+    inputs = [term for x in _PREDICTORS for term in (f"coalesce({x}, 0)", f"int({x} IS NULL)")]
+    models = fit_logistic(
+        rows.where("missed_target IS NOT NULL"),
+        inputs,
+        "missed_target",
+        subsets=[f"fold != {fold}" for fold in range(folds)],
+        penalise_intercept=True,
+        tolerance=RISK_TOLERANCE,
+    )
+    margin = " ".join(f"WHEN {fold} THEN {model.of(inputs)}" for fold, model in enumerate(models))
+    risk = f"1 / (1 + exp(-CASE fold {margin} END)) AS risk"
+    return rows.selectExpr("co_municipio", "fold", "missed_target", risk)
 
 
 def odds_ratios(features: DataFrame) -> DataFrame:
@@ -77,12 +67,13 @@ def odds_ratios(features: DataFrame) -> DataFrame:
 
     A unit ridge penalty makes the fit unique. Unless both outcomes occur, there are no rows.
     """
-    rows = checkpointed(features.select(*INPUTS, "missed_target").dropna())
-    n_rows, (*inputs, label) = standardise(rows, [*INPUTS, "int(missed_target)"])
+    used = [*INPUTS, "missed_target"]
+    rows = checkpointed(features.select(*used).where(all_present(*used)))
     terms = []
-    if label != "0D":
-        model = fit_logistic(rows, inputs, "missed_target", n_rows, 1e-14)
-        coefficients = zip(["intercept", *INPUTS], [model.intercept, *model.weights])
+    if rows.selectExpr("min(missed_target) < max(missed_target)").collect()[0][0]:
+        n_rows, inputs = standardise(rows, INPUTS)
+        (model,) = fit_logistic(rows, inputs, "missed_target")
+        coefficients = zip(["intercept", *INPUTS], model.coefficients)
         terms = [(term, n_rows, math.exp(coefficient)) for term, coefficient in coefficients]
     return report_table(rows.sparkSession, terms, "term string, n_rows bigint, odds_ratio double")
 

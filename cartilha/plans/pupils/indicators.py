@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import percentage, total
-from cartilha.functions.sql import literal, named
+from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.grouping import stack
 from cartilha.plans.layers.silver import silver_table
 from cartilha.plans.pupils.records import (
@@ -71,7 +71,7 @@ def compare_with_published(pupils: DataFrame, results: DataFrame) -> DataFrame:
     """Recomputed and published results side by side, for every key that either has."""
     recomputed = network_results(pupils).withColumnRenamed("pc_aluno_alfabetizado", "recomputed")
     published = (
-        results.dropna(subset=_NETWORK_KEY)
+        results.where(all_present(*_NETWORK_KEY))
         .groupBy(*_NETWORK_KEY)
         .agg(*named(published="avg(pc_aluno_alfabetizado)", n_published="count(*)"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import percentage, rounded
-from cartilha.functions.sql import as_rows, literal, named, record
+from cartilha.functions.sql import all_present, as_rows, literal, named, record
 from cartilha.plans.layers.silver import silver_table
 from cartilha.plans.pupils.records import (
     MEAN_SCORE,
@@ -60,7 +60,7 @@ def variance_components(pupils: DataFrame, year: int = ASSESSMENT_YEAR) -> DataF
     nesting = ["co_uf", "co_municipio", "co_entidade"]
     groups = (
         pupils.where(f"nu_ano_avaliacao = {year} AND scored")
-        .dropna(subset=nesting)
+        .where(all_present(*nesting))
         .groupingSets([nesting, nesting[:2], nesting[:1]], *nesting)
         .agg(*named(n="count(*)", squares="var_pop(vl_proficiencia_lp) * count(*)"))
     )

@@ -4,23 +4,27 @@ A booklet has two blocks of questions, and a pupil's answers to a block are one
 character per position. A text that is cut short gives no answer at the positions it lacks.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import pearson, ratio
-from cartilha.functions.sql import as_rows, named, record
+from cartilha.functions.sql import all_present, as_rows, named, record
 from cartilha.operators.joins import lookup
+from cartilha.operators.planning import is_narrow, over_all_cores
 from cartilha.operators.rasch import fit_difficulties
-from cartilha.operators.sizing import is_narrow, over_all_cores
+from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import typed_bronze_table
 
 BLOCKS = (1, 2)
 BLANK = "."
+_BLOCK = ["nu_ano_avaliacao", "co_bloco"]
 
 
 def answer_key(items: DataFrame) -> DataFrame:
     """The distinct, complete key entries. An annulled question has no right answer and is out."""
     columns = ["co_item", "nu_ano_avaliacao", "co_bloco", "nu_posicao", "tx_gabarito"]
-    return items.select(*columns).dropna().distinct()
+    return items.select(*columns).where(all_present(*columns)).distinct()
 
 
 def _spread(pupils: DataFrame) -> DataFrame:
@@ -34,8 +38,9 @@ def marked_answers(pupils: DataFrame, key: DataFrame) -> DataFrame:
     sheets = [record(co_bloco=f"co_bloco_{b}", answers=f"tx_resposta_bloco_{b}") for b in BLOCKS]
     return (
         pupils.select("nu_ano_avaliacao", "vl_proficiencia_lp", as_rows(sheets))
-        .join(key, ["nu_ano_avaliacao", "co_bloco"])
-        .where("nu_posicao BETWEEN 1 AND length(answers)")
+        .selectExpr("*", "length(answers) AS n_given")
+        .join(key, _BLOCK)
+        .where("nu_posicao BETWEEN 1 AND n_given")
         .selectExpr(
             "co_item",
             "vl_proficiencia_lp",
@@ -68,9 +73,15 @@ def question_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def score_groups(pupils: DataFrame, key: DataFrame) -> DataFrame:
-    """Count the pupils who answered the same questions and got the same number right."""
-    blocks = key.where("nu_posicao >= 1").groupBy("nu_ano_avaliacao", "co_bloco")
-    entries = blocks.agg(*named(entries="collect_list(struct(co_item, nu_posicao, tx_gabarito))"))
+    """Count the pupils who answered the same questions and got the same number right.
+
+    Each group has its ``items`` and, for each of them, how many of its pupils had it ``correct``.
+    A pupil is marked within the row, against the keys of both blocks, so no answer is shuffled.
+    """
+    entry = "struct(co_item, nu_posicao, nullif(tx_gabarito, '') AS right_answer)"
+    blocks = key.where("nu_posicao >= 1").groupBy(*_BLOCK)
+    entries = checkpointed(blocks.agg(*named(entries=f"collect_list({entry})")))
+    longest = entries.selectExpr("coalesce(max(size(entries)), 1)").collect()[0][0]
 
     def with_entries(rows: DataFrame) -> DataFrame:
         for b in BLOCKS:
@@ -78,33 +89,31 @@ def score_groups(pupils: DataFrame, key: DataFrame) -> DataFrame:
             rows = lookup(rows, table, ["nu_ano_avaliacao", f"co_bloco_{b}"])
         return rows
 
-    def answered(b: int) -> str:
-        return f"filter(coalesce(entries_{b}, array()), e -> e.nu_posicao <= length_{b})"
-
-    def n_right(b: int) -> str:
-        right = f"substring(tx_resposta_bloco_{b}, e.nu_posicao, 1) = e.tx_gabarito"
-        return f"size(filter({answered(b)}, e -> {right}))"
-
-    lengths = {f"length_{b}": f"length(tx_resposta_bloco_{b})" for b in BLOCKS}
+    marks, tallies = {}, []
+    for b, place in product(BLOCKS, range(longest)):
+        asked, mark = f"get(entries_{b}, {place})", f"right_{b}_{place}"
+        reached = f"{asked}.nu_posicao <= n_given_{b}"
+        answer = f"substring(tx_resposta_bloco_{b}, {asked}.nu_posicao, 1)"
+        marks[mark] = f"if({reached} AND {answer} = {asked}.right_answer, 1, 0)"
+        tallies.append(f"CASE WHEN {reached} THEN struct({asked}.co_item AS item, {mark} AS n) END")
+    lengths = {f"n_given_{b}": f"length(tx_resposta_bloco_{b})" for b in BLOCKS}
     booklet = ["nu_ano_avaliacao", *(f"co_bloco_{b}" for b in BLOCKS), *lengths]
     groups = (
         with_entries(pupils.select("*", *named(**lengths)))
-        .groupBy(*booklet, *named(score=" + ".join(map(n_right, BLOCKS))))
-        .agg(*named(n="count(*)"))
+        .select(*booklet, *named(**marks))
+        .groupBy(*booklet, *named(score=" + ".join(marks)))
+        .agg(*named(n="count(*)", **{mark: f"sum({mark})" for mark in marks}))
+    )
+    return (
+        with_entries(groups)
+        .selectExpr("score", "n", f"array_compact(array({', '.join(tallies)})) AS tallies")
+        .selectExpr("tallies.item AS items", "tallies.n AS correct", "score", "n")
     )
-    questions = f"concat({', '.join(map(answered, BLOCKS))}).co_item"
-    return with_entries(groups).selectExpr(f"{questions} AS items", "score", "n")
 
 
 def question_difficulties(pupils: DataFrame, items: DataFrame) -> DataFrame:
     """Each answered question's Rasch difficulty, and an average pupil's chance on it."""
-    key, pupils = answer_key(items), _spread(pupils)
-    totals = (
-        marked_answers(pupils, key)
-        .groupBy(*named(item="co_item"))
-        .agg(*named(n_answers="count(*)", n_correct="sum(correct)"))
-    )
-    return fit_difficulties(score_groups(pupils, key), totals).selectExpr(
+    return fit_difficulties(score_groups(_spread(pupils), answer_key(items))).selectExpr(
         "item AS co_item", "n_answers", "difficulty", "1 / (1 + exp(difficulty)) AS p_average"
     )
 

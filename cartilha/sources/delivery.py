@@ -18,11 +18,10 @@ from cartilha.functions.csv_text import (
     without_byte_order_mark,
     without_carriage_return,
 )
-from cartilha.functions.parsing import to_double, to_integer
-from cartilha.functions.sql import identifier, literal, named, once
-from cartilha.operators.conform import convert
+from cartilha.functions.parsing import is_decimal, to_double, to_integer
+from cartilha.functions.sql import identifier, literal, named
 from cartilha.operators.joins import lookup
-from cartilha.operators.sizing import broadcast_limit, is_narrow, over_all_cores
+from cartilha.operators.planning import broadcast_limit, is_narrow, over_all_cores, with_once
 from cartilha.sources.landing import path_matches
 from cartilha.sources.layouts import Layout
 from cartilha.sources.scratch import checkpointed
@@ -60,6 +59,20 @@ def _per_source(sources: Sequence[CsvSource], expression: Callable[[CsvSource],
     return f"CASE {' '.join(cases)} END"
 
 
+def _checked(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
+    """Add each line's number of fields, ``n_found``, and the first ``reason`` to reject it."""
+    outline = _per_source(sources, lambda s: s.dialect.outline("line"))
+    is_open = _per_source(sources, lambda s: s.dialect.has_open_quote("outline"))
+    count = _per_source(sources, lambda s: s.dialect.field_count("outline"))
+    outlined = lines.selectExpr("*", f"{outline} AS outline")
+    counted = with_once(outlined, "n_found", f"CASE WHEN decodes AND NOT {is_open} THEN {count} END")
+    return counted.selectExpr(
+        "*",
+        "CASE WHEN NOT decodes THEN 'bad_encoding' WHEN n_found IS NULL THEN 'open_quote'"
+        " WHEN n_found != n_expected THEN 'field_count' END AS reason",
+    )
+
+
 class Delivery:
     """The landing lines of some CSV sources, with the first line of each file looked up once."""
 
@@ -81,36 +94,9 @@ class Delivery:
     def records(self, *sources: CsvSource) -> DataFrame:
         """Every record of the given sources, by default all, with ``reason`` set if it is bad."""
         sources = sources or self.sources
-        lines = self._lines_of(sources).where(has_content("line_bytes"))
-        if self._narrow:
-            lines = over_all_cores(lines, "file_path", "line_no")
-        files = self._files.select("file_path", "table_name", "header_line_no", "n_expected")
-        if self._extent.index_bytes <= broadcast_limit(lines.sparkSession):
-            files = F.broadcast(files)
-
-        line = without_carriage_return("line_bytes")
-        text = _per_source(sources, lambda s: s.dialect.decode(line))
-        decodes = _per_source(sources, lambda s: s.dialect.decodes("line_bytes"))
-        outline = _per_source(sources, lambda s: s.dialect.outline("text"))
-        is_open = _per_source(sources, lambda s: s.dialect.has_open_quote("outline"))
-        count = _per_source(sources, lambda s: s.dialect.field_count("outline"))
-        return (
-            lookup(lines, files, ["file_path"], "inner")
-            .where("NOT line_no <=> header_line_no")
-            .selectExpr("*", f"{text} AS text")
-            .selectExpr("*", f"{once(outline)} AS outline")
-            .selectExpr("*", f"CASE WHEN {decodes} AND NOT {is_open} THEN {count} END AS n_found")
-            .selectExpr(
-                "file_path",
-                "line_no",
-                "table_name",
-                f"CASE WHEN NOT {decodes} THEN 'bad_encoding'"
-                " WHEN n_found IS NULL THEN 'open_quote'"
-                " WHEN n_found != n_expected THEN 'field_count' END AS reason",
-                "n_expected",
-                "n_found",
-                "text",
-            )
+        text = _per_source(sources, lambda s: s.dialect.decode("binary(line)"))
+        return _checked(self._record_lines(sources), sources).selectExpr(
+            "file_path", "line_no", "table_name", "reason", "n_expected", "n_found", f"{text} AS text"
         )
 
     def column_names(self) -> DataFrame:
@@ -124,26 +110,46 @@ class Delivery:
     def column_profile(self) -> DataFrame:
         """In one pass over all records, each column's narrowest type and each source's faults.
 
-        A row describes a column, or else, where ``reason`` is set, counts bad records.
+        A row describes a column, or else, where ``reason`` is set, counts bad records. Lines are
+        counted by shape first, so that only the distinct shapes are checked and cut into cells.
         """
-        fields = _per_source(self.sources, lambda s: s.dialect.fields("text"))
-        cells = self.records().selectExpr(
+        shape = _per_source(self.sources, lambda s: s.dialect.shape("line"))
+        fields = _per_source(self.sources, lambda s: s.dialect.fields("line"))
+        alike = ["table_name", "n_expected", "decodes", *named(line=shape)]
+        shapes = self._record_lines(self.sources).groupBy(*alike).count()
+        cells = _checked(shapes, self.sources).selectExpr(
             "table_name",
             "reason",
+            "count",
             f"posexplode_outer(CASE WHEN reason IS NULL THEN {fields} END) AS (position, cell)",
         )
         breadth = (
-            f"CASE WHEN cell = '' THEN NULL WHEN {to_integer('cell')} IS NOT NULL THEN 1"
-            f" WHEN {to_double('cell')} IS NOT NULL THEN 2 ELSE 3 END"
+            f"CASE WHEN cell = '' THEN NULL WHEN cell = '0' OR {to_integer('cell')} IS NOT NULL"
+            f" THEN 1 WHEN {is_decimal('cell')} THEN 2 ELSE 3 END"
         )
         return cells.groupBy("table_name", "reason", *named(column_no="position + 1")).agg(
             *named(
                 inferred_type=f"elt(coalesce(max({breadth}), 3), 'bigint', 'double', 'string')",
-                n_values="count_if(cell != '')",
-                n_records="count(*)",
+                n_values="sum(if(cell != '', count, 0))",
+                n_records="sum(count)",
             )
         )
 
+    def _record_lines(self, sources: Sequence[CsvSource]) -> DataFrame:
+        lines = self._lines_of(sources).where(has_content("line_bytes"))
+        if self._narrow:
+            lines = over_all_cores(lines, "file_path", "line_no")
+        files = self._files.drop("names")
+        if self._extent.index_bytes <= broadcast_limit(lines.sparkSession):
+            files = F.broadcast(files)
+        decodes = _per_source(sources, lambda s: s.dialect.decodes("line_bytes"))
+        # Quotes, delimiters and digits are ASCII in either charset, so ``line`` is not decoded.
+        return (
+            lookup(lines, files, ["file_path"], "inner")
+            .where("NOT line_no <=> header_line_no")
+            .select("*", *named(decodes=decodes, line=f"string({without_carriage_return('line_bytes')})"))
+        )
+
     def _lines_of(self, sources: Sequence[CsvSource]) -> DataFrame:
         return self._lines.where(" OR ".join(source.owns_file for source in sources))
 
@@ -175,11 +181,16 @@ def parse_records(records: DataFrame, dialect: Dialect, layout: Layout, *extra:
     A field that is empty, unfit for its type or missing from a narrow file is null, and the
     surplus of a wide file is dropped.
     """
-    texts = ", ".join(f"field_{position} STRING" for position in range(len(layout)))
+    names = [identifier(name) for name in layout]
+    texts = ", ".join(f"{name} STRING" for name in names)
     options = f"""map('sep', {literal(dialect.delimiter)}, 'escape', '"', 'emptyValue', '')"""
-    split = records.selectExpr("*", f"from_csv(text, {literal(texts)}, {options}) AS fields")
+    # One cast of the whole struct compiles to small methods, which the JVM optimises; a cast per
+    # column of a wide file does not. Doubles stay text here, as that cast would let NaN through.
+    kinds = ["string" if kind == "double" else kind for kind in layout.values()]
+    struct = ", ".join(f"{name}: {kind}" for name, kind in zip(names, kinds))
+    fields = f"try_cast(from_csv(text, {literal(texts)}, {options}) AS STRUCT<{struct}>)"
     columns = [
-        f"{convert(f'fields.field_{position}', 'string', kind)} AS {identifier(name)}"
-        for position, (name, kind) in enumerate(layout.items())
+        f"{to_double(f'fields.{name}') if kind == 'double' else f'fields.{name}'} AS {name}"
+        for name, kind in zip(names, layout.values())
     ]
-    return split.selectExpr(*columns, *extra)
+    return with_once(records, "fields", fields).selectExpr(*columns, *extra)

@@ -1,10 +1,13 @@
 """Paths on any file system that Spark can reach."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from cartilha.functions.sql import named
+
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
@@ -57,6 +60,21 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex[:12]}")
 
+    def fill(self, rows: DataFrame, verify: Callable[[int], None] | None = None) -> int:
+        """Write the rows here as Parquet and give their number, counted on the way.
+
+        ``verify`` is given that number. If it raises, or the write fails, nothing is left behind.
+        """
+        written = Observation()
+        try:
+            rows.observe(written, *named(n_rows="count(*)")).write.parquet(self.path)
+            if verify:
+                verify(written.get["n_rows"])
+        except Exception:
+            self.remove()
+            raise
+        return written.get["n_rows"]
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

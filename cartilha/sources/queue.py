@@ -6,9 +6,9 @@ stand in for this source.
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.sql import named
+from cartilha.operators.planning import is_narrow, over_all_cores
 from cartilha.sources import layouts
 from cartilha.sources.files import Location, OwnFolder, file_stream
 
@@ -33,7 +33,8 @@ class Queue:
 
     def read(self) -> DataFrame:
         """Every delivery so far, as a batch."""
-        return self.spark.read.schema(SCHEMA).parquet(self.location.path, recursiveFileLookup=True)
+        stored = self._scan()
+        return over_all_cores(stored, "message_id") if is_narrow(stored) else stored
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The deliveries as a stream, in batches of ``max_files`` or else sized to the cluster."""
@@ -41,7 +42,8 @@ class Queue:
         if self.location.is_file():
             # A file stream takes a folder or a glob, so a single file is named by a glob.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return file_stream(self.spark, max_files).schema(SCHEMA).parquet(path)
+        arriving = file_stream(self.spark, max_files).schema(SCHEMA).parquet(path)
+        return over_all_cores(arriving, "message_id") if is_narrow(self._scan()) else arriving
 
     def publish(self, messages: DataFrame) -> int:
         """Append the messages, all or none, and give their number.
@@ -49,14 +51,15 @@ class Queue:
         They are written to a folder that consumers ignore, counted there, and only then shown.
         """
         staged = OwnFolder(self.location, "_messages")
-        offered = Observation()
-        try:
-            messages.observe(offered, *named(n="count(*)")).write.parquet(staged.path)
-            n_published = self.spark.read.schema(SCHEMA).parquet(f"{staged.path}/*").count()
-            if n_published != offered.get["n"]:
-                raise PublishError(f"stored {n_published} of {offered.get['n']} messages")
-        except Exception:
-            staged.remove()
-            raise
+
+        def require_all(n_offered: int) -> None:
+            n_stored = self.spark.read.schema(SCHEMA).parquet(f"{staged.path}/*").count()
+            if n_stored != n_offered:
+                raise PublishError(f"stored {n_stored} of {n_offered} messages")
+
+        n_published = staged.fill(messages, require_all)
         staged.rename(self.location / staged.path.rpartition("/_")[2])
         return n_published
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(SCHEMA).parquet(self.location.path, recursiveFileLookup=True)

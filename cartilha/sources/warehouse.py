@@ -16,10 +16,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartilha.functions.sql import identifier, literal, named
+from cartilha.functions.sql import identifier, literal
 from cartilha.sources.files import Location, OwnFolder
 from cartilha.sources.scratch import scratch_folder
 
@@ -79,7 +79,7 @@ class Warehouse:
         return rows
 
     def replace(
-        self, layer: str, table: str, rows: DataFrame, verify: Callable[[], None] | None = None
+        self, layer: str, table: str, rows: DataFrame, verify: Callable[[int], None] | None = None
     ) -> Stored:
         """Replace the table's rows and schema whole.
 
@@ -88,14 +88,7 @@ class Warehouse:
         folder = self.root / f"{layer}/{table}"
         numbers = [int(found[1]) for found in map(_VERSION.fullmatch, folder.names()) if found]
         version = OwnFolder(folder, f"v{max(numbers, default=0) + 1:08d}")
-        written = Observation()
-        try:
-            rows.observe(written, *named(n_rows="count(*)")).write.parquet(version.path)
-            if verify:
-                verify()
-        except Exception:
-            version.remove()
-            raise
+        n_rows = version.fill(rows, verify)
         (version / _PUBLISHED).touch()
         self._register(layer, table, version, rows.schema)
 
@@ -103,7 +96,7 @@ class Warehouse:
         own_versions.append(version)
         if len(own_versions) > _VERSIONS_KEPT:
             own_versions.pop(0).remove()
-        stored = Stored(self.name(layer, table), written.get["n_rows"], self._scan(version))
+        stored = Stored(self.name(layer, table), n_rows, self._scan(version))
         log.info("replaced %s: %d rows", stored.name, stored.n_rows)
         return stored
 
@@ -114,14 +107,19 @@ class Warehouse:
         self._register(layer, table, folder, schema)
         return folder
 
-    def append_batch(self, layer: str, table: str, rows: DataFrame, batch_no: int) -> None:
-        """Append a numbered batch, all or nothing. A number already stored is skipped."""
-        folder = self.append_only(layer, table, rows.schema)
+    def append_batch(self, layer: str, table: str, rows: DataFrame, batch_no: int) -> int:
+        """Add a numbered batch to an append-only table, all or nothing, and give its row count.
+
+        A number that the table already has is not stored again.
+        """
+        folder = self.root / f"{layer}/{table}/{_APPEND_ONLY}"
         batch = folder / f"batch-{batch_no:08d}"
-        if not batch.exists():
-            hidden = OwnFolder(folder, "_staged")
-            rows.write.parquet(hidden.path)
-            hidden.rename(batch)
+        if batch.exists():
+            return self._scan(batch).count()
+        hidden = OwnFolder(folder, "_staged")
+        n_rows = hidden.fill(rows)
+        hidden.rename(batch)
+        return n_rows
 
     def progress_folder(self, layer: str, table: str) -> str:
         """Where the stream that feeds a table keeps its offsets and state."""

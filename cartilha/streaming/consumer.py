@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.sql import named
 from cartilha.operators.grouping import stack
+from cartilha.session import concurrently
 from cartilha.sources.queue import Queue
 from cartilha.sources.tables import report_table
 from cartilha.sources.warehouse import Warehouse
 from cartilha.streaming import sinks
-from cartilha.streaming.events import event_rows, quarantine_rows
+from cartilha.streaming.events import event_rows, parse, quarantine_rows
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ QUARANTINE = ("bronze", "eventos_quarentena")
 MAX_FILES = 50
 WAIT_SECONDS = 30
 _RETRY_SECONDS = 2
+_ROWS_OF = {EVENTS: event_rows, QUARANTINE: quarantine_rows}
 
 
 class Consumed(NamedTuple):
@@ -40,24 +42,33 @@ class Consumed(NamedTuple):
 def consume(messages: DataFrame, warehouse: Warehouse, wait_seconds: float = 0) -> Consumed:
     """Store the waiting messages of a stream and stop. If none wait, give them ``wait_seconds``.
 
-    Each table has its own exactly-once sink and progress, so a crash between the two writes
-    neither loses nor repeats a row in either.
+    A batch is parsed once for both tables, and counts as consumed only when both have it. If a
+    crash repeats it, a table that already has that batch skips it.
     """
-    events = event_rows(messages).observe("appended", *named(n="count(*)"))
-    rejects = quarantine_rows(messages)
+    parsed = parse(messages)
+    for table, rows_of in _ROWS_OF.items():
+        warehouse.append_only(*table, rows_of(parsed).schema)
+
+    def store(batch: DataFrame, batch_no: int) -> list[int]:
+        def append_to(table: tuple[str, str]) -> int:
+            return warehouse.append_batch(*table, _ROWS_OF[table](batch), batch_no)
+
+        batch.persist()
+        try:
+            return concurrently(batch.sparkSession, append_to, _ROWS_OF)
+        finally:
+            batch.unpersist()
+
     deadline = time.monotonic() + wait_seconds
     while True:
-        batches, _ = sinks.finish(
-            sinks.start_append(events, warehouse, *EVENTS),
-            sinks.start_append(rejects, warehouse, *QUARANTINE),
-        )
+        batches = sinks.for_each_batch(parsed, warehouse, *EVENTS, store)
         time_left = deadline - time.monotonic()
         if batches or time_left <= 0:
             break
         time.sleep(min(_RETRY_SECONDS, time_left))
 
-    sizes = [batch.numInputRows for batch in batches if batch.numInputRows]
-    n_appended = sum(b.observedMetrics["appended"].n for b in batches if b.numInputRows)
+    sizes = [sum(counts) for counts in batches if any(counts)]
+    n_appended = sum(n_events for n_events, _ in batches)
     done = Consumed(
         n_read=sum(sizes),
         n_appended=n_appended,
@@ -103,6 +114,7 @@ def stream_bounded_read(
 def events_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Set the queue's unreadable or mistyped messages aside, each with its reason."""
-    rejects = quarantine_rows(Queue.of(spark, data_dir).stream())
-    return sinks.append(rejects, warehouse or Warehouse.scratch(spark), *QUARANTINE)
+    """Consume the queue and give the unreadable or mistyped messages set aside, with reasons."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    consume(Queue.of(spark, data_dir).stream(), warehouse)
+    return warehouse.read(*QUARANTINE)

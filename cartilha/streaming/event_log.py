@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import reached
-from cartilha.functions.sql import literal, named
+from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.grouping import first_per_group
 from cartilha.operators.ordering import runs
 from cartilha.sources.queue import Queue
@@ -22,7 +22,7 @@ def status_periods(messages: DataFrame) -> DataFrame:
         accepted(messages)
         .where(f"event_type = {literal(TARGET_UPDATE)}")
         .selectExpr("*", f"{reached('pc_alfabetizado', 'meta_2025')} AS atingiu")
-        .dropna(subset=[*moment, "atingiu"])
+        .where(all_present(*moment, "atingiu"))
     )
     settled = first_per_group(updates, moment, NEWEST_FIRST)
     return runs(settled, *moment, "atingiu").withColumnRenamed("n_rows", "n_events")

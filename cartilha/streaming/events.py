@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions import json_text
 from cartilha.functions.parsing import to_double, to_integer, to_timestamp
-from cartilha.functions.sql import literal, once
+from cartilha.functions.sql import literal
+from cartilha.operators.planning import with_once
 from cartilha.sources.queue import Queue
 
 # The event types, for a new assessment result and a new target, and the default sender.
@@ -57,13 +58,14 @@ def parse(messages: DataFrame) -> DataFrame:
         CASE WHEN NOT is_valid_utf8(payload_json) THEN 'bad_utf8'
              WHEN sent IS NULL THEN if({json_text.is_json("payload_json")}, 'not_object', 'bad_json')
              WHEN {" OR ".join(misfits)} THEN 'bad_type' END"""
-    return (
-        messages.selectExpr("*", "string(payload) AS payload_json")
-        .selectExpr("*", f"{once(json_text.parse_object('payload_json', FIELDS))} AS parsed")
+    # The cast changes no byte, not even an invalid one.
+    texts = messages.selectExpr("* EXCEPT (payload)", "string(payload) AS payload_json")
+    typed = (
+        with_once(texts, "parsed", json_text.parse_object("payload_json", FIELDS))
         .selectExpr("*", f"{json_text.object_fields('parsed')} AS sent")
         .selectExpr("*", *(f"{value} AS {key}" for key, value in values.items()))
-        .selectExpr("* EXCEPT (parsed, sent)", f"{once(reason)} AS reason")
     )
+    return with_once(typed, "reason", reason).drop("parsed", "sent")
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -71,27 +73,23 @@ def accepted(messages: DataFrame) -> DataFrame:
     return parse(messages).where("reason IS NULL")
 
 
-def event_rows(messages: DataFrame) -> DataFrame:
-    """The accepted deliveries as rows of the Bronze event table."""
-    stamped = accepted(messages).selectExpr("*", "current_timestamp() AS ingest_ts")
+def event_rows(parsed: DataFrame) -> DataFrame:
+    """The accepted ones among parsed deliveries, as rows of the Bronze event table."""
+    stamped = parsed.where("reason IS NULL").selectExpr("*", "current_timestamp() AS ingest_ts")
     return stamped.selectExpr(*EVENT_COLUMNS)
 
 
-def quarantine_rows(messages: DataFrame) -> DataFrame:
-    """The rejected deliveries, with every byte kept so that they can be repaired and replayed."""
-    return (
-        parse(messages)
-        .where("reason IS NOT NULL")
-        .selectExpr(
-            "message_id",
-            "publish_ts",
-            "attrs.fonte AS attr_fonte",
-            "hex(payload) AS payload_hex",
-            "reason",
-        )
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """The rejected ones, with every byte kept so that they can be repaired and replayed."""
+    return parsed.where("reason IS NOT NULL").selectExpr(
+        "message_id",
+        "publish_ts",
+        "attrs.fonte AS attr_fonte",
+        "hex(binary(payload_json)) AS payload_hex",
+        "reason",
     )
 
 
 def events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stored queue messages as a batch, for backfills and reprocessing."""
-    return event_rows(Queue.of(spark, data_dir).read())
+    return event_rows(parse(Queue.of(spark, data_dir).read()))

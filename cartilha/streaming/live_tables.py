@@ -6,7 +6,7 @@ None depends on arrival order or batch sizes, and a batch that is repeated chang
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import difference, reached
-from cartilha.functions.sql import literal, named
+from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.grouping import first_per_group, stack
 from cartilha.operators.joins import lookup
 from cartilha.plans.layers.census import school_context
@@ -59,14 +59,12 @@ def keep_unique_events(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     # The state store compares bytes, and adding zero turns -0.0 into 0.0.
     fields = [f"{key} + 0 AS {key}" if kind == "double" else key for key, kind in FIELDS.items()]
     unseen = accepted(messages).selectExpr(*fields).dropDuplicates()
-    with sinks.state_on_disk(messages.sparkSession):
-        query = sinks.start_append(unseen, warehouse, *UNIQUE_EVENTS)
-    sinks.finish(query)
-    return warehouse.read(*UNIQUE_EVENTS)
+    return sinks.append(unseen, warehouse, *UNIQUE_EVENTS)
 
 
 def _updates(messages: DataFrame) -> DataFrame:
-    return accepted(messages).selectExpr(*_UPDATE_COLUMNS).dropna(subset=[*_UPDATE_KEY, "event_ts"])
+    placed = accepted(messages).where(all_present(*_UPDATE_KEY, "event_ts"))
+    return placed.selectExpr(*_UPDATE_COLUMNS)
 
 
 def _upsert_newest(updates: DataFrame, warehouse: Warehouse, layer: str, table: str) -> DataFrame:

@@ -6,15 +6,15 @@ progress is kept in the warehouse beside the table, so the next run goes on from
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cartilha.sources.warehouse import Warehouse
 
-# Spark remembers a query's last hundred batches, which take longer than this to run.
-_POLL_SECONDS = 5
+Result = TypeVar("Result")
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -27,37 +27,22 @@ def _on_demand(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) ->
     return rows.writeStream.trigger(availableNow=True).option("checkpointLocation", progress)
 
 
-def start_append(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) -> StreamingQuery:
-    """Append a stream to a table, which is created if absent.
-
-    The sink logs the files of each finished batch, so one repeated after a crash is stored once.
-    """
-    folder = warehouse.append_only(layer, table, rows.schema)
-    return _on_demand(rows, warehouse, layer, table).format("parquet").start(folder.path)
-
-
-def finish(*queries: StreamingQuery) -> list[list[StreamingQueryProgress]]:
-    """Wait for the queries to end and give each one's batches. If one fails, all are stopped."""
-    batches: list[dict[int, StreamingQueryProgress]] = [{} for _ in queries]
+def _finish(query: StreamingQuery) -> None:
     try:
-        ended = False
-        while not ended:
-            ended = all([query.awaitTermination(_POLL_SECONDS) for query in queries])
-            for seen, query in zip(batches, queries):
-                seen.update({batch.batchId: batch for batch in query.recentProgress if _ran(batch)})
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-    return [list(seen.values()) for seen in batches]
-
-
-def _ran(batch: StreamingQueryProgress) -> bool:
-    return "addBatch" in batch.durationMs
+        query.stop()
 
 
 def append(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) -> DataFrame:
-    """Append what is waiting in a stream to a table, and give the whole table."""
-    finish(start_append(rows, warehouse, layer, table))
+    """Append what is waiting in a stream to a table, created if absent, and give the table.
+
+    The sink logs the files of each finished batch, so one repeated after a crash is stored once.
+    """
+    folder = warehouse.append_only(layer, table, rows.schema)
+    with _state_on_disk(rows.sparkSession):
+        query = _on_demand(rows, warehouse, layer, table).format("parquet").start(folder.path)
+    _finish(query)
     return warehouse.read(layer, table)
 
 
@@ -66,12 +51,14 @@ def for_each_batch(
     warehouse: Warehouse,
     layer: str,
     table: str,
-    apply: Callable[[DataFrame, int], object],
+    apply: Callable[[DataFrame, int], Result],
     output_mode: str = "append",
-) -> int:
-    """Apply each waiting batch to a table and give their number. A crash can repeat a batch."""
+) -> list[Result]:
+    """Apply each waiting batch to a table and list what that gave. A crash can repeat a batch."""
+    results: list[Result] = []
     writer = _on_demand(rows, warehouse, layer, table).outputMode(output_mode)
-    return len(*finish(writer.foreachBatch(apply).start()))
+    _finish(writer.foreachBatch(lambda batch, number: results.append(apply(batch, number))).start())
+    return results
 
 
 def keep_aggregate(totals: DataFrame, warehouse: Warehouse, layer: str, table: str) -> DataFrame:
@@ -93,7 +80,7 @@ def empty_like(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let streams started here keep their state off the heap, unless the session names a store."""
     chosen = spark.conf.get(_STATE_STORE, None)
     unset = [] if chosen else [key for key in _ON_DISK if spark.conf.get(key, None) is None]
