@@ -2,9 +2,10 @@
 
 import codecs
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from cartilha.functions.sql import literal
+from cartilha.functions.sql import identifier, literal
 
 DELIMITERS = (",", ";", "|", "\t")
 # What may stand between the quotes of a field: anything, with each quote doubled.
@@ -84,6 +85,23 @@ class Dialect:
         field = literal(f'((?:"{_INSIDE_QUOTES}")?+[^{end}]*+){end}')
         raw = f"regexp_extract_all(concat({text}, {literal(self.delimiter)}), {field}, 1)"
         enclosed = literal(f'^"({_INSIDE_QUOTES})"')
-        unquoted = f"""replace(regexp_replace(f, {enclosed}, '$1'), '""', '"')"""
+        inside = f"""replace(regexp_extract(f, {enclosed}), '""', '"')"""
+        unquoted = f"concat({inside}, regexp_replace(f, {enclosed}, ''))"
         quoted_line = f"""transform({raw}, f -> if(startswith(f, '"'), {unquoted}, f))"""
         return f"""if(contains({text}, '"'), {quoted_line}, split({text}, {literal(end)}))"""
+
+    def text_struct(self, text: str, names: Iterable[str]) -> str:
+        """The first :meth:`fields` as a struct, with null for empty and missing ones.
+
+        ``from_csv`` is faster than splitting, but it misreads a stray quote, as in ``"a"b``, and
+        takes U+FFFF for the end of the line. Those rare lines have their fields quoted first.
+        """
+        end, delimiter = re.escape(self.delimiter), literal(self.delimiter)
+        regular = literal(rf'\A(?:(?:"{_INSIDE_QUOTES}"|[^"\uFFFF{end}]*+)(?:{end}|\z))*+\z')
+        suspect = f"""(contains({text}, '"') OR contains({text}, '\uffff'))"""
+        quoted = f"""transform({self.fields(text)}, f -> concat('"', replace(f, '"', '""'), '"'))"""
+        line = f"if({suspect} AND {text} NOT RLIKE {regular}, array_join({quoted}, {delimiter}), {text})"
+        schema = literal(", ".join(f"{identifier(name)} STRING" for name in names))
+        # No line holds a line feed, so nothing but a second quote can escape a quote.
+        escapes = """'escape', '"', 'charToEscapeQuoteEscaping', '\\n'"""
+        return f"from_csv({line}, {schema}, map('sep', {delimiter}, {escapes}, 'emptyValue', ''))"

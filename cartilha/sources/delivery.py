@@ -182,13 +182,11 @@ def parse_records(records: DataFrame, dialect: Dialect, layout: Layout, *extra:
     surplus of a wide file is dropped.
     """
     names = [identifier(name) for name in layout]
-    texts = ", ".join(f"{name} STRING" for name in names)
-    options = f"""map('sep', {literal(dialect.delimiter)}, 'escape', '"', 'emptyValue', '')"""
     # One cast of the whole struct compiles to small methods, which the JVM optimises; a cast per
     # column of a wide file does not. Doubles stay text here, as that cast would let NaN through.
     kinds = ["string" if kind == "double" else kind for kind in layout.values()]
     struct = ", ".join(f"{name}: {kind}" for name, kind in zip(names, kinds))
-    fields = f"try_cast(from_csv(text, {literal(texts)}, {options}) AS STRUCT<{struct}>)"
+    fields = f"try_cast({dialect.text_struct('text', layout)} AS STRUCT<{struct}>)"
     columns = [
         f"{to_double(f'fields.{name}') if kind == 'double' else f'fields.{name}'} AS {name}"
         for name, kind in zip(names, layout.values())

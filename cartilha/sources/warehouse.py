@@ -119,6 +119,7 @@ class Warehouse:
         hidden = OwnFolder(folder, "_staged")
         n_rows = hidden.fill(rows)
         hidden.rename(batch)
+        self.spark.catalog.refreshTable(self.name(layer, table))
         return n_rows
 
     def progress_folder(self, layer: str, table: str) -> str:

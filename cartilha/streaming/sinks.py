@@ -43,6 +43,7 @@ def append(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) -> Dat
     with _state_on_disk(rows.sparkSession):
         query = _on_demand(rows, warehouse, layer, table).format("parquet").start(folder.path)
     _finish(query)
+    rows.sparkSession.catalog.refreshTable(warehouse.name(layer, table))
     return warehouse.read(layer, table)
 
 

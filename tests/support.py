@@ -37,7 +37,7 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
     assert all(row.keys() <= layout.keys() for row in rows)
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in layout.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, schema), path, row_group_size=2000)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
