@@ -10,7 +10,9 @@ from pathlib import Path
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _SPACE = r"[ \t\n\r\f\v]*"
 _SHORTHANDS = {
-    "AS_INTEGER": f"TRY_CAST(regexp_extract({{0}}, '^{_SPACE}([+-]?[0-9]+){_SPACE}$', 1) AS BIGINT)",
+    "AS_INTEGER": (
+        f"TRY_CAST(regexp_extract({{0}}, '^{_SPACE}([+-]?[0-9]+){_SPACE}$', 1) AS BIGINT)"
+    ),
     "AS_DOUBLE": (
         f"nullif(nullif(TRY_CAST(regexp_extract({{0}}, '^{_SPACE}({_DECIMAL}){_SPACE}$', 1)"
         " AS DOUBLE), 'inf'::DOUBLE), '-inf'::DOUBLE)"

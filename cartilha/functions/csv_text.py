@@ -100,7 +100,8 @@ class Dialect:
         regular = literal(rf'\A(?:(?:"{_INSIDE_QUOTES}"|[^"\uFFFF{end}]*+)(?:{end}|\z))*+\z')
         suspect = f"""(contains({text}, '"') OR contains({text}, '\uffff'))"""
         quoted = f"""transform({self.fields(text)}, f -> concat('"', replace(f, '"', '""'), '"'))"""
-        line = f"if({suspect} AND {text} NOT RLIKE {regular}, array_join({quoted}, {delimiter}), {text})"
+        requoted = f"array_join({quoted}, {delimiter})"
+        line = f"if({suspect} AND {text} NOT RLIKE {regular}, {requoted}, {text})"
         schema = literal(", ".join(f"{identifier(name)} STRING" for name in names))
         # No line holds a line feed, so nothing but a second quote can escape a quote.
         escapes = """'escape', '"', 'charToEscapeQuoteEscaping', '\\n'"""

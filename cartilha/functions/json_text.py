@@ -5,12 +5,14 @@ parsed inside an envelope, as the first of two array elements. The second is a s
 can know; it is found in its place only if the text was exactly one JSON value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from cartilha.functions.sql import identifier, literal
 
 _SEAL = f"seal_{uuid4().hex}"
+_TAG = "="
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
@@ -41,14 +43,30 @@ def is_json(text: str) -> str:
     return f"({parsed}.corrupt IS NULL AND get({parsed}.{_SEAL}, 1) <=> '{_SEAL}')"
 
 
-def is_nested(text: str, key: str, value: str) -> str:
-    """Whether a key, already parsed to ``value``, held an array or object.
+def parse_tagged(text: str, parsed: Mapping[str, str]) -> str:
+    """Look again at keys whose ``parsed`` text leaves a doubt; null if there is none.
 
-    A string can look like one too, so only those rare values are parsed again for their type.
+    ``from_json`` gives an array, an object and a string that looks like one as the same text, and
+    it respells fractions. So those rare payloads are parsed once more, with each string and number
+    turned into a tagged string. Pass the result to :func:`is_nested` and :func:`as_sent`.
     """
-    name = identifier(key)
-    kind = f"schema_of_variant(from_json({text}, {literal(f'{name} VARIANT')}).{name})"
-    return f"CASE WHEN left({value}, 1) IN ('[', '{{') THEN NOT {kind} <=> 'STRING' ELSE false END"
+    doubt = " OR ".join(
+        f"left({value}, 1) IN ('[', '{{') OR contains({value}, '.')" for value in parsed.values()
+    )
+    tagged = f"""regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"{_TAG}$1$2"')"""
+    schema = ", ".join(f"{identifier(_TAG + key)} STRING" for key in parsed)
+    return f"CASE WHEN {doubt} THEN from_json({tagged}, {literal(schema)}) END"
+
+
+def is_nested(tagged: str, key: str) -> str:
+    """Whether the key holds an array or an object."""
+    return f"left({tagged}.{identifier(_TAG + key)}, 1) IN ('[', '{{')"
+
+
+def as_sent(tagged: str, key: str, parsed: str) -> str:
+    """The key's text, with a number spelled exactly as in the payload."""
+    value = f"{tagged}.{identifier(_TAG + key)}"
+    return f"if(startswith({value}, '{_TAG}'), substring({value}, 2), {parsed})"
 
 
 def has_key(text: str, key: str) -> str:

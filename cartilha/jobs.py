@@ -13,11 +13,12 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(name: str, function: Job) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    if required != ["spark", "data_dir"] or signature.return_annotation is not DataFrame:
+        return False
     # A function named NAME_table only fetches a job's input.
-    is_helper = name.startswith("_") or name.endswith("_table")
-    return required == ["spark", "data_dir"] and not is_helper
+    return not name.startswith("_") and not name.endswith("_table")
 
 
 def all_jobs() -> dict[str, Job]:

@@ -37,7 +37,7 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _tally(centres: np.ndarray, earlier: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Per cluster, the weighted sum of its points, their weight, and the weight that is new to it."""
+    """Per cluster: the weighted sum of its points, their weight, and the weight new to it."""
     points, weight = block[:, :-1], block[:, -1]
     nearest = _squares(points, centres).argmin(axis=1)
     is_new = nearest != _squares(points, earlier).argmin(axis=1)

@@ -35,7 +35,8 @@ def _quantile(fraction: float) -> str:
 
 def _moments(rows: DataFrame, column: str) -> Row:
     measures = {"n": "count", "low": "min", "high": "max", "mean": "avg", "sd": "stddev_samp"}
-    return rows.selectExpr(*(f"{f}({column}) AS {name}" for name, f in measures.items())).collect()[0]
+    aggregates = [f"{function}({column}) AS {name}" for name, function in measures.items()]
+    return rows.selectExpr(*aggregates).collect()[0]
 
 
 def exact_quantiles(
@@ -93,7 +94,8 @@ def density(rows: DataFrame, column: str, points: int = 200, bins: int = 30) ->
         rows, n, low, high, sd = rows.limit(0), 1, 0.0, 1.0, 1.0
     bandwidth = sd * n ** (-1 / 5)
     step = (high - low) / (points - 1)
-    x = f"if(point_no = {points}, {literal(high)}, {literal(low)} + (point_no - 1) * {literal(step)})"
+    stepped = f"{literal(low)} + (point_no - 1) * {literal(step)}"
+    x = f"if(point_no = {points}, {literal(high)}, {stepped})"
     kernel = f"exp(-0.5D * pow(({x} - value) / {literal(bandwidth)}, 2))"
     counts = rows.where(f"{column} IS NOT NULL").groupBy(*named(value=column)).count()
     curve = (

@@ -35,6 +35,11 @@ def running_total(
     """
     cut = _sliced(rows, [*by, *order])
     part = [*by, "_slice"]
+    local = f"sum({weight}) {_over(part, order)} - {weight}"
+    if cut.rdd.getNumPartitions() == 1:
+        # Adaptive execution measured the rows and made one slice of them: nothing to carry over.
+        whole = f"sum({weight}) {_over(part)}"
+        return cut.coalesce(1).selectExpr(*rows.columns, f"{local} AS before", f"{whole} AS total")
     offsets = (
         cut.groupBy(*part)
         .agg(*named(_weight=f"sum({weight})"))
@@ -44,10 +49,8 @@ def running_total(
             f"sum(_weight) {_over(by)} AS total",
         )
     )
-    local = cut.selectExpr("*", f"sum({weight}) {_over(part, order)} - {weight} AS _local")
-    return lookup(local, offsets, part, nulls_match=True).selectExpr(
-        *rows.columns, "_offset + _local AS before", "total"
-    )
+    counted = lookup(cut.selectExpr("*", f"{local} AS _local"), offsets, part, nulls_match=True)
+    return counted.selectExpr(*rows.columns, "_offset + _local AS before", "total")
 
 
 def with_position(rows: DataFrame, name: str, *order: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Below this many stored bytes per core, a file has too few row groups to occupy the cluster.
 NARROW_BYTES_PER_CORE = 8 * 1024 * 1024
+# Below this many stored bytes, a task takes longer to start than to do its work.
+MIN_BYTES_PER_TASK = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,15 +18,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_narrow(rows: DataFrame) -> bool:
-    """Whether the input is so small that its scan would leave most cores without work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE
-
+def spread(rows: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
+    """Deal an input of ``n_bytes`` out by the keys if its scan would leave most cores idle.
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out by the keys, ahead of work that costs more than this shuffle."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    This is for rows that cost far more to process than to shuffle. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
+    is_narrow = tasks > 1 and n_bytes < cores * NARROW_BYTES_PER_CORE
+    return rows.repartition(tasks, *keys) if is_narrow else rows
 
 
 def with_once(rows: DataFrame, name: str, expression: str) -> DataFrame:

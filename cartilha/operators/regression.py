@@ -106,14 +106,18 @@ def fit_logistic(
     ridge = np.array([float(penalise_intercept)] + [1.0] * len(inputs))
     weights = step = np.zeros((len(subsets), len(ridge)))
     lowest = np.full(len(subsets), np.inf)
+    fits: dict[int, Linear] = {}
     for _ in range(MAX_PASSES):
         trial = weights + step
         sums = matrix_sum(matrix, _log_loss(trial))
         loss = sums[:, -1, -1] + trial**2 @ ridge / 2
         gradient = sums[:, -1, :-1] + trial * ridge
         newton = -np.linalg.solve(sums[:, :-1, :-1] + np.diag(ridge), gradient[..., None])[..., 0]
-        if np.abs(newton).max() < tolerance:
-            return [Linear(coefficients) for coefficients in (trial + newton).tolist()]
+        # A fit is kept as soon as it settles, so it does not depend on how long the others take.
+        for model in np.flatnonzero(np.abs(newton).max(axis=1) < tolerance):
+            fits.setdefault(model, Linear((trial + newton)[model].tolist()))
+        if len(fits) == len(subsets):
+            return [fits[model] for model in range(len(subsets))]
         # A step that overshot is halved instead of taken.
         taken = loss <= lowest * (1 + 1e-10)
         lowest = np.where(taken, loss, lowest)

@@ -4,5 +4,6 @@ SELECT facility,
        count(*) AS n_municipios, avg(pc_alfabetizado_aeeb_2025) AS mean_result,
        count(atingiu_meta_2025) AS n_known, count(*) FILTER (atingiu_meta_2025) AS n_reached,
        sum(coalesce(total_mat_fund_ai, 0))::BIGINT AS total_mat_fund_ai
-FROM gold_indicador_municipio UNPIVOT INCLUDE NULLS (part FOR facility IN (COLUMNS('^pct_escolas_')))
+FROM gold_indicador_municipio
+UNPIVOT INCLUDE NULLS (part FOR facility IN (COLUMNS('^pct_escolas_')))
 GROUP BY facility, band

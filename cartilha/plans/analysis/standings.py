@@ -19,7 +19,10 @@ def rank_by_gap(municipalities: DataFrame) -> DataFrame:
     )
     fraction = ratio("national_rank - 1", "national_rank_of - 1")
     return ranked.selectExpr(
-        *gaps.columns, "national_rank", "state_rank", f"coalesce({fraction}, 0) AS national_fraction"
+        *gaps.columns,
+        "national_rank",
+        "state_rank",
+        f"coalesce({fraction}, 0) AS national_fraction",
     )
 
 

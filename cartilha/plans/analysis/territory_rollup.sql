@@ -1,4 +1,5 @@
-SELECT CASE grouping(co_regiao, co_uf) WHEN 0 THEN 'uf' WHEN 1 THEN 'regiao' ELSE 'pais' END AS nivel,
+SELECT CASE grouping(co_regiao, co_uf) WHEN 0 THEN 'uf' WHEN 1 THEN 'regiao' ELSE 'pais' END
+           AS nivel,
        co_regiao, co_uf, count(*) AS n_municipios, count(*) FILTER (atingiu_meta_2025) AS n_reached,
        coalesce(sum(total_mat_1_2_ano), 0)::BIGINT AS pupils,
        coalesce(sum(total_mat_1_2_ano) FILTER (NOT atingiu_meta_2025), 0)::BIGINT

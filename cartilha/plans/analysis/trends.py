@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import difference, reached, rounded
-from cartilha.functions.sql import as_rows, named, record
+from cartilha.functions.sql import all_present, as_rows, named, record
 from cartilha.plans.layers.gold import MUNICIPAL_TARGET
 from cartilha.plans.layers.silver import RESULTS, TARGETS, silver_table
 from cartilha.sources.layouts import RESULT_YEARS, TARGET_YEARS
@@ -65,6 +65,29 @@ def outlook(sheet: DataFrame) -> DataFrame:
     )
 
 
+def path_breaks(sheet: DataFrame) -> DataFrame:
+    """The years in which a path of targets 'falls', or is 'missing' between two known targets."""
+
+    def nearest(targets: list[str]) -> str:
+        return f"coalesce({', '.join([*targets, 'NULL'])})"
+
+    years = [
+        record(
+            ano=str(year),
+            meta=TARGETS[place],
+            meta_anterior=nearest(TARGETS[:place][::-1]),
+            meta_seguinte=nearest(TARGETS[place + 1 :]),
+        )
+        for place, year in enumerate(TARGET_YEARS)
+    ]
+    flaw = (
+        "CASE WHEN meta < meta_anterior THEN 'falls'"
+        f" WHEN meta IS NULL AND {all_present('meta_anterior', 'meta_seguinte')} THEN 'missing' END"
+    )
+    steps = sheet.where(MUNICIPAL_TARGET).select("co_uf", "co_municipio", as_rows(years))
+    return steps.select("*", *named(flaw=flaw)).where("flaw IS NOT NULL")
+
+
 def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the wide results and targets into one row per municipality and year."""
     return by_year(silver_table(spark, data_dir, "metas_municipios"))
@@ -73,3 +96,8 @@ def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_2030_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each municipality's trend to 2030 and tell whether it is on course."""
     return outlook(silver_table(spark, data_dir, "metas_municipios"))
+
+
+def target_path_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find targets that fall or go missing on the way to 2030, which points to a typing slip."""
+    return path_breaks(silver_table(spark, data_dir, "metas_municipios"))

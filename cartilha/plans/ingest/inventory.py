@@ -10,6 +10,8 @@ from cartilha.sources.delivery import Delivery
 from cartilha.sources.landing import landing_lines, path_matches
 from cartilha.sources.scratch import checkpointed
 
+_SPARE_LINES = 100
+
 
 def list_files(lines: DataFrame, pattern: str = "*/*.csv") -> DataFrame:
     """The files that match a glob, with their size and their number of records."""
@@ -33,16 +35,28 @@ def list_files(lines: DataFrame, pattern: str = "*/*.csv") -> DataFrame:
     )
 
 
-def first_records(lines: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` records of each CSV file, decoded but not split."""
-    files = lines.where(path_matches("**.csv"))
-    starts = files.groupBy("file_path").agg(*named(header_line_no="min(line_no)"))
-    filled = files.where(has_content("line_bytes"))
+def _first_lines(lines: DataFrame, files: DataFrame, n: int) -> DataFrame:
     # One line more than wanted, as the first of them is usually the header.
-    heads = top_per_group(filled, ["file_path"], ["line_no"], n + 1)
-    records = heads.join(starts, "file_path").where("line_no > header_line_no")
+    heads = top_per_group(lines.where(has_content("line_bytes")), ["file_path"], ["line_no"], n + 1)
+    records = heads.join(files, "file_path").where("line_no > first_no")
+    return top_per_group(records, ["file_path"], ["line_no"], n, "record_no")
+
+
+def first_records(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` records of each CSV file, decoded but not split.
+
+    Only the bytes of the opening lines are read, unless some file has its records further on.
+    """
+    lines = lines.where(path_matches("**.csv"))
+    ends = named(first_no="min(line_no)", last_no="max(line_no)")
+    files = checkpointed(lines.groupBy("file_path").agg(*ends))
+    opening = n + _SPARE_LINES
+    records = checkpointed(_first_lines(lines.where(f"line_no <= {opening}"), files, n))
+    served = records.where(f"record_no = {n}").select("file_path")
+    if not files.where(f"last_no > {opening}").join(served, "file_path", "left_anti").isEmpty():
+        records = _first_lines(lines, files, n)
     line = without_carriage_return("line_bytes")
-    return top_per_group(records, ["file_path"], ["line_no"], n, "record_no").selectExpr(
+    return records.selectExpr(
         "file_path",
         "record_no",
         f"if(startswith(file_path, {literal(SPREADSHEET_PREFIX)}),"

@@ -86,7 +86,7 @@ def load_source(
 
 
 def _column_names(header: Sequence[str | None]) -> list[str]:
-    """Distinct lower-case ASCII names for header fields, positional where there is no usable one."""
+    """Distinct lower-case ASCII names for header fields; positional where a field gives none."""
     names: list[str] = []
     for position, field in enumerate(header):
         plain = unicodedata.normalize("NFKD", field or "").encode("ascii", "ignore").decode()

@@ -1,11 +1,22 @@
-"""A revised delivery of the municipal target sheet: what it changes, and merging it in."""
+"""A revised delivery: how it differs from what is loaded, and merging in its target sheet."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.functions.metrics import percentage
+from cartilha.functions.sql import named
 from cartilha.operators.changes import changed_keys
+from cartilha.operators.grouping import stack
 from cartilha.operators.joins import upsert
-from cartilha.plans.ingest.manifest import csv_untyped
+from cartilha.plans.ingest.manifest import SOURCES, csv_untyped
 from cartilha.plans.layers.silver import clean, silver_table
+from cartilha.plans.profiles.bronze import value_counts
+from cartilha.sources.delivery import Delivery
+from cartilha.sources.landing import landing_lines
+from cartilha.sources.layouts import BRONZE
+from cartilha.sources.scratch import checkpointed
+from cartilha.sources.tables import bronze_table
 from cartilha.sources.warehouse import Warehouse
 
 SHEET = "metas_municipios"
@@ -25,6 +36,31 @@ def apply_revision(current: DataFrame, revised: DataFrame) -> DataFrame:
     return upsert(stored, delivered, SHEET_KEY)
 
 
+def completeness_drift(delivery: Delivery, current: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of the current Bronze tables, the percentage missing now and in the delivery.
+
+    The delivery's figures cover its sound records, and are null where it has none.
+    """
+    profile = checkpointed(delivery.column_profile().where("reason IS NULL"))
+    sizes = profile.groupBy("table_name").agg(*named(n_delivered="max(n_records)"))
+    loaded = stack(value_counts(name, rows) for name, rows in current.items())
+    now = percentage("n_rows - n_present", "n_rows")
+    then = percentage("n_delivered - coalesce(n_values, 0)", "n_delivered")
+    return (
+        loaded.join(sizes, "table_name", "left")
+        .join(profile, ["table_name", "column_no"], "left")
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "n_rows AS n_current",
+            "n_delivered",
+            f"{now} AS pct_missing_current",
+            f"{then} AS pct_missing_delivered",
+            "pct_missing_delivered - pct_missing_current AS drift",
+        )
+    )
+
+
 def _delivered_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(SHEET, csv_untyped(spark, data_dir))
 
@@ -47,3 +83,10 @@ def sheet_revision_upsert(
         current = silver_table(spark, data_dir, SHEET)
     merged = apply_revision(current, _delivered_sheet(spark, data_dir))
     return warehouse.replace("silver", SHEET, merged).rows
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch a delivery that would load but has lost rows or emptied a column, before it does."""
+    current = {table: bronze_table(spark, data_dir, table) for table in BRONZE}
+    delivery = Delivery(landing_lines(spark, data_dir), [SOURCES[table] for table in current])
+    return completeness_drift(delivery, current)

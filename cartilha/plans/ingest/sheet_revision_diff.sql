@@ -7,7 +7,8 @@ WITH sets AS (
 ),
 pairs AS (
     SELECT ifnull(a.co_municipio, b.co_municipio) AS co_municipio,
-           ifnull(a.tp_rede, b.tp_rede) AS tp_rede, ifnull(a.n, 0) AS n_old, ifnull(b.n, 0) AS n_new,
+           ifnull(a.tp_rede, b.tp_rede) AS tp_rede, ifnull(a.n, 0) AS n_old,
+           ifnull(b.n, 0) AS n_new,
            concat_ws(',',
                if(a.co_uf <> b.co_uf, 'co_uf', NULL),
                if(a.sg_uf <> b.sg_uf, 'sg_uf', NULL),
@@ -22,7 +23,8 @@ pairs AS (
                if(a.meta_2028 <> b.meta_2028, 'meta_2028', NULL),
                if(a.meta_2029 <> b.meta_2029, 'meta_2029', NULL),
                if(a.meta_2030 <> b.meta_2030, 'meta_2030', NULL),
-               if(a.co_nivel_alfabetizacao <> b.co_nivel_alfabetizacao, 'co_nivel_alfabetizacao', NULL),
+               if(a.co_nivel_alfabetizacao <> b.co_nivel_alfabetizacao,
+                   'co_nivel_alfabetizacao', NULL),
                if(a.pc_participacao <> b.pc_participacao, 'pc_participacao', NULL)) AS differing
     FROM (SELECT * FROM sets WHERE origem = 'kept') a
     FULL JOIN (SELECT * FROM sets WHERE origem = 'delivery') b

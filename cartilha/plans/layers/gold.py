@@ -114,8 +114,8 @@ def state_indicators(
     """Each state's public-network result with its targets, context and municipal attainment."""
     paired = left_join(results.where(PUBLIC_RESULT), state_targets(state_sheet), "co_uf")
     context = census.school_context(schools, "co_uf", census.STATE_MEASURES)
-    summaries = context.join(attainment_by_state(municipalities), "co_uf", "full")
-    return lookup(paired, summaries, ["co_uf"]).selectExpr(
+    in_context = lookup(paired, context, ["co_uf"])
+    return lookup(in_context, attainment_by_state(municipalities), ["co_uf"]).selectExpr(
         "co_uf",
         "sg_uf",
         "no_uf",

@@ -51,7 +51,8 @@ def refresh(lines: DataFrame, warehouse: Warehouse, extracts_dir: str | None = N
         "silver", **{table: clean(table, bronze(how.source)) for table, how in CLEANINGS.items()}
     )
     schools, state_sheet = silver["censo_escola"], silver["metas_ufs"]
-    joined = gold.municipal_indicators(silver["aeeb_municipio"], silver["metas_municipios"], schools)
+    results, sheet = silver["aeeb_municipio"], silver["metas_municipios"]
+    joined = gold.municipal_indicators(results, sheet, schools)
     municipal = store("gold", indicador_municipio=joined)["indicador_municipio"]
     store(
         "gold",

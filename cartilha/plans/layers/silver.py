@@ -47,7 +47,7 @@ def _extract(source: str, key: str, unused: tuple[str, ...] = ()) -> Cleaning:
 def _sheet(source: str, columns: Layout, key: str, *key_labels: str) -> Cleaning:
     year, *cells = BRONZE[source]
     cell_of = dict(zip(columns, cells, strict=True))
-    fields = [Field(name, cell_of[name], kind, decimal_comma=True) for name, kind in columns.items()]
+    fields = [Field(name, cell_of[name], columns[name], decimal_comma=True) for name in columns]
     return Cleaning(source, without_junk_rows(year, "ANO", cell_of[key], *key_labels), fields)
 
 

@@ -1,5 +1,6 @@
 WITH ordered AS (SELECT co_uf, tp_rede, * EXCLUDE (co_uf, tp_rede) FROM silver_metas_ufs),
-spare AS (SELECT DISTINCT ON (co_uf) * FROM ordered WHERE co_uf IS NOT NULL ORDER BY ALL NULLS FIRST)
+spare AS (SELECT DISTINCT ON (co_uf) *
+      FROM ordered WHERE co_uf IS NOT NULL ORDER BY ALL NULLS FIRST)
 SELECT spare.co_uf,
        ifnull(own.no_uf, spare.no_uf) AS no_uf,
        ifnull(own.pc_alfabetizado_2023, spare.pc_alfabetizado_2023) AS pc_alfabetizado_2023,

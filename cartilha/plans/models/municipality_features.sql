@@ -1,6 +1,7 @@
 SELECT *
 FROM (SELECT DISTINCT co_municipio, co_uf, COLUMNS('^pct_escolas_'),
-             qtd_escolas_rurais / nullif(qtd_escolas_rurais + qtd_escolas_urbanas, 0) AS share_rural,
+             qtd_escolas_rurais / nullif(qtd_escolas_rurais + qtd_escolas_urbanas, 0)
+                 AS share_rural,
              alunos_por_docente_ai,
              CASE WHEN total_mat_fund_ai >= 0 THEN ln(1 + total_mat_fund_ai) END AS log_enrolment,
              pc_alfabetizado_2023, pc_alfabetizado_2024, meta_2025, pc_alfabetizado_aeeb_2025,

@@ -33,17 +33,26 @@ def table_shape(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(name: str, rows: DataFrame) -> DataFrame:
+    """For each column, from one scan, how many rows have a value. Empty text is no value."""
+
+    def present(column: str, kind: str) -> str:
+        return f"count_if({column} != '')" if kind == "string" else f"count({column})"
+
+    pairs = ", ".join(f"{literal(c)}, {present(identifier(c), kind)}" for c, kind in rows.dtypes)
+    return rows.selectExpr("count(*) AS n_rows", f"map({pairs}) AS counts").selectExpr(
+        f"{literal(name)} AS table_name",
+        "n_rows",
+        "posexplode(counts) AS (position, column_name, n_present)",
+        "position + 1 AS column_no",
+    )
+
+
 def missing_values(name: str, rows: DataFrame) -> DataFrame:
-    """The columns that have nulls or empty text, with how many, from one scan."""
-    present = [
-        f"count_if({identifier(column)} != '')" if kind == "string" else f"count({identifier(column)})"
-        for column, kind in rows.dtypes
-    ]
-    pairs = ", ".join(f"{literal(column)}, {count}" for column, count in zip(rows.columns, present))
-    counts = rows.selectExpr("count(*) AS n_rows", f"map({pairs}) AS present")
-    columns = counts.selectExpr("n_rows", "explode(present) AS (column_name, n_present)")
-    return columns.where("n_present < n_rows").selectExpr(
-        f"{literal(name)} AS table_name", "column_name", "n_rows - n_present AS n_missing", "n_rows"
+    """The columns that lack values, with how many."""
+    incomplete = value_counts(name, rows).where("n_present < n_rows")
+    return incomplete.selectExpr(
+        "table_name", "column_name", "n_rows - n_present AS n_missing", "n_rows"
     )
 
 

@@ -3,7 +3,8 @@ WITH bins AS (
     FROM (SELECT DISTINCT lo, hi FROM sheet_results)
 ),
 binned AS (
-    SELECT v, if(lo = hi, 1, least(floor(30 * (v - lo) / (hi - lo)) + 1, 30)) AS bin FROM sheet_results
+    SELECT v, if(lo = hi, 1, least(floor(30 * (v - lo) / (hi - lo)) + 1, 30)) AS bin
+    FROM sheet_results
 )
 SELECT bin_no, lo + (bin_no - 1) * (hi - lo) / 30 AS bin_lower,
        lo + bin_no * (hi - lo) / 30 AS bin_upper, count(v) AS n_values

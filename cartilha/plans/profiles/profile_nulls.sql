@@ -1,5 +1,6 @@
 SELECT table_name, column_name,
-       count(*) FILTER (coalesce(whole_row ->> column_name, '') = '') AS n_missing, count(*) AS n_rows
+       count(*) FILTER (coalesce(whole_row ->> column_name, '') = '') AS n_missing,
+       count(*) AS n_rows
 FROM (
     SELECT 'aeeb_ts_aluno', to_json(t) FROM aeeb_ts_aluno t
     UNION ALL SELECT 'aeeb_ts_item', to_json(t) FROM aeeb_ts_item t

@@ -9,6 +9,7 @@ from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.grouping import stack
 from cartilha.plans.layers.silver import silver_table
 from cartilha.plans.pupils.records import (
+    IN_MUNICIPAL_NETWORK,
     MEAN_SCORE,
     PERCENT_LITERATE,
     PUPIL_SUMS,
@@ -26,7 +27,6 @@ NETWORKS_OF_OWNER = {
     layouts.MUNICIPAL_OWNER: (layouts.MUNICIPAL_NETWORK, layouts.PUBLIC_NETWORK),
 }
 _NETWORK_KEY = ["nu_ano_avaliacao", "co_municipio", "id_tipo_rede"]
-_IN_MUNICIPAL_NETWORK = f"tp_dependencia = {layouts.MUNICIPAL_OWNER} AND co_municipio IS NOT NULL"
 
 
 def network_results(pupils: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def level_shares(pupils: DataFrame, limits: Sequence[float] = LEVEL_LIMITS) -> D
         for number in range(len(limits) + 1)
     }
     return (
-        pupils.where(f"scored AND {_IN_MUNICIPAL_NETWORK}")
+        pupils.where(f"scored AND {IN_MUNICIPAL_NETWORK}")
         .selectExpr("*", f"{level} AS level")
         .groupBy("nu_ano_avaliacao", "co_municipio")
         .agg(*named(n_scored="count(*)", **shares))
@@ -113,9 +113,9 @@ def participation(
     census_year: int = layouts.CENSUS_YEAR,
 ) -> DataFrame:
     """Per municipal network, the pupils listed and present against second-grade enrolment."""
-    listed = pupils.where(f"nu_ano_avaliacao = {year} AND {_IN_MUNICIPAL_NETWORK}")
+    listed = pupils.where(f"nu_ano_avaliacao = {year} AND {IN_MUNICIPAL_NETWORK}")
     enrolled = (
-        schools.where(f"nu_ano_censo = {census_year} AND {_IN_MUNICIPAL_NETWORK}")
+        schools.where(f"nu_ano_censo = {census_year} AND {IN_MUNICIPAL_NETWORK}")
         .groupBy("co_municipio", "co_entidade")
         .agg(*named(enrolled="max(qt_mat_fund_ai_2)"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.functions.metrics import pearson, ratio
 from cartilha.functions.sql import all_present, as_rows, named, record
 from cartilha.operators.joins import lookup
-from cartilha.operators.planning import is_narrow, over_all_cores
+from cartilha.operators.planning import estimated_bytes, spread
 from cartilha.operators.rasch import fit_difficulties
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import typed_bronze_table
@@ -28,21 +28,20 @@ def answer_key(items: DataFrame) -> DataFrame:
 
 
 def _spread(pupils: DataFrame) -> DataFrame:
-    if not is_narrow(pupils):
-        return pupils
-    return over_all_cores(pupils, *(f"tx_resposta_bloco_{block}" for block in BLOCKS))
+    return spread(pupils, estimated_bytes(pupils), *(f"tx_resposta_bloco_{b}" for b in BLOCKS))
 
 
 def marked_answers(pupils: DataFrame, key: DataFrame) -> DataFrame:
-    """One row per answer given, with its question, the pupil's score and whether it is right."""
+    """One row per answer given, with its question, its pupil's state and score, and its mark."""
     sheets = [record(co_bloco=f"co_bloco_{b}", answers=f"tx_resposta_bloco_{b}") for b in BLOCKS]
     return (
-        pupils.select("nu_ano_avaliacao", "vl_proficiencia_lp", as_rows(sheets))
+        pupils.select("nu_ano_avaliacao", "co_uf", "vl_proficiencia_lp", as_rows(sheets))
         .selectExpr("*", "length(answers) AS n_given")
         .join(key, _BLOCK)
         .where("nu_posicao BETWEEN 1 AND n_given")
         .selectExpr(
             "co_item",
+            "co_uf",
             "vl_proficiencia_lp",
             "substring(answers, nu_posicao, 1) AS answer",
             "int(answer = tx_gabarito) AS correct",
@@ -72,6 +71,45 @@ def question_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def option_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
+    """Per question and answer, how many chose it and how well they did on the whole test.
+
+    A wrong answer ``beats_key`` if those who chose it outscore those who chose the right one.
+    """
+    figures = named(
+        is_key="max(correct) = 1", n_answers="count(*)", mean_score="avg(vl_proficiencia_lp)"
+    )
+    marked = marked_answers(_spread(pupils), answer_key(items))
+    # The window sees one row for each character that was given as an answer.
+    question = "OVER (PARTITION BY co_item)"
+    comparisons = named(
+        share=f"n_answers / sum(n_answers) {question}",
+        beats_key=f"mean_score > max(if(is_key, mean_score, NULL)) {question}",
+    )
+    return marked.groupBy("co_item", "answer").agg(*figures).select("*", *comparisons)
+
+
+def skill_results(pupils: DataFrame, items: DataFrame) -> DataFrame:
+    """The share of right answers per reading skill in each state, and its gap to the country's."""
+    skills = items.select("co_item", "ds_habilidade").where("ds_habilidade IS NOT NULL").distinct()
+    states = (
+        marked_answers(_spread(pupils), answer_key(items))
+        .groupBy("co_uf", "co_item")
+        .agg(*named(n_answers="count(*)", n_correct="sum(correct)"))
+        .join(skills, "co_item")
+        .groupBy("co_uf", "ds_habilidade")
+        .agg(*named(n_answers="sum(n_answers)", n_correct="sum(n_correct)"))
+    )
+    # The window sees one row per state.
+    skill = "OVER (PARTITION BY ds_habilidade)"
+    national_share = f"sum(n_correct) {skill} / sum(n_answers) {skill}"
+    return states.selectExpr(
+        "*",
+        "n_correct / n_answers AS share_correct",
+        f"n_correct / n_answers - {national_share} AS gap_to_country",
+    )
+
+
 def score_groups(pupils: DataFrame, key: DataFrame) -> DataFrame:
     """Count the pupils who answered the same questions and got the same number right.
 
@@ -130,3 +168,13 @@ def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all questions on one difficulty scale although pupils answered different booklets."""
     return question_difficulties(*_raw_tables(spark, data_dir))
+
+
+def item_distractors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who chose each answer to each question, to catch a wrong key or a misleading option."""
+    return option_statistics(*_raw_tables(spark, data_dir))
+
+
+def skill_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which reading skills each state's pupils lead or lag the country."""
+    return skill_results(*_raw_tables(spark, data_dir))

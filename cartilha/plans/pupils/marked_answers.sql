@@ -1,4 +1,4 @@
-SELECT examinee, co_item, vl_proficiencia_lp AS score, answers[nu_posicao] AS answer,
+SELECT examinee, co_uf, co_item, vl_proficiencia_lp AS score, answers[nu_posicao] AS answer,
        (answer = tx_gabarito)::INTEGER AS correct
 FROM (SELECT *, unnest([co_bloco_1, co_bloco_2]) AS co_bloco,
              unnest([tx_resposta_bloco_1, tx_resposta_bloco_2]) AS answers

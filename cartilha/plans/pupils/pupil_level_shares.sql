@@ -8,7 +8,8 @@ SELECT nu_ano_avaliacao, co_municipio, count(*) AS n_scored,
        100 * sum(if(level_no = 6, w, 0)) / sum(w) AS pc_nivel_6,
        100 * sum(if(level_no = 7, w, 0)) / sum(w) AS pc_nivel_7,
        100 * sum(if(level_no = 8, w, 0)) / sum(w) AS pc_nivel_8
-FROM (SELECT *, len([s FOR s IN generate_series(650, 825, 25) IF s <= vl_proficiencia_lp]) AS level_no
+FROM (SELECT *, len([s FOR s IN generate_series(650, 825, 25) IF s <= vl_proficiencia_lp])
+           AS level_no
       FROM weighted_pupils)
 WHERE scored AND tp_dependencia = 3 AND co_municipio IS NOT NULL
 GROUP BY ALL

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import percentage, ratio
 from cartilha.operators.grouping import first_per_group
+from cartilha.sources.layouts import MUNICIPAL_OWNER
 from cartilha.sources.tables import typed_bronze_table
 from cartilha.sources.warehouse import Warehouse
 
+IN_MUNICIPAL_NETWORK = f"tp_dependencia = {MUNICIPAL_OWNER} AND co_municipio IS NOT NULL"
+
 SCHOOL_CONTEXT = (
     "co_municipio",
     "tp_dependencia",

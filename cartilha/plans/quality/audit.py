@@ -115,6 +115,16 @@ PUPIL_RULES = (
     ),
 )
 
+_AUDITED_MUNICIPAL_COLUMNS = [
+    "co_uf",
+    "co_municipio",
+    "pc_alfabetizado_aeeb_2025",
+    "pc_alfabetizado_metas_2025",
+    "meta_2025",
+    "gap_meta_2025",
+    "atingiu_meta_2025",
+    "qtd_escolas",
+]
 _RESULT_COLUMNS = ["ordem", "camada", "tabela", "nome", "status", "valor"]
 _TABLE_HEAD = ["| Status | Camada | Tabela | Check | Detalhe | Valor |", "|---" * 6 + "|"]
 _TABLE_LINE = (
@@ -163,12 +173,13 @@ def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     stored = Warehouse(spark, data_dir)
     for name in (_MUNICIPAL, _COMPARISON, _STATES):
         tables[name] = stored.find(*name.split("."))
-    if tables[_MUNICIPAL] is None:
-        # Five of the audit's aggregations read this table, so its joins are run once.
-        inputs = tables[_RESULTS], tables[_SHEET], tables[_SCHOOLS]
-        tables[_MUNICIPAL] = checkpointed(gold.municipal_indicators(*inputs))
+    municipal = tables[_MUNICIPAL]
+    if municipal is None:
+        municipal = gold.municipal_indicators(tables[_RESULTS], tables[_SHEET], tables[_SCHOOLS])
+        # Several of the audit's aggregations read this table, so its joins are run once.
+        tables[_MUNICIPAL] = checkpointed(municipal.select(*_AUDITED_MUNICIPAL_COLUMNS))
     if tables[_COMPARISON] is None:
-        tables[_COMPARISON] = gold.targets_and_results(tables[_MUNICIPAL], tables[_STATE_SHEET])
+        tables[_COMPARISON] = gold.targets_and_results(municipal, tables[_STATE_SHEET])
     if tables[_STATES] is None:
         inputs = tables[_STATE_RESULTS], tables[_STATE_SHEET], tables[_SCHOOLS], tables[_MUNICIPAL]
         tables[_STATES] = gold.state_indicators(*inputs)

@@ -10,7 +10,8 @@ FROM (
     FROM silver_aeeb_estado
     UNION ALL
     SELECT 'censo_escola', (SELECT count(*) FROM censo_escola), count(*),
-           count(*) - count(co_municipio), count(co_municipio) FILTER (in_fund_ai = 1 OR qt_mat_fund_ai > 0)
+           count(*) - count(co_municipio),
+           count(co_municipio) FILTER (in_fund_ai = 1 OR qt_mat_fund_ai > 0)
     FROM silver_censo_escola
     UNION ALL
     SELECT 'metas_municipios', (SELECT count(*) FROM metas_municipios), count(*),

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import difference, reached
-from cartilha.functions.sql import literal, named
+from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.conform import Field, conform
 from cartilha.operators.grouping import stack
 from cartilha.plans.layers import census, gold
@@ -88,6 +88,31 @@ def place_conflicts(sources: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def states_against_municipalities(states: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Each published state result beside the range of its municipalities' in the same network.
+
+    However pupils are weighted, a state's result must lie within that range.
+    """
+    key, result = ["nu_ano_avaliacao", "co_uf", "id_tipo_rede"], "pc_aluno_alfabetizado"
+    both = stack(
+        [
+            states.selectExpr(*key, f"{result} AS of_state"),
+            municipalities.selectExpr(*key, f"{result} AS of_municipality"),
+        ]
+    )
+    figures = named(
+        state_result="avg(of_state)",
+        n_results="count(of_municipality)",
+        lowest_result="min(of_municipality)",
+        mean_result="avg(of_municipality)",
+        highest_result="max(of_municipality)",
+    )
+    slack = literal(GAP_TOLERANCE)
+    plausible = f"state_result BETWEEN lowest_result - {slack} AND highest_result + {slack}"
+    compared = both.where(all_present(*key)).groupBy(*key).agg(*figures)
+    return compared.selectExpr("*", f"{plausible} AS is_plausible")
+
+
 def layer_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every Bronze row: dropped, left without a key, filtered out or used in Gold."""
     return stack(
@@ -105,3 +130,9 @@ def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find municipality codes that the sources place in different states or name differently."""
     tables = ("aeeb_municipio", "metas_municipios", "censo_escola")
     return place_conflicts(silver_table(spark, data_dir, table) for table in tables)
+
+
+def state_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each published state result against the results published for its municipalities."""
+    tables = (silver_table(spark, data_dir, name) for name in ("aeeb_estado", "aeeb_municipio"))
+    return states_against_municipalities(*tables)

@@ -21,12 +21,15 @@ from cartilha.functions.csv_text import (
 from cartilha.functions.parsing import is_decimal, to_double, to_integer
 from cartilha.functions.sql import identifier, literal, named
 from cartilha.operators.joins import lookup
-from cartilha.operators.planning import broadcast_limit, is_narrow, over_all_cores, with_once
+from cartilha.operators.planning import broadcast_limit, spread, with_once
 from cartilha.sources.landing import path_matches
 from cartilha.sources.layouts import Layout
 from cartilha.sources.scratch import checkpointed
 
+_SOURCE_OF_FILE = "substring_index(file_path, '/', 1)"
+# Rough sizes: what a file adds to the index beside its path, and a line once compressed.
 _BYTES_PER_FILE_ENTRY = 64
+_BYTES_PER_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,8 @@ def _checked(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     is_open = _per_source(sources, lambda s: s.dialect.has_open_quote("outline"))
     count = _per_source(sources, lambda s: s.dialect.field_count("outline"))
     outlined = lines.selectExpr("*", f"{outline} AS outline")
-    counted = with_once(outlined, "n_found", f"CASE WHEN decodes AND NOT {is_open} THEN {count} END")
-    return counted.selectExpr(
+    n_found = f"CASE WHEN decodes AND NOT {is_open} THEN {count} END"
+    return with_once(outlined, "n_found", n_found).selectExpr(
         "*",
         "CASE WHEN NOT decodes THEN 'bad_encoding' WHEN n_found IS NULL THEN 'open_quote'"
         " WHEN n_found != n_expected THEN 'field_count' END AS reason",
@@ -79,25 +82,33 @@ class Delivery:
     def __init__(self, lines: DataFrame, sources: Sequence[CsvSource]):
         self.sources = list(sources)
         self._lines = lines
-        self._narrow = is_narrow(lines)
-        starts = self._lines_of(sources).groupBy("file_path").agg(*named(start="min(line_no)"))
-        self._extent = starts.selectExpr(
-            "collect_set(substring_index(file_path, '/', 1)) AS delivered",
-            "coalesce(max(start), 0) AS last_start",
-            f"coalesce(sum(octet_length(file_path) + {_BYTES_PER_FILE_ENTRY}), 0) AS index_bytes",
-        ).collect()[0]
-        self._files = checkpointed(self._read_first_lines())
+        files = self._lines_of(sources).groupBy("file_path")
+        extents = (
+            files.agg(*named(start="min(line_no)", n_lines="count(*)"))
+            .groupBy(*named(name=_SOURCE_OF_FILE))
+            .agg(
+                *named(
+                    last_start="max(start)",
+                    line_bytes=f"sum(n_lines) * {_BYTES_PER_LINE}",
+                    index_bytes=f"sum(octet_length(file_path) + {_BYTES_PER_FILE_ENTRY})",
+                )
+            )
+            .collect()
+        )
+        self._line_bytes = {extent.name: extent.line_bytes for extent in extents}
+        self._index_bytes = sum(extent.index_bytes for extent in extents)
+        last_start = max((extent.last_start for extent in extents), default=0)
+        self._files = checkpointed(self._first_lines(last_start))
 
     def has_files(self, source: CsvSource) -> bool:
-        return source.name in self._extent.delivered
+        return source.name in self._line_bytes
 
     def records(self, *sources: CsvSource) -> DataFrame:
         """Every record of the given sources, by default all, with ``reason`` set if it is bad."""
         sources = sources or self.sources
         text = _per_source(sources, lambda s: s.dialect.decode("binary(line)"))
-        return _checked(self._record_lines(sources), sources).selectExpr(
-            "file_path", "line_no", "table_name", "reason", "n_expected", "n_found", f"{text} AS text"
-        )
+        columns = ["file_path", "line_no", "table_name", "reason", "n_expected", "n_found"]
+        return _checked(self._record_lines(sources), sources).select(*columns, *named(text=text))
 
     def column_names(self) -> DataFrame:
         """The header fields of each source's first file, numbered from 1."""
@@ -137,33 +148,34 @@ class Delivery:
 
     def _record_lines(self, sources: Sequence[CsvSource]) -> DataFrame:
         lines = self._lines_of(sources).where(has_content("line_bytes"))
-        if self._narrow:
-            lines = over_all_cores(lines, "file_path", "line_no")
+        n_bytes = sum(self._line_bytes.get(source.name, 0) for source in sources)
         files = self._files.drop("names")
-        if self._extent.index_bytes <= broadcast_limit(lines.sparkSession):
+        if self._index_bytes <= broadcast_limit(lines.sparkSession):
             files = F.broadcast(files)
         decodes = _per_source(sources, lambda s: s.dialect.decodes("line_bytes"))
-        # Quotes, delimiters and digits are ASCII in either charset, so ``line`` is not decoded.
+        # Quotes, delimiters and digits are ASCII in either charset, so the line is not decoded yet.
+        line = f"string({without_carriage_return('line_bytes')})"
         return (
-            lookup(lines, files, ["file_path"], "inner")
+            lookup(spread(lines, n_bytes, "file_path", "line_no"), files, ["file_path"], "inner")
             .where("NOT line_no <=> header_line_no")
-            .select("*", *named(decodes=decodes, line=f"string({without_carriage_return('line_bytes')})"))
+            .select("*", *named(decodes=decodes, line=line))
         )
 
     def _lines_of(self, sources: Sequence[CsvSource]) -> DataFrame:
         return self._lines.where(" OR ".join(source.owns_file for source in sources))
 
-    def _read_first_lines(self) -> DataFrame:
+    def _first_lines(self, last_start: int) -> DataFrame:
+        """One row per file. The bound on line numbers lets the scan skip nearly all the bytes."""
         line = without_byte_order_mark(without_carriage_return("line"))
         text = _per_source(self.sources, lambda s: s.dialect.decode(line))
         fields = _per_source(self.sources, lambda s: s.dialect.fields("text"))
         is_header = _per_source(self.sources, lambda s: str(s.header))
         return (
             self._lines_of(self.sources)
-            .where(f"line_no <= {self._extent.last_start}")
+            .where(f"line_no <= {last_start}")
             .groupBy("file_path")
             .agg(*named(start="min(line_no)", line="min_by(line_bytes, line_no)"))
-            .selectExpr("*", "substring_index(file_path, '/', 1) AS table_name")
+            .selectExpr("*", f"{_SOURCE_OF_FILE} AS table_name")
             .selectExpr("*", f"{text} AS text")
             .selectExpr(
                 "file_path",

@@ -1,14 +1,14 @@
-"""The message queue, kept as Parquet files of ``message_id``, ``publish_ts``, ``payload``, ``attrs``.
+"""The message queue, kept as Parquet files with a row per delivery.
 
-The streaming jobs take any streaming DataFrame with those columns, so a broker's connector can
-stand in for this source.
+The streaming jobs take any streaming DataFrame with the columns ``message_id``, ``publish_ts``,
+``payload`` and ``attrs``, so a broker's connector can stand in for this source.
 """
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.operators.planning import is_narrow, over_all_cores
+from cartilha.operators.planning import estimated_bytes, spread
 from cartilha.sources import layouts
 from cartilha.sources.files import Location, OwnFolder, file_stream
 
@@ -34,7 +34,7 @@ class Queue:
     def read(self) -> DataFrame:
         """Every delivery so far, as a batch."""
         stored = self._scan()
-        return over_all_cores(stored, "message_id") if is_narrow(stored) else stored
+        return spread(stored, estimated_bytes(stored), "message_id")
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The deliveries as a stream, in batches of ``max_files`` or else sized to the cluster."""
@@ -43,7 +43,7 @@ class Queue:
             # A file stream takes a folder or a glob, so a single file is named by a glob.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         arriving = file_stream(self.spark, max_files).schema(SCHEMA).parquet(path)
-        return over_all_cores(arriving, "message_id") if is_narrow(self._scan()) else arriving
+        return spread(arriving, estimated_bytes(self._scan()), "message_id")
 
     def publish(self, messages: DataFrame) -> int:
         """Append the messages, all or none, and give their number.

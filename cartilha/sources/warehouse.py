@@ -133,16 +133,19 @@ class Warehouse:
         return reader.parquet(folder.path, recursiveFileLookup=True)
 
     def _register(self, layer: str, table: str, folder: Location, schema: StructType) -> None:
+        """Point the catalog's external table at the folder. This changes no files."""
         self._schemas[folder.path] = schema
-        name = self.name(layer, table)
-        columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
+        name, location = self.name(layer, table), literal(folder.uri())
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespaces[layer])}"
             f" LOCATION {literal((self.root / layer).uri())}"
         )
-        # These tables are external, so dropping one removes its catalog entry and no files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not one of this warehouse's tables; rename or drop it")
+            self.spark.sql(f"DROP TABLE {name}")
+        columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet"
-            f" OPTIONS (recursiveFileLookup true) LOCATION {literal(folder.uri())}"
+            f" OPTIONS (recursiveFileLookup true) LOCATION {location}"
         )

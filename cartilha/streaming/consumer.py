@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.sql import named
 from cartilha.operators.grouping import stack
-from cartilha.session import concurrently
 from cartilha.sources.queue import Queue
 from cartilha.sources.tables import report_table
 from cartilha.sources.warehouse import Warehouse
@@ -50,12 +49,12 @@ def consume(messages: DataFrame, warehouse: Warehouse, wait_seconds: float = 0)
         warehouse.append_only(*table, rows_of(parsed).schema)
 
     def store(batch: DataFrame, batch_no: int) -> list[int]:
-        def append_to(table: tuple[str, str]) -> int:
-            return warehouse.append_batch(*table, _ROWS_OF[table](batch), batch_no)
-
         batch.persist()
         try:
-            return concurrently(batch.sparkSession, append_to, _ROWS_OF)
+            return [
+                warehouse.append_batch(*table, rows_of(batch), batch_no)
+                for table, rows_of in _ROWS_OF.items()
+            ]
         finally:
             batch.unpersist()
 

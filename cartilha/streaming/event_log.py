@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import reached
 from cartilha.functions.sql import all_present, literal, named
-from cartilha.operators.grouping import first_per_group
+from cartilha.operators.distributions import exact_quantiles
+from cartilha.operators.grouping import first_per_group, repeated_keys
 from cartilha.operators.ordering import runs
 from cartilha.sources.queue import Queue
 from cartilha.sources.scratch import checkpointed
@@ -50,6 +51,22 @@ def payload_keys(messages: DataFrame) -> DataFrame:
     )
 
 
+def delays_by_sender(messages: DataFrame) -> DataFrame:
+    """Exact quantiles of the seconds from an event to its publishing, over each sender's messages.
+
+    A negative delay means that the sender's clock runs ahead.
+    """
+    delay = "(unix_micros(publish_ts) - unix_micros(event_ts)) / 1e6 AS delay"
+    quantiles = {"min_s": 0.0, "median_s": 0.5, "p95_s": 0.95, "p99_s": 0.99, "max_s": 1.0}
+    delays = accepted(messages).selectExpr("fonte", delay)
+    return exact_quantiles(delays, ["fonte"], "delay", **quantiles)
+
+
+def reused_ids(messages: DataFrame) -> DataFrame:
+    """The event ids that stand for several different events, with their deliveries and versions."""
+    return repeated_keys(accepted(messages).select(*FIELDS), ["event_id"]).where("n_versions > 1")
+
+
 def target_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from the event log the periods in which each municipality was on or off target."""
     return status_periods(Queue.of(spark, data_dir).read())
@@ -58,3 +75,13 @@ def target_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot drift in the event format: which keys arrive, and which the event table drops."""
     return payload_keys(Queue.of(spark, data_dir).read())
+
+
+def event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each sender's events come, to know when an hour's figures are final."""
+    return delays_by_sender(Queue.of(spark, data_dir).read())
+
+
+def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find event ids that senders reused, where de-duplicating by id alone would lose events."""
+    return reused_ids(Queue.of(spark, data_dir).read())

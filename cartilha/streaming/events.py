@@ -41,31 +41,31 @@ def parse(messages: DataFrame) -> DataFrame:
     A payload is rejected if it is not UTF-8, not one strict JSON value, not an object, or has a
     known key whose value does not fit. Missing keys, unknown keys and implausible values pass.
     """
-    values, misfits = {}, []
+    texts = {key: f"sent.{key}" for key, kind in FIELDS.items() if kind == "string"}
+    values = {key: json_text.as_sent("tagged", key, sent) for key, sent in texts.items()}
+    misfits = [json_text.is_nested("tagged", key) for key in texts]
     for key, kind in FIELDS.items():
-        sent = f"sent.{key}"
-        if kind == "string":
-            values[key] = sent
-            misfits.append(json_text.is_nested("payload_json", key, sent))
-        else:
-            values[key] = _READERS[kind](sent)
-            misfits.append(f"({sent} IS NOT NULL AND {key} IS NULL)")
-    values["event_id"] = "if(sent.event_id != '', sent.event_id, message_id)"
+        if kind in _READERS:
+            values[key] = _READERS[kind](f"sent.{key}")
+            misfits.append(f"(sent.{key} IS NOT NULL AND {key} IS NULL)")
+    values["event_id"] = f"if(sent.event_id != '', {values['event_id']}, message_id)"
     # An explicit null says that the sender is unknown; only a missing key means the default one.
     names_sender = f"sent.fonte IS NOT NULL OR {json_text.has_key('payload_json', 'fonte')}"
-    values["fonte"] = f"if({names_sender}, sent.fonte, {literal(DEFAULT_SENDER)})"
+    values["fonte"] = f"if({names_sender}, {values['fonte']}, {literal(DEFAULT_SENDER)})"
     reason = f"""
         CASE WHEN NOT is_valid_utf8(payload_json) THEN 'bad_utf8'
-             WHEN sent IS NULL THEN if({json_text.is_json("payload_json")}, 'not_object', 'bad_json')
+             WHEN sent IS NULL AND {json_text.is_json("payload_json")} THEN 'not_object'
+             WHEN sent IS NULL THEN 'bad_json'
              WHEN {" OR ".join(misfits)} THEN 'bad_type' END"""
     # The cast changes no byte, not even an invalid one.
-    texts = messages.selectExpr("* EXCEPT (payload)", "string(payload) AS payload_json")
+    bodies = messages.selectExpr("* EXCEPT (payload)", "string(payload) AS payload_json")
     typed = (
-        with_once(texts, "parsed", json_text.parse_object("payload_json", FIELDS))
+        with_once(bodies, "parsed", json_text.parse_object("payload_json", FIELDS))
         .selectExpr("*", f"{json_text.object_fields('parsed')} AS sent")
+        .selectExpr("*", f"{json_text.parse_tagged('payload_json', texts)} AS tagged")
         .selectExpr("*", *(f"{value} AS {key}" for key, value in values.items()))
     )
-    return with_once(typed, "reason", reason).drop("parsed", "sent")
+    return with_once(typed, "reason", reason).drop("parsed", "sent", "tagged")
 
 
 def accepted(messages: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ SELECT *,
             WHEN body IS NULL THEN 'bad_json'
             WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
             WHEN (sent_at IS NULL) <> (event_ts IS NULL)
-              OR list_count(body ->> ['co_municipio', 'pc_alfabetizado', 'meta_2025', 'gap_meta_2025'])
+              OR list_count(body ->> ['co_municipio', 'pc_alfabetizado', 'meta_2025',
+                  'gap_meta_2025'])
                  > list_count([co_municipio, pc_alfabetizado, meta_2025, gap_meta_2025])
               OR list_has_any(
                      json_type(body, ['event_id', 'event_type', 'sg_uf', 'no_municipio', 'fonte']),

@@ -67,9 +67,11 @@ def keep_aggregate(totals: DataFrame, warehouse: Warehouse, layer: str, table: s
 
     There is no watermark, so a row counts however late it comes. The state has a row per group.
     """
-    for_each_batch(
-        totals, warehouse, layer, table, lambda rows, _: warehouse.replace(layer, table, rows), "complete"
-    )
+
+    def replace(rows: DataFrame, _: int) -> None:
+        warehouse.replace(layer, table, rows)
+
+    for_each_batch(totals, warehouse, layer, table, replace, "complete")
     return warehouse.find(layer, table) or empty_like(totals)
 
 

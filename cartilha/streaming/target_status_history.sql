@@ -9,7 +9,8 @@ WITH kept AS (
 periods AS (
     SELECT co_municipio, atingiu, island, min(event_ts) AS valid_from, count(*) AS n_events
     FROM (SELECT *, row_number() OVER (PARTITION BY co_municipio ORDER BY event_ts)
-                  - row_number() OVER (PARTITION BY co_municipio, atingiu ORDER BY event_ts) AS island
+                  - row_number() OVER (PARTITION BY co_municipio, atingiu ORDER BY event_ts)
+                      AS island
           FROM kept)
     GROUP BY ALL
 )

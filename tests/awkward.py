@@ -18,8 +18,8 @@ SCHOOLS = [BIG * 2 + code for code in range(300)]
 STATES = [11, 12, 13, 14, 15, 16]
 NAMES = ["São Tomé", "SÃO TOMÉ ", " sao tome", "D'Oeste", 'Rio "Doce"; Sul', "a,b", "", "Ébano"]
 LABELS = ["PÚBLICA", "Publica", "rede pública", "ESTADUAL", "MUNICIPAL", "municipal", " MUNICIPAL"]
-ODD_NUMBERS = ["-", "> 80", "1.234,5", "70%", "NaN", "6,45E1", " 71,9\t", "1e999", "1d", ",5", "7,", ""]
-ODD_NUMBERS += ["69,999", "71,005", "-3", "100,1", "0x1A", "٣", "Infinity", "+70"]
+ODD_NUMBERS = ["-", "> 80", "1.234,5", "70%", "NaN", "6,45E1", " 71,9\t", "1e999", "1d", ",5", "7,"]
+ODD_NUMBERS += ["", "69,999", "71,005", "-3", "100,1", "0x1A", "٣", "Infinity", "+70"]
 START = datetime(2026, 3, 2, 22, tzinfo=timezone.utc)
 
 
@@ -42,7 +42,8 @@ class _Maker:
         if column == "co_municipio":
             return self.skewed(MUNICIPALITIES, hot)
         if column.startswith("tx_resposta"):
-            return "".join(self.random.choices("AB.*é", [5, 4, 1, 1, 1], k=self.skewed([4, 0, 2, 6], 0.7)))
+            length = self.skewed([4, 0, 2, 6], 0.7)
+            return "".join(self.random.choices("AB.*é", [5, 4, 1, 1, 1], k=length))
         if column.startswith("pc_"):
             return self.pick([0.0, 100.0, -0.1, 100.01, *[self.random.randrange(10000) / 100] * 20])
         choices = {
@@ -80,12 +81,13 @@ class _Maker:
     def number_text(self) -> str:
         if self.chance(0.12):
             return self.pick(ODD_NUMBERS)
-        return "70" if self.chance(0.25) else str(self.random.randrange(400, 950) / 10).replace(".", ",")
+        tenths = 700 if self.chance(0.25) else self.random.randrange(400, 950)
+        return f"{tenths / 10:g}".replace(".", ",")
 
     def sheet(self, table: str, n_rows: int) -> list[dict]:
         def row() -> dict:
-            cells = [self.skewed(["2025", "ANO", "ano", ""], 0.85), self.code_text(self.pick(STATES))]
-            cells.append(self.cell("sg_uf", 0))
+            year = self.skewed(["2025", "ANO", "ano", ""], 0.85)
+            cells = [year, self.code_text(self.pick(STATES)), self.cell("sg_uf", 0)]
             if table == "metas_municipios":
                 cells.append(self.code_text(self.skewed(MUNICIPALITIES, 0.15)))
             label = "MUNICIPAL" if table == "metas_municipios" and self.chance(0.8) else None
@@ -123,7 +125,7 @@ class _Maker:
         if self.chance(0.2):
             event[self.pick(["Fonte", "origem", ""])] = {"fonte": "x", "lotes": [1, None]}
         text = json.dumps(event, ensure_ascii=self.chance(0.3)).encode()
-        damaged = [b"", text[:-3], text + b"x", text * 2, b"[" + text + b"]", b"null", b"\xff" + text]
+        damaged = [b"", text[:-3], text + b"x", text * 2, b"[%s]" % text, b"null", b"\xff" + text]
         return self.pick([*damaged, b" %s\n" % text]) if self.chance(0.15) else text
 
     def messages(self, n_rows: int) -> list[dict]:
@@ -166,7 +168,8 @@ class _Maker:
                 for row in rows[len(rows) // 8 :]
             ]
             for part, width_change in enumerate([0, -1, 1]):
-                files[f"{table}/lote {part}.csv"] = self.csv_file(table, revised[part::3], width_change)
+                content = self.csv_file(table, revised[part::3], width_change)
+                files[f"{table}/lote {part}.csv"] = content
             files[f"{table}/vazio.csv"] = self.csv_file(table, [])
         return files
 

@@ -76,7 +76,7 @@ def _event_value(value, kind: str):
 def read_event(payload: bytes, message_id: str, fields: Layout) -> dict | str:
     """A payload's event, or the reason to reject it."""
     try:
-        body = json.loads(payload.decode(), parse_constant=_refuse)
+        body = json.loads(payload.decode(), parse_float=str, parse_constant=_refuse)
     except UnicodeDecodeError:
         return "bad_utf8"
     except ValueError:

@@ -64,7 +64,8 @@ def test_only_failures_fail_a_run(spark, statuses, expected):
 
 def test_the_report_lists_all_checks_in_order(spark, typical_data):
     report = audit_report(spark, typical_data).toArrow()
-    expected = [row for part in ("silver", "gold") for row in tuples(stated(typical_data, f"audit_{part}"))]
+    expected = tuples(stated(typical_data, "audit_silver"))
+    expected += tuples(stated(typical_data, "audit_gold"))
     assert [row[:6] for row in tuples(report)] == expected
     assert len(set(tuples(report, "gerado_em"))) == 1
 

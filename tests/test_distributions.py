@@ -67,5 +67,5 @@ def test_repeats_and_row_order_change_no_estimate(spark):
     pupils = spark.range(100_000).selectExpr(
         "id % 2 AS co_uf", "id AS id_aluno", "id div 3 AS co_entidade", "id div 9 AS co_municipio"
     )
-    once, twice = distinct_estimates(pupils), distinct_estimates(pupils.union(pupils).repartition(5))
+    once, twice = map(distinct_estimates, [pupils, pupils.union(pupils).repartition(5)])
     assert_same_rows(twice.drop("n_rows"), tuples(once.drop("n_rows")))

@@ -43,6 +43,7 @@ HARD_CASES = [
     b'{"corrupt": 1, "_corrupt_record": 2}',
     b'{"event_id": "", "fonte": null}',
     b'{"event_id": 0, "event_type": false, "sg_uf": 1.5}',
+    b'{"event_id": 1.50, "event_type": 1e3, "sg_uf": 12345678.5, "fonte": "=1. \\"2\\\\"}',
     b'{"event_id": "{a}", "sg_uf": "[1]", "fonte": ""}',
     b'{"event_id": {"a": 1, "a": 2}}',
     b'{"sg_uf": []}',
@@ -121,4 +122,5 @@ def test_hard_payloads_are_rejected_for_the_first_reason_that_applies(spark, har
 def test_only_top_level_keys_are_profiled_and_each_once(spark, hard_data):
     bodies = [json.loads(payload) for payload, _, e in verdicts(hard_data) if isinstance(e, dict)]
     expected = [(key, sum(key in body for body in bodies)) for key in set().union(*bodies)]
-    assert_same_rows(tuples(payload_key_profile(spark, hard_data), "key_name", "n_present"), expected)
+    profile = payload_key_profile(spark, hard_data)
+    assert_same_rows(tuples(profile, "key_name", "n_present"), expected)

@@ -19,7 +19,8 @@ def utc(*parts):
 
 def test_to_integer(spark):
     expected = {"12": 12, " -007\t": -7, "+3": 3, str(2**63 - 1): 2**63 - 1}
-    expected |= dict.fromkeys(["12.0", "1e3", "0x1A", "٣", "", "-", "1 2", str(2**63), "\x001", None])
+    junk = ["12.0", "1e3", "0x1A", "٣", "", "-", "1 2", str(2**63), "\x001", None]
+    expected |= dict.fromkeys(junk)
     assert applied(spark, parsing.to_integer("x"), expected) == expected
 
 

@@ -1,6 +1,7 @@
 """Reading and loading landing files. The damaged files here are made up for the tests."""
 
 import random
+from codecs import BOM_UTF8
 
 import pytest
 
@@ -36,7 +37,7 @@ def test_random_lines_are_read_as_the_csv_module_reads_them(lines_of, name):
     source, draw = manifest.SOURCES[name], random.Random(11)
     delimiter = source.dialect.delimiter.encode()
     pieces = [delimiter] * 5 + [b'"'] * 4 + [b'""', b"a", b"1", b" ", b"\\", b"#", b"\t", b"\0"]
-    pieces += [b",", b";", b"'", b"\xe9", "é".encode(), "￿ ".encode()]
+    pieces += [b",", b";", b"'", b"\xe9", "é".encode(), "\uffff\u2028".encode()]
     lines = [b"".join(draw.choices(pieces, k=draw.randrange(10))) for _ in range(6000)]
     files = {f"{name}/a.csv": b"\r\n".join([delimiter.join([b"A", b'"B,;"', b"C"]), *lines])}
     sound, bad = brute_force.read_source(files, name, positional(3))
@@ -70,9 +71,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark, lines_of):
     assert tuples(loaded) == [(1, remark)]
 
 
-def test_a_folder_read_in_many_blocks_keeps_its_line_numbers(spark, awkward_data, tmp_path, settings):
+def test_files_read_in_many_blocks_keep_their_line_numbers(spark, awkward_data, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 100})
-    files = {path: data.removeprefix(b"\xef\xbb\xbf") for path, data in as_files(awkward_data).items()}
+    files = {path: data.removeprefix(BOM_UTF8) for path, data in as_files(awkward_data).items()}
     files["censo_escola/100% a+b.csv"] = b"x\n\ny"
     lines = read_folder(spark, write_files(tmp_path / "new delivery", files))
     assert_same_rows(lines, [tuple(line.values()) for line in as_lines(files)])
@@ -82,9 +83,24 @@ def test_a_folder_without_files_lists_nothing(spark, tmp_path):
     assert inventory.list_files(read_folder(spark, str(tmp_path))).isEmpty()
 
 
-def test_a_preview_shows_invalid_bytes_as_replacement_characters(lines_of):
-    lines = lines_of({"metas_ufs/a.csv": b"h\nS\xe3o\r", "other/a.csv": b"h\nS\xe3o\r"})
-    assert_same_rows(tuples(inventory.first_records(lines), "record_text"), [("S�o",), ("São",)])
+def test_a_preview_decodes_any_bytes_as_python_does(lines_of):
+    draw = random.Random(4)
+    pieces = b"a\x80\xa0\xbf\xc0\xc3\xe0\xe3\xed\xef\xf0\xf4\xff"
+    records = [bytes(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(900)]
+    content = b"\r\n".join([b"header", *records])
+    preview = inventory.first_records(lines_of({"metas_a.csv": content, "b.csv": content}), n=900)
+    expected = [
+        (path, number, record.decode(charset, "replace"))
+        for path, charset in [("metas_a.csv", "utf-8"), ("b.csv", "latin-1")]
+        for number, record in enumerate(records, 1)
+    ]
+    assert_same_rows(preview, expected)
+
+
+def test_a_preview_finds_records_behind_any_number_of_blank_lines(lines_of):
+    lines = lines_of({"a.csv": b"header\nfirst" + b"\r\n" * 500 + b"second"})
+    expected = [("a.csv", 1, "first"), ("a.csv", 2, "second")]
+    assert_same_rows(inventory.first_records(lines), expected)
 
 
 def test_the_census_loads_as_plain_python_reads_it(spark, any_data):
@@ -99,14 +115,19 @@ def test_every_source_reports_its_own_outcome(spark, any_data):
     for name in manifest.SOURCES:
         sound, bad = brute_force.read_source(files, name, {})
         loads = not bad and any(path.startswith(f"{name}/") for path in files)
-        expected.append((name, "loaded", len(sound), False) if loads else (name, "failed", None, True))
+        outcome = ("loaded", len(sound)) if loads else ("failed", None)
+        expected.append((name, *outcome, not loads))
     outcomes = tuples(manifest.manifest_load(spark, any_data))
     assert [(*outcome, bool(error)) for *outcome, error in outcomes] == expected
 
 
 def test_a_source_without_a_layout_takes_names_and_types_from_its_files(spark, lines_of):
-    files = {"named/a.csv": '﻿Ano|"Meta, %"|ano|\n2025|1.5|007x|'.encode(), "bare/a.csv": b"1|a\n2|"}
-    sources = [CsvSource("named", Dialect("utf8", "|")), CsvSource("bare", Dialect("utf8", "|"), header=False)]
+    files = {
+        "named/a.csv": BOM_UTF8 + b'Ano|"Meta, %"|ano|\n2025|1.5|007x|',
+        "bare/a.csv": b"1|a\n2|",
+    }
+    pipes = Dialect("utf8", "|")
+    sources = [CsvSource("named", pipes), CsvSource("bare", pipes, header=False)]
     warehouse = Warehouse.scratch(spark)
     manifest.load_sources(lines_of(files), warehouse, sources)
     assert warehouse.read("bronze", "named").dtypes == [
@@ -147,3 +168,17 @@ def test_a_revision_that_fails_to_load_keeps_every_row(spark, tmp_path):
     )
     merged = revisions.sheet_revision_upsert(spark, data)
     assert tuples(merged, "no_municipio", "origem") == [("Vila", "kept")]
+
+
+def test_drift_shows_emptied_and_dropped_columns(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        aeeb_ts_item=[{"co_item": 1, "nu_ano_avaliacao": 2025, "co_bloco": 1}, {"co_bloco": 1}],
+        landing_lines=as_lines({"aeeb_ts_item/a.csv": b"A;B\n1;\n2;\n3;\n4;2025\nshort"}),
+    )
+    drift = {row[:2]: row[2:] for row in tuples(revisions.delivery_drift(spark, data))}
+    assert len(drift) == sum(map(len, BRONZE.values()))
+    assert drift["aeeb_ts_item", "co_item"] == (2, 4, 50, 0, -50)
+    assert drift["aeeb_ts_item", "nu_ano_avaliacao"] == (2, 4, 50, 75, 25)
+    assert drift["aeeb_ts_item", "co_bloco"] == (2, 4, 0, 100, 100)
+    assert drift["censo_escola", "co_uf"] == (0, None, None, None, None)

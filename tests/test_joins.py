@@ -49,9 +49,14 @@ def test_upsert_replaces_whole_keys(spark, either_plan):
 
 def test_changed_keys_compares_each_column_as_a_set(spark):
     schema = "k int, a double, b string"
-    old = [(1, 1.0, "x"), (2, 1.0, "x"), (2, 2.0, "y"), (3, 1.0, "x"), (4, 0.0, None), (5, 1.0, "x")]
+    old = [(1, 1.0, "x"), (2, 1.0, "x"), (2, 2.0, "y"), (3, 1.0, "x"), (4, 0.0, None)]
+    old += [(5, 1.0, "x")]
     new = [(1, 1.0, "x"), (1, 1.0, "x"), (2, 1.0, "y"), (2, 2.0, "x"), (3, 1.0, "x")]
     new += [(3, None, "X"), (4, -0.0, None), (None, None, None)]
     changes = changed_keys(frame(spark, schema, old), frame(spark, schema, new), ["k"])
-    expected = [(3, "changed", "a,b", 1, 2), (5, "removed", None, 1, 0), (None, "added", None, 0, 1)]
+    expected = [
+        (3, "changed", "a,b", 1, 2),
+        (5, "removed", None, 1, 0),
+        (None, "added", None, 0, 1),
+    ]
     assert_same_rows(changes, expected)

@@ -16,7 +16,7 @@ def state_sheet_row(code, label, result, target):
 
 
 def school(code, municipality=1, **columns):
-    return {"co_entidade": code, "co_municipio": municipality, "co_uf": 11, "in_fund_ai": 1} | columns
+    return dict(co_entidade=code, co_municipio=municipality, co_uf=11, in_fund_ai=1) | columns
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,8 @@ def test_junk_rows_go_and_an_unreadable_key_stays_as_null(spark, data):
 
 def test_a_repeated_school_counts_once_as_a_school_and_twice_in_the_rest(spark, data):
     context = census.census_by_municipality(spark, data)
-    measures = ["qtd_escolas", "qtd_escolas_municipais", "total_mat_fund_ai", "pct_escolas_com_internet"]
+    measures = ["qtd_escolas", "qtd_escolas_municipais", "total_mat_fund_ai"]
+    measures += ["pct_escolas_com_internet"]
     assert_same_rows(tuples(context, *measures), [(2, 2, 100, 0.6667), (1, 0, 5, 0.0)])
 
 
@@ -76,7 +77,8 @@ def test_a_tie_reaches_the_target_and_a_near_miss_does_not(spark, data):
 
 
 def test_states_fall_back_on_other_networks_and_count_unknown_outcomes(spark, data):
-    columns = ["co_uf", "meta_2025", "gap_meta_2025", "qtd_escolas", "pct_municipios_atingiram_meta"]
+    columns = ["co_uf", "meta_2025", "gap_meta_2025", "qtd_escolas"]
+    columns += ["pct_municipios_atingiram_meta"]
     assert_same_rows(
         tuples(gold.gold_indicador_uf(spark, data), *columns),
         [(11, 55.0, 5.0, 4, 33.33), (12, 45.0, -5.0, None, None), (13, None, None, None, None)],

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, frame, stated, tuples
 
 
 def features_of(data_dir):
-    return stated(data_dir, "municipality_features").to_pandas().set_index("co_municipio").sort_index()
+    features = stated(data_dir, "municipality_features").to_pandas()
+    return features.set_index("co_municipio").sort_index()
 
 
 def by_municipality(result):
@@ -22,11 +23,11 @@ def by_municipality(result):
 
 def standardised(table):
     varies = table.max() > table.min()
-    return ((table - table.mean()) / table.std()).loc[:, varies].reindex(columns=table.columns, fill_value=0.0).to_numpy()
+    return np.where(varies, (table - table.mean()) / table.std(), 0.0)
 
 
 def made_up_features(spark, matrix):
-    table = pd.DataFrame(np.array(matrix, float), columns=[RESULT, *CONTEXT]).rename_axis("co_municipio")
+    table = pd.DataFrame(matrix, columns=[RESULT, *CONTEXT]).rename_axis("co_municipio")
     return table, spark.createDataFrame(pa.Table.from_pandas(table.reset_index()))
 
 
@@ -56,7 +57,8 @@ def best_k_means_cost(points, k=4):
 def assert_sound_clusters(result, features):
     found, complete = by_municipality(result), features[[RESULT, *CONTEXT]].dropna()
     assert list(found.index) == list(features.index)
-    assert list(found.index[found.is_complete]) == list(found.dropna().index) == list(complete.index)
+    assert list(found.index[found.is_complete]) == list(complete.index)
+    assert list(found.dropna().index) == list(complete.index)
     if complete.empty:
         return
     points, cluster = standardised(complete), found.cluster_no.dropna().to_numpy(int) - 1

@@ -26,10 +26,10 @@ def table(spark, rows):
 
 
 def test_running_total(table, rows):
-    expected = [
-        (n, g, v, sum(w for m, h, w in rows if h == g and m < n), sum(w for _, h, w in rows if h == g))
-        for n, g, v in rows
-    ]
+    def weight(group, below):
+        return sum(v for n, g, v in rows if g == group and n < below)
+
+    expected = [(n, g, v, weight(g, n), weight(g, len(rows))) for n, g, v in rows]
     assert_same_rows(running_total(table, ["g"], ["id"], "v"), expected)
 
 

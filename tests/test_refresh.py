@@ -24,7 +24,7 @@ def test_a_refresh_gives_the_state_indicators_of_the_delivery(spark, any_data, t
 
 
 def test_failed_sources_leave_their_earlier_tables_in_force(spark, awkward_data, tmp_path):
-    files = {p: data for p, data in as_files(awkward_data).items() if not p.startswith("metas_ufs/")}
+    files = {path: data for path, data in as_files(awkward_data).items() if "_ufs/" not in path}
     expected = bronze_after_loading(files, awkward_data, tmp_path / "expected")
     landing = write_files(tmp_path / "landing", files)
     refresh(read_folder(spark, landing), Warehouse(spark, tmp_path / "tables"), awkward_data)

@@ -58,6 +58,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert warehouse.read("bronze", "log").count() == spark.table("bronze.log").count() == 6
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE theirs")
+    spark.range(4).write.saveAsTable("theirs.t")
+    with pytest.raises(ValueError, match="not one of this warehouse's tables"):
+        Warehouse(spark, tmp_path, {"gold": "theirs"}).replace("gold", "t", spark.range(1))
+    assert spark.table("theirs.t").count() == 4
+
+
 def test_reading_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(LookupError, match="no gold table t"):
         Warehouse(spark, tmp_path).read("gold", "t")
@@ -81,5 +89,6 @@ def test_only_local_mode_may_do_without_a_shared_folder(spark, monkeypatch):
 
 
 def test_table_replace_reports_both_writes(spark, any_data):
-    ((raw, keyed),) = tuples(duck(any_data, "SELECT count(*), count(co_entidade) FROM censo_escola"))
+    counts = duck(any_data, "SELECT count(*), count(co_entidade) FROM censo_escola")
+    ((raw, keyed),) = tuples(counts)
     assert tuples(table_replace(spark, any_data)) == [(1, raw, raw, 60), (2, keyed, keyed, 39)]
