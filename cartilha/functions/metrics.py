@@ -1,7 +1,7 @@
 """Formulas that compare results with targets, and the aggregates built on them."""
 
 # How far binary arithmetic on percentages and scores can land from the decimal result.
-NOISE = 5e-11
+NOISE = 5e-12
 # Figures below this keep their decimals in a double, and their sums fit a 38-digit decimal.
 DECIMAL_LIMIT = 1e9
 

@@ -18,15 +18,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
-    """Deal an input of ``n_bytes`` out by the keys if its scan would leave most cores idle.
+def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Deal an input out evenly if its scan would leave most cores idle; a large one is left alone.
 
-    This is for rows that cost far more to process than to shuffle. A large input is left as it is.
+    This is for rows that cost far more to process than to shuffle. ``n_bytes`` is their stored
+    size, where the caller knows it better than Catalyst does.
     """
+    n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
     is_narrow = tasks > 1 and n_bytes < cores * NARROW_BYTES_PER_CORE
-    return rows.repartition(tasks, *keys) if is_narrow else rows
+    return rows.repartition(tasks) if is_narrow else rows
 
 
 def with_once(rows: DataFrame, name: str, expression: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.metrics import percentage, total
+from cartilha.functions.metrics import difference, percentage, total
 from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.grouping import stack
 from cartilha.plans.layers.silver import silver_table
@@ -82,7 +82,7 @@ def compare_with_published(pupils: DataFrame, results: DataFrame) -> DataFrame:
         "coalesce(n_scored, 0) AS n_scored",
         "published",
         "recomputed",
-        "round(recomputed - published, 6) AS difference",
+        f"{difference('recomputed', 'published', 6)} AS difference",
     )
 
 

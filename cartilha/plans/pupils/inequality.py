@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.metrics import percentage, rounded
+from cartilha.functions.metrics import difference, percentage, rounded
 from cartilha.functions.sql import all_present, as_rows, literal, named, record
 from cartilha.plans.layers.silver import silver_table
 from cartilha.plans.pupils.records import (
@@ -40,14 +40,14 @@ def results_by_school_context(
     # Every factor covers each pupil once, so its few values add up to the state.
     state = "OVER (PARTITION BY co_uf, factor)"
     state_result = percentage(f"sum(literate) {state}", f"sum(weight) {state}")
-    return groups.selectExpr(
+    return groups.selectExpr("*", f"{state_result} AS state_result").selectExpr(
         "co_uf",
         "factor",
         "factor_value",
         "n_pupils",
         f"{PERCENT_LITERATE} AS pc_alfabetizado",
         f"{MEAN_SCORE} AS vl_media_lp",
-        f"round({PERCENT_LITERATE} - {state_result}, 6) AS gap_to_state",
+        f"{difference('pc_alfabetizado', 'state_result', 6)} AS gap_to_state",
     )
 
 

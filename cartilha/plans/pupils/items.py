@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.functions.metrics import pearson, ratio
 from cartilha.functions.sql import all_present, as_rows, named, record
 from cartilha.operators.joins import lookup
-from cartilha.operators.planning import estimated_bytes, spread
+from cartilha.operators.planning import spread
 from cartilha.operators.rasch import fit_difficulties
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import typed_bronze_table
@@ -27,15 +27,12 @@ def answer_key(items: DataFrame) -> DataFrame:
     return items.select(*columns).where(all_present(*columns)).distinct()
 
 
-def _spread(pupils: DataFrame) -> DataFrame:
-    return spread(pupils, estimated_bytes(pupils), *(f"tx_resposta_bloco_{b}" for b in BLOCKS))
-
-
 def marked_answers(pupils: DataFrame, key: DataFrame) -> DataFrame:
     """One row per answer given, with its question, its pupil's state and score, and its mark."""
     sheets = [record(co_bloco=f"co_bloco_{b}", answers=f"tx_resposta_bloco_{b}") for b in BLOCKS]
     return (
-        pupils.select("nu_ano_avaliacao", "co_uf", "vl_proficiencia_lp", as_rows(sheets))
+        spread(pupils)
+        .select("nu_ano_avaliacao", "co_uf", "vl_proficiencia_lp", as_rows(sheets))
         .selectExpr("*", "length(answers) AS n_given")
         .join(key, _BLOCK)
         .where("nu_posicao BETWEEN 1 AND n_given")
@@ -58,7 +55,7 @@ def question_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
         "n_blank": f"count_if(answer = '{BLANK}')",
     }
     answered = (
-        marked_answers(_spread(pupils), key)
+        marked_answers(pupils, key)
         .groupBy("co_item")
         .agg(*named(**counts, discrimination=pearson("correct", "vl_proficiencia_lp")))
     )
@@ -79,7 +76,7 @@ def option_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
     figures = named(
         is_key="max(correct) = 1", n_answers="count(*)", mean_score="avg(vl_proficiencia_lp)"
     )
-    marked = marked_answers(_spread(pupils), answer_key(items))
+    marked = marked_answers(pupils, answer_key(items))
     # The window sees one row for each character that was given as an answer.
     question = "OVER (PARTITION BY co_item)"
     comparisons = named(
@@ -93,7 +90,7 @@ def skill_results(pupils: DataFrame, items: DataFrame) -> DataFrame:
     """The share of right answers per reading skill in each state, and its gap to the country's."""
     skills = items.select("co_item", "ds_habilidade").where("ds_habilidade IS NOT NULL").distinct()
     states = (
-        marked_answers(_spread(pupils), answer_key(items))
+        marked_answers(pupils, answer_key(items))
         .groupBy("co_uf", "co_item")
         .agg(*named(n_answers="count(*)", n_correct="sum(correct)"))
         .join(skills, "co_item")
@@ -137,7 +134,7 @@ def score_groups(pupils: DataFrame, key: DataFrame) -> DataFrame:
     lengths = {f"n_given_{b}": f"length(tx_resposta_bloco_{b})" for b in BLOCKS}
     booklet = ["nu_ano_avaliacao", *(f"co_bloco_{b}" for b in BLOCKS), *lengths]
     groups = (
-        with_entries(pupils.select("*", *named(**lengths)))
+        with_entries(spread(pupils).select("*", *named(**lengths)))
         .select(*booklet, *named(**marks))
         .groupBy(*booklet, *named(score=" + ".join(marks)))
         .agg(*named(n="count(*)", **{mark: f"sum({mark})" for mark in marks}))
@@ -151,7 +148,7 @@ def score_groups(pupils: DataFrame, key: DataFrame) -> DataFrame:
 
 def question_difficulties(pupils: DataFrame, items: DataFrame) -> DataFrame:
     """Each answered question's Rasch difficulty, and an average pupil's chance on it."""
-    return fit_difficulties(score_groups(_spread(pupils), answer_key(items))).selectExpr(
+    return fit_difficulties(score_groups(pupils, answer_key(items))).selectExpr(
         "item AS co_item", "n_answers", "difficulty", "1 / (1 + exp(difficulty)) AS p_average"
     )
 

@@ -156,7 +156,7 @@ class Delivery:
         # Quotes, delimiters and digits are ASCII in either charset, so the line is not decoded yet.
         line = f"string({without_carriage_return('line_bytes')})"
         return (
-            lookup(spread(lines, n_bytes, "file_path", "line_no"), files, ["file_path"], "inner")
+            lookup(spread(lines, n_bytes), files, ["file_path"], "inner")
             .where("NOT line_no <=> header_line_no")
             .select("*", *named(decodes=decodes, line=line))
         )

@@ -33,8 +33,7 @@ class Queue:
 
     def read(self) -> DataFrame:
         """Every delivery so far, as a batch."""
-        stored = self._scan()
-        return spread(stored, estimated_bytes(stored), "message_id")
+        return spread(self._scan())
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The deliveries as a stream, in batches of ``max_files`` or else sized to the cluster."""
@@ -43,7 +42,7 @@ class Queue:
             # A file stream takes a folder or a glob, so a single file is named by a glob.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         arriving = file_stream(self.spark, max_files).schema(SCHEMA).parquet(path)
-        return spread(arriving, estimated_bytes(self._scan()), "message_id")
+        return spread(arriving, estimated_bytes(self._scan()))
 
     def publish(self, messages: DataFrame) -> int:
         """Append the messages, all or none, and give their number.

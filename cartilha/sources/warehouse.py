@@ -115,7 +115,8 @@ class Warehouse:
         folder = self.root / f"{layer}/{table}/{_APPEND_ONLY}"
         batch = folder / f"batch-{batch_no:08d}"
         if batch.exists():
-            return self._scan(batch).count()
+            # The rows are still computed: a stream updates its state only as they are read.
+            return rows.count()
         hidden = OwnFolder(folder, "_staged")
         n_rows = hidden.fill(rows)
         hidden.rename(batch)

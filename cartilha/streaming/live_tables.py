@@ -3,6 +3,8 @@
 None depends on arrival order or batch sizes, and a batch that is repeated changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import difference, reached
@@ -54,12 +56,23 @@ _UPDATED_BY = {
 def keep_unique_events(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each event the first time that it is seen. Events are the same if all fields are.
 
-    A retry can come any time later, so nothing is forgotten and the state is kept on disk.
+    A retry can come any time later, so nothing is forgotten and the state is kept on disk. This is
+    an aggregation because ``dropDuplicates`` would shuffle a flood of copies to one task unreduced.
     """
-    # The state store compares bytes, and adding zero turns -0.0 into 0.0.
-    fields = [f"{key} + 0 AS {key}" if kind == "double" else key for key, kind in FIELDS.items()]
-    unseen = accepted(messages).selectExpr(*fields).dropDuplicates()
-    return sinks.append(unseen, warehouse, *UNIQUE_EVENTS)
+    # In a stream, the current time is that of the batch, also when the batch is repeated.
+    sightings = named(first_batch="min(batch_ts)", last_batch="max(batch_ts)")
+    unseen = (
+        accepted(messages)
+        .selectExpr(*FIELDS, "current_timestamp() AS batch_ts")
+        .groupBy(*FIELDS)
+        .agg(*sightings)
+        .where("first_batch = last_batch")
+        .select(*FIELDS)
+    )
+    warehouse.append_only(*UNIQUE_EVENTS, unseen.schema)
+    store = partial(warehouse.append_batch, *UNIQUE_EVENTS)
+    sinks.for_each_batch(unseen, warehouse, *UNIQUE_EVENTS, store, "update")
+    return warehouse.read(*UNIQUE_EVENTS)
 
 
 def _updates(messages: DataFrame) -> DataFrame:

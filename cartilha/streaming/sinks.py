@@ -40,9 +40,7 @@ def append(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) -> Dat
     The sink logs the files of each finished batch, so one repeated after a crash is stored once.
     """
     folder = warehouse.append_only(layer, table, rows.schema)
-    with _state_on_disk(rows.sparkSession):
-        query = _on_demand(rows, warehouse, layer, table).format("parquet").start(folder.path)
-    _finish(query)
+    _finish(_on_demand(rows, warehouse, layer, table).format("parquet").start(folder.path))
     rows.sparkSession.catalog.refreshTable(warehouse.name(layer, table))
     return warehouse.read(layer, table)
 
@@ -58,7 +56,9 @@ def for_each_batch(
     """Apply each waiting batch to a table and list what that gave. A crash can repeat a batch."""
     results: list[Result] = []
     writer = _on_demand(rows, warehouse, layer, table).outputMode(output_mode)
-    _finish(writer.foreachBatch(lambda batch, number: results.append(apply(batch, number))).start())
+    with _state_on_disk(rows.sparkSession):
+        query = writer.foreachBatch(lambda *batch: results.append(apply(*batch))).start()
+    _finish(query)
     return results
 
 

@@ -128,15 +128,16 @@ def test_restarts_and_arrival_order_do_not_matter(spark, awkward_data, data, del
 
 
 @pytest.mark.parametrize(
-    "job, table",
+    "job, write",
     [
-        (live_tables.stream_latest_upsert, live_tables.LATEST_EVENTS),
-        (live_tables.stream_indicator_refresh, live_tables.CURRENT_INDICATORS),
-        (monitors.stream_hourly_activity, monitors.HOURLY_ACTIVITY),
+        (live_tables.stream_dedup, ("append_batch", live_tables.UNIQUE_EVENTS)),
+        (live_tables.stream_latest_upsert, ("replace", live_tables.LATEST_EVENTS)),
+        (live_tables.stream_indicator_refresh, ("replace", live_tables.CURRENT_INDICATORS)),
+        (monitors.stream_hourly_activity, ("replace", monitors.HOURLY_ACTIVITY)),
     ],
 )
-def test_a_repeated_batch_changes_nothing(spark, awkward_data, tmp_path, crash_after, job, table):
-    crash_after("replace", table)
+def test_a_repeated_batch_changes_nothing(spark, awkward_data, tmp_path, crash_after, job, write):
+    crash_after(*write)
     with pytest.raises(StreamingQueryException, match="crash"):
         job(spark, awkward_data, Warehouse(spark, tmp_path))
     result = job(spark, awkward_data, Warehouse(spark, tmp_path))
@@ -153,9 +154,9 @@ def test_the_stream_leaves_the_batch_indicators_alone(spark, awkward_data, data,
 
 
 def test_the_catalog_serves_only_committed_stream_files(spark, awkward_data, tmp_path):
-    n_events = live_tables.stream_dedup(spark, awkward_data, Warehouse(spark, tmp_path)).count()
+    n_events = live_tables.stream_enrich(spark, awkward_data, Warehouse(spark, tmp_path)).count()
     # What a task leaves behind when its executor is lost before the batch commits.
-    folder = tmp_path / "silver/eventos/appended"
+    folder = tmp_path / "silver/eventos_com_contexto/appended"
     (folder / "part-orphan.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
-    assert spark.table("silver.eventos").count() == n_events
-    assert Warehouse(spark, tmp_path).read("silver", "eventos").count() == n_events
+    assert spark.table("silver.eventos_com_contexto").count() == n_events
+    assert Warehouse(spark, tmp_path).read(*live_tables.ENRICHED_EVENTS).count() == n_events
