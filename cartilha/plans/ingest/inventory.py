@@ -7,37 +7,56 @@ from cartilha.functions.sql import literal, named
 from cartilha.operators.grouping import top_per_group
 from cartilha.plans.ingest.manifest import MANIFEST, MICRODATA, SPREADSHEET, SPREADSHEET_PREFIX
 from cartilha.sources.delivery import Delivery
-from cartilha.sources.landing import landing_lines, path_matches
+from cartilha.sources.files import Location
+from cartilha.sources.landing import (
+    file_sizes,
+    landing_folder,
+    landing_lines,
+    path_matches,
+    scan_lines,
+)
 from cartilha.sources.scratch import checkpointed
 
+SOURCE_FILES = "*/*.csv"
+_FILLED = has_content("line_bytes")
 _SPARE_LINES = 100
 
 
-def list_files(lines: DataFrame, pattern: str = "*/*.csv") -> DataFrame:
-    """The files that match a glob, with their size and their number of records."""
-    filled = has_content("line_bytes")
-    files = (
-        lines.where(path_matches(pattern))
-        .groupBy("file_path")
-        .agg(
-            *named(
-                size_bytes="sum(length(line_bytes) + 1L)",
-                n_rows=f"count_if({filled}) - int(min_by({filled}, line_no))",
-            )
-        )
-    )
+def _listing(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "file_path",
         "regexp_extract(file_path, '(?s)(.*)/') AS folder",
         "substring_index(file_path, '/', -1) AS file_name",
         "size_bytes",
-        "n_rows",
+        "coalesce(n_rows, 0) AS n_rows",
+    )
+
+
+def list_archive(lines: DataFrame, pattern: str = SOURCE_FILES) -> DataFrame:
+    """The archived files that match a glob, with their size and their number of records."""
+    figures = named(
+        size_bytes="sum(length(line_bytes) + 1L)",
+        n_rows=f"count_if({_FILLED}) - int(min_by({_FILLED}, line_no))",
+    )
+    return _listing(lines.where(path_matches(pattern)).groupBy("file_path").agg(*figures))
+
+
+def list_folder(landing: Location, pattern: str = SOURCE_FILES) -> DataFrame:
+    """The same for files on disk, which are counted block by block where they lie."""
+    lines = scan_lines(landing.spark.read, landing).where(path_matches(pattern))
+    header = f"min_by({_FILLED}, position) FILTER (WHERE block_start = 0)"
+    counts = (
+        lines.selectExpr("*", "monotonically_increasing_id() AS position")
+        .groupBy("file_path")
+        .agg(*named(n_rows=f"count_if({_FILLED}) - int({header})"))
     )
+    files = file_sizes(landing).where(path_matches(pattern))
+    return _listing(files.join(counts, "file_path", "left"))
 
 
 def _first_lines(lines: DataFrame, files: DataFrame, n: int) -> DataFrame:
     # One line more than wanted, as the first of them is usually the header.
-    heads = top_per_group(lines.where(has_content("line_bytes")), ["file_path"], ["line_no"], n + 1)
+    heads = top_per_group(lines.where(_FILLED), ["file_path"], ["line_no"], n + 1)
     records = heads.join(files, "file_path").where("line_no > first_no")
     return top_per_group(records, ["file_path"], ["line_no"], n, "record_no")
 
@@ -85,7 +104,8 @@ def bad_records(delivery: Delivery) -> DataFrame:
 
 def folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing CSV files with their sizes and row counts."""
-    return list_files(landing_lines(spark, data_dir))
+    folder = landing_folder(spark, data_dir)
+    return list_folder(folder) if folder else list_archive(landing_lines(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

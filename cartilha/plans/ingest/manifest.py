@@ -149,6 +149,13 @@ def load_declared(lines: DataFrame, source: CsvSource, warehouse: Warehouse) ->
         return report_table(lines.sparkSession, [], ddl(source.layout))
 
 
+def _load_one(
+    spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None
+) -> DataFrame:
+    lines = landing_lines(spark, data_dir, name)
+    return load_declared(lines, SOURCES[name], warehouse or Warehouse.scratch(spark))
+
+
 def manifest_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -160,13 +167,11 @@ def manifest_load(
 
 def csv_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the wide Latin-1 census files into a typed Bronze table."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return load_declared(landing_lines(spark, data_dir), SOURCES["censo_escola"], warehouse)
+    return _load_one(spark, data_dir, "censo_escola", warehouse)
 
 
 def csv_untyped(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the municipal target sheet as positional text, so that no cell is lost to typing."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return load_declared(landing_lines(spark, data_dir), SOURCES["metas_municipios"], warehouse)
+    return _load_one(spark, data_dir, "metas_municipios", warehouse)

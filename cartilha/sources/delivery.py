@@ -104,11 +104,12 @@ class Delivery:
         return source.name in self._line_bytes
 
     def records(self, *sources: CsvSource) -> DataFrame:
-        """Every record of the given sources, by default all, with ``reason`` set if it is bad."""
+        """Every record of the given sources, by default all: its ``text``, or why it is bad."""
         sources = sources or self.sources
         text = _per_source(sources, lambda s: s.dialect.decode("binary(line)"))
         columns = ["file_path", "line_no", "table_name", "reason", "n_expected", "n_found"]
-        return _checked(self._record_lines(sources), sources).select(*columns, *named(text=text))
+        checked = _checked(self._record_lines(sources), sources)
+        return checked.selectExpr(*columns, f"CASE WHEN reason IS NULL THEN {text} END AS text")
 
     def column_names(self) -> DataFrame:
         """The header fields of each source's first file, numbered from 1."""

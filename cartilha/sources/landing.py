@@ -14,7 +14,9 @@ from cartilha.operators.joins import lookup
 from cartilha.sources import layouts
 from cartilha.sources.files import Location
 from cartilha.sources.scratch import scratch_folder, written
+from cartilha.sources.tables import report_table
 
+_SCHEMA = layouts.ddl(layouts.LANDING_LINES)
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 _WILDCARD = re.compile(r"(\*\*|\*|\?)")
 
@@ -27,15 +29,19 @@ def path_matches(pattern: str) -> str:
     return f"(startswith(file_path, {literal(parts[0])}) AND file_path RLIKE {literal(regex)})"
 
 
+def _path_within(landing: Location) -> str:
+    above = literal(rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{landing.depth()}}}/")
+    encoded = f"regexp_replace(_metadata.file_path, {above}, '')"
+    return f"url_decode(replace({encoded}, '+', '%2B'))"
+
+
 def scan_lines(
     reader: DataFrameReader | DataStreamReader, landing: Location, subfolder: str = ""
 ) -> DataFrame:
     """Read the files below a landing folder as lines that :func:`number_lines` can number."""
     text = reader.options(lineSep="\n", recursiveFileLookup=True).text((landing / subfolder).path)
-    above = literal(rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{landing.depth()}}}/")
-    relative = f"regexp_replace(_metadata.file_path, {above}, '')"
     return text.selectExpr(
-        f"url_decode(replace({relative}, '+', '%2B')) AS file_path",
+        f"{_path_within(landing)} AS file_path",
         "_metadata.file_block_start AS block_start",
         "binary(value) AS line_bytes",
     )
@@ -62,16 +68,32 @@ def number_lines(scanned: DataFrame, snapshot: Location) -> DataFrame:
     return numbered.selectExpr("file_path", "position + shift AS line_no", "line_bytes")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below a folder. A folder without files gives no rows."""
-    scanned = scan_lines(spark.read, Location(spark, folder))
-    return number_lines(scanned, scratch_folder(spark, "landing"))
+def read_folder(spark: SparkSession, folder: str, source: str = "") -> DataFrame:
+    """The lines of all files below a landing folder, or of one source's. There may be none."""
+    landing = Location(spark, folder)
+    if landing.exists() and not (landing / source).exists():
+        return report_table(spark, [], _SCHEMA)
+    return number_lines(scan_lines(spark.read, landing, source), scratch_folder(spark, "landing"))
+
 
+def file_sizes(landing: Location) -> DataFrame:
+    """The ``file_path`` and ``size_bytes`` of the files below a folder, from its listing alone."""
+    listing = landing.spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True)
+    return listing.select(*named(file_path=_path_within(landing), size_bytes="length"))
 
-def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's delivery: its ``landing`` folder, or else ``landing_lines.parquet``."""
+
+def landing_folder(spark: SparkSession, data_dir: str) -> Location | None:
+    """A data folder's ``landing`` subfolder, if it has one."""
     folder = Location(spark, f"{data_dir}/landing")
-    if folder.exists():
-        return read_folder(spark, folder.path)
-    reader = spark.read.schema(layouts.ddl(layouts.LANDING_LINES))
-    return reader.parquet(f"{data_dir}/landing_lines.parquet")
+    return folder if folder.exists() else None
+
+
+def landing_lines(spark: SparkSession, data_dir: str, source: str = "") -> DataFrame:
+    """A data folder's delivery: its ``landing`` folder, or else ``landing_lines.parquet``.
+
+    A caller that needs only one ``source`` can name it, and spare the reading of the others.
+    """
+    folder = landing_folder(spark, data_dir)
+    if folder:
+        return read_folder(spark, folder.path, source)
+    return spark.read.schema(_SCHEMA).parquet(f"{data_dir}/landing_lines.parquet")

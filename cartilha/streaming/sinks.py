@@ -6,6 +6,7 @@ progress is kept in the warehouse beside the table, so the next run goes on from
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 def _on_demand(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) -> DataStreamWriter:
@@ -56,7 +59,7 @@ def for_each_batch(
     """Apply each waiting batch to a table and list what that gave. A crash can repeat a batch."""
     results: list[Result] = []
     writer = _on_demand(rows, warehouse, layer, table).outputMode(output_mode)
-    with _state_on_disk(rows.sparkSession):
+    with _STARTING, _state_on_disk(rows.sparkSession):
         query = writer.foreachBatch(lambda *batch: results.append(apply(*batch))).start()
     _finish(query)
     return results

@@ -1,5 +1,7 @@
 """Every job whose whole result has a DuckDB statement, on typical, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartilha.jobs import all_jobs
@@ -8,6 +10,22 @@ from tests.support import assert_same_table, stated, statements
 JOBS = {name: job for name, job in all_jobs().items() if name in statements()}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_data):
+    """The selected jobs' results. On small tables a job mostly waits, so several run at once."""
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module
+    }
+
+    def run(name):
+        return JOBS[name](spark, any_data).toArrow(), stated(any_data, name)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_statement(spark, any_data, name):
-    assert_same_table(JOBS[name](spark, any_data), stated(any_data, name))
+def test_job_agrees_with_its_statement(results, name):
+    assert_same_table(*results[name].result())

@@ -16,7 +16,9 @@ from tests.support import (
     as_files,
     as_lines,
     assert_same_rows,
+    assert_same_table,
     sheet_row,
+    stated,
     tuples,
     write_files,
     write_tables,
@@ -79,8 +81,14 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, awkward_data,
     assert_same_rows(lines, [tuple(line.values()) for line in as_lines(files)])
 
 
-def test_a_folder_without_files_lists_nothing(spark, tmp_path):
-    assert inventory.list_files(read_folder(spark, str(tmp_path))).isEmpty()
+@pytest.mark.parametrize("job", [inventory.folder_scan, inventory.preview, manifest.csv_untyped])
+def test_files_on_disk_give_what_their_archive_gives(spark, awkward_data, tmp_path, settings, job):
+    (tmp_path / "landing").mkdir()
+    assert job(spark, str(tmp_path)).isEmpty()
+
+    settings({"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 100})
+    write_files(tmp_path / "landing", as_files(awkward_data))
+    assert_same_table(job(spark, str(tmp_path)), stated(awkward_data, job.__name__))
 
 
 def test_a_preview_decodes_any_bytes_as_python_does(lines_of):
