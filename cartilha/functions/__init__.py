@@ -1 +1,5 @@
-"""Builders of Spark SQL expressions: each takes and returns expression text."""
+"""Builders of Spark SQL expressions: each takes and returns expression text.
+
+Text reaches the JVM in one call, where a ``Column`` takes several for every operator. On these
+wide tables, that is the difference between building a plan in milliseconds and in seconds.
+"""

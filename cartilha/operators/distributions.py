@@ -91,7 +91,7 @@ def density(rows: DataFrame, column: str, points: int = 200, bins: int = 30) ->
     """
     n, low, high, _, sd = _moments(rows, column)
     if low == high:
-        rows, n, low, high, sd = rows.limit(0), 1, 0.0, 1.0, 1.0
+        rows, n, low, high, sd = rows.where("false"), 1, 0.0, 1.0, 1.0
     bandwidth = sd * n ** (-1 / 5)
     step = (high - low) / (points - 1)
     stepped = f"{literal(low)} + (point_no - 1) * {literal(step)}"

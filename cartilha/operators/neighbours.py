@@ -139,7 +139,8 @@ def _search(sites: DataFrame, axes: list[str], k: int, cell_points: int) -> Data
     def answer(askers: pa.Table, cell: pa.Table) -> pa.Table:
         ours, theirs = _matrix(askers, axes), _matrix(cell, axes)
         asker, found = _closest(ours, askers["reach"].to_numpy(), theirs, k)
-        distance = np.linalg.norm(ours[asker] - theirs[found], axis=1)
+        # Without the last bits of noise, points that are equally far do tie.
+        distance = np.linalg.norm(ours[asker] - theirs[found], axis=1).round(12)
         columns = [askers["id"].take(asker), cell["id"].take(found), distance]
         return pa.table(columns, names=["id", "neighbour", "distance"])
 

@@ -39,7 +39,7 @@ def running_total(
     if cut.rdd.getNumPartitions() == 1:
         # Adaptive execution measured the rows and made one slice of them: nothing to carry over.
         whole = f"sum({weight}) {_over(part)}"
-        return cut.coalesce(1).selectExpr(*rows.columns, f"{local} AS before", f"{whole} AS total")
+        return cut.selectExpr(*rows.columns, f"{local} AS before", f"{whole} AS total")
     offsets = (
         cut.groupBy(*part)
         .agg(*named(_weight=f"sum({weight})"))

@@ -117,6 +117,7 @@ def load_sources(
 ) -> list[Outcome]:
     """Check and type all sources in one pass, then write the sound ones side by side."""
     spark = lines.sparkSession
+    warehouse.create_layer("bronze")
     delivery = Delivery(lines, sources)
     # Both have a row per column, however many records there are.
     headers, profile = concurrently(

@@ -1,5 +1,6 @@
 """A revised delivery: how it differs from what is loaded, and merging in its target sheet."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,18 @@ from cartilha.functions.sql import named
 from cartilha.operators.changes import changed_keys
 from cartilha.operators.grouping import stack
 from cartilha.operators.joins import upsert
-from cartilha.plans.ingest.manifest import SOURCES, csv_untyped
+from cartilha.plans.ingest.manifest import SOURCES
 from cartilha.plans.layers.silver import clean, silver_table
 from cartilha.plans.profiles.bronze import value_counts
-from cartilha.sources.delivery import Delivery
+from cartilha.sources.delivery import Delivery, parse_records
 from cartilha.sources.landing import landing_lines
 from cartilha.sources.layouts import BRONZE
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import bronze_table
 from cartilha.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SHEET = "metas_municipios"
 SHEET_KEY = ["co_municipio", "tp_rede"]
 _HAS_CODE = "co_municipio IS NOT NULL"
@@ -62,7 +65,14 @@ def completeness_drift(delivery: Delivery, current: Mapping[str, DataFrame]) ->
 
 
 def _delivered_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(SHEET, csv_untyped(spark, data_dir))
+    """The delivered sheet, cleaned but not stored. One bad record leaves it without rows."""
+    source = SOURCES[SHEET]
+    records = Delivery(landing_lines(spark, data_dir, SHEET), [source]).records()
+    cells = checkpointed(parse_records(records, source.dialect, source.layout, "reason"))
+    if cells.where("reason IS NOT NULL").isEmpty():
+        return clean(SHEET, cells)
+    log.warning("ignoring the delivery of %s, which has bad records", SHEET)
+    return clean(SHEET, cells.where("false"))
 
 
 def sheet_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,9 @@ def _from_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def silver_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Silver table as stored in the data folder, or else cleaned on the fly from Bronze."""
     stored = Warehouse(spark, data_dir).find("silver", table)
-    return _from_bronze(spark, data_dir, table) if stored is None else stored
+    if stored is None:
+        return _from_bronze(spark, data_dir, table)
+    return stored.select(*(field.name for field in CLEANINGS[table].fields))
 
 
 def _rebuild(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> Stored:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.sql import all_present, named
 from cartilha.operators.regression import fit_logistic, standardise
+from cartilha.plans.layers.census import FACILITIES
 from cartilha.plans.models.features import CONTEXT, TRACK_RECORD, municipality_features
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import report_table
@@ -20,18 +21,22 @@ def _plausible(percentage: str) -> str:
     return f"CASE WHEN {percentage} BETWEEN 0 AND 100 THEN {percentage} END"
 
 
-def _limited(value: str, limit: float) -> str:
-    return f"if(abs({value}) > {limit}, sign({value}) * {limit}, {value})"
+def _scaled(value: str, typical: float, unit: float, limit: float = 1) -> str:
+    scaled = f"(({value}) - {typical}) / {unit}"
+    return f"if(abs({scaled}) > {limit}, sign({scaled}) * {limit}, {scaled})"
 
 
 _BEFORE_LAST, _LAST = _plausible("pc_alfabetizado_2023"), _plausible("pc_alfabetizado_2024")
-# The climb from each earlier result to the target says most; one year stands in for the other.
-# The limits keep a mistyped figure from bending the fit.
+# Each input is measured from a typical value and limited, so that a mistyped figure cannot bend
+# the fit. The climb to the target says most. The others come in units far wider than their spread,
+# which lets the ridge penalty hold them near zero until there are enough rows to show an effect.
 _PREDICTORS = {
-    "climb_from_2024": _limited(f"meta_2025 - coalesce({_LAST}, {_BEFORE_LAST})", 50),
-    "climb_from_2023": _limited(f"meta_2025 - coalesce({_BEFORE_LAST}, {_LAST})", 50),
-    "target": _plausible("meta_2025"),
-    **{column: _limited(column, 100) for column in CONTEXT},
+    "climb": _scaled(f"meta_2025 - coalesce({_LAST}, {_BEFORE_LAST})", 0, 5, limit=10),
+    "last_change": _scaled(f"{_LAST} - {_BEFORE_LAST}", 0, 50),
+    "target": _scaled(_plausible("meta_2025"), 70, 100),
+    "class_load": _scaled("alunos_por_docente_ai", 20, 100),
+    "size": _scaled("log_enrolment", 6, 20),
+    **{share: _scaled(share, 0.5, 5) for share in [*FACILITIES, "share_rural"]},
 }
 
 

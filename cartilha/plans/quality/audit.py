@@ -158,6 +158,7 @@ def store_report(tables: Tables, warehouse: Warehouse) -> Report:
     """Run the Silver and Gold checks and replace the stored report with their results."""
     results = run_checks(SILVER_RULES + GOLD_RULES, tables)
     line = f"struct({', '.join(_RESULT_COLUMNS)}, detalhe, {_TABLE_LINE} AS linha)"
+    # Gathering the one row per check puts them in order and gives each the counts of the run.
     run = results.agg(*named(checks=f"sort_array(collect_list({line}))", **STATUS_COUNTS))
     rows = run.selectExpr("inline(checks)", "current_timestamp() AS gerado_em", *STATUS_COUNTS)
     return Report(warehouse.replace("gold", REPORT_TABLE, rows).rows)

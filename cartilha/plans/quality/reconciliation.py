@@ -68,7 +68,10 @@ def compare_results(municipalities: DataFrame, tolerance: float = GAP_TOLERANCE)
 
 
 def place_conflicts(sources: Iterable[DataFrame]) -> DataFrame:
-    """Municipality codes with several states or names. Case and outer spaces do not count."""
+    """Municipality codes with several states or names. Case and outer spaces do not count.
+
+    Rows are made distinct first, so a code gathers only the spellings that its result row lists.
+    """
     claims = stack(
         rows.selectExpr("co_municipio", "co_uf", "upper(trim(no_municipio)) AS name")
         for rows in sources

@@ -63,6 +63,13 @@ class Warehouse:
         """The table's quoted name in the catalog."""
         return f"{identifier(self.namespaces[layer])}.{identifier(table)}"
 
+    def create_layer(self, layer: str) -> None:
+        """Create the layer's namespace if it is absent."""
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespaces[layer])}"
+            f" LOCATION {literal((self.root / layer).uri())}"
+        )
+
     def find(self, layer: str, table: str) -> DataFrame | None:
         """The table's current rows, or None if it was never written."""
         folder = self.root / f"{layer}/{table}"
@@ -137,10 +144,7 @@ class Warehouse:
         """Point the catalog's external table at the folder. This changes no files."""
         self._schemas[folder.path] = schema
         name, location = self.name(layer, table), literal(folder.uri())
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespaces[layer])}"
-            f" LOCATION {literal((self.root / layer).uri())}"
-        )
+        self.create_layer(layer)
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not one of this warehouse's tables; rename or drop it")

@@ -96,6 +96,7 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@cache
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of the library's cross-check statement of that name."""
     return duck(data_dir, statements()[name])

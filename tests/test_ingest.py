@@ -168,6 +168,13 @@ def test_applying_a_revision_again_changes_nothing(spark, awkward_data, tmp_path
     assert_same_rows(again, once)
 
 
+def test_a_merged_revision_differs_only_by_what_it_left_out(spark, awkward_data, tmp_path):
+    revisions.sheet_revision_upsert(spark, awkward_data, Warehouse(spark, tmp_path))
+    (tmp_path / "landing_lines.parquet").symlink_to(f"{awkward_data}/landing_lines.parquet")
+    changes = revisions.sheet_revision_diff(spark, str(tmp_path))
+    assert set(tuples(changes, "change_type")) == {("removed",)}
+
+
 def test_a_revision_that_fails_to_load_keeps_every_row(spark, tmp_path):
     data = write_tables(
         tmp_path,

@@ -38,9 +38,10 @@ def area_under_curve(score, label):
 
 def nearest_by_brute_force(ids, points, k):
     for own, point in zip(ids, points):
-        distances = np.linalg.norm(points - point, axis=1).tolist()
-        others = sorted((d, other) for d, other in zip(distances, ids) if other != own)
-        yield from ((own, place, other, d) for place, (d, other) in enumerate(others[:k], 1))
+        distances = np.linalg.norm(points - point, axis=1).round(12)
+        others = [row for row in np.lexsort([ids, distances])[: k + 1] if ids[row] != own]
+        for place, row in enumerate(others[:k], 1):
+            yield own, place, ids[row], distances[row]
 
 
 def best_k_means_cost(points, k=4):
