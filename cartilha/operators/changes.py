@@ -1,56 +1,61 @@
 """Comparing two versions of a table whose keys may repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import as_rows, identifier, literal, named, record
 from cartilha.operators.grouping import stack
+from cartilha.operators.joins import lookup
+from cartilha.sources.scratch import checkpointed
 
+_PER_SIDE = {"n_old": "sum(n_old)", "n_new": "sum(n_new)"}
+_ONE_SIDED = "(least(n_old, n_new) = 0)"
 
-def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key that is 'added', 'removed' or 'changed', with its row count on each side.
 
-    A column has changed for a key if its set of values, null included, differs between the sides.
-    The sets are never built: each (key, column, value) is counted per side, and a value that one
-    side lacks marks its column.
-    """
-    types = {name: kind for name, kind in old.dtypes if name not in keys}
+def _changed_columns(rows: DataFrame, keys: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Count each (key, column, value) per side; a value that one side lacks marks its column."""
     slots = {kind: f"_value_{slot}" for slot, kind in enumerate(dict.fromkeys(types.values()))}
     cells = [
         record(
-            _column=str(position),
+            _column=str(place),
             **{slot: identifier(name) if held == kind else "NULL" for held, slot in slots.items()},
         )
-        for position, (name, kind) in enumerate(types.items())
+        for place, (name, kind) in enumerate(types.items())
     ]
-    sides = stack(
-        [old.selectExpr("*", "1 AS n_old", "0 AS n_new"), new.selectExpr("*", "0 n_old", "1 n_new")]
+    marked = ", ".join(
+        f"if(bool_or(_column = {place}), {literal(name)}, NULL)" for place, name in enumerate(types)
     )
-    sums = named(n_old="sum(n_old)", n_new="sum(n_new)")
-    # Rows that both sides share, usually most, collapse here before they are cut into cells.
-    versions = sides.groupBy(*old.columns).agg(*sums)
-    values = (
-        versions.select(*keys, "n_old", "n_new", as_rows(cells))
+    return (
+        rows.select(*keys, *_PER_SIDE, as_rows(cells))
         .groupBy(*keys, "_column", *slots.values())
-        .agg(*sums)
+        .agg(*named(**_PER_SIDE))
+        .where(_ONE_SIDED)
+        .groupBy(*keys)
+        .agg(*named(changed_columns=f"concat_ws(',', {marked})"))
     )
-    one_sided = ", ".join(
-        f"if(bool_or(_column = {position} AND least(n_old, n_new) = 0), {literal(name)}, NULL)"
-        for position, name in enumerate(types)
-    )
-    per_key = values.groupBy(*keys).agg(
-        *named(
-            _changed=f"concat_ws(',', {one_sided})",
-            n_old="sum(n_old) FILTER (WHERE _column = 0)",
-            n_new="sum(n_new) FILTER (WHERE _column = 0)",
-        )
-    )
-    return per_key.where("_changed != ''").selectExpr(
+
+
+def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key that is 'added', 'removed' or 'changed', with its row count on each side.
+
+    A column has changed for a key if its set of values, null included, differs between the sides.
+    Whole rows are compared first, and only the keys whose rows differ are cut into cells.
+    """
+    old_rows = old.selectExpr("*", "1 AS n_old", "0 AS n_new")
+    new_rows = new.selectExpr("*", "0 AS n_old", "1 AS n_new")
+    rows = checkpointed(stack([old_rows, new_rows]).groupBy(*old.columns).agg(*named(**_PER_SIDE)))
+    tallies = named(**_PER_SIDE, _differs=f"bool_or({_ONE_SIDED})")
+    touched = checkpointed(rows.groupBy(*keys).agg(*tallies).where("_differs"))
+
+    shared = touched.where(f"NOT {_ONE_SIDED}").select(*keys)
+    contested = lookup(rows, shared, keys, "left_semi", nulls_match=True)
+    types = {name: kind for name, kind in old.dtypes if name not in keys}
+    explained = lookup(touched, _changed_columns(contested, keys, types), keys, nulls_match=True)
+    return explained.where(f"{_ONE_SIDED} OR changed_columns IS NOT NULL").selectExpr(
         *keys,
         "CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'changed' END"
         " AS change_type",
-        "CASE WHEN n_old > 0 AND n_new > 0 THEN _changed END AS changed_columns",
-        "n_old",
-        "n_new",
+        "changed_columns",
+        *_PER_SIDE,
     )

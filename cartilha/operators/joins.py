@@ -23,9 +23,9 @@ def lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a table that has one row per key."""
     aliases = {key: f"_lookup_{key}" for key in keys}
-    ours, theirs = map(identifier, aliases), map(identifier, aliases.values())
-    pairs = list(zip(ours, theirs))
-    terms = [f"{left} {'<=>' if nulls_match else '='} {right}" for left, right in pairs]
+    pairs = [(identifier(key), identifier(alias)) for key, alias in aliases.items()]
+    equals = "<=>" if nulls_match else "="
+    terms = [f"{ours} {equals} {theirs}" for ours, theirs in pairs]
     # The table is often an aggregate by the same keys, and the join would inherit its partitions.
     # One more, redundant key gives the join a shuffle of its own, which can be split.
     terms.append("hash({}) = hash({})".format(*pairs[0]))

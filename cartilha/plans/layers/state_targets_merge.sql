@@ -1,6 +1,16 @@
 WITH ordered AS (SELECT co_uf, tp_rede, * EXCLUDE (co_uf, tp_rede) FROM silver_metas_ufs),
-spare AS (SELECT DISTINCT ON (co_uf) *
-      FROM ordered WHERE co_uf IS NOT NULL ORDER BY ALL NULLS FIRST)
+spare AS (
+    SELECT *
+    FROM ordered
+    WHERE co_uf IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY co_uf
+        ORDER BY tp_rede NULLS FIRST, sg_uf NULLS FIRST, no_uf NULLS FIRST,
+                 pc_alfabetizado_2023 NULLS FIRST, pc_alfabetizado_2024 NULLS FIRST,
+                 pc_alfabetizado_2025 NULLS FIRST, meta_2024 NULLS FIRST, meta_2025 NULLS FIRST,
+                 meta_2026 NULLS FIRST, meta_2027 NULLS FIRST, meta_2028 NULLS FIRST,
+                 meta_2029 NULLS FIRST, meta_2030 NULLS FIRST, ds_nivel_alfabetizacao NULLS FIRST)
+)
 SELECT spare.co_uf,
        ifnull(own.no_uf, spare.no_uf) AS no_uf,
        ifnull(own.pc_alfabetizado_2023, spare.pc_alfabetizado_2023) AS pc_alfabetizado_2023,

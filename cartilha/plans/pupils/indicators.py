@@ -136,9 +136,11 @@ def pupil_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_results(pupil_table(spark, data_dir))
 
 
-def pupil_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def pupil_level_shares(
+    spark: SparkSession, data_dir: str, limits: Sequence[float] = LEVEL_LIMITS
+) -> DataFrame:
     """Recompute each municipal network's spread over the nine proficiency levels."""
-    return level_shares(pupil_table(spark, data_dir))
+    return level_shares(pupil_table(spark, data_dir), limits)
 
 
 def pupil_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartilha.functions.csv_text import (
     Dialect,
@@ -20,15 +19,13 @@ from cartilha.functions.csv_text import (
 )
 from cartilha.functions.parsing import is_decimal, to_double, to_integer
 from cartilha.functions.sql import identifier, literal, named
-from cartilha.operators.joins import lookup
-from cartilha.operators.planning import broadcast_limit, spread, with_once
-from cartilha.sources.landing import path_matches
+from cartilha.operators.planning import spread, with_once
+from cartilha.sources.landing import INDEX_BYTES, join_index, path_matches
 from cartilha.sources.layouts import Layout
 from cartilha.sources.scratch import checkpointed
 
 _SOURCE_OF_FILE = "substring_index(file_path, '/', 1)"
-# Rough sizes: what a file adds to the index beside its path, and a line once compressed.
-_BYTES_PER_FILE_ENTRY = 64
+# The rough size of a line once it is compressed.
 _BYTES_PER_LINE = 64
 
 
@@ -90,7 +87,7 @@ class Delivery:
                 *named(
                     last_start="max(start)",
                     line_bytes=f"sum(n_lines) * {_BYTES_PER_LINE}",
-                    index_bytes=f"sum(octet_length(file_path) + {_BYTES_PER_FILE_ENTRY})",
+                    index_bytes=INDEX_BYTES,
                 )
             )
             .collect()
@@ -151,13 +148,11 @@ class Delivery:
         lines = self._lines_of(sources).where(has_content("line_bytes"))
         n_bytes = sum(self._line_bytes.get(source.name, 0) for source in sources)
         files = self._files.drop("names")
-        if self._index_bytes <= broadcast_limit(lines.sparkSession):
-            files = F.broadcast(files)
         decodes = _per_source(sources, lambda s: s.dialect.decodes("line_bytes"))
         # Quotes, delimiters and digits are ASCII in either charset, so the line is not decoded yet.
         line = f"string({without_carriage_return('line_bytes')})"
         return (
-            lookup(spread(lines, n_bytes), files, ["file_path"], "inner")
+            join_index(spread(lines, n_bytes), files, ["file_path"], self._index_bytes)
             .where("NOT line_no <=> header_line_no")
             .select("*", *named(decodes=decodes, line=line))
         )

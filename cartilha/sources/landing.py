@@ -7,20 +7,34 @@ name the line that caused it. Paths are relative to the landing folder, as ``SOU
 import re
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.functions.sql import literal, named
 from cartilha.operators.joins import lookup
+from cartilha.operators.planning import broadcast_limit
 from cartilha.sources import layouts
 from cartilha.sources.files import Location
-from cartilha.sources.scratch import scratch_folder, written
+from cartilha.sources.scratch import checkpointed, scratch_folder, written
 from cartilha.sources.tables import report_table
 
+# Aggregate: the size of an index in memory, at its paths plus a few numbers per entry.
+INDEX_BYTES = "coalesce(sum(octet_length(file_path) + 96), 0)"
+_MAX_INDEX_BYTES = 256 * 1024 * 1024
 _SCHEMA = layouts.ddl(layouts.LANDING_LINES)
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 _WILDCARD = re.compile(r"(\*\*|\*|\?)")
 
 
+def join_index(lines: DataFrame, index: DataFrame, keys: list[str], index_bytes: int) -> DataFrame:
+    """Attach an index of files or blocks to their lines, by broadcast if its measured size allows.
+
+    The limit is far above Spark's default, because the other way shuffles every raw byte.
+    """
+    may_broadcast = broadcast_limit(lines.sparkSession) >= 0 and index_bytes <= _MAX_INDEX_BYTES
+    return lookup(lines, F.broadcast(index) if may_broadcast else index, keys, "inner")
+
+
 def path_matches(pattern: str) -> str:
     """A filter on ``file_path`` by a case-sensitive glob, in which only ``**`` crosses a slash."""
     parts = _WILDCARD.split(pattern)
@@ -55,7 +69,7 @@ def number_lines(scanned: DataFrame, snapshot: Location) -> DataFrame:
     the load all rest on one reading of the files.
     """
     counted = scanned.selectExpr("*", "monotonically_increasing_id() AS position")
-    lines = written(counted, snapshot / "lines")
+    lines = written(counted, snapshot)
     blocks = lines.groupBy("file_path", "block_start").agg(
         *named(n_lines="count(*)", last_position="max(position)")
     )
@@ -64,7 +78,9 @@ def number_lines(scanned: DataFrame, snapshot: Location) -> DataFrame:
         "block_start",
         "sum(n_lines) OVER (PARTITION BY file_path ORDER BY block_start) - last_position AS shift",
     )
-    numbered = lookup(lines, written(shifts, snapshot / "blocks"), ["file_path", "block_start"])
+    index = checkpointed(shifts)
+    index_bytes = index.selectExpr(INDEX_BYTES).collect()[0][0]
+    numbered = join_index(lines, index, ["file_path", "block_start"], index_bytes)
     return numbered.selectExpr("file_path", "position + shift AS line_no", "line_bytes")
 
 

@@ -132,7 +132,11 @@ class Warehouse:
 
     def progress_folder(self, layer: str, table: str) -> str:
         """Where the stream that feeds a table keeps its offsets and state."""
-        return f"{self.root.path}/_progress/{layer}/{table}"
+        progress = self.root / f"_progress/{layer}/{table}"
+        if not progress.exists() and (self.root / f"{layer}/{table}/{_APPEND_ONLY}").names():
+            # The stream would number its batches from 0 again, and they would pass for repeats.
+            raise RuntimeError(f"{layer}.{table} has rows, but {progress.path} is missing")
+        return progress.path
 
     def _scan(self, folder: Location) -> DataFrame:
         reader = self.spark.read
@@ -148,6 +152,9 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not one of this warehouse's tables; rename or drop it")
+            if self.spark.table(name).schema.toNullable() == schema.toNullable():
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                return
             self.spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
         self.spark.sql(

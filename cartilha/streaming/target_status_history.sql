@@ -1,10 +1,10 @@
 WITH kept AS (
-    SELECT DISTINCT ON (co_municipio, event_ts)
-           co_municipio, event_ts, pc_alfabetizado >= meta_2025 AS atingiu
+    SELECT co_municipio, event_ts, pc_alfabetizado >= meta_2025 AS atingiu
     FROM accepted_events
     WHERE event_type = 'atualizacao_meta'
       AND co_municipio IS NOT NULL AND event_ts IS NOT NULL AND atingiu IS NOT NULL
-    ORDER BY publish_ts DESC, message_id DESC
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY co_municipio, event_ts ORDER BY publish_ts DESC, message_id DESC)
 ),
 periods AS (
     SELECT co_municipio, atingiu, island, min(event_ts) AS valid_from, count(*) AS n_events

@@ -17,6 +17,7 @@ from tests.support import (
     as_lines,
     assert_same_rows,
     assert_same_table,
+    final_plan,
     sheet_row,
     stated,
     tuples,
@@ -118,6 +119,12 @@ def test_the_census_loads_as_plain_python_reads_it(spark, any_data):
     assert_same_rows(loaded, [tuple(row.values()) for _, row in sound])
 
 
+def test_a_delivery_reads_alike_without_a_broadcast_index(spark, awkward_data, as_on_a_cluster):
+    found = inventory.csv_bad_records(spark, awkward_data)
+    assert "Broadcast" not in final_plan(found)
+    assert_same_table(found, stated(awkward_data, "csv_bad_records"))
+
+
 def test_every_source_reports_its_own_outcome(spark, any_data):
     files, expected = as_files(any_data), []
     for name in manifest.SOURCES:

@@ -58,6 +58,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert warehouse.read("bronze", "log").count() == spark.table("bronze.log").count() == 6
 
 
+def test_a_table_that_lost_its_progress_is_not_appended_to(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.append_only("bronze", "log", spark.range(1).schema)
+    warehouse.append_batch("bronze", "log", spark.range(3), 0)
+    with pytest.raises(RuntimeError, match="is missing"):
+        warehouse.progress_folder("bronze", "log")
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
     spark.sql("CREATE NAMESPACE theirs")
     spark.range(4).write.saveAsTable("theirs.t")
