@@ -1,13 +1,15 @@
 """Declarative data-quality checks.
 
-A rule says what to measure and how to judge it. Rules that look at the same rows share one
+A rule says what to measure and how to grade it. Rules that look at the same rows share one
 aggregation, and all aggregations run as one query, so a failing check never hides another.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cartilha.functions.metrics import outside, percentage, total
@@ -15,6 +17,8 @@ from cartilha.functions.sql import as_rows, literal, named, record
 from cartilha.operators.grouping import stack
 from cartilha.operators.joins import orphan_counts
 
+log = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 STATUS_COUNTS = {
@@ -179,35 +183,49 @@ class MatchesFormula(_NamedRule):
         return f"count_if(abs({self.column} - ({self.formula})) > {literal(self.tolerance)})"
 
 
-def _result(rule: Rule, number: int) -> str:
+def _result(rule: Rule, number: int, status: str, value: str) -> str:
     layer, table = rule.table.split(".")
     name, description = rule.wording()
-    measured = f"measured_{number}"
     return record(
         ordem=str(number),
         camada=literal(layer),
         tabela=literal(table),
         nome=literal(name),
-        status=rule.status(measured),
-        valor=f"double({rule.reported(measured)})",
+        status=status,
+        valor=f"double({value})",
         detalhe=literal(description),
-        valor_impresso=f"string({rule.reported(measured)})",
+        valor_impresso=f"coalesce(string({value}), '')",
     )
 
 
+def _evaluate(rules: dict[int, Rule], tables: Tables) -> DataFrame:
+    """The results of numbered rules that share their subject."""
+    first_number, first = next(iter(rules.items()))
+    measures = [f"{rule.measure()} AS m{number}" for number, rule in rules.items()]
+    try:
+        measured = first.subject(tables).selectExpr(*measures)
+    except AnalysisException as error:
+        if len(rules) > 1:
+            return stack(_evaluate({number: rule}, tables) for number, rule in rules.items())
+        log.warning("cannot run %s: %s", first, error)
+        unmeasured = as_rows([_result(first, first_number, "'FAIL'", "NULL")])
+        return tables[first.table].sparkSession.range(1).select(unmeasured)
+    results = [
+        _result(rule, number, rule.status(f"m{number}"), rule.reported(f"m{number}"))
+        for number, rule in rules.items()
+    ]
+    return measured.select(as_rows(results))
+
+
 def run_checks(rules: Sequence[Rule], tables: Tables, first_number: int = 1) -> DataFrame:
-    """One result row per rule; ``ordem`` numbers the rules in the order given."""
+    """One result row per rule; ``ordem`` numbers the rules in the order given.
+
+    A rule that does not fit its table, as when a column has gone, fails without a value.
+    """
     by_subject: dict[Hashable, dict[int, Rule]] = {}
     for number, rule in enumerate(rules, first_number):
         by_subject.setdefault(rule.subject_id(), {})[number] = rule
-
-    def evaluate(numbered: dict[int, Rule]) -> DataFrame:
-        subject = next(iter(numbered.values())).subject(tables)
-        measures = [f"{rule.measure()} AS measured_{number}" for number, rule in numbered.items()]
-        results = [_result(rule, number) for number, rule in numbered.items()]
-        return subject.selectExpr(*measures).select(as_rows(results))
-
-    return stack(map(evaluate, by_subject.values()))
+    return stack(_evaluate(shared, tables) for shared in by_subject.values())
 
 
 def summarise(results: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def running_total(
         # Adaptive execution measured the rows and made one slice of them: nothing to carry over.
         whole = f"sum({weight}) {_over(part)}"
         return cut.selectExpr(*rows.columns, f"{local} AS before", f"{whole} AS total")
+    # These windows see one row per slice, and there are no more slices than shuffle partitions.
     offsets = (
         cut.groupBy(*part)
         .agg(*named(_weight=f"sum({weight})"))

@@ -51,8 +51,8 @@ def _item_sums(groups: pa.Table, items: np.ndarray, difficulty: np.ndarray) -> p
         return surplus / (np.bincount(group, p * (1 - p), len(score)) + 1)
 
     p = chance(_damped_newton(np.zeros(len(score)), ability_step))
-    expected, variance = (np.bincount(item, size * x, len(items)) for x in (p, p * (1 - p)))
-    return pa.table({"item": items, "expected": expected * 1.0, "variance": variance * 1.0})
+    sums = np.array([np.bincount(item, size * x, len(items)) for x in (p, p * (1 - p))], float)
+    return pa.table([items, *sums], names=["item", "expected", "variance"])
 
 
 def _item_sums_on_cluster(groups: DataFrame, items: np.ndarray, difficulty: np.ndarray) -> pa.Table:

@@ -1,4 +1,4 @@
-"""The test's questions, judged by every pupil's answers.
+"""The test's questions, as seen through every pupil's answers.
 
 A booklet has two blocks of questions, and a pupil's answers to a block are one text with a
 character per position. A text that is cut short gives no answer at the positions it lacks.

@@ -15,7 +15,7 @@ from cartilha.plans.layers.census import school_context
 from cartilha.plans.layers.gold import municipal_table
 from cartilha.plans.layers.silver import silver_table
 from cartilha.sources.queue import Queue
-from cartilha.sources.scratch import scratch_folder, written
+from cartilha.sources.scratch import checkpointed, scratch_folder, written
 from cartilha.sources.warehouse import Warehouse
 from cartilha.streaming import sinks
 from cartilha.streaming.events import FIELDS, INDICATOR_UPDATE, TARGET_UPDATE, accepted
@@ -128,10 +128,7 @@ def keep_current_indicators(
     """Keep the batch indicators, overlaid with the newest events, in a table of their own."""
     types = f"{literal(INDICATOR_UPDATE)}, {literal(TARGET_UPDATE)}"
     updates = _updates(messages).where(f"event_type IN ({types})")
-    base = written(
-        municipalities.select("co_uf", "co_municipio", *_UPDATED_BY),
-        scratch_folder(warehouse.spark, "indicators"),
-    )
+    base = checkpointed(municipalities.select("co_uf", "co_municipio", *_UPDATED_BY))
 
     def overlay(latest: DataFrame) -> None:
         warehouse.replace(*CURRENT_INDICATORS, apply_updates(base, latest))

@@ -38,6 +38,12 @@ def test_each_kind_of_rule_can_fail_and_all_still_run(spark):
     ]
 
 
+def test_a_rule_on_a_missing_column_fails_alone(spark):
+    rules = [checks.NotNull("silver.t", "gone"), checks.NotNull("silver.t", "id")]
+    rules += [checks.Unique("silver.t", ("gone",))]
+    assert outcomes(rules, t=spark.range(3)) == [("FAIL", None), ("PASS", 0), ("FAIL", None)]
+
+
 @pytest.mark.parametrize(
     "covered, n_rows, expected",
     [
