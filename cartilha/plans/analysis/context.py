@@ -55,10 +55,10 @@ def correlations(municipalities: DataFrame) -> DataFrame:
 
 
 def infrastructure_vs_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross literacy results with the share of schools that have each basic facility."""
+    """See whether municipalities with better equipped schools do better, facility by facility."""
     return results_by_facility(municipal_table(spark, data_dir))
 
 
 def context_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how results, gaps and progress go with facilities, enrolment and class load."""
+    """Screen eight context figures for a linear link with the result, the gap and the progress."""
     return correlations(municipal_table(spark, data_dir))

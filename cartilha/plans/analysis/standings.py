@@ -58,15 +58,15 @@ def status_changes(municipalities: DataFrame) -> DataFrame:
 
 
 def gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all municipalities by their gap to the 2025 target, nationally and in their state."""
+    """Place each municipality by its shortfall in 2025, in the country and in its own state."""
     return rank_by_gap(municipal_table(spark, data_dir))
 
 
 def top_movers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each state's ten largest gains and ten largest losses from 2023 to 2025."""
+    """Pick out the ten best risers and the ten worst fallers since 2023 in each state."""
     return largest_changes(municipal_table(spark, data_dir))
 
 
 def attainment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the municipalities that kept, gained or lost their on-target status in 2025."""
+    """Tell whether being on target lasts: each state's flows between statuses from 2024 to 2025."""
     return status_changes(municipal_table(spark, data_dir))

@@ -87,16 +87,16 @@ def networks_side_by_side(results: DataFrame) -> DataFrame:
 
 
 def territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll municipal results up to states, regions and the country, weighted by enrolment."""
+    """Add municipalities up to states, regions and the country, by count and by enrolment."""
     schools = silver_table(spark, data_dir, "censo_escola")
     return by_territory(municipal_table(spark, data_dir), schools)
 
 
 def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, show how municipal-network pupils spread over the nine proficiency levels."""
+    """Look behind each state's rate: the share of its municipal pupils at each level."""
     return levels_by_state(municipal_table(spark, data_dir))
 
 
 def network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each municipality's municipal, state and all-public results side by side."""
+    """Tell whether a municipality's own schools or the state's schools in it do better."""
     return networks_side_by_side(silver_table(spark, data_dir, "aeeb_municipio"))

@@ -89,12 +89,12 @@ def path_breaks(sheet: DataFrame) -> DataFrame:
 
 
 def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape the wide results and targets into one row per municipality and year."""
+    """Lay the sheet's year columns out as a time series, ready for charts and filters by year."""
     return by_year(silver_table(spark, data_dir, "metas_municipios"))
 
 
 def target_2030_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each municipality's trend to 2030 and tell whether it is on course."""
+    """Tell whether going on as in 2023 to 2025 would reach the 2030 target, and what pace would."""
     return outlook(silver_table(spark, data_dir, "metas_municipios"))
 
 

@@ -1,3 +1,4 @@
+-- Every line of a CSV file as text; null where its bytes are invalid.
 SELECT *,
        CASE WHEN is_sheet THEN try(decode(unhex(hex_text)))
             ELSE array_to_string(

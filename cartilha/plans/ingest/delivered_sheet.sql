@@ -1,3 +1,4 @@
+-- The keyed rows of the delivered municipal sheet, typed in the order of the Silver columns.
 SELECT AS_INTEGER{string_field_1}, string_field_2, AS_INTEGER{string_field_3},
        string_field_4, string_field_5,
        AS_DOUBLE{replace(COLUMNS('_([6-9]|1[0-5])$'), ',', '.')},

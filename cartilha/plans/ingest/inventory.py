@@ -103,21 +103,21 @@ def bad_records(delivery: Delivery) -> DataFrame:
 
 
 def folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landing CSV files with their sizes and row counts."""
+    """Take stock of a delivery: each CSV file with its bytes and records, to spot short ones."""
     folder = landing_folder(spark, data_dir)
     return list_folder(folder) if folder else list_archive(landing_lines(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first five records of every landing CSV file."""
+    """Peek at the top of each CSV file, to see its charset and delimiter with one's own eyes."""
     return first_records(landing_lines(spark, data_dir))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the landing sources' column types, to see which columns will not load as numbers."""
+    """Tell each delivered column's narrowest type; one stray text turns numbers into strings."""
     return inferred_columns(Delivery(landing_lines(spark, data_dir), MANIFEST))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point to the exact lines that make a landing source fail to load."""
+    """Name the file, line and fault of every record that blocks a load, for the sender to fix."""
     return bad_records(Delivery(landing_lines(spark, data_dir), MANIFEST))

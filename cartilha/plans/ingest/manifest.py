@@ -160,19 +160,26 @@ def _load_one(
 def manifest_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load every landing source into its Bronze table and report each outcome."""
+    """Bring the whole delivery into Bronze and tell, source by source, how that went."""
     outcomes = load_sources(landing_lines(spark, data_dir), warehouse or Warehouse.scratch(spark))
     schema = "table_name string, status string, n_rows bigint, error string"
     return report_table(spark, outcomes, schema)
 
 
 def csv_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the wide Latin-1 census files into a typed Bronze table."""
+    """Refresh only the Bronze census, in one pass, by its declared column types.
+
+    A cell that does not fit its type becomes null. If the files fail to load, there are no rows.
+    """
     return _load_one(spark, data_dir, "censo_escola", warehouse)
 
 
 def csv_untyped(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the municipal target sheet as positional text, so that no cell is lost to typing."""
+    """Refresh only the Bronze municipal sheet, keeping every cell as the text it was typed as.
+
+    Decimal commas, padding and leading zeros are for Silver to read. If the files fail to load,
+    there are no rows.
+    """
     return _load_one(spark, data_dir, "metas_municipios", warehouse)

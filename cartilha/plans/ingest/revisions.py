@@ -76,14 +76,14 @@ def _delivered_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what a new delivery of the target sheet changes before it replaces the current one."""
+    """Review a revised target sheet: the keys it adds or drops, and the columns it alters."""
     return revision_changes(silver_table(spark, data_dir, SHEET), _delivered_sheet(spark, data_dir))
 
 
 def sheet_revision_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge a revised target sheet into Silver, keeping the municipalities that it leaves out.
+    """Take a revised target sheet into Silver key by key, so that a partial one loses nothing.
 
     A delivery that fails to load changes no row, and neither does applying one a second time.
     """

@@ -1,3 +1,4 @@
+-- The headers and records of the known sources as fields, with each record's fault.
 WITH lines AS (
     SELECT *, split_part(file_path, '/', 1) AS table_name,
            if(is_sheet, regexp_extract_all(text || ',', '("(?:[^"]|"")*"?[^,]*|[^,]*),', 1),

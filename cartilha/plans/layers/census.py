@@ -55,10 +55,10 @@ def school_context(schools: DataFrame, key: str, measures: Iterable[str] = MEASU
 
 
 def census_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up early-primary schools, enrolments, teachers and facilities per municipality."""
+    """Describe each municipality's early-primary schools: how many, how large, how equipped."""
     return school_context(silver_table(spark, data_dir, "censo_escola"), "co_municipio")
 
 
 def census_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the schools of each state directly, so that those without a municipality count."""
+    """Describe each state's early-primary schools, also those that lack a municipality."""
     return school_context(silver_table(spark, data_dir, "censo_escola"), "co_uf", STATE_MEASURES)

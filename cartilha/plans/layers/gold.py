@@ -142,7 +142,7 @@ def municipal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_indicador_municipio(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the main product: who reached the 2025 target, by how much, with what resources."""
+    """Rebuild the central table: each municipal network's result, targets, verdict and context."""
     rows = _municipal_from_silver(spark, data_dir)
     return (warehouse or Warehouse.scratch(spark)).replace("gold", "indicador_municipio", rows).rows
 
@@ -150,7 +150,7 @@ def gold_indicador_municipio(
 def gold_metas_vs_resultados(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the table that compares targets with results for municipalities and states."""
+    """Rebuild the table from which one chart can show municipalities and states against targets."""
     rows = targets_and_results(
         municipal_table(spark, data_dir), silver_table(spark, data_dir, "metas_ufs")
     )
@@ -160,7 +160,7 @@ def gold_metas_vs_resultados(
 def gold_indicador_uf(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild each state's result, targets, context and share of municipalities on target."""
+    """Rebuild the state scorecard, which adds how the state's own municipalities fared."""
     inputs = ("aeeb_estado", "metas_ufs", "censo_escola")
     silver = [silver_table(spark, data_dir, table) for table in inputs]
     rows = state_indicators(*silver, municipal_table(spark, data_dir))
@@ -168,7 +168,7 @@ def gold_indicador_uf(
 
 
 def attainment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, count the municipalities on target and average their results and gaps."""
+    """Tell how many of each state's municipalities met the target, with mean result and gap."""
     return attainment_by_state(municipal_table(spark, data_dir))
 
 

@@ -66,7 +66,7 @@ def refresh(lines: DataFrame, warehouse: Warehouse, extracts_dir: str | None = N
 def medallion_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild and audit all layers from the landing files, and give the new state indicators."""
+    """Run the whole batch flow on the data folder's delivery and give the new state indicators."""
     done = refresh(landing_lines(spark, data_dir), warehouse or Warehouse.scratch(spark), data_dir)
     return done.tables["gold.indicador_uf"].rows
 

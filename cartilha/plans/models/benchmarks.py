@@ -39,10 +39,10 @@ def find_peers(features: DataFrame, peers: int = 5) -> DataFrame:
 
 
 def context_adjusted_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the municipalities that do better or worse than their school context predicts."""
+    """Credit municipalities for what they make of their means: the result less the expected one."""
     return adjust_for_context(municipality_features(spark, data_dir))
 
 
 def peer_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each municipality the five peers with the most similar school context."""
+    """Match each municipality with five that work under like conditions, and compare results."""
     return find_peers(municipality_features(spark, data_dir))

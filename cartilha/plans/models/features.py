@@ -34,5 +34,5 @@ def feature_rows(municipalities: DataFrame) -> DataFrame:
 
 
 def municipality_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the feature table for the risk, cluster, peer and priority jobs."""
+    """Prepare the one table that the risk, cluster, peer and priority jobs all read."""
     return feature_rows(municipal_table(spark, data_dir))

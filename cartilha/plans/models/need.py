@@ -71,10 +71,10 @@ def prioritise(features: DataFrame, weights: Mapping[str, int] = PRIORITY_WEIGHT
 
 
 def vulnerability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group municipalities into four profiles of educational vulnerability."""
+    """Sort municipalities into four kinds by result and context, so support can be tailored."""
     return cluster_by_vulnerability(municipality_features(spark, data_dir))
 
 
 def intervention_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order municipalities for intervention by gap to target, progress and school facilities."""
+    """Draw up the queue for support, with the neediest municipality in first place."""
     return prioritise(municipality_features(spark, data_dir))

@@ -84,10 +84,10 @@ def odds_ratios(features: DataFrame) -> DataFrame:
 
 
 def target_miss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each municipality's risk of missing its 2025 target from what was known before."""
+    """Give an early warning: the chance of missing 2025, from figures known before the test."""
     return predict_risk(municipality_features(spark, data_dir))
 
 
 def risk_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how past results, the target and school context change the odds of missing."""
+    """Explain misses: by what factor each input moves their odds while the others stay put."""
     return odds_ratios(municipality_features(spark, data_dir))

@@ -99,20 +99,20 @@ def _for_each_table(
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the row count, column count and column names of each Bronze table."""
+    """Give the size and the columns of every raw table, as a first look at a data folder."""
     return _for_each_table(spark, data_dir, table_shape)
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in every column of the Bronze tables."""
+    """Tell which raw columns have holes and how many, before anything is built on them."""
     return _for_each_table(spark, data_dir, missing_values)
 
 
 def approx_proficiency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of pupil scores per state and school owner over the raw microdata."""
+    """Sketch five score percentiles per state and school owner, within a thousandth of rank."""
     return proficiency_quantiles(typed_bronze_table(spark, data_dir, "aeeb_ts_aluno"))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many pupils, schools and municipalities the raw microdata covers."""
+    """Sketch the microdata's reach in pupils, schools and municipalities, without shuffling ids."""
     return distinct_estimates(typed_bronze_table(spark, data_dir, "aeeb_ts_aluno"))

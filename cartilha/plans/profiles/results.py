@@ -18,29 +18,29 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean, exact median and standard deviation of the 2025 results."""
+    """Sum up the 2025 results in four figures: count, mean, exact median and deviation."""
     return distributions.summary(_sheet(spark, data_dir), RESULT)
 
 
 def profile_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """Count the 2025 results in bins of equal width."""
+    """Give the bars of a histogram of the 2025 results, empty ones included."""
     return distributions.histogram(_sheet(spark, data_dir), RESULT, bins)
 
 
 def profile_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    """Compute the smooth density curve of the 2025 results, to draw over their histogram."""
+    """Give the points of a smooth curve to draw over that histogram."""
     return distributions.density(_sheet(spark, data_dir), RESULT, points)
 
 
 def groups_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the states from the lowest to the highest median 2025 result."""
+    """Line the states up by their median 2025 result, weakest first, for a chart's axis."""
     sheet = _sheet(spark, data_dir).where(f"{STATE} IS NOT NULL")
     medians = distributions.exact_quantiles(sheet, [STATE], RESULT, median_value=0.5)
     return distributions.order_by_median(medians, STATE)
 
 
 def profile_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, give the quartiles, whiskers and outlier counts of the 2025 results."""
+    """Give each state's box and whiskers, to compare the spread of results beside the middle."""
     sheet = _sheet(spark, data_dir).where(f"{STATE} IS NOT NULL")
     boxes = distributions.box_plot(sheet, STATE, RESULT)
     ordered = distributions.order_by_median(boxes, STATE)

@@ -132,30 +132,30 @@ def participation(
 
 
 def pupil_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the literacy indicator per municipality and network from the pupils."""
+    """Work out each network's literacy rate and mean score afresh from its pupils' records."""
     return network_results(pupil_table(spark, data_dir))
 
 
 def pupil_level_shares(
     spark: SparkSession, data_dir: str, limits: Sequence[float] = LEVEL_LIMITS
 ) -> DataFrame:
-    """Recompute each municipal network's spread over the nine proficiency levels."""
+    """Work out the level shares of each municipal network afresh, under any level limits."""
     return level_shares(pupil_table(spark, data_dir), limits)
 
 
 def pupil_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the published municipal results against those recomputed from the pupils."""
+    """Test the published figures: how far each lies from what the pupil records give."""
     results = silver_table(spark, data_dir, "aeeb_municipio")
     return compare_with_published(pupil_table(spark, data_dir), results)
 
 
 def school_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the literacy indicator per school, beside each school's census context."""
+    """Take the indicator down to single schools, which the published results do not cover."""
     schools = silver_table(spark, data_dir, "censo_escola")
     return school_results(pupil_table(spark, data_dir), schools)
 
 
 def assessment_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the pupils who sat the 2025 test with each municipal network's enrolment."""
+    """Tell how far a result can be trusted, by how many of the enrolled pupils took the test."""
     schools = silver_table(spark, data_dir, "censo_escola")
     return participation(pupil_table(spark, data_dir), schools)

@@ -92,11 +92,11 @@ def variance_components(pupils: DataFrame, year: int = ASSESSMENT_YEAR) -> DataF
 
 
 def inequality_by_school_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare urban with rural schools, and those with and without internet or a library."""
+    """Size the literacy gaps that go with a school's location, internet and library."""
     schools = silver_table(spark, data_dir, "censo_escola")
     return results_by_school_context(pupil_table(spark, data_dir), schools)
 
 
 def proficiency_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much inequality lies between municipalities, between schools and within them."""
+    """Tell at which level a state's scores differ most, and so where policy should aim."""
     return variance_components(pupil_table(spark, data_dir))

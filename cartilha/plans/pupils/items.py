@@ -158,12 +158,12 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark every pupil's answers and report how hard and how telling each question is."""
+    """Vet the test's questions: how often each is got right, and whether by the stronger pupils."""
     return question_statistics(*_raw_tables(spark, data_dir))
 
 
 def item_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all questions on one difficulty scale although pupils answered different booklets."""
+    """Make questions from different booklets comparable by fitting one difficulty for each."""
     return question_difficulties(*_raw_tables(spark, data_dir))
 
 

@@ -1,3 +1,4 @@
+-- Each school's most recent census record.
 SELECT co_entidade, co_municipio, tp_dependencia, tp_localizacao, in_internet, in_biblioteca,
        qt_mat_fund_ai, qt_doc_fund_ai
 FROM silver_censo_escola

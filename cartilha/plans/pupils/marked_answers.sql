@@ -1,3 +1,4 @@
+-- One row per answer given, with its mark.
 SELECT examinee, co_uf, co_item, vl_proficiencia_lp AS score, answers[nu_posicao] AS answer,
        (answer = tx_gabarito)::INTEGER AS correct
 FROM (SELECT *, unnest([co_bloco_1, co_bloco_2]) AS co_bloco,

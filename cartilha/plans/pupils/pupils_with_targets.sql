@@ -1,3 +1,4 @@
+-- The scored municipal pupils of 2025, with the target on which the sheet agrees.
 SELECT *
 FROM weighted_pupils
 LEFT JOIN (SELECT co_municipio, min(meta_2025) AS meta_2025

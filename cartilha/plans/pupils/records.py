@@ -77,6 +77,6 @@ def pupil_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_aeeb_aluno(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the pupil table with one record per pupil and year, without the raw answers."""
+    """Rebuild the Silver pupils, so that the pupil jobs need not each weed out repeated records."""
     rows = clean_pupils(typed_bronze_table(spark, data_dir, "aeeb_ts_aluno"))
     return (warehouse or Warehouse.scratch(spark)).replace("silver", "aeeb_aluno", rows).rows

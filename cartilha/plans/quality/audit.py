@@ -188,31 +188,31 @@ def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit Silver for volume, null keys, duplicate keys and percentages out of range."""
+    """Run checks 1 to 14, which tell whether the cleaned sources are fit to be joined."""
     return run_checks(SILVER_RULES, _silver_tables(spark, data_dir)).select(*_RESULT_COLUMNS)
 
 
 def audit_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit Gold for volume, keys, ranges, join coverage, lineage and the gap formula."""
+    """Run checks 15 to 27, which tell whether the joins lost, multiplied or miscomputed rows."""
     results = run_checks(GOLD_RULES, audited_tables(spark, data_dir), len(SILVER_RULES) + 1)
     return results.select(*_RESULT_COLUMNS)
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the audit's results by status and give the exit code that gates a refresh."""
+    """Boil the audit down to counts by status and the exit code that a scheduler acts on."""
     return summarise(run_checks(SILVER_RULES + GOLD_RULES, audited_tables(spark, data_dir)))
 
 
 def audit_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Run all 27 checks and keep an ordered, timestamped report."""
+    """Store the full audit as dated evidence, each check with its line of Markdown."""
     report = store_report(audited_tables(spark, data_dir), warehouse or Warehouse.scratch(spark))
     return report.rows.drop(*STATUS_COUNTS)
 
 
 def audit_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the raw pupil microdata before indicators are recomputed from it."""
+    """Check the raw pupil records before indicators are recomputed from them."""
     tables = {
         name: typed_bronze_table(spark, data_dir, name.removeprefix("bronze."))
         for name in (_PUPILS, _RAW_SCHOOLS)

@@ -78,7 +78,7 @@ def state_coverage(municipalities: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the business keys that repeat in Silver, telling copies from conflicting records."""
+    """Name the keys behind a failed uniqueness check, and tell harmless copies from conflicts."""
     return stack(
         repeated_business_keys(table, silver_table(spark, data_dir, table))
         for table in BUSINESS_KEYS
@@ -86,7 +86,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every percentage outside 0 to 100 in the municipal Silver tables."""
+    """Name each municipal Silver cell that holds an impossible percentage."""
     return stack(
         cells_out_of_range(table, silver_table(spark, data_dir, table))
         for table in ("aeeb_municipio", "metas_municipios")
@@ -94,7 +94,7 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the targets, schools and pupils whose municipality never reaches Gold."""
+    """Count what Gold cannot show because its municipality has no municipal-network result."""
     sheet = silver_table(spark, data_dir, "metas_municipios")
     children = {
         "metas_municipios": sheet.where(gold.MUNICIPAL_LABEL),
@@ -105,12 +105,12 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which states the Gold municipalities lack sheet results or school context."""
+    """Break the audit's join coverage down by state, to see whose data is missing."""
     return state_coverage(gold.municipal_table(spark, data_dir))
 
 
 def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which spreadsheet texts silently become null when the target sheets are typed."""
+    """Count the sheet texts that Silver cannot read as numbers, so that no loss goes unseen."""
 
     def lost_in(table: str) -> DataFrame:
         cleaning = CLEANINGS[table]

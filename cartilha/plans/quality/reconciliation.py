@@ -117,7 +117,7 @@ def states_against_municipalities(states: DataFrame, municipalities: DataFrame)
 
 
 def layer_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every Bronze row: dropped, left without a key, filtered out or used in Gold."""
+    """Balance the books from Bronze to Gold: how many rows of each source end up where."""
     return stack(
         row_balance(table, bronze_table(spark, data_dir, cleaning.source))
         for table, cleaning in CLEANINGS.items()
@@ -125,12 +125,12 @@ def layer_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two sources of the 2025 result and flag where the verdict would change."""
+    """Set the two sources of the 2025 result side by side; the verdict rests on only one."""
     return compare_results(gold.municipal_table(spark, data_dir))
 
 
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find municipality codes that the sources place in different states or name differently."""
+    """Catch municipality codes on whose state or name the three sources do not agree."""
     tables = ("aeeb_municipio", "metas_municipios", "censo_escola")
     return place_conflicts(silver_table(spark, data_dir, table) for table in tables)
 

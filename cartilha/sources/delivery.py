@@ -26,7 +26,7 @@ from cartilha.sources.scratch import checkpointed
 
 _SOURCE_OF_FILE = "substring_index(file_path, '/', 1)"
 # The rough size of a line once it is compressed.
-_BYTES_PER_LINE = 64
+_BYTES_PER_LINE = 40
 
 
 @dataclass(frozen=True)

@@ -91,7 +91,7 @@ def delivery_ledger(warehouse: Warehouse) -> DataFrame:
 def stream_append(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append the queue's update events to the Bronze event table, keeping each raw payload."""
+    """Drain the queue into Bronze and give the event table, raw payloads included."""
     warehouse = warehouse or Warehouse.scratch(spark)
     consume(Queue.of(spark, data_dir).stream(), warehouse)
     return warehouse.read(*EVENTS)
@@ -104,7 +104,7 @@ def stream_bounded_read(
     max_files: int = MAX_FILES,
     wait_seconds: float = WAIT_SECONDS,
 ) -> DataFrame:
-    """Run the consumer on demand in batches of at most ``max_files``, and report its counts."""
+    """Drain the queue in batches of at most ``max_files`` and give the figures of the run."""
     messages = Queue.of(spark, data_dir).stream(max_files)
     done = consume(messages, warehouse or Warehouse.scratch(spark), wait_seconds)
     return report_table(spark, [done], ", ".join(f"{count} bigint" for count in done._fields))
@@ -113,7 +113,7 @@ def stream_bounded_read(
 def events_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Consume the queue and give the unreadable or mistyped messages set aside, with reasons."""
+    """Drain the queue and give what had to be set aside, each delivery with its reason."""
     warehouse = warehouse or Warehouse.scratch(spark)
     consume(Queue.of(spark, data_dir).stream(), warehouse)
     return warehouse.read(*QUARANTINE)

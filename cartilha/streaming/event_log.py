@@ -68,12 +68,12 @@ def reused_ids(messages: DataFrame) -> DataFrame:
 
 
 def target_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild from the event log the periods in which each municipality was on or off target."""
+    """Replay the target updates into a timeline of each municipality's spells on and off target."""
     return status_periods(Queue.of(spark, data_dir).read())
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot drift in the event format: which keys arrive, and which the event table drops."""
+    """Notice senders changing the format: every key seen, and whether the parser knows it."""
     return payload_keys(Queue.of(spark, data_dir).read())
 
 

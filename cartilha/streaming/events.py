@@ -91,5 +91,5 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
 
 
 def events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the stored queue messages as a batch, for backfills and reprocessing."""
+    """Read the whole queue in one batch with the consumer's parser, to backfill or reprocess."""
     return event_rows(parse(Queue.of(spark, data_dir).read()))

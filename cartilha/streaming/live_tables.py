@@ -164,7 +164,7 @@ def with_school_context(messages: DataFrame, schools: DataFrame) -> DataFrame:
 def stream_dedup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep a Silver event table with each event once, despite redeliveries and retries."""
+    """Follow the queue with a Silver table in which redeliveries and retries leave no trace."""
     messages = Queue.of(spark, data_dir).stream()
     return keep_unique_events(messages, warehouse or Warehouse.scratch(spark))
 
@@ -172,7 +172,7 @@ def stream_dedup(
 def stream_latest_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the newest update per municipality and event type as events arrive out of order."""
+    """Follow the queue with a table of each municipality's last word of each type."""
     messages = Queue.of(spark, data_dir).stream()
     return keep_latest_events(messages, warehouse or Warehouse.scratch(spark))
 
@@ -180,7 +180,7 @@ def stream_latest_upsert(
 def stream_indicator_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring the batch Gold indicators up to date with the stream's results and targets."""
+    """Follow the queue with indicators that need not wait for the next batch refresh."""
     messages, municipalities = Queue.of(spark, data_dir).stream(), municipal_table(spark, data_dir)
     return keep_current_indicators(messages, municipalities, warehouse or Warehouse.scratch(spark))
 
@@ -188,7 +188,7 @@ def stream_indicator_refresh(
 def stream_enrich(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Attach each municipality's school context to its update events as they arrive."""
+    """Follow the queue with a table of events that carry their verdict and school context."""
     schools = silver_table(spark, data_dir, "censo_escola")
     enriched = with_school_context(Queue.of(spark, data_dir).stream(), schools)
     return sinks.append(enriched, warehouse or Warehouse.scratch(spark), *ENRICHED_EVENTS)

@@ -57,7 +57,7 @@ def daily_quality(messages: DataFrame) -> DataFrame:
 def stream_hourly_activity(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Count and average the update events per hour, however late they arrive."""
+    """Follow the feed's traffic by the hour in which events happened, not in which they came."""
     totals = hourly_activity(Queue.of(spark, data_dir).stream())
     return keep_aggregate(totals, warehouse or Warehouse.scratch(spark), *HOURLY_ACTIVITY)
 
@@ -65,6 +65,6 @@ def stream_hourly_activity(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Track the feed's daily rejects, null keys, odd percentages, stale gaps and late events."""
+    """Follow the feed's health day by day, so that a sender who breaks it is noticed."""
     totals = daily_quality(Queue.of(spark, data_dir).stream())
     return keep_aggregate(totals, warehouse or Warehouse.scratch(spark), *DAILY_QUALITY)

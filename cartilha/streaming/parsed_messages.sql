@@ -1,3 +1,4 @@
+-- Every delivery with its event fields, and the reason if it is rejected.
 WITH bodies AS (
     SELECT *, try(decode(payload)) AS payload_json,
            CASE WHEN json_valid(payload_json) THEN payload_json::JSON END AS body

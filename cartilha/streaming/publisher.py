@@ -73,17 +73,17 @@ def _publish_gold(spark: SparkSession, data_dir: str, queue: Queue | None) -> Qu
 
 
 def sample_n(spark: SparkSession, data_dir: str, n: int = 15, seed: int = SEED) -> DataFrame:
-    """Draw random municipalities that have a result, for spot checks or a trial of the feed."""
+    """Draw municipalities that have a result by lot, for spot checks or a trial of the feed."""
     return sample_rows(assessed(municipal_table(spark, data_dir)), n, seed)
 
 
 def rows_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the Gold municipal rows into indicator and target update events."""
+    """Announce each assessed Gold municipality as two events, one per source of its result."""
     return to_events(assessed(municipal_table(spark, data_dir)))
 
 
 def events_publish(spark: SparkSession, data_dir: str, queue: Queue | None = None) -> DataFrame:
-    """Publish the Gold municipal indicators and give the messages as the queue then holds them."""
+    """Send the Gold indicators to a queue and give the messages as a consumer will find them."""
     shown = ["co_municipio", "no_municipio", "pc_alfabetizado", *_TARGET]
     schema = literal(ddl({key: FIELDS[key] for key in shown}))
     stored = _publish_gold(spark, data_dir, queue).read()
@@ -103,7 +103,7 @@ def events_round_trip(
     warehouse: Warehouse | None = None,
     queue: Queue | None = None,
 ) -> DataFrame:
-    """Run the flow end to end: publish the Gold rows, then consume them into the event table."""
+    """Prove that producer and consumer agree: publish Gold, consume it, and give what landed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     queue = queue or Queue.of(spark, warehouse.root.path)
     consume(_publish_gold(spark, data_dir, queue).stream(), warehouse)
