@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.sql import identifier, named
-from cartilha.operators.planning import broadcast_limit, estimated_bytes
+from cartilha.operators.planning import broadcast_limit, estimated_bytes, spread
+
+_FAN_OUT_TASK_BYTES = 32 * 1024
 
 
 def lookup(
@@ -36,7 +38,8 @@ def lookup(
 def left_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Left join where a key may repeat, and be hot, on either side."""
     if estimated_bytes(other) <= broadcast_limit(rows.sparkSession):
-        return rows.join(other, key, "left")
+        # A broadcast join multiplies a key's rows in the tasks that hold them, so deal them out.
+        return spread(rows, task_bytes=_FAN_OUT_TASK_BYTES).join(F.broadcast(other), key, "left")
     unmatched = lookup(rows, other.select(key).distinct(), [key], "left_anti")
     return rows.join(other, key).unionByName(unmatched, allowMissingColumns=True)
 

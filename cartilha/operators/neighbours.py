@@ -22,16 +22,21 @@ from cartilha.sources.scratch import checkpointed
 # Tasks get this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task searches one cell, and within it compares points a block at a time.
 CELL_POINTS = 50_000
 BLOCK_POINTS = 400
 SAMPLE_PER_CELL = 32
 # Bounds the sample and the broadcast cuts. With more points than this provides for, cells grow.
 MAX_CELLS = 2**15
+# Rounding must never rule out a true neighbour, so comparisons of squared distances allow this.
 _SLACK = 1e-9
 
 
 class _Cells:
-    """A k-d partition of space, by median cuts along the principal axes of a sample."""
+    """A k-d partition of space, by median cuts along the principal axes of a sample.
+
+    Node 1 is all of space, node ``n`` is cut into ``2n`` and ``2n + 1``, and the leaves are cells.
+    """
 
     def __init__(self, sample: np.ndarray, at_least: float):
         self.depth = math.ceil(math.log2(max(min(at_least, len(sample) / 2), 1)))
@@ -103,7 +108,9 @@ def _closest(askers: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int)
     block_of, reach, pairs = blocks.home(points), reach.copy(), [np.empty((2, 0), int)]
     for block, asking in blocks.touched(askers, reach):
         members = np.flatnonzero(block_of == block)
-        for start in range(0, len(asking) if len(members) else 0, BLOCK_POINTS):
+        if not len(members):
+            continue
+        for start in range(0, len(asking), BLOCK_POINTS):
             rows = asking[start : start + BLOCK_POINTS]
             squares = _squared_distances(askers[rows], points[members])
             reach[rows] = np.minimum(reach[rows], _kth_smallest(squares, k))

@@ -18,15 +18,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame, n_bytes: int | None = None, task_bytes: int = MIN_BYTES_PER_TASK
+) -> DataFrame:
     """Deal an input out evenly if its scan would leave most cores idle; a large one is left alone.
 
     This is for rows that cost far more to process than to shuffle. ``n_bytes`` is their stored
-    size, where the caller knows it better than Catalyst does.
+    size, where the caller knows it better than Catalyst does; ``task_bytes`` is worth a task.
     """
     n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
+    tasks = min(cores, n_bytes // task_bytes)
     is_narrow = tasks > 1 and n_bytes < cores * NARROW_BYTES_PER_CORE
     return rows.repartition(tasks) if is_narrow else rows
 

@@ -59,7 +59,8 @@ def keep_unique_events(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     A retry can come any time later, so nothing is forgotten and the state is kept on disk. This is
     an aggregation because ``dropDuplicates`` would shuffle a flood of copies to one task unreduced.
     """
-    # In a stream, the current time is that of the batch, also when the batch is repeated.
+    # In a stream, the current time is that of the batch, also when the batch is repeated. A batch
+    # emits the events that it saw, so those first seen at its own time are the new ones.
     sightings = named(first_batch="min(batch_ts)", last_batch="max(batch_ts)")
     unseen = (
         accepted(messages)

@@ -43,6 +43,12 @@ def test_a_left_join_splits_a_hot_key_on_its_optional_side(spark, kilobytes_coun
     assert "skew=true" in final_plan(left_join(keys, one_hot_key(spark), "k"))
 
 
+def test_a_key_hot_on_both_small_sides_is_multiplied_by_several_tasks(spark):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr("id % 2 AS k")
+    paired = left_join(rows, spark.range(10).selectExpr("id % 1 AS k", "id AS v"), "k")
+    assert paired.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_both_gold_joins_split_a_hot_municipality(spark, tmp_path, kilobytes_count_as_skew):
     codes = [number if number % 3 else 0 for number in range(30_000)]
     data = write_tables(
