@@ -99,8 +99,8 @@ def fit_logistic(
     """For each subset of rows, minimise the summed log loss plus half the sum of squared weights.
 
     Unless the intercept is penalised too, each subset must have both labels. Newton's method
-    reaches the minimum in a handful of passes, which all the subsets share; MLlib's solver takes
-    some dozens for each and stops short of it.
+    reaches the minimum in a handful of passes, which all the subsets share; MLlib fits one
+    subset at a time and stops slightly short of it.
     """
     matrix = as_matrix(rows, ["1", *inputs, label, *subsets])
     ridge = np.array([float(penalise_intercept)] + [1.0] * len(inputs))
