@@ -49,6 +49,14 @@ class Location:
     def touch(self) -> None:
         self._fs.create(self._path, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; one that exists is never overwritten."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: "Location") -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
