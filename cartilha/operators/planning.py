@@ -13,6 +13,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the tables that the rows are read from, whatever is then done to them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a join to broadcast; negative if none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
