@@ -87,16 +87,21 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each range, as a little-endian number."""
+    return octets(data)[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def short_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range. Any length works; it is fastest on word-sized ones."""
-    view, lengths = octets(data), ends - starts
-    hashes = mix(view[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    lengths = ends - starts
+    hashes = mix(leading_bytes(data, starts, lengths))
     hashes += lengths.astype(np.uint64) * GOLDEN
     longer = np.flatnonzero(lengths > 8)
     if len(longer):
         n_more = (lengths[longer] - 1) // 8
         skip, owner = 8 * ranges(1, n_more), np.repeat(longer, n_more)
-        chunks = view[starts[owner] + skip] & _LOW_BYTES[np.minimum(lengths[owner] - skip, 8)]
+        chunks = leading_bytes(data, starts[owner] + skip, lengths[owner] - skip)
         hashes[longer] += np.add.reduceat(mix(chunks ^ mix(skip)), offsets_of(n_more)[:-1])
     return hashes
 

@@ -12,8 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import identifier, named
-from cartilha.llm.frames import boxed, one_row_per, sieved, stored, with_group_totals
-from cartilha.operators.planning import spread
+from cartilha.llm.frames import boxed, on_all_cores, one_row_per, sieved, stored, with_group_totals
 
 OPENING_CHARS = 128
 
@@ -50,7 +49,7 @@ def exact_groups(
     texts are one group. Repeated rows each count and share their verdict. No text is shuffled.
     """
     carried = ", ".join(f"row.{identifier(column)}" for column in ["doc_id", *carry])
-    refined = _refined(spread(docs), opening_chars)
+    refined = _refined(on_all_cores(docs), opening_chars)
     rows = stored(refined.selectExpr(f"struct({carried}) AS row", "digest"), "digests")
     alone = rows.where("digest IS NULL").select("*", *named(keep_id="row.doc_id", group_size="1L"))
     grouped = with_group_totals(

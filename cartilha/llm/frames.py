@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.sql import named
+from cartilha.operators.planning import scanned_bytes, spread
 from cartilha.sources.scratch import scratch_folder, written
 
 # The words of a sieve, and so the most rows that it can ever broadcast.
@@ -24,6 +25,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows whose files are too small to occupy the cores; leave any others alone."""
+    return spread(rows, scanned_bytes(rows))
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """Each row as the one struct ``row``, where its names cannot clash with working columns."""
     return docs.select(F.struct("*").alias("row"))

@@ -6,17 +6,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.sql import named
-from cartilha.llm import mixing
+from cartilha.llm import mixing, pii
 from cartilha.llm.exact_dedup import exact_groups, normalised
+from cartilha.llm.language import fit_language_filters, identify_languages
+from cartilha.llm.lm_scoring import fit_language_model, score_texts
 from cartilha.llm.packing import pack_pieces
+from cartilha.llm.quality import fit_prose_model, judge_quality
+from cartilha.llm.repeats import remove_repeats
 from cartilha.llm.simhash import simhash_groups
 from cartilha.llm.tokenizing import token_pieces
+from cartilha.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cartilha.operators.joins import lookup
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+# The documents that each model does not learn from, so that it can be measured on them.
+LM_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 1"
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
 def documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +36,17 @@ def labels_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100-byte passage that occurred before, and report what each document loses."""
+    return remove_repeats(documents_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by at most 4 differing bits."""
     return simhash_groups(documents_table(spark, data_dir)).selectExpr(
@@ -61,6 +81,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers, and what the tagger adds to them."""
+    docs = documents_table(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii.pattern_labelled_excerpts(docs)))
+    listed = "array_join(transform({}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+    return found.selectExpr("*", "filter(spans, s -> s.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in pii.KINDS),
+        f"sha2({listed.format('base')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of at most 4,096 ids with their checksum. The folder defaults to TOKENIZER_DIR."""
     file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
@@ -74,3 +107,39 @@ def packing_layout(
     """Pack the documents into sequences of 4,096 tokens, and report where each piece lies."""
     pieces = standard_pieces(documents_table(spark, data_dir), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with models that learn from four fifths of the corpus."""
+    docs = documents_table(spark, data_dir)
+    scores = score_texts(docs, fit_language_model(docs.where(f"NOT {LM_HELD_OUT}")))
+    return scores.selectExpr("doc_id", f"{LM_HELD_OUT} AS held_out", "* EXCEPT (doc_id)")
+
+
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's documents and of three quarters of their labels."""
+    labels = labels_table(spark, data_dir).where(f"NOT {TOXICITY_HELD_OUT}")
+    return fit_toxicity(documents_table(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity after restoring its disguised words."""
+    model = standard_toxicity_model(spark, data_dir)
+    return score_toxicity(documents_table(spark, data_dir), model).selectExpr(
+        "doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "int(toxic) AS predicted"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with filters that learn from four fifths of the corpus."""
+    docs = documents_table(spark, data_dir)
+    filters = fit_language_filters(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return identify_languages(docs, filters).selectExpr(
+        "doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that pass the simple rules and lie in their language's perplexity band."""
+    docs = documents_table(spark, data_dir)
+    return judge_quality(docs, fit_prose_model(docs))

@@ -15,10 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import literal, named
-from cartilha.llm.frames import boxed, document_key, one_row_per, stored, with_weight_before
+from cartilha.llm.frames import boxed, document_key, on_all_cores, one_row_per, stored, with_weight_before
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordering import running_total, with_position
-from cartilha.operators.planning import spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
@@ -33,7 +32,7 @@ def _member(prefix: str = "") -> str:
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Each document's key ``member``, ``doc_id``, ``source`` and ``size`` in words."""
     size = f"bigint(regexp_count(coalesce(text, ''), {literal(WORD)}))"
-    texts = spread(docs.select("doc_id", "text", "source"))
+    texts = on_all_cores(docs.select("doc_id", "text", "source"))
     sizes = texts.select(*named(member=_member(), size=size)).distinct()
     return stored(sizes, "sizes").select("member", "member.document.doc_id", "member.source", "size")
 

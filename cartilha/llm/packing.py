@@ -6,6 +6,7 @@ fuller ones. Every step raises the sum of the squared fills, which drains the em
 """
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -123,14 +124,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     shard = f"pmod(number + hash(number >> 33), {n_shards})"
     dealt = numbered.select("*", *named(shard=shard)).repartition(n_shards, "shard")
 
-    def pack(batches):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in whole_groups(batches, "shard", 0):
             cuts = [*np.flatnonzero(opens_run(rows["shard"].to_numpy())).tolist(), len(rows)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 yield _pack_shard(rows.slice(start, end - start), capacity, n_shards)
 
-    schema = f"{numbered.select('row').schema.toDDL()}, sequence_id long, offset long"
-    packed = map_partitions(dealt.sortWithinPartitions("shard", "number"), pack, schema)
+    together = dealt.sortWithinPartitions("shard", "number")
+    packed = map_partitions(together, pack, "sequence_id long, offset long", carried=["row"])
     return packed.select("row.*", "sequence_id", "offset")
 
 

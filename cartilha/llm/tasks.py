@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.functions.sql import named
 from cartilha.llm.arrays import opens_run
-from cartilha.operators.planning import spread
+from cartilha.llm.frames import on_all_cores
 from cartilha.sources.scratch import scratch_folder
 
 Columns = Mapping[str, object]
@@ -42,11 +42,18 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``work`` on each partition's batches. It yields the columns of ``schema`` by name."""
+    """Run ``work`` on each partition's batches, none of which is empty.
+
+    It yields, by name, the ``carried`` columns of the input and the new ones of ``schema``.
+    """
     _ship_library(rows.sparkSession)
-    struct = StructType.fromDDL(schema)
+    struct = StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(schema)])
+    struct = struct.toNullable()
     layout = to_arrow_schema(struct)
 
     def typed(values, kind: pa.DataType) -> pa.Array:
@@ -78,13 +85,13 @@ def map_texts(
     n_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by the columns that ``work`` computes for each row of a slice."""
-    carried = StructType([field for field in rows.schema if field.name != "text"])
+    carried = [name for name in rows.columns if name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, n_bytes):
-            yield {name: batch[name] for name in carried.names} | dict(work(batch))
+            yield {name: batch[name] for name in carried} | dict(work(batch))
 
-    return map_partitions(spread(rows), run, f"{carried.toNullable().toDDL()}, {schema}")
+    return map_partitions(on_all_cores(rows), run, schema, carried)
 
 
 def whole_groups(
@@ -108,7 +115,9 @@ def whole_groups(
         yield pa.concat_batches(waiting)
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def count_keys(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], n_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Count the 64-bit keys that ``keys_of`` finds in the texts, as ``key`` and ``n``.
 
     Tasks combine their counts before the shuffle, so a frequent key is no hotter than a rare one.
@@ -123,14 +132,14 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = []
-        for batch in slices(batches):
+        for batch in slices(batches, n_bytes):
             parts.append(keys_of(batch))
             if sum(map(len, parts)) >= COUNT_BUFFER:
                 yield counted(parts)
         if parts:
             yield counted(parts)
 
-    partial = map_partitions(spread(rows), count, "key long, n long")
+    partial = map_partitions(on_all_cores(rows), count, "key long, n long")
     return partial.groupBy("key").agg(*named(n="sum(n)"))
 
 

@@ -23,6 +23,14 @@ def is_capital(data: np.ndarray) -> np.ndarray:
     return data - np.uint8(ord("A")) < 26
 
 
+def byte_classes(classes: dict[bytes, int], other: int | None = None) -> np.ndarray:
+    """A table of each byte's class. Later entries win; other bytes get ``other``, or stay."""
+    table = np.arange(256, dtype=np.uint8) if other is None else np.full(256, other, np.uint8)
+    for members, value in classes.items():
+        table[list(members)] = value
+    return table
+
+
 def decoded(column: pa.Array) -> list[str]:
     """The texts as Python strings, with bytes that are not UTF-8 replaced."""
     raw = column.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 from cartilha.llm.arrays import offsets_of, owners, ranges, shifted
 from cartilha.llm.tasks import Columns, map_partitions, slices
 from cartilha.llm.texts import Texts, binary_array, decoded, is_capital, is_space
-from cartilha.operators.planning import spread
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 600_000
@@ -124,5 +123,5 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         for batch in slices(batches, _SLICE_BYTES):
             yield _pieces(batch, definition.value, max_tokens, end_id)
 
-    texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
+    texts = on_all_cores(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     return map_partitions(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
