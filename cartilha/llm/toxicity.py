@@ -1,9 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-One offensive word makes a text of any length toxic, and no number of harmless words makes up for it.
-So the classifier is a noisy OR: each word or stem of a learned lexicon has its own chance of making
-a text toxic. Spark counts which of them lean towards the toxic examples, and a sparse fit then keeps
-those that the others cannot explain away.
+Spark counts which words and stems lean towards the toxic examples. A sparse logistic regression then
+keeps those that the others cannot explain away. Its weights are never negative, because no friendly
+word makes up for an offensive one.
 """
 
 from typing import NamedTuple
@@ -32,19 +31,17 @@ from cartilha.llm.tasks import Columns, count_keys, fetched, map_texts
 from cartilha.llm.texts import SPACE, Characters
 
 THRESHOLD = 0.3
-MAX_EXAMPLES = 40_000
-MAX_TERMS = 4000
+MAX_EXAMPLES = 30_000
+MAX_TERMS = 10_000
 STEM_BYTES = (5, 6, 7)
 _SLICE_BYTES = 1024 * 1024
 # The low bits of a term's hash are zero, which leaves room for a label or a row number.
 _FREE_BITS = np.uint64(2**17 - 1)
-_EM_STEPS = 30
-_TERM_FEE = 0.5
-_CLEAN_PRIOR = 0.5
+_L1_PENALTY, _L2_PENALTY, _FIT_STEPS = 0.3, 0.03, 300
 
 
 def terms_of(text: Characters) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the runs of letters, and of their stems of each length, with their texts."""
+    """The hashes of the runs of letters, and then of their stems of each length, by text."""
     points, offsets = text.letters_only()
     owner = owners(np.diff(np.searchsorted(np.flatnonzero(points == SPACE), offsets)))
     data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
@@ -56,46 +53,53 @@ def terms_of(text: Characters) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(hashes & ~_FREE_BITS, texts) for hashes, texts in terms]
 
 
-def _hits(text: Characters, lexicon: SortedHashes) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a text and a term of the lexicon in it, by text."""
-    pairs = []
-    for hashes, owner in terms_of(text):
-        term = lexicon[hashes]
-        pairs.append(owner[term >= 0] << 32 | term[term >= 0])
-    pairs = np.sort(np.concatenate(pairs))
-    return np.divmod(pairs[opens_run(pairs)], 2**32)
-
-
-def fit_noisy_or(
-    example: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int
-) -> tuple[np.ndarray, float]:
-    """Each term's hazard, and that of any text, where P(toxic) = 1 - exp(-sum of the hazards).
-
-    Expectation-maximisation credits each toxic example to its terms. Every term has to pay some of
-    its credit back, so one that only ever stands beside better ones fades to nothing.
-    """
-    uses = np.bincount(term, minlength=n_terms)
-    example, term = example[toxic[example]], term[toxic[example]]
-    credit, unexplained = np.bincount(term, minlength=n_terms), toxic.sum() / 2
-    for _ in range(_EM_STEPS):
-        hazards = -np.log1p(-np.maximum(credit - _TERM_FEE, 0) / (uses + _CLEAN_PRIOR))
-        base = -np.log1p(-(unexplained + 0.1) / (len(toxic) + 1))
-        chance = -np.expm1(-base - np.bincount(example, hazards[term], len(toxic)))
-        credit = -np.expm1(-hazards) * np.bincount(term, 1 / chance[example], n_terms)
-        unexplained = -np.expm1(-base) * (1 / chance[toxic]).sum()
-    return hazards, float(base)
+class Hits(NamedTuple):
+    """A sparse matrix, by text: how strongly each text uses each term of a lexicon."""
+
+    text: np.ndarray
+    term: np.ndarray
+    strength: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Characters, lexicon: SortedHashes) -> "Hits":
+        """Strength grows with the root of a term's count, and falls slowly with a text's length."""
+        terms, pairs = terms_of(texts), []
+        for hashes, owner in terms:
+            term = lexicon[hashes]
+            pairs.append(owner[term >= 0] << 32 | term[term >= 0])
+        pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+        text, term = np.divmod(pairs, 2**32)
+        n_words = np.bincount(terms[0][1])[text]
+        return cls(text, term, np.sqrt(times) * (300 / (n_words + 100)) ** 0.3)
+
+    def chances(self, weights: np.ndarray, bias: float, n_texts: int) -> np.ndarray:
+        logits = bias + np.bincount(self.text, weights[self.term] * self.strength, n_texts)
+        return np.exp(-np.logaddexp(0, -logits))
+
+
+def fit_weights(hits: Hits, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
+    """The weights and the bias of an elastic-net logistic regression, by projected Adagrad."""
+    weights, squares, bias, bias_square = np.zeros(n_terms), np.ones(n_terms), -3.0, 1.0
+    for _ in range(_FIT_STEPS):
+        misses = toxic - hits.chances(weights, bias, len(toxic))
+        pull = np.bincount(hits.term, misses[hits.text] * hits.strength, n_terms)
+        slope = pull - _L1_PENALTY - _L2_PENALTY * weights
+        squares += slope**2
+        weights = np.maximum(weights + slope / np.sqrt(squares), 0)
+        bias_square += misses.sum() ** 2
+        bias += misses.sum() / np.sqrt(bias_square)
+    return weights, float(bias)
 
 
 class ToxicityModel(NamedTuple):
     spelling: KneserNey
     lexicon: SortedHashes
-    hazards: np.ndarray
-    base_hazard: float
+    weights: np.ndarray
+    bias: float
 
     def scores(self, restored: Characters) -> np.ndarray:
-        text, term = _hits(restored, self.lexicon)
-        hazard = np.bincount(text, self.hazards[term], len(restored.offsets) - 1)
-        return -np.expm1(-self.base_hazard - hazard)
+        hits = Hits.of(restored, self.lexicon)
+        return hits.chances(self.weights, self.bias, len(restored.offsets) - 1)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -107,6 +111,27 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return texts.groupBy("text").agg(*named(toxic="max(toxic)"))
 
 
+def _labelled_terms(batch: pa.RecordBatch) -> np.ndarray:
+    """Each example's different terms, with its label in the lowest bit."""
+    terms = terms_of(Characters.of(batch["text"]))
+    pairs = np.sort(np.concatenate([hashes | row.view(np.uint64) for hashes, row in terms]))
+    pairs = pairs[opens_run(pairs)]
+    return pairs & ~_FREE_BITS | batch["toxic"].to_numpy(zero_copy_only=False)[pairs & _FREE_BITS]
+
+
+def _lexicon(examples: DataFrame, max_terms: int) -> SortedHashes:
+    """Number the terms that lean most surely towards the toxic examples."""
+    counts = (
+        count_keys(examples, _labelled_terms, int(_FREE_BITS))
+        .groupBy(*named(term="key & -2"))
+        .agg(*named(n_toxic="sum((key & 1) * n)", n="sum(n)"))
+    )
+    leaning = counts.where("n_toxic > 1 AND 2 * n_toxic > n")
+    best = leaning.orderBy(F.expr("n_toxic / (n + 5)").desc(), "term").limit(max_terms)
+    (terms,) = fetched(best.select("term"))
+    return SortedHashes(terms, np.arange(len(terms)), -1)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -128,34 +153,31 @@ def fit_toxicity(
         _SLICE_BYTES,
     )
     examples = stored(examples, "examples")
+    lexicon = _lexicon(examples, max_terms)
 
-    def labelled_terms(batch: pa.RecordBatch) -> np.ndarray:
-        hashes, owner = map(np.concatenate, zip(*terms_of(Characters.of(batch["text"])), strict=True))
-        pairs = np.sort(hashes | owner.view(np.uint64))
-        pairs = pairs[opens_run(pairs)]
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        return pairs & ~_FREE_BITS | toxic[pairs & _FREE_BITS]
+    def features(batch: pa.RecordBatch) -> Columns:
+        hits = Hits.of(Characters.of(batch["text"]), lexicon)
+        offsets = offsets_of(np.bincount(hits.text, minlength=len(batch)))
+        return {
+            "terms": pa.ListArray.from_arrays(offsets, hits.term),
+            "strengths": pa.ListArray.from_arrays(offsets, hits.strength),
+        }
 
-    counts = (
-        count_keys(examples, labelled_terms, int(_FREE_BITS))
-        .groupBy(*named(term="key & -2"))
-        .agg(*named(n_toxic="sum((key & 1) * n)", n="sum(n)"))
-    )
-    leaning = counts.where("n_toxic > 1 AND 2 * n_toxic > n")
-    best = leaning.orderBy(F.expr("n_toxic / (n + 5)").desc(), "term").limit(max_terms)
-    (terms,) = fetched(best.select("term"))
-    candidates = SortedHashes(terms, np.arange(len(terms)), -1)
+    table = map_texts(examples, features, "terms array<int>, strengths array<double>").toArrow()
+    toxic, terms, strengths = (column.combine_chunks() for column in table.columns)
+    hits = Hits(*map(np.asarray, (pc.list_parent_indices(terms), terms.flatten(), strengths.flatten())))
+    return ToxicityModel(spelling, lexicon, *fit_weights(hits, np.asarray(toxic), len(lexicon)))
+
+
+def _scored(rows: DataFrame, model: ToxicityModel, with_text: bool) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def candidates_in(batch: pa.RecordBatch) -> Columns:
-        text, term = _hits(Characters.of(batch["text"]), candidates)
-        offsets = offsets_of(np.bincount(text, minlength=len(batch)))
-        return {"terms": pa.ListArray.from_arrays(offsets, term)}
+    def score(batch: pa.RecordBatch) -> Columns:
+        restored = restore(batch["text"], shared.value.spelling)
+        text = {"restored": restored.strings()} if with_text else {}
+        return {"score": shared.value.scores(restored)} | text
 
-    table = map_texts(examples, candidates_in, "terms array<int>").toArrow()
-    found = table["terms"].combine_chunks()
-    pairs = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    fitted = fit_noisy_or(*pairs, table["toxic"].to_numpy(), len(terms))
-    return ToxicityModel(spelling, candidates, *fitted)
+    return map_texts(rows, score, "score double" + ", restored string" * with_text, _SLICE_BYTES)
 
 
 def score_toxicity(
@@ -174,13 +196,3 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The rows that score below the threshold, unchanged, in one pass without a shuffle."""
     scored = _scored(boxed(docs).selectExpr("row", "string(row.text) AS text"), model, False)
     return scored.where(f"score < {literal(threshold)}").select("row.*")
-
-
-def _scored(rows: DataFrame, model: ToxicityModel, with_text: bool) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        restored = restore(batch["text"], shared.value.spelling)
-        return {"score": shared.value.scores(restored), "restored": with_text and restored.strings()}
-
-    return map_texts(rows, score, "score double" + ", restored string" * with_text, _SLICE_BYTES)
