@@ -37,9 +37,10 @@ LOOK_ALIKES = {
 }
 SEPARATORS = b" .-_*"
 ORDER = 4
-# Channel costs, in nats: reading a sign as a letter, and skipping a separator or a repeated
-# character. A letter that is merely doubled is often right as it stands.
+# Channel costs, in nats: reading a sign inside a word as a letter or as itself, and skipping a
+# separator or a repeated character. A letter that is merely doubled is often right as it stands.
 LOOK_ALIKE_COST = 1.0
+LITERAL_SIGN_COST = 2.0
 SEPARATOR_COST = 0.5
 DOUBLE_COST = 5.0
 REPEAT_COST = 0.5
@@ -162,7 +163,8 @@ def _lattices(text: Characters, doubts: Doubts, at: np.ndarray) -> tuple[np.ndar
     written = np.where(doubts.letter[at], points, SPACE)
     skippable = [doubts.gap[at], doubts.double[at], doubts.repeat[at]]
     skip_cost = np.select(skippable, [SEPARATOR_COST, DOUBLE_COST, REPEAT_COST], np.inf)
-    costs = np.zeros(len(at)), np.where(alike > 0, LOOK_ALIKE_COST, np.inf), skip_cost
+    alike_costs = np.where(alike > 0, LOOK_ALIKE_COST, np.inf)
+    costs = LITERAL_SIGN_COST * doubts.sign[at], alike_costs, skip_cost
     return np.column_stack([written, alike, np.full_like(points, _SKIP)]), np.column_stack(costs)
 
 

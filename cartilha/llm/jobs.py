@@ -27,6 +27,19 @@ LM_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 1"
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
+# What ``exact_duplicates`` returns, stated independently for DuckDB.
+EXACT_DUPLICATES_SQL = """
+WITH normalised AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM normalised
+WINDOW same AS (PARTITION BY text)
+"""
+
 
 def documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -2,8 +2,8 @@
 
 Each language gets a word n-gram model of the whole corpus. Its commonest words stand for themselves
 and every other word for its shape and length, so the model knows how prose is built and not what it
-is about. Lists, shouting and repetition are far easier to predict than prose, and text in another
-language is far harder, so a document is rejected on either side of its language's band.
+is about. Lists, shouting and text without the language's common words are far easier to predict than
+prose, and garbled text is far harder, so a document is rejected on either side of its band.
 """
 
 from typing import NamedTuple
