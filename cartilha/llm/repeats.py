@@ -10,7 +10,8 @@ sharded by anchor without losing a match. Consecutive windows with one anchor tr
    once drops out.
 2. The others get their bytes and are gathered into shards of whole anchors. A shard's suffix array
    puts equal windows side by side, and its common prefixes mark where each set of them ends.
-3. An anchor with too many bytes for a shard, as in boilerplate, is cut again with longer anchors.
+3. The fragments of an anchor with too many bytes, as in boilerplate, go back to step 1 with longer
+   anchors. That ends with single windows at the latest, so the work stays linear in the text.
 """
 
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ from cartilha.llm.frames import on_all_cores, stored
 from cartilha.llm.suffix_array import permuted_lcp, suffix_array
 from cartilha.llm.tasks import Columns, map_partitions, slices, whole_groups
 from cartilha.llm.texts import Texts, binary_array
+from cartilha.operators.grouping import stack
 from cartilha.operators.joins import lookup
 
 WINDOW_BYTES = 100
@@ -51,9 +53,12 @@ _HASH_BLOCK = 16 * 1024
 _COMBINE_BYTES = 4 * 1024 * 1024
 
 _DOCUMENT = ["rank", "text_hash"]
+_SOURCE = [*_DOCUMENT, "origin"]
 _PLACE = [*_DOCUMENT, "start"]
 _RUN = "rank long, text_hash long, start int, n_windows int"
-_FRAGMENT = f"{_RUN}, anchor long, digest long, state tinyint"
+# A fragment's origin is the start of the text that it was cut from.
+_FRAGMENT = f"{_RUN}, origin int, anchor long, state tinyint"
+_EXCERPT = f"{_RUN}, anchor long, text binary"
 # The bits of a fragment's state: it repeats an earlier one; its anchor has other windows to be
 # compared with; it stands for its anchor, so that one row per batch reaches the anchor's task.
 _COPY, _CONTESTED, _LEADS = 1, 2, 4
@@ -78,7 +83,8 @@ def _anchor_runs(data: np.ndarray, window: int, anchor_bytes: int) -> list[np.nd
     return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
-def _fragments(batch: pa.RecordBatch, texts: Texts, window: int, anchor_bytes: int) -> Fragments:
+def _fragments(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Fragments:
+    texts = Texts.of(batch["text"])
     changes, anchors, returns = _anchor_runs(texts.data, window, anchor_bytes)
     cuts = np.sort(np.concatenate([changes[changes < len(texts.data)], texts.offsets]))
     owner = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
@@ -88,8 +94,9 @@ def _fragments(batch: pa.RecordBatch, texts: Texts, window: int, anchor_bytes: i
     at, owner = cuts[run] + _MAX_RUN * ranges(0, n_parts), owner[run]
     end = np.minimum(at + _MAX_RUN, ends[run])
     repeats_itself = np.searchsorted(returns, at) < np.searchsorted(returns, end)
-    return {name: batch[name].to_numpy()[owner] for name in _DOCUMENT} | {
-        "start": batch["start"].to_numpy()[owner] + at - texts.offsets[owner],
+    source = {name: batch[name].to_numpy()[owner] for name in _SOURCE}
+    return source | {
+        "start": source["origin"] + at - texts.offsets[owner],
         "n_windows": end - at,
         "anchor": anchors[np.searchsorted(changes, at, "right") - 1],
         "digest": xxh64(texts.data, at, end + window - 1).view(np.int64),
@@ -114,51 +121,51 @@ def _folded(fragments: Fragments) -> Fragments:
     return _only(rows, opens_run(*(rows[name] for name in keys)))
 
 
-def _cut(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, with_text: bool
-) -> Iterator[Columns]:
-    for batch in slices(batches, _COMBINE_BYTES * (window - anchor_bytes + 8) // window):
-        texts = Texts.of(batch["text"])
-        rows = _folded(_fragments(batch, texts, window, anchor_bytes))
-        # A known copy needs to meet no other fragment, so it travels with its document's copies.
-        is_copy = rows["state"] == _COPY
-        rows["anchor"][is_copy] = 0
-        rows["digest"][is_copy] = (rows["rank"] ^ rows["text_hash"])[is_copy]
-        if with_text:
-            rows["text"] = _excerpts(texts, rows["at"], ~is_copy * (rows["n_windows"] + window - 1))
-        yield rows
+def _joined_copies(copies: Fragments) -> Fragments:
+    """Copies that follow each other as one run. It needs to meet nothing, so it goes by document."""
+    rows = _only(copies, np.argsort(copies["at"]))
+    firsts = np.flatnonzero(rows["at"] != shifted(rows["at"] + rows["n_windows"], 1, -1))
+    runs = _only(rows, firsts)
+    return runs | {
+        "n_windows": np.add.reduceat(rows["n_windows"], firsts),
+        "anchor": np.zeros(len(firsts), np.int64),
+        "digest": runs["rank"] ^ runs["text_hash"],
+    }
 
 
-def _excerpts(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return binary_array(texts.data[ranges(starts, lengths)], offsets_of(lengths))
+def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[Columns]:
+    for batch in slices(batches, _COMBINE_BYTES * (window - anchor_bytes + 8) // window):
+        rows = _folded(_fragments(batch, window, anchor_bytes))
+        yield _only(rows, rows["state"] != _COPY)
+        yield _joined_copies(_only(rows, rows["state"] == _COPY))
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in whole_groups(batches, "route", SHARD_BYTES):
-        rows = {name: batch[name].to_numpy() for name in batch.schema.names if name != "text"}
-        rows["row"], opens = np.arange(len(batch)), opens_run(rows["route"])
+        rows = {name: batch[name].to_numpy() for name in batch.schema.names}
+        opens = opens_run(rows["route"])
         settled = opens & shifted(opens, -1, True) | (rows["state"] == _COPY)
         for part in _only(rows, settled), _folded(_only(rows, ~settled)):
-            part = _only(part, part["state"] & (_COPY | _CONTESTED) > 0)
-            if "text" in batch.schema.names:
-                part["text"] = batch["text"].take(part["row"])
-            yield part
+            yield _only(part, part["state"] & (_COPY | _CONTESTED) > 0)
+
 
+def _screened(texts: DataFrame, window: int, share: float) -> tuple[DataFrame, DataFrame]:
+    """Cut texts into fragments. Give the copies, and with their bytes those that need sorting."""
+    cut = partial(_cut, window=window, anchor_bytes=max(8, int(share * window)))
+    route = F.expr(f"if((state & {_LEADS}) != 0, anchor, digest)")
+    routed = map_partitions(on_all_cores(texts), cut, f"{_FRAGMENT}, digest long").repartition(route)
+    together = routed.withColumn("route", route).sortWithinPartitions("route")
+    met = stored(map_partitions(together, _meet, _FRAGMENT), "fragments")
 
-def _screened(texts: DataFrame, window: int, share: float, with_text: bool) -> DataFrame:
-    """Cut texts into fragments, and keep those that are copies or have to be sorted."""
-    text = ", text binary" if with_text else ""
-    cut = partial(_cut, window=window, anchor_bytes=max(8, int(share * window)), with_text=with_text)
-    route = f"if((state & {_LEADS}) != 0, anchor, digest)"
-    routed = map_partitions(texts, cut, _FRAGMENT + text).repartition(F.expr(route))
-    together = routed.selectExpr("*", f"{route} AS route").sortWithinPartitions("route")
-    met = map_partitions(together, _meet, f"{_RUN}, anchor long, state tinyint{text}")
-    return stored(met, "fragments")
+    wanted = _listed(met.where(f"state != {_COPY}"), _SOURCE, "start", "n_windows", "anchor")
+    sources = texts.join(wanted.hint("shuffle_hash"), _SOURCE)
+    excerpts = map_partitions(sources, partial(_fetch, window=window), _EXCERPT)
+    return met.where(f"state = {_COPY}"), stored(excerpts, "excerpts")
 
 
-def _by_document(runs: DataFrame, *fields: str) -> DataFrame:
-    """A document has no more runs than bytes, so its list is bounded like its text."""
-    return runs.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias("runs"))
+def _listed(runs: DataFrame, text_key: list[str], *fields: str) -> DataFrame:
+    """A text has no more runs than bytes, so its list is bounded like the text itself."""
+    return runs.groupBy(*text_key).agg(F.collect_list(F.struct(*fields)).alias("runs"))
 
 
 def _listed_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, Fragments]:
@@ -170,7 +177,9 @@ def _listed_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, Fragments]:
 def _fetch(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for batch in slices(batches):
         texts, (owner, runs) = Texts.of(batch["text"]), _listed_runs(batch)
-        text = _excerpts(texts, texts.offsets[owner] + runs["start"], runs["n_windows"] + window - 1)
+        starts = (texts.offsets[:-1] - batch["origin"].to_numpy())[owner] + runs["start"]
+        lengths = runs["n_windows"] + window - 1
+        text = binary_array(texts.data[ranges(starts, lengths)], offsets_of(lengths))
         yield runs | {name: batch[name].take(owner) for name in _DOCUMENT} | {"text": text}
 
 
@@ -201,30 +210,22 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Col
 
 def _repeated_windows(texts: DataFrame, window: int, max_anchor_bytes: int) -> DataFrame:
     """Runs of the windows that also start at an earlier place."""
-    whole = on_all_cores(texts.selectExpr(*_DOCUMENT, "0 AS start", "text"))
-    levels = [_screened(whole, window, _ANCHOR_SHARES[0], with_text=False)]
-    wanted = _by_document(levels[0].where(f"state != {_COPY}"), "start", "n_windows", "anchor")
-    fetch = partial(_fetch, window=window)
-    contested = texts.drop("doc_id").join(wanted.hint("shuffle_hash"), _DOCUMENT)
-    contested = map_partitions(contested, fetch, f"{_RUN}, anchor long, text binary")
-    contested = stored(contested, "excerpts")
-
-    to_sort = contested.limit(0)
-    for share in _ANCHOR_SHARES[1:]:
+    sources, copies, to_sort = texts.selectExpr(*_DOCUMENT, "0 AS origin", "text"), [], []
+    for share in _ANCHOR_SHARES:
+        known, contested = _screened(sources, window, share)
+        copies.append(known.select(*_PLACE, "n_windows"))
         sizes = contested.groupBy("anchor").agg(*named(n_bytes=f"sum(n_windows + {window})"))
-        hot = stored(sizes.where(f"n_bytes > {max_anchor_bytes}").select("anchor"), "hot-anchors")
-        if hot.isEmpty():
+        hot = sizes.where(f"n_bytes > {max_anchor_bytes}").select("anchor")
+        # An anchor as long as the window has no more fragments than a run has lengths.
+        if share == 1 or (hot := stored(hot, "hot-anchors")).isEmpty():
+            to_sort.append(contested)
             break
-        to_sort = to_sort.unionByName(lookup(contested, hot, ["anchor"], "left_anti"))
+        to_sort.append(lookup(contested, hot, ["anchor"], "left_anti"))
         crowded = lookup(contested, hot, ["anchor"], "left_semi")
-        levels.append(_screened(crowded, window, share, with_text=True))
-        contested = levels[-1].where(f"state != {_COPY}").drop("state")
+        sources = crowded.selectExpr(*_DOCUMENT, "start AS origin", "text")
 
-    shards = to_sort.unionByName(contested).repartition("anchor").sortWithinPartitions("anchor")
-    runs = map_partitions(shards, partial(_sort_shards, window=window), _RUN)
-    for level in levels:
-        runs = runs.unionByName(level.where(f"state = {_COPY}").select(*runs.columns))
-    return runs
+    shards = stack(to_sort).repartition("anchor").sortWithinPartitions("anchor")
+    return stack([map_partitions(shards, partial(_sort_shards, window=window), _RUN), *copies])
 
 
 def _excise(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
@@ -269,7 +270,8 @@ def remove_repeats(
             text=text,
         )
     )
-    runs = _by_document(_repeated_windows(texts, window_bytes, max_anchor_bytes), "start", "n_windows")
+    repeated = _repeated_windows(texts, window_bytes, max_anchor_bytes)
+    runs = _listed(repeated, _DOCUMENT, "start", "n_windows")
     return map_partitions(
         texts.join(runs.hint("shuffle_hash"), _DOCUMENT, "left"),
         partial(_excise, window=window_bytes),
