@@ -7,13 +7,16 @@ from collections.abc import Callable, Sequence
 
 from cartilha.jobs import all_jobs
 from cartilha.operators.sampling import sample_rows
+from cartilha.plans.ingest.manifest import LoadError
+from cartilha.plans.layers.rebuild import rebuild_stale
 from cartilha.plans.layers.refresh import refresh
-from cartilha.plans.quality.audit import Report, audited_tables, store_report
+from cartilha.plans.quality.audit import HISTORY, NotCurrent, Report, store_report, stored_tables
+from cartilha.plans.quality.history import check_trends
 from cartilha.session import build_session
-from cartilha.sources.landing import read_folder
+from cartilha.sources.landing import Folder
 from cartilha.sources.queue import Queue
 from cartilha.sources.warehouse import LAYERS, Warehouse
-from cartilha.streaming import consumer, publisher
+from cartilha.streaming import consumer, publisher, upkeep
 from cartilha.streaming.landing_history import append_landed_files
 
 Arguments = argparse.Namespace
@@ -32,7 +35,7 @@ def _verdict(report: Report) -> int:
 def _refresh(args: Arguments) -> int:
     """Rebuild all layers from a landing folder and audit them; exit with 1 if a check fails."""
     warehouse = _warehouse(args)
-    done = refresh(read_folder(warehouse.spark, args.landing), warehouse, args.extracts)
+    done = refresh(Folder(warehouse.spark, args.landing), warehouse, args.extracts, args.by_header)
     for load in done.loads:
         print(f"bronze.{load.table_name}: {load.error or f'{load.n_rows} rows'}")
     for name, stored in done.tables.items():
@@ -40,10 +43,24 @@ def _refresh(args: Arguments) -> int:
     return _verdict(done.audit)
 
 
+def _rebuild(args: Arguments) -> int:
+    """Rebuild just the Silver and Gold tables that are absent or older than their inputs."""
+    for name, stored in rebuild_stale(_warehouse(args), args.extracts or args.warehouse).items():
+        print(f"{name}: {stored.n_rows} rows")
+    return 0
+
+
 def _audit(args: Arguments) -> int:
-    """Audit the stored Silver and Gold tables; exit with 1 if a check fails."""
+    """Audit the stored Silver and Gold tables; exit with 1 if one is absent or stale, or fails."""
     warehouse = _warehouse(args)
-    return _verdict(store_report(audited_tables(warehouse.spark, args.warehouse), warehouse))
+    return _verdict(store_report(stored_tables(warehouse), warehouse))
+
+
+def _trend(args: Arguments) -> int:
+    """Show the checks that got better or worse from one audit to the next, latest first."""
+    moved = check_trends(_warehouse(args).read(*HISTORY)).where("trend IN ('better', 'worse')")
+    moved.orderBy(["run_no", "ordem"], ascending=[False, True]).show(args.rows, truncate=False)
+    return 0
 
 
 def _publish(args: Arguments) -> int:
@@ -60,12 +77,34 @@ def _publish(args: Arguments) -> int:
 def _consume(args: Arguments) -> int:
     """Work off the queue's waiting messages into the Bronze event table and stop."""
     warehouse = _warehouse(args)
-    messages = Queue(warehouse.spark, args.queue).stream(args.max_files)
+    messages = Queue(warehouse.spark, args.queue).stream(args.max_files, args.max_bytes)
     for name, count in consumer.consume(messages, warehouse, args.wait_seconds)._asdict().items():
         print(f"{name}: {count}")
     return 0
 
 
+def _replay(args: Arguments) -> int:
+    """Land the quarantined messages that can be repaired in the event table, each once."""
+    print(f"n_repaired: {upkeep.replay(_warehouse(args))}")
+    return 0
+
+
+def _compact(args: Arguments) -> int:
+    """Regroup the event table's newly appended files into few per day."""
+    upkeep.compact_events(_warehouse(args))
+    return 0
+
+
+def _superseded(args: Arguments) -> int:
+    """List the folders that no current table reads, to be expired once their readers are done."""
+    warehouse = _warehouse(args)
+    for layer in LAYERS:
+        for table in (warehouse.root / layer).names():
+            for path in warehouse.superseded(layer, table):
+                print(path)
+    return 0
+
+
 def _history(args: Arguments) -> int:
     """Append newly landed pupil files to their Bronze history table."""
     history = append_landed_files(args.landing, _warehouse(args), max_files=args.max_files)
@@ -109,9 +148,16 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_refresh)
     option("--landing", required=True, help="folder with a subfolder of CSV files per source")
     option("--extracts", help="folder of NAME.parquet tables for sources that never loaded")
+    option("--by-header", action="store_true", help="find columns by name and not by position")
+
+    option = command(_rebuild)
+    option("--extracts", help="folder of NAME.parquet tables for sources that never loaded")
 
     command(_audit)
 
+    option = command(_trend)
+    option("--rows", type=int, default=50, help="changes to show")
+
     option = command(_publish)
     option("--queue", required=True, help="folder of the queue")
     option("--sample", type=int, help="publish only this many random municipalities")
@@ -119,9 +165,14 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_consume)
     option("--queue", required=True, help="folder of the queue")
-    option("--max-files", type=int, default=consumer.MAX_FILES, help="message files per batch")
+    option("--max-files", type=int, help="message files per batch")
+    option("--max-bytes", type=int, help="or stored bytes per batch; by default 256 MiB per core")
     option("--wait-seconds", type=float, default=consumer.WAIT_SECONDS, help="on an empty queue")
 
+    command(_replay)
+    command(_compact)
+    command(_superseded)
+
     option = command(_history)
     option("--landing", required=True, help="folder with a subfolder of CSV files per source")
     option("--max-files", type=int, help="files per batch")
@@ -141,4 +192,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartilha").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    return args.action(args)
+    try:
+        return args.action(args)
+    except (LoadError, NotCurrent) as fault:
+        print(f"FAIL: {fault}")
+        return 1

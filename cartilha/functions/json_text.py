@@ -3,6 +3,9 @@
 Left alone, ``from_json`` stops after the first value and ignores what follows it. So the text is
 parsed inside an envelope, as the first of two array elements. The second is a seal that no sender
 can know; it is found in its place only if the text was exactly one JSON value.
+
+The parser also refuses sound JSON that is very deep or has a very long number or key. Such a text is
+checked against the grammar token by token, and flattened into one that the parser takes.
 """
 
 from collections.abc import Iterable, Mapping
@@ -13,10 +16,63 @@ from cartilha.functions.sql import identifier, literal
 _SEAL = f"seal_{uuid4().hex}"
 _TAG = "="
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_OPENS_OBJECT = r"\A\s*\{"
+_ANY_STRING = f"'maxStringLen', '{2**31 - 1}'"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
+    f" 'columnNameOfCorruptRecord', 'corrupt', {_ANY_STRING})"
 )
+# No text within this length can reach one of the parser's limits, and no key within the other.
+_SAFE_BYTES, _SAFE_KEY = 1000, 10_000
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+# The grammar as a stack of states. For each state that awaits a value, the one that follows it: the
+# text's start, an array's start, an array's comma and an object's colon.
+_AFTER_VALUE = {"$": ".", "a": "b", "c": "b", "w": "x"}
+# What replaces the top of the stack on a token, where s is a string and v any other scalar.
+_MOVES = {
+    state + token: opened + after
+    for state, after in _AFTER_VALUE.items()
+    for token, opened in {"s": "", "v": "", "[": "a", "{": "o"}.items()
+} | {"a]": "", "b]": "", "b,": "c", "o}": "", "os": "k", "k:": "w", "x}": "", "x,": "y", "ys": "k"}
+
+
+def _members(text: str) -> str:
+    """An object's keys and values as written, with nested values emptied and numbers quoted.
+
+    Any other JSON value has no members, and anything else gives null.
+    """
+    token = literal(rf"{_STRING}|{_SCALAR}|[\[\]{{}}:,]|(?s:[^ \t\n\r].*+)")
+    scalar, string = (literal(rf"\A(?:{pattern})\z") for pattern in (_SCALAR, _STRING))
+    kind = f"CASE WHEN t RLIKE {string} THEN 's' WHEN t RLIKE {scalar} THEN 'v' ELSE upper(t) END"
+    moves = ", ".join(literal(part) for move in _MOVES.items() for part in move)
+    stack = f"concat(try_element_at(map({moves}), left(at.stack, 1) || {kind}), substr(at.stack, 2))"
+    value = """CASE WHEN t IN ('[', '{') THEN '[]' WHEN t RLIKE '^[-0-9]' THEN '"' || t || '"' ELSE t END"""
+    member = f"array(struct(at.key AS key, {value} AS value))"
+    return f"""aggregate(
+        regexp_extract_all({text}, {token}, 0),
+        struct('$' AS stack, '' AS key, slice(array(struct('' AS key, '' AS value)), 1, 0) AS found),
+        (at, t) -> struct(
+            {stack} AS stack,
+            if(at.stack IN ('o.', 'y.'), t, at.key) AS key,
+            if(at.stack = 'w.', at.found || {member}, at.found) AS found),
+        at -> if(at.stack = '.', at.found, NULL))"""
+
+
+def within_limits(text: str) -> str:
+    """The text, or if the parser refuses a long one, a plain one with the same verdict and fields."""
+    kept = f"filter({_members(text)}, m -> octet_length(m.key) < {_SAFE_KEY})"
+    inside = f"array_join(transform({kept}, m -> m.key || ':' || m.value), ',')"
+    brackets = f"if({text} RLIKE {literal(_OPENS_OBJECT)}, '{{%s}}', '[%s]')"
+    refused = f"octet_length({text}) > {_SAFE_BYTES} AND json_object_keys({text}) IS NULL"
+    return f"if({refused}, coalesce(replace({brackets}, '%s', {inside}), ''), {text})"
+
+
+def object_keys(text: str) -> str:
+    """The top-level keys of a JSON object of any size."""
+    listed = f"'[' || array_join({_members(text)}.key, ',') || ']'"
+    unescaped = f"from_json({listed}, 'ARRAY<STRING>', map({_ANY_STRING}))"
+    return f"coalesce(json_object_keys({text}), {unescaped})"
 
 
 def _parse_sealed(text: str, element_type: str, seal: str) -> str:
@@ -47,15 +103,16 @@ def parse_tagged(text: str, parsed: Mapping[str, str]) -> str:
     """Look again at keys whose ``parsed`` text leaves a doubt; null if there is none.
 
     ``from_json`` gives an array, an object and a string that looks like one as the same text, and
-    it respells fractions. So those rare payloads are parsed once more, with each string and number
+    it respells some numbers. So those rare payloads are parsed once more, with each string and number
     turned into a tagged string. Pass the result to :func:`is_nested` and :func:`as_sent`.
     """
     doubt = " OR ".join(
-        f"left({value}, 1) IN ('[', '{{') OR contains({value}, '.')" for value in parsed.values()
+        f"""left({value}, 1) IN ('[', '{{', '"') OR contains({value}, '.') OR {value} = '0'"""
+        for value in parsed.values()
     )
     tagged = f"""regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"{_TAG}$1$2"')"""
     schema = ", ".join(f"{identifier(_TAG + key)} STRING" for key in parsed)
-    return f"CASE WHEN {doubt} THEN from_json({tagged}, {literal(schema)}) END"
+    return f"CASE WHEN {doubt} THEN from_json({tagged}, {literal(schema)}, map({_ANY_STRING})) END"
 
 
 def is_nested(tagged: str, key: str) -> str:

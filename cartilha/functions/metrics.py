@@ -52,15 +52,6 @@ def weighted_mean(value: str, weight: str) -> str:
     return f"(sum(({value}) * {used}) / sum({used}))"
 
 
-def exact_mean(value: str, decimals: int) -> str:
-    """Aggregate: the rounded mean, summed in decimal so that row order cannot flip a half."""
-    exact = f"try_divide(try_sum(try_cast({value} AS DECIMAL(38, 14))), count({value}))"
-    return (
-        f"if(max(abs({value})) < {DECIMAL_LIMIT}D,"
-        f" double(round({exact}, {decimals})), round(avg({value}), {decimals}))"
-    )
-
-
 def pearson(left: str, right: str) -> str:
     """Aggregate: the correlation over complete pairs, null if either side is constant on them."""
     x = f"CASE WHEN ({right}) IS NOT NULL THEN double({left}) END"

@@ -8,9 +8,14 @@ from cartilha.functions.sql import literal
 
 INTEGER = r"[+-]?\d++"
 DECIMAL = r"[+-]?(?:\d++{point}?\d*+|{point}\d++)(?:[eE][+-]?\d++)?"
-ISO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-ISO_SECONDS = r":\d\d(?:\.\d++)?"
 ISO_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+ISO_USUAL = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
+# Any calendar, week or ordinal date and time of day, with or without separators. The groups are:
+# year; month, day; week, weekday; day of the year; hour, minute, second, fraction; offset.
+ISO_ANY = (
+    r"(\d{4})-?(?:(\d\d)-?(\d\d)|W(\d\d)-?([1-7])|(\d{3}))"
+    rf"T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d++))?)?)?({ISO_OFFSET})?"
+)
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -38,16 +43,30 @@ def to_double(text: str, padded: bool = True, decimal_comma: bool = False) -> st
     return f"CASE WHEN {is_decimal(text, padded, decimal_comma)} THEN {finite} END"
 
 
+def _usual_spelling(text: str) -> str:
+    """Any ISO-8601 date and time in the one form that Spark's cast reads; null if it has no such day."""
+    groups = " ".join(f"${group}" for group in range(1, 12))
+    parts = f"split(regexp_replace({text}, {literal(ISO_ANY)}, '{groups}'), ' ')"
+    fourth = "make_date(int(p[0]), 1, 4)"
+    by_week = f"({fourth} + (7 * int(p[3]) + int(p[4]) - 8 - weekday({fourth})))"
+    by_count = f"({fourth} + (int(p[5]) - 4))"
+    day = (
+        "CASE WHEN p[1] != '' THEN concat_ws('-', p[0], p[1], p[2])"
+        f" WHEN p[3] != '' THEN if(weekofyear({by_week}) = int(p[3]), string({by_week}), NULL)"
+        f" WHEN year({by_count}) = int(p[0]) THEN string({by_count}) END"
+    )
+    time = "p[6], ':', rpad(p[7], 2, '0'), ':', rpad(p[8], 2, '0'), '.', rpad(p[9], 6, '0')"
+    return f"transform(array({parts}), p -> concat({day}, 'T', {time}, if(p[10] = '', 'Z', p[10])))[0]"
+
+
 def to_timestamp(text: str) -> str:
     """An ISO-8601 date and time. Without an offset it is UTC, whatever the session's zone."""
-    with_seconds = f"concat(left({text}, 16), ':00', substring({text}, 17))"
-    completions = {
-        f"{ISO_MINUTE}{ISO_SECONDS}(?:{ISO_OFFSET})": text,
-        f"{ISO_MINUTE}{ISO_SECONDS}": f"concat({text}, 'Z')",
-        f"{ISO_MINUTE}(?:{ISO_OFFSET})": with_seconds,
-        ISO_MINUTE: f"concat({text}, ':00Z')",
+    spellings = {
+        f"{ISO_USUAL}(?:{ISO_OFFSET})": text,
+        ISO_USUAL: f"concat({text}, 'Z')",
+        ISO_ANY: _usual_spelling(text),
     }
-    cases = " ".join(f"WHEN {_is(text, form)} THEN {full}" for form, full in completions.items())
+    cases = " ".join(f"WHEN {_is(text, form)} THEN {full}" for form, full in spellings.items())
     return f"try_cast(CASE {cases} END AS TIMESTAMP)"
 
 

@@ -1,29 +1,28 @@
-"""K-means in few passes over the data.
+"""K-means from many starts, in few passes over the data.
 
-K-means needs many starts to find a good split, and each start needs many passes. So the starts
-are tried on a small weighted summary of the points, a lightweight coreset (Bachem, Lucic and
-Krause, 2018), and only the best one is carried on over all rows, on the cluster.
+K-means needs many starts to find a good split, and each start needs many passes. So the starts share
+their passes: they are all seeded, iterated and compared together, over all rows, on the cluster.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from cartilha.functions.sql import literal
+from cartilha.functions.sql import literal, named
 from cartilha.operators.regression import as_matrix, matrix_sum
 from cartilha.operators.sampling import exponential
 
 # Tasks get this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CORESET_POINTS = 2000
 STARTS = 16
-# The split is final once a pass moves no more than this share of the rows.
-SETTLED_SHARE = 0.005
+# A split is final once a pass moves no more than this share of the rows.
+SETTLED_SHARE = 0.01
 MAX_PASSES = 200
 
 
@@ -33,55 +32,62 @@ def squared_distance(point: Sequence[str], centre: Sequence[float]) -> str:
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+    offsets = points[:, None] - centres
+    return np.einsum("pca,pca->pc", offsets, offsets)
 
 
-def _tally(centres: np.ndarray, earlier: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Per cluster: the weighted sum of its points, their weight, and the weight new to it."""
-    points, weight = block[:, :-1], block[:, -1]
-    nearest = _squares(points, centres).argmin(axis=1)
-    is_new = nearest != _squares(points, earlier).argmin(axis=1)
-    members = (nearest == np.arange(len(centres))[:, None]) * weight
-    return members @ np.column_stack([points, np.ones(len(points)), is_new])
+def _draw(matrix: DataFrame, starts: np.ndarray, turn: int) -> np.ndarray:
+    """For each start, a row drawn by its squared distance from the start's centres (k-means++).
 
-
-def _settle(centres: np.ndarray, points: np.ndarray | DataFrame) -> np.ndarray:
-    """Lloyd's iteration over weighted points. It stops short of a step that empties a cluster."""
-    earlier = centres
+    Every row waits a hashed exponential time, divided by that distance, and the earliest wins.
+    There are no winners if every row is a centre.
+    """
+    width = len(matrix.columns)
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            points, waits = np.hsplit(np.column_stack(batch.columns), [width])
+            pulls = [_squares(points, c).min(axis=1) if len(c) else np.ones(len(batch)) for c in starts]
+            with np.errstate(divide="ignore"):
+                times = waits.T / pulls
+            winners = points[times.argmin(axis=1)].tolist()
+            yield pa.record_batch({"start": range(len(starts)), "time": times.min(axis=1), "point": winners})
+
+    waits = [f"{exponential(str(turn), str(n), *matrix.columns)} AS t{n}" for n in range(len(starts))]
+    timed = matrix.selectExpr("*", *waits)
+    drawn = timed.mapInArrow(earliest, "start bigint, time double, point array<double>")
+    first = drawn.where("time < double('inf')").groupBy("start").agg(*named(row="min(struct(time, point))"))
+    return np.array([row.point for _, row in sorted(first.collect())])
+
+
+def _tally(starts: np.ndarray, earlier: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Per start and cluster: the sum of its points, their number, the newcomers, and its cost."""
+    sums = []
+    for centres, before in zip(starts, earlier, strict=True):
+        squares = _squares(points, centres)
+        nearest = squares.argmin(axis=1)
+        is_new = nearest != _squares(points, before).argmin(axis=1)
+        figures = np.column_stack([points, np.ones(len(points)), is_new, squares.min(axis=1)])
+        sums.append((nearest == np.arange(len(centres))[:, None]) @ figures)
+    return np.array(sums)
+
+
+def settle(matrix: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration of all starts, until the cheapest has settled. Give that one's centres."""
+    earlier = starts
     for n_passes in range(MAX_PASSES):
-        tally = partial(_tally, centres, earlier)
-        sums = matrix_sum(points, tally) if isinstance(points, DataFrame) else tally(points)
-        weight, moved = sums[:, -2], sums[:, -1]
-        if not weight.all():
-            return earlier
-        if n_passes and moved.sum() <= SETTLED_SHARE * weight.sum():
-            return earlier
-        earlier, centres = centres, sums[:, :-2] / weight[:, None]
-    return earlier
-
-
-def _coreset(matrix: DataFrame) -> np.ndarray:
-    """A priority sample of the distinct points, in which far-out ones are likelier and lighter."""
-    axes = matrix.columns
-    spread = f"({' + '.join(f'{x} * {x}' for x in axes)}) / {len(axes)}"
-    counted = matrix.groupBy(*axes).count().selectExpr("*", f"count * (1 + {spread}) AS rate")
-    timed = counted.selectExpr("*", f"{exponential(*axes)} / rate AS time")
-    drawn = np.column_stack(timed.orderBy("time").limit(CORESET_POINTS + 1).toArrow().columns)
-    cutoff = drawn[-1, -1] if len(drawn) > CORESET_POINTS else np.inf
-    *coordinates, count, rate, _ = drawn[:CORESET_POINTS].T
-    return np.column_stack([*coordinates, count / -np.expm1(-rate * cutoff)])
-
-
-def _start(coreset: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one k-means++ start on the coreset."""
-    random = np.random.default_rng(seed)
-    points, weight = coreset[:, :-1], coreset[:, -1]
-    chosen, pull = [], weight
-    while len(chosen) < k and pull.any():
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-        pull = weight * _squares(points, points[chosen]).min(axis=1)
-    centres = _settle(points[chosen], coreset)
-    return weight @ _squares(points, centres).min(axis=1), centres
+        sums = matrix_sum(matrix, partial(_tally, starts, earlier))
+        sizes, moved, costs = np.moveaxis(sums[..., -3:], -1, 0)
+        best = costs.sum(axis=1).argmin()
+        if n_passes and sizes[best].all() and moved[best].sum() <= SETTLED_SHARE * sizes[best].sum():
+            return starts[best]
+        earlier, starts = starts, sums[..., :-3] / np.maximum(sizes, 1)[..., None]
+        if not sizes.all():
+            # An emptied cluster starts again from a row that lies far from the other centres.
+            fullest = starts[np.arange(len(starts)), sizes.argmax(axis=1)]
+            others = np.where(sizes[..., None] > 0, starts, fullest[:, None])
+            starts = np.where(sizes[..., None] > 0, starts, _draw(matrix, others, -1 - n_passes)[:, None])
+    raise ArithmeticError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def fit_clusters(rows: DataFrame, point: Sequence[str], k: int) -> str:
@@ -89,8 +95,9 @@ def fit_clusters(rows: DataFrame, point: Sequence[str], k: int) -> str:
 
     There are ``k`` clusters, none of them empty, unless there are fewer distinct points.
     """
-    coreset = _coreset(as_matrix(rows, point))
-    _, best = min((_start(coreset, k, seed) for seed in range(STARTS)), key=lambda start: start[0])
-    centres = _settle(best, as_matrix(rows, [*point, "1"]))
+    matrix, starts = as_matrix(rows, point), np.empty((STARTS, 0, len(point)))
+    while starts.shape[1] < k and len(drawn := _draw(matrix, starts, starts.shape[1])):
+        starts = np.hstack([starts, drawn[:, None]])
+    centres = settle(matrix, starts)
     distances = (f"struct({squared_distance(point, c)}, {no})" for no, c in enumerate(centres))
     return f"array_min(array({', '.join(distances)})).col2"

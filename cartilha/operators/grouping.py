@@ -44,6 +44,35 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where("n_rows > 1")
 
 
+def exact_means(
+    rows: DataFrame,
+    keys: Sequence[str],
+    means: Mapping[str, str],
+    decimals: int,
+    counts: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per group, rounded ``means`` that no row order can change, and ``counts`` of conditions.
+
+    Values are summed in decimal, which is exact. So that any double fits, each order of a billion
+    has a sum of its own, and those few sums are then added in sorted order.
+    """
+    counts, orders, sums, merged = counts or {}, {}, {}, {}
+    for name, value in means.items():
+        order, total, n = f"_order_{name}", f"_sum_{name}", f"_n_{name}"
+        orders[order] = f"int(log10(greatest(abs({value}), 1))) div 9"
+        sums[total] = f"sum(CAST({value} / pow(1e9, {order}) AS DECIMAL(28, 16)))"
+        sums[n] = f"count({value})"
+        parts = f"sort_array(collect_list(struct({order} AS order, nvl({total}, 0) AS total)))"
+        share = f"double(part.total) / sum({n}) * pow(1e9, part.order)"
+        merged[name] = (
+            f"if(max({order}) = 0, double(round(try_divide(sum({total}), sum({n})), {decimals})),"
+            f" round(aggregate({parts}, 0D, (mean, part) -> mean + {share}), {decimals}))"
+        )
+    counted = {name: f"count_if({condition})" for name, condition in counts.items()}
+    by_order = rows.select("*", *named(**orders)).groupBy(*keys, *orders).agg(*named(**sums, **counted))
+    return by_order.groupBy(*keys).agg(*named(**merged, **{name: f"sum({name})" for name in counts}))
+
+
 def roll_up(
     rows: DataFrame, level: str, levels: Mapping[str, Sequence[str]], **measures: str
 ) -> DataFrame:

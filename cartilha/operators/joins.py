@@ -2,18 +2,24 @@
 
 Spark broadcasts a side whose size is under the session's limit. Beyond it, adaptive execution
 splits oversized partitions, but only if both sides come straight from a shuffle, and never on the
-optional side of an outer join. These joins keep to the shapes that it can split.
+optional side of an outer join. A lookup keeps to the shape that it can split, and a join that may be
+hot on either side finds its hot keys and splits them itself.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.sql import identifier, named
 from cartilha.operators.planning import broadcast_limit, estimated_bytes, spread
+from cartilha.sources.scratch import checkpointed
 
 _FAN_OUT_TASK_BYTES = 32 * 1024
+# A key with more rows than this on either side is hot. Only so many of the hottest get a path of
+# their own, which bounds what it broadcasts; any other holds under half a percent of the rows.
+HOT_KEY_ROWS = 1000
+MAX_HOT_KEYS = 200
 
 
 def lookup(
@@ -35,13 +41,57 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
-def left_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Left join where a key may repeat, and be hot, on either side."""
+def _hot_keys(rows: DataFrame, other: DataFrame, key: str) -> dict[object, int]:
+    """The hottest keys, each with its number of rows in ``other``. Only the keys are read."""
+    both = rows.selectExpr(key, "0 AS theirs").unionByName(other.selectExpr(key, "1 AS theirs"))
+    counts = both.groupBy(key).agg(*named(n="count(*)", n_other="sum(theirs)"))
+    hottest = counts.where(f"n > {HOT_KEY_ROWS}").orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS)
+    return {row[key]: row.n_other for row in hottest.collect()}
+
+
+def among(key: str, values: Sequence[object]) -> Column:
+    """Whether an expression has one of the values, where a null is a value like any other."""
+    listed = F.expr(key).isin([value for value in values if value is not None])
+    return F.when(F.expr(key).isNull(), None in values).otherwise(listed)
+
+
+def _salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Deal ``other`` out by position, which also parts exact copies, and send ``rows`` to each part."""
+    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), HOT_KEY_ROWS)
+    dealt = other.selectExpr("*", f"int(monotonically_increasing_id() % {n_salts}) AS _salt")
+    copies = rows.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
+    left, right = (side.repartition(n_salts, key, "_salt") for side in (copies, checkpointed(dealt)))
+    return left.join(right, [key, "_salt"]).drop("_salt")
+
+
+def left_join(rows: DataFrame, other: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
+    """Left join where a key may repeat, and be hot, on either side; then look it up in ``tables``.
+
+    Ordinary keys are shuffled once for all these joins.
+    """
     if estimated_bytes(other) <= broadcast_limit(rows.sparkSession):
         # A broadcast join multiplies a key's rows in the tasks that hold them, so deal them out.
-        return spread(rows, task_bytes=_FAN_OUT_TASK_BYTES).join(F.broadcast(other), key, "left")
-    unmatched = lookup(rows, other.select(key).distinct(), [key], "left_anti")
-    return rows.join(other, key).unionByName(unmatched, allowMissingColumns=True)
+        joined = spread(rows, task_bytes=_FAN_OUT_TASK_BYTES).join(F.broadcast(other), key, "left")
+        for table in tables:
+            joined = lookup(joined, table, [key])
+        return joined
+
+    other = other.where(f"{identifier(key)} IS NOT NULL")
+    hot = _hot_keys(rows, other, key)
+    is_hot = among(key, list(hot))
+    joined = rows.where(~is_hot)
+    for table in other.where(~is_hot), *tables:
+        joined = joined.join(table, key, "left")
+    if not hot:
+        return joined
+
+    few = among(key, [value for value, n_other in hot.items() if n_other <= HOT_KEY_ROWS])
+    split = rows.where(few).join(F.broadcast(other.where(few)), key, "left")
+    if max(hot.values()) > HOT_KEY_ROWS:
+        split = split.unionByName(_salted_join(*(s.where(is_hot & ~few) for s in (rows, other)), key))
+    for table in tables:
+        split = split.join(F.broadcast(table.where(is_hot)), key, "left")
+    return joined.unionByName(split)
 
 
 def orphan_counts(

@@ -1,8 +1,9 @@
 """An exact nearest-neighbour self-join that never forms all pairs.
 
 Space is cut into cells that hold about as many points each, and Spark groups the points by cell.
-A first pass finds, from the points close by, a reach within which a point's neighbours must lie.
-A second pass sends the point to the cells that its reach touches, and each answers with its best.
+A first pass finds each point's nearest in its own cell, and so the reach within which any nearer ones
+must lie. A second pass sends the point to the other cells that its reach touches. A cell that turns
+out too large is split into parts, and one that too many points ask is copied to several tasks.
 """
 
 import math
@@ -26,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_POINTS = 50_000
 BLOCK_POINTS = 400
 SAMPLE_PER_CELL = 32
-# Bounds the sample and the broadcast cuts. With more points than this provides for, cells grow.
+# Bounds the sample and the broadcast cuts. With more points than this provides for, cells are split.
 MAX_CELLS = 2**15
 # Rounding must never rule out a true neighbour, so comparisons of squared distances allow this.
 _SLACK = 1e-9
@@ -92,33 +93,49 @@ def _kth_smallest(squares: np.ndarray, k: int) -> np.ndarray:
     return np.partition(squares, k - 1, axis=1)[:, k - 1]
 
 
-def _reach(points: np.ndarray, k: int) -> np.ndarray:
-    """For each point, a squared distance within which at least ``k`` points lie."""
-    block_of = _Cells(points, len(points) / BLOCK_POINTS).home(points)
-    reach = np.empty(len(points))
-    for block in np.unique(block_of):
-        members = block_of == block
-        reach[members] = _kth_smallest(_squared_distances(points[members], points[members]), k)
-    return reach
-
-
 def _closest(askers: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
     """Index pairs that include each asker's ``k`` nearest points within its reach, with ties."""
     blocks = _Cells(points, len(points) / BLOCK_POINTS)
     block_of, reach, pairs = blocks.home(points), reach.copy(), [np.empty((2, 0), int)]
-    for block, asking in blocks.touched(askers, reach):
+
+    def compare(block: int, asking: np.ndarray) -> None:
         members = np.flatnonzero(block_of == block)
-        if not len(members):
-            continue
-        for start in range(0, len(asking), BLOCK_POINTS):
+        for start in range(0, len(asking) * bool(len(members)), BLOCK_POINTS):
             rows = asking[start : start + BLOCK_POINTS]
             squares = _squared_distances(askers[rows], points[members])
             reach[rows] = np.minimum(reach[rows], _kth_smallest(squares, k))
             row, column = np.nonzero(squares <= reach[rows, None] * (1 + _SLACK) + _SLACK)
             pairs.append(np.stack([rows[row], members[column]]))
+
+    # An asker's own block comes first, as it shortens the reach most.
+    home = blocks.home(askers)
+    for block in np.unique(home):
+        compare(block, np.flatnonzero(home == block))
+    for block, asking in blocks.touched(askers, reach):
+        compare(block, asking[home[asking] != block])
     return np.concatenate(pairs, axis=1)
 
 
+def _nearest(askers: pa.Table, sites: pa.Table, axes: list[str], k: int) -> tuple[pa.Table, np.ndarray]:
+    """Each asker's ``k`` nearest sites within its reach, and its squared reach after finding them."""
+    ours, theirs, reach = _matrix(askers, axes), _matrix(sites, axes), askers["reach"].to_numpy()
+    asker, found = _closest(ours, reach, theirs, k)
+    # Without the last bits of noise, points that are equally far do tie.
+    distance = np.linalg.norm(ours[asker] - theirs[found], axis=1).round(12)
+    neighbour = sites["id"].to_numpy()[found]
+    order = np.lexsort([neighbour, distance, asker])
+    place = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
+    best, last, reach = order[place < k], order[place == k - 1], reach.copy()
+    reach[asker[last]] = distance[last] ** 2 * (1 + _SLACK)
+    columns = [askers["id"].take(asker[best]), neighbour[best], distance[best]]
+    return pa.table(columns, names=["id", "neighbour", "distance"]), reach
+
+
+def _shares(rows: DataFrame, name: str, most: int) -> DataFrame:
+    """Per cell, into how many shares of at most about ``most`` its rows have to be dealt."""
+    return checkpointed(rows.groupBy("cell").agg(*named(**{name: f"ceil(count(*) / {most})"})))
+
+
 def _search(sites: DataFrame, axes: list[str], k: int, cell_points: int) -> DataFrame:
     """Candidates for the ``k`` nearest sites, itself included, of each site whose ``copy`` is 1."""
     context = sites.sparkSession.sparkContext
@@ -132,31 +149,36 @@ def _search(sites: DataFrame, axes: list[str], k: int, cell_points: int) -> Data
         for batch in batches:
             yield batch.append_column("cell", pa.array(cells.home(_matrix(batch, axes))))
 
-    def ask(cell: pa.Table) -> pa.Table:
-        reach = _reach(_matrix(cell, axes), k)
-        askers = cell.append_column("reach", pa.array(reach)).filter(cell["copy"].to_numpy() == 1)
-        routes = cells.touched(_matrix(askers, axes), askers["reach"].to_numpy())
-        column = askers.column_names.index("cell")
-        sent = [
-            askers.take(rows).set_column(column, "cell", pa.array(np.full(len(rows), target)))
-            for target, rows in routes
-        ]
-        return pa.concat_tables(sent) if sent else askers
-
-    def answer(askers: pa.Table, cell: pa.Table) -> pa.Table:
-        ours, theirs = _matrix(askers, axes), _matrix(cell, axes)
-        asker, found = _closest(ours, askers["reach"].to_numpy(), theirs, k)
-        # Without the last bits of noise, points that are equally far do tie.
-        distance = np.linalg.norm(ours[asker] - theirs[found], axis=1).round(12)
-        columns = [askers["id"].take(asker), cell["id"].take(found), distance]
-        return pa.table(columns, names=["id", "neighbour", "distance"])
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*sites.dtypes, ("cell", "bigint")])
-    by_cell = sites.mapInArrow(place, schema).groupBy("cell")
-    questions = by_cell.applyInArrow(ask, f"{schema}, reach double").groupBy("cell")
-    return questions.cogroup(by_cell).applyInArrow(
-        answer, "id bigint, neighbour bigint, distance double"
+    def search_home(part: pa.Table) -> pa.Table:
+        askers = part.filter(part["copy"].to_numpy() == 1).select(["id", *axes])
+        unbounded = askers.append_column("reach", pa.array(np.full(len(askers), np.inf)))
+        found, reach = _nearest(unbounded, part, axes, k)
+        searched = part["cell"][0].as_py() if part["n_parts"][0].as_py() == 1 else None
+        touched = cells.touched(_matrix(askers, axes), reach)
+        routes = [[rows, np.full(len(rows), cell)] for cell, rows in touched if cell != searched]
+        row, cell = np.hstack([np.empty((2, 0), int), *routes])
+        sent = askers.take(row).append_column("reach", [reach[row]]).append_column("cell", [cell])
+        return pa.concat_tables([found, sent], promote_options="default")
+
+    by_part, found = ["cell", "part"], "id bigint, neighbour bigint, distance double"
+    placed = checkpointed(sites.mapInArrow(place, f"{sites.schema.toNullable().toDDL()}, cell bigint"))
+    parts = _shares(placed, "n_parts", 2 * cell_points)
+    placed = lookup(placed, parts, ["cell"]).selectExpr("*", "pmod(xxhash64(id), n_parts) AS part")
+    sent = ", ".join(f"{name} double" for name in [*axes, "reach"])
+    home = checkpointed(placed.groupBy(*by_part).applyInArrow(search_home, f"{found}, {sent}, cell bigint"))
+
+    asking = home.where("cell IS NOT NULL").drop("neighbour", "distance")
+    turns = _shares(asking, "n_turns", 2 * cell_points)
+    askers = lookup(asking, turns.join(parts, "cell"), ["cell"], "inner").selectExpr(
+        *asking.columns, "explode(sequence(0, n_parts - 1)) AS part", "pmod(hash(id), n_turns) AS turn"
+    )
+    asked = lookup(placed, turns, ["cell"], "inner").selectExpr(
+        "id", *axes, *by_part, "explode(sequence(0, n_turns - 1)) AS turn"
     )
+    answers = askers.groupBy(*by_part, "turn").cogroup(asked.groupBy(*by_part, "turn"))
+    answers = answers.applyInArrow(lambda ours, theirs: _nearest(ours, theirs, axes, k)[0], found)
+    # In a cell of several parts, a point's own part has answered twice.
+    return answers.unionByName(home.where("cell IS NULL").select(*answers.columns)).distinct()
 
 
 def nearest_neighbours(

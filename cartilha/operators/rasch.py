@@ -20,27 +20,30 @@ from cartilha.sources.scratch import checkpointed
 # Tasks get this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOLERANCE = 1e-6
-MAX_STEPS = 2000
-# Up to this many (group, item) cells, a step is quicker in memory than as a Spark job.
-IN_MEMORY_CELLS = 1_000_000
+# Newton's method squares its error, so a step this small leaves next to none.
+TOLERANCE = 1e-4
+MAX_STEPS = 200
 
 
 def _damped_newton(start: np.ndarray, step_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     for _ in range(MAX_STEPS):
         step = step_at(start)
-        start = start + np.clip(step, -1, 1)
-        if np.abs(step).max(initial=0) < TOLERANCE:
+        longest = np.abs(step).max(initial=0)
+        start = start + step / max(longest, 1)
+        if longest < TOLERANCE:
             return start
     raise ArithmeticError(f"the fit did not settle in {MAX_STEPS} steps")
 
 
-def _item_sums(groups: pa.Table, items: np.ndarray, difficulty: np.ndarray) -> pa.Table:
-    """Per item, the right answers expected of the groups at their best ability, with variance."""
-    answered = groups["items"].combine_chunks()
-    group = answered.value_parent_indices().to_numpy()
-    item = np.searchsorted(items, answered.flatten().to_numpy())
-    score, size = groups["score"].to_numpy(), groups["n"].to_numpy()[group]
+def _newton_sums(groups: pa.RecordBatch, items: np.ndarray, difficulty: np.ndarray) -> pa.RecordBatch:
+    """Some groups' part of the Newton system, as cells of a matrix with a row per item.
+
+    Its last column has the right answers expected at the groups' best abilities. The others have
+    the curvature between two items, which allows for how the abilities follow the difficulties.
+    """
+    group = groups["items"].value_parent_indices().to_numpy()
+    item = np.searchsorted(items, groups["items"].flatten().to_numpy())
+    score, size = groups["score"].to_numpy(), groups["n"].to_numpy()
 
     def chance(ability: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(difficulty[item] - ability[group]))
@@ -51,46 +54,44 @@ def _item_sums(groups: pa.Table, items: np.ndarray, difficulty: np.ndarray) -> p
         return surplus / (np.bincount(group, p * (1 - p), len(score)) + 1)
 
     p = chance(_damped_newton(np.zeros(len(score)), ability_step))
-    sums = np.array([np.bincount(item, size * x, len(items)) for x in (p, p * (1 - p))], float)
-    return pa.table([items, *sums], names=["item", "expected", "variance"])
-
-
-def _item_sums_on_cluster(groups: DataFrame, items: np.ndarray, difficulty: np.ndarray) -> pa.Table:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _item_sums(pa.table(batch), items, difficulty).to_batches()
-
-    partial = groups.mapInArrow(partial_sums, "item bigint, expected double, variance double")
-    sums = partial.groupBy("item").agg(*named(expected="sum(expected)", variance="sum(variance)"))
-    return sums.toArrow().sort_by("item")
+    met, place = np.unique(item, return_inverse=True)
+    variances = np.zeros((len(score), len(met)))
+    np.add.at(variances, (group, place), p * (1 - p))
+    followed = variances.T * (size / (variances.sum(axis=1) + 1)) @ variances
+    sums = np.column_stack([np.diag(size @ variances) - followed, np.bincount(place, size[group] * p)])
+    row, column = np.nonzero(sums)
+    cells = met[row], np.append(met, len(items))[column], sums[row, column]
+    return pa.record_batch(list(cells), names=["row", "column", "value"])
 
 
-def fit_difficulties(groups: DataFrame, in_memory_cells: int = IN_MEMORY_CELLS) -> DataFrame:
+def fit_difficulties(groups: DataFrame) -> DataFrame:
     """Each ``item`` with its ``n_answers`` and its ``difficulty``.
 
     A group is ``n`` examinees with the same ``items`` and ``score``; ``correct`` counts, per item,
     those who had it right. How many groups there are depends on the test's design and not on how
-    many sat it. Their size is checked, and if it is large they stay on the cluster.
+    many sat it. They stay on the cluster, and each of the few steps brings back sums per item pair.
     """
     kept = checkpointed(groups)
     bank = (
         kept.selectExpr("n", "inline(arrays_zip(items, correct)) AS (item, correct)")
         .groupBy("item")
-        .agg(*named(n_answers="sum(n)", n_correct="sum(correct)", n_groups="count(*)"))
+        .agg(*named(n_answers="sum(n)", n_correct="sum(correct)"))
         .toArrow()
         .sort_by("item")
     )
     items, correct = bank["item"].to_numpy(), bank["n_correct"].to_numpy()
     answered = kept.where("size(items) > 0").drop("correct")
-    fetched = answered.toArrow() if bank["n_groups"].to_numpy().sum() <= in_memory_cells else None
 
     def difficulty_step(difficulty: np.ndarray) -> np.ndarray:
-        if fetched is None:
-            sums = _item_sums_on_cluster(answered, items, difficulty)
-        else:
-            sums = _item_sums(fetched, items, difficulty)
-        surplus = sums["expected"].to_numpy() - correct - difficulty
-        return surplus / (sums["variance"].to_numpy() + 1)
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_newton_sums(batch, items, difficulty) for batch in batches if len(batch))
+
+        partial = answered.mapInArrow(partial_sums, "row bigint, column bigint, value double")
+        cells = partial.groupBy("row", "column").sum("value").toArrow()
+        row, column, value = (cell.to_numpy() for cell in cells.columns)
+        sums = np.eye(len(items), len(items) + 1)
+        sums[row, column] += value
+        return np.linalg.solve(sums[:, :-1], sums[:, -1] - correct - difficulty)
 
     difficulty = _damped_newton(np.zeros(len(items)), difficulty_step)
     fitted = bank.select(["item", "n_answers"]).append_column("difficulty", pa.array(difficulty))

@@ -94,7 +94,6 @@ def fit_logistic(
     label: str,
     subsets: Sequence[str] = ("true",),
     penalise_intercept: bool = False,
-    tolerance: float = STEP_TOLERANCE,
 ) -> list[Linear]:
     """For each subset of rows, minimise the summed log loss plus half the sum of squared weights.
 
@@ -114,7 +113,7 @@ def fit_logistic(
         gradient = sums[:, -1, :-1] + trial * ridge
         newton = -np.linalg.solve(sums[:, :-1, :-1] + np.diag(ridge), gradient[..., None])[..., 0]
         # A fit is kept as soon as it settles, so it does not depend on how long the others take.
-        for model in np.flatnonzero(np.abs(newton).max(axis=1) < tolerance):
+        for model in np.flatnonzero(np.abs(newton).max(axis=1) < STEP_TOLERANCE):
             fits.setdefault(model, Linear((trial + newton)[model].tolist()))
         if len(fits) == len(subsets):
             return [fits[model] for model in range(len(subsets))]

@@ -1,79 +1,41 @@
 """Looking at a delivery before it is loaded: its files, first records, types and bad lines."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.csv_text import has_content, without_carriage_return
-from cartilha.functions.sql import literal, named
-from cartilha.operators.grouping import top_per_group
-from cartilha.plans.ingest.manifest import MANIFEST, MICRODATA, SPREADSHEET, SPREADSHEET_PREFIX
-from cartilha.sources.delivery import Delivery
-from cartilha.sources.files import Location
-from cartilha.sources.landing import (
-    file_sizes,
-    landing_folder,
-    landing_lines,
-    path_matches,
-    scan_lines,
+from cartilha.functions.csv_text import without_carriage_return
+from cartilha.functions.sql import literal
+from cartilha.plans.ingest.manifest import (
+    MANIFEST,
+    MICRODATA,
+    SOURCES,
+    SPREADSHEET,
+    SPREADSHEET_PREFIX,
 )
+from cartilha.sources.delivery import Delivery
+from cartilha.sources.landing import Landing, open_landing
+from cartilha.sources.layouts import BRONZE
 from cartilha.sources.scratch import checkpointed
+from cartilha.sources.tables import bronze_table
 
 SOURCE_FILES = "*/*.csv"
-_FILLED = has_content("line_bytes")
-_SPARE_LINES = 100
 
 
-def _listing(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
+def list_files(landing: Landing, pattern: str = SOURCE_FILES) -> DataFrame:
+    """The files that match a glob, with their size and, if they can be read, their records."""
+    return landing.listing(pattern).selectExpr(
         "file_path",
         "regexp_extract(file_path, '(?s)(.*)/') AS folder",
         "substring_index(file_path, '/', -1) AS file_name",
         "size_bytes",
-        "coalesce(n_rows, 0) AS n_rows",
+        "n_rows",
     )
 
 
-def list_archive(lines: DataFrame, pattern: str = SOURCE_FILES) -> DataFrame:
-    """The archived files that match a glob, with their size and their number of records."""
-    figures = named(
-        size_bytes="sum(length(line_bytes) + 1L)",
-        n_rows=f"count_if({_FILLED}) - int(min_by({_FILLED}, line_no))",
-    )
-    return _listing(lines.where(path_matches(pattern)).groupBy("file_path").agg(*figures))
-
-
-def list_folder(landing: Location, pattern: str = SOURCE_FILES) -> DataFrame:
-    """The same for files on disk, which are counted block by block where they lie."""
-    lines = scan_lines(landing.spark.read, landing).where(path_matches(pattern))
-    header = f"min_by({_FILLED}, position) FILTER (WHERE block_start = 0)"
-    counts = (
-        lines.selectExpr("*", "monotonically_increasing_id() AS position")
-        .groupBy("file_path")
-        .agg(*named(n_rows=f"count_if({_FILLED}) - int({header})"))
-    )
-    files = file_sizes(landing).where(path_matches(pattern))
-    return _listing(files.join(counts, "file_path", "left"))
-
-
-def _first_lines(lines: DataFrame, files: DataFrame, n: int) -> DataFrame:
-    # One line more than wanted, as the first of them is usually the header.
-    heads = top_per_group(lines.where(_FILLED), ["file_path"], ["line_no"], n + 1)
-    records = heads.join(files, "file_path").where("line_no > first_no")
-    return top_per_group(records, ["file_path"], ["line_no"], n, "record_no")
-
-
-def first_records(lines: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` records of each CSV file, decoded but not split.
-
-    Only the bytes of the opening lines are read, unless some file has its records further on.
-    """
-    lines = lines.where(path_matches("**.csv"))
-    ends = named(first_no="min(line_no)", last_no="max(line_no)")
-    files = checkpointed(lines.groupBy("file_path").agg(*ends))
-    opening = n + _SPARE_LINES
-    records = checkpointed(_first_lines(lines.where(f"line_no <= {opening}"), files, n))
-    served = records.where(f"record_no = {n}").select("file_path")
-    if not files.where(f"last_no > {opening}").join(served, "file_path", "left_anti").isEmpty():
-        records = _first_lines(lines, files, n)
+def first_records(landing: Landing, n: int = 5) -> DataFrame:
+    """The first ``n`` records of each CSV file, decoded but not split."""
+    records = landing.first_records("**.csv", n)
     line = without_carriage_return("line_bytes")
     return records.selectExpr(
         "file_path",
@@ -99,25 +61,55 @@ def inferred_columns(delivery: Delivery) -> DataFrame:
 
 def bad_records(delivery: Delivery) -> DataFrame:
     """Every record that fails its source, with its line number and the reason."""
-    return delivery.records().where("reason IS NOT NULL").drop("text")
+    return delivery.records(numbered=True).where("reason IS NOT NULL").drop("text")
+
+
+def header_changes(delivery: Delivery, expected: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each file, where every expected or delivered column name stands in its header."""
+    cases = " ".join(
+        f"WHEN {literal(table)} THEN array({', '.join(map(literal, names))})"
+        for table, names in expected.items()
+    )
+    return (
+        delivery.header_names()
+        .selectExpr("*", f"CASE table_name {cases} END AS expected")
+        .selectExpr("*", "explode(array_union(expected, names)) AS column_name")
+        .selectExpr(
+            "file_path",
+            "column_name",
+            "table_name",
+            "nullif(int(array_position(expected, column_name)), 0) AS expected_no",
+            "nullif(int(array_position(names, column_name)), 0) AS found_no",
+            "CASE WHEN found_no IS NULL THEN 'missing' WHEN expected_no IS NULL THEN 'extra'"
+            " WHEN size(names) - size(array_remove(names, column_name)) > 1 THEN 'repeated'"
+            " WHEN found_no != expected_no THEN 'moved' ELSE 'ok' END AS status",
+        )
+    )
 
 
 def folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of a delivery: each CSV file with its bytes and records, to spot short ones."""
-    folder = landing_folder(spark, data_dir)
-    return list_folder(folder) if folder else list_archive(landing_lines(spark, data_dir))
+    return list_files(open_landing(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peek at the top of each CSV file, to see its charset and delimiter with one's own eyes."""
-    return first_records(landing_lines(spark, data_dir))
+    return first_records(open_landing(spark, data_dir))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each delivered column's narrowest type; one stray text turns numbers into strings."""
-    return inferred_columns(Delivery(landing_lines(spark, data_dir), MANIFEST))
+    return inferred_columns(Delivery(open_landing(spark, data_dir), MANIFEST))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the file, line and fault of every record that blocks a load, for the sender to fix."""
-    return bad_records(Delivery(landing_lines(spark, data_dir), MANIFEST))
+    return bad_records(Delivery(open_landing(spark, data_dir), MANIFEST))
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find missing, extra and moved columns before a load by position puts values in the wrong one."""
+    tables = [table for table in BRONZE if not table.startswith(SPREADSHEET_PREFIX)]
+    expected = {name: bronze_table(spark, data_dir, name, declared=False).columns for name in tables}
+    delivery = Delivery(open_landing(spark, data_dir), [SOURCES[table] for table in tables])
+    return header_changes(delivery, expected)

@@ -7,7 +7,8 @@ the other sources go on.
 import logging
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -15,10 +16,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from cartilha.functions.csv_text import Dialect
-from cartilha.functions.sql import named
+from cartilha.functions.sql import identifier, literal, named
 from cartilha.session import concurrently
 from cartilha.sources.delivery import CsvSource, Delivery, parse_records
-from cartilha.sources.landing import landing_lines
+from cartilha.sources.landing import Landing, open_landing
 from cartilha.sources.layouts import BRONZE, Layout, ddl
 from cartilha.sources.tables import report_table
 from cartilha.sources.warehouse import Stored, Warehouse
@@ -52,7 +53,7 @@ MANIFEST = tuple(SOURCES.values())
 
 
 class LoadError(Exception):
-    """A source has no files or has bad records."""
+    """A source has no files, a file that cannot be read, bad records or missing columns."""
 
 
 class Outcome(NamedTuple):
@@ -64,25 +65,66 @@ class Outcome(NamedTuple):
     error: str | None
 
 
+def require_readable(landing: Landing, source: CsvSource) -> None:
+    """Fail rather than pass over a file of the source in silence."""
+    if hidden := landing.unreadable(source.files):
+        raise LoadError(f"cannot read files whose name starts with _ or .: {', '.join(hidden)}")
+
+
 def _require_files(delivery: Delivery, source: CsvSource) -> None:
+    require_readable(delivery.landing, source)
     if not delivery.has_files(source):
-        raise LoadError(f"no file matches {source.name}/{source.pattern}")
+        raise LoadError(f"no file matches {source.files}")
 
 
-def load_source(
-    delivery: Delivery, source: CsvSource, layout: Layout, warehouse: Warehouse
+def _store_if_sound(
+    records: DataFrame, parse: Callable[[DataFrame], DataFrame], name: str, warehouse: Warehouse
 ) -> Stored:
-    """Replace a source's Bronze table. Records are checked in the pass that writes them."""
-    _require_files(delivery, source)
+    """Replace a Bronze table. Records are checked in the pass that writes them."""
     checked = Observation()
-    records = delivery.records(source).observe(checked, *named(n_bad="count(reason)"))
 
     def require_sound_records(n_rows: int) -> None:
-        if checked.get["n_bad"]:
+        if n_rows and checked.get["n_bad"]:
             raise LoadError(f"bad records: {checked.get['n_bad']} of {n_rows}")
 
-    rows = parse_records(records, source.dialect, layout)
-    return warehouse.replace("bronze", source.name, rows, require_sound_records)
+    rows = parse(records.observe(checked, *named(n_bad="count(reason)")))
+    return warehouse.replace("bronze", name, rows, require_sound_records)
+
+
+def load_source(delivery: Delivery, source: CsvSource, warehouse: Warehouse) -> Stored:
+    """Replace a source's Bronze table in one pass, filling its declared layout by position."""
+    _require_files(delivery, source)
+    parse = partial(parse_records, dialect=source.dialect, layout=source.layout)
+    return _store_if_sound(delivery.records(source), parse, source.name, warehouse)
+
+
+def load_by_header(delivery: Delivery, source: CsvSource, warehouse: Warehouse) -> Stored:
+    """Replace a source's Bronze table with every column that a file names, as text.
+
+    Files may differ in the order and number of their columns. Typing is left to Silver, which
+    picks its columns by name and must still tell an unreadable key from an empty one.
+    """
+    _require_files(delivery, source)
+    files = delivery.header_names().where(f"table_name = {literal(source.name)}")
+    n_files = files.count()
+    columns = (
+        files.selectExpr("posexplode(array_distinct(names)) AS (place, name)")
+        .where("name != ''")
+        .groupBy("name")
+        .agg(*named(place="min(place)", n_files="count(*)"))
+        .orderBy("place", "name")
+        .collect()
+    )
+    everywhere = {column.name for column in columns if column.n_files == n_files}
+    if missing := [name for name in source.required_names if name not in everywhere]:
+        raise LoadError(f"a file lacks the columns {', '.join(missing)}")
+    names = [column.name for column in columns]
+    # Spark folds the case of all letters, so two names that differ in that of an accented one clash.
+    folded = [name.lower() for name in names]
+    labels = [f"{name}_{n}" if name.lower() in folded[:n] else name for n, name in enumerate(names)]
+    cells = [f"cells[{n}] AS {identifier(label)}" for n, label in enumerate(labels)]
+    records = delivery.named_cells(source, names)
+    return _store_if_sound(records, lambda rows: rows.selectExpr(*cells), source.name, warehouse)
 
 
 def _column_names(header: Sequence[str | None]) -> list[str]:
@@ -113,26 +155,35 @@ def _infer_layout(source: CsvSource, header: list[Row], profile: list[Row]) -> L
 
 
 def load_sources(
-    lines: DataFrame, warehouse: Warehouse, sources: Sequence[CsvSource] = MANIFEST
+    landing: Landing, warehouse: Warehouse, sources: Sequence[CsvSource] = MANIFEST
 ) -> list[Outcome]:
     """Check and type all sources in one pass, then write the sound ones side by side."""
-    spark = lines.sparkSession
+    spark = landing.spark
     warehouse.create_layer("bronze")
-    delivery = Delivery(lines, sources)
+    delivery = Delivery(landing, sources)
     # Both have a row per column, however many records there are.
     headers, profile = concurrently(
         spark, lambda rows: rows.collect(), [delivery.column_names(), delivery.column_profile()]
     )
 
+    def load(source: CsvSource) -> Stored:
+        if source.required_names is not None:
+            return load_by_header(delivery, source, warehouse)
+        _require_files(delivery, source)
+        columns = [row for row in profile if row.table_name == source.name]
+        header = [row for row in headers if row.table_name == source.name]
+        layout = _infer_layout(source, header, columns)
+
+        def require_the_checked_records(n_rows: int) -> None:
+            if n_rows != max((column.n_records for column in columns), default=0):
+                raise LoadError("the files changed while they were being loaded")
+
+        rows = parse_records(delivery.sound_records(source), source.dialect, layout)
+        return warehouse.replace("bronze", source.name, rows, require_the_checked_records)
+
     def attempt(source: CsvSource) -> Outcome:
         try:
-            _require_files(delivery, source)
-            layout = _infer_layout(
-                source,
-                [row for row in headers if row.table_name == source.name],
-                [row for row in profile if row.table_name == source.name],
-            )
-            stored = load_source(delivery, source, layout, warehouse)
+            stored = load(source)
         except (LoadError, PySparkException, Py4JJavaError) as error:
             log.warning("could not load %s: %s", source.name, error)
             return Outcome(source.name, "failed", None, str(error))
@@ -141,27 +192,27 @@ def load_sources(
     return concurrently(spark, attempt, sources)
 
 
-def load_declared(lines: DataFrame, source: CsvSource, warehouse: Warehouse) -> DataFrame:
+def load_declared(landing: Landing, source: CsvSource, warehouse: Warehouse) -> DataFrame:
     """Load one source by its declared layout and give its rows, or no rows if it fails."""
     try:
-        return load_source(Delivery(lines, [source]), source, source.layout, warehouse).rows
+        return load_source(Delivery(landing, [source]), source, warehouse).rows
     except LoadError as error:
         log.warning("could not load %s: %s", source.name, error)
-        return report_table(lines.sparkSession, [], ddl(source.layout))
+        return report_table(landing.spark, [], ddl(source.layout))
 
 
 def _load_one(
     spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    lines = landing_lines(spark, data_dir, name)
-    return load_declared(lines, SOURCES[name], warehouse or Warehouse.scratch(spark))
+    landing = open_landing(spark, data_dir)
+    return load_declared(landing, SOURCES[name], warehouse or Warehouse.scratch(spark))
 
 
 def manifest_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Bring the whole delivery into Bronze and tell, source by source, how that went."""
-    outcomes = load_sources(landing_lines(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    outcomes = load_sources(open_landing(spark, data_dir), warehouse or Warehouse.scratch(spark))
     schema = "table_name string, status string, n_rows bigint, error string"
     return report_table(spark, outcomes, schema)
 

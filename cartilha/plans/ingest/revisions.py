@@ -14,10 +14,11 @@ from cartilha.plans.ingest.manifest import SOURCES
 from cartilha.plans.layers.silver import clean, silver_table
 from cartilha.plans.profiles.bronze import value_counts
 from cartilha.sources.delivery import Delivery, parse_records
-from cartilha.sources.landing import landing_lines
+from cartilha.sources.landing import open_landing
 from cartilha.sources.layouts import BRONZE
+from cartilha.sources.lineage import current_table, store_built
 from cartilha.sources.scratch import checkpointed
-from cartilha.sources.tables import bronze_table
+from cartilha.sources.tables import bronze_table, report_table
 from cartilha.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,10 +43,22 @@ def apply_revision(current: DataFrame, revised: DataFrame) -> DataFrame:
 def completeness_drift(delivery: Delivery, current: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of the current Bronze tables, the percentage missing now and in the delivery.
 
-    The delivery's figures cover its sound records, and are null where it has none.
+    The delivery's figures cover its sound records, and are null for a source without files. Files
+    without records would empty the table, so all of every column counts as missing.
     """
-    profile = checkpointed(delivery.column_profile().where("reason IS NULL"))
-    sizes = profile.groupBy("table_name").agg(*named(n_delivered="max(n_records)"))
+    checked = checkpointed(delivery.column_profile())
+    profile = checked.where("reason IS NULL")
+    delivered = [
+        (source.name, 0, "unreadable" if delivery.landing.unreadable(source.files) else None)
+        for source in delivery.sources
+        if delivery.has_files(source)
+    ]
+    schema = "table_name string, n_records bigint, reason string"
+    sizes = (
+        stack([checked, report_table(checked.sparkSession, delivered, schema)])
+        .groupBy("table_name")
+        .agg(*named(n_delivered="max(if(reason IS NULL, n_records, 0))", n_faults="count(reason)"))
+    )
     loaded = stack(value_counts(name, rows) for name, rows in current.items())
     now = percentage("n_rows - n_present", "n_rows")
     then = percentage("n_delivered - coalesce(n_values, 0)", "n_delivered")
@@ -58,8 +71,9 @@ def completeness_drift(delivery: Delivery, current: Mapping[str, DataFrame]) ->
             "n_rows AS n_current",
             "n_delivered",
             f"{now} AS pct_missing_current",
-            f"{then} AS pct_missing_delivered",
+            f"if(n_delivered = 0, 100D, {then}) AS pct_missing_delivered",
             "pct_missing_delivered - pct_missing_current AS drift",
+            "n_faults <=> 0 AS would_load",
         )
     )
 
@@ -67,7 +81,7 @@ def completeness_drift(delivery: Delivery, current: Mapping[str, DataFrame]) ->
 def _delivered_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered sheet, cleaned but not stored. One bad record leaves it without rows."""
     source = SOURCES[SHEET]
-    records = Delivery(landing_lines(spark, data_dir, SHEET), [source]).records()
+    records = Delivery(open_landing(spark, data_dir), [source]).records()
     cells = checkpointed(parse_records(records, source.dialect, source.layout, "reason"))
     if cells.where("reason IS NOT NULL").isEmpty():
         return clean(SHEET, cells)
@@ -88,15 +102,20 @@ def sheet_revision_upsert(
     A delivery that fails to load changes no row, and neither does applying one a second time.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    current = warehouse.find("silver", SHEET)
-    if current is None:
-        current = silver_table(spark, data_dir, SHEET)
-    merged = apply_revision(current, _delivered_sheet(spark, data_dir))
-    return warehouse.replace("silver", SHEET, merged).rows
+    name = f"silver.{SHEET}"
+
+    def merged() -> DataFrame:
+        current = current_table(warehouse, name)
+        if current is None:
+            loaded = warehouse.find("bronze", SHEET)
+            current = clean(SHEET, loaded) if loaded else silver_table(spark, data_dir, SHEET)
+        return apply_revision(current, _delivered_sheet(spark, data_dir))
+
+    return store_built(spark, warehouse.root.path, name, merged, warehouse).rows
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a delivery that would load but has lost rows or emptied a column, before it does."""
     current = {table: bronze_table(spark, data_dir, table) for table in BRONZE}
-    delivery = Delivery(landing_lines(spark, data_dir), [SOURCES[table] for table in current])
+    delivery = Delivery(open_landing(spark, data_dir), [SOURCES[table] for table in current])
     return completeness_drift(delivery, current)

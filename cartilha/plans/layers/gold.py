@@ -4,16 +4,19 @@ Each table starts from the assessment. What the sheets or the census lack stays
 that repeats in a source multiplies rows instead of being resolved silently; the audit reports both.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.metrics import difference, exact_mean, percentage, ratio, reached
+from cartilha.functions.metrics import difference, percentage, ratio, reached
 from cartilha.functions.parsing import to_integer
 from cartilha.functions.sql import named
-from cartilha.operators.grouping import first_per_group, stack
-from cartilha.operators.joins import coalesce_merge, left_join, lookup
+from cartilha.operators.grouping import exact_means, first_per_group, stack
+from cartilha.operators.joins import coalesce_merge, left_join
 from cartilha.plans.layers import census
 from cartilha.plans.layers.silver import LEVEL_SHARES, TARGETS, silver_table
 from cartilha.sources.layouts import MUNICIPAL_NETWORK, PUBLIC_NETWORK
+from cartilha.sources.lineage import INPUTS, current_table, store_built
 from cartilha.sources.warehouse import Warehouse
 
 # The slices of each source that describe the same schools and so can be compared.
@@ -38,22 +41,18 @@ _VERDICT = {
     "evolucao_2023_2025": difference("pc_alfabetizado_2025", "pc_alfabetizado_2023"),
 }
 _VERDICT_COLUMNS = [f"{formula} AS {name}" for name, formula in _VERDICT.items()]
-_ON_TARGET = "count_if(atingiu_meta_2025)"
-_ATTAINMENT = {
-    "qtd_municipios": "count(*)",
-    "qtd_municipios_atingiram_meta": _ON_TARGET,
-    "pct_municipios_atingiram_meta": f"round({percentage(_ON_TARGET, 'count(*)')}, 2)",
-    "media_pc_alfabetizado_mun": exact_mean("pc_alfabetizado_aeeb_2025", 2),
-    "media_gap_meta": exact_mean("gap_meta_2025", 2),
+_COUNTS = {"qtd_municipios": "true", "qtd_municipios_atingiram_meta": "atingiu_meta_2025"}
+_MEANS = {
+    "media_pc_alfabetizado_mun": "pc_alfabetizado_aeeb_2025",
+    "media_gap_meta": "gap_meta_2025",
 }
 
 
 def municipal_indicators(results: DataFrame, sheet: DataFrame, schools: DataFrame) -> DataFrame:
     """Each municipal network's result with its targets, its verdict and its school context."""
     targets = sheet.where(MUNICIPAL_TARGET).drop("co_uf", "sg_uf", "no_municipio")
-    paired = left_join(results.where(MUNICIPAL_RESULT), targets, "co_municipio")
     context = census.school_context(schools, "co_municipio")
-    return lookup(paired, context, ["co_municipio"]).selectExpr(
+    return left_join(results.where(MUNICIPAL_RESULT), targets, "co_municipio", context).selectExpr(
         "co_uf",
         "sg_uf",
         "co_municipio",
@@ -105,17 +104,20 @@ def state_targets(state_sheet: DataFrame) -> DataFrame:
 
 def attainment_by_state(municipalities: DataFrame) -> DataFrame:
     """Per state, the municipalities on target. Unknown outcomes stay in the divisor."""
-    return municipalities.groupBy("co_uf").agg(*named(**_ATTAINMENT))
+    on_target = percentage("qtd_municipios_atingiram_meta", "qtd_municipios")
+    return exact_means(municipalities, ["co_uf"], _MEANS, 2, _COUNTS).selectExpr(
+        "co_uf", *_COUNTS, f"round({on_target}, 2) AS pct_municipios_atingiram_meta", *_MEANS
+    )
 
 
 def state_indicators(
     results: DataFrame, state_sheet: DataFrame, schools: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
     """Each state's public-network result with its targets, context and municipal attainment."""
-    paired = left_join(results.where(PUBLIC_RESULT), state_targets(state_sheet), "co_uf")
+    public, targets = results.where(PUBLIC_RESULT), state_targets(state_sheet)
     context = census.school_context(schools, "co_uf", census.STATE_MEASURES)
-    in_context = lookup(paired, context, ["co_uf"])
-    return lookup(in_context, attainment_by_state(municipalities), ["co_uf"]).selectExpr(
+    attainment = attainment_by_state(municipalities)
+    return left_join(public, targets, "co_uf", context, attainment).selectExpr(
         "co_uf",
         "sg_uf",
         "no_uf",
@@ -124,7 +126,7 @@ def state_indicators(
         "ds_nivel_alfabetizacao",
         *_VERDICT_COLUMNS,
         *census.STATE_MEASURES,
-        *_ATTAINMENT,
+        *attainment.columns[1:],
     )
 
 
@@ -135,36 +137,47 @@ def _municipal_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal indicators as stored in the data folder, or else derived on the fly."""
-    stored = Warehouse(spark, data_dir).find("gold", "indicador_municipio")
+    stored = current_table(Warehouse(spark, data_dir), "gold.indicador_municipio")
     return _municipal_from_silver(spark, data_dir) if stored is None else stored
 
 
+def _rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    combine: Callable[..., DataFrame],
+    warehouse: Warehouse | None,
+) -> DataFrame:
+    def read(source: str) -> DataFrame:
+        if source.startswith("gold."):
+            return municipal_table(spark, data_dir)
+        return silver_table(spark, data_dir, source.removeprefix("silver."))
+
+    def build() -> DataFrame:
+        return combine(*map(read, INPUTS[name]))
+
+    return store_built(spark, data_dir, name, build, warehouse).rows
+
+
 def gold_indicador_municipio(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the central table: each municipal network's result, targets, verdict and context."""
-    rows = _municipal_from_silver(spark, data_dir)
-    return (warehouse or Warehouse.scratch(spark)).replace("gold", "indicador_municipio", rows).rows
+    return _rebuild(spark, data_dir, "gold.indicador_municipio", municipal_indicators, warehouse)
 
 
 def gold_metas_vs_resultados(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the table from which one chart can show municipalities and states against targets."""
-    rows = targets_and_results(
-        municipal_table(spark, data_dir), silver_table(spark, data_dir, "metas_ufs")
-    )
-    return (warehouse or Warehouse.scratch(spark)).replace("gold", "metas_vs_resultados", rows).rows
+    return _rebuild(spark, data_dir, "gold.metas_vs_resultados", targets_and_results, warehouse)
 
 
 def gold_indicador_uf(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the state scorecard, which adds how the state's own municipalities fared."""
-    inputs = ("aeeb_estado", "metas_ufs", "censo_escola")
-    silver = [silver_table(spark, data_dir, table) for table in inputs]
-    rows = state_indicators(*silver, municipal_table(spark, data_dir))
-    return (warehouse or Warehouse.scratch(spark)).replace("gold", "indicador_uf", rows).rows
+    return _rebuild(spark, data_dir, "gold.indicador_uf", state_indicators, warehouse)
 
 
 def attainment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

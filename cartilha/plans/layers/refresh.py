@@ -4,19 +4,32 @@ Each step reads what the one before stored and replaces its own tables whole, so
 stopped at any point is repaired by running again.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.plans.ingest.manifest import Outcome, load_sources
-from cartilha.plans.layers import gold
+from cartilha.plans.ingest.manifest import (
+    MANIFEST,
+    MICRODATA,
+    SOURCES,
+    LoadError,
+    Outcome,
+    load_by_header,
+    load_sources,
+)
+from cartilha.plans.layers.rebuild import rebuild
 from cartilha.plans.layers.silver import CLEANINGS, clean
-from cartilha.plans.quality.audit import Report, store_report
-from cartilha.session import concurrently
-from cartilha.sources.landing import landing_lines
+from cartilha.plans.quality.audit import AUDITED, Report, store_report
+from cartilha.sources.delivery import CsvSource, Delivery
+from cartilha.sources.landing import Landing, open_landing
+from cartilha.sources.layouts import ddl
+from cartilha.sources.lineage import INPUTS, STALE, freshness
 from cartilha.sources.tables import bronze_table, report_table
 from cartilha.sources.warehouse import Stored, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -27,47 +40,55 @@ class Refresh:
     audit: Report
 
 
-def refresh(lines: DataFrame, warehouse: Warehouse, extracts_dir: str | None = None) -> Refresh:
-    """Rebuild every layer from landing lines. Failed loads and checks are reported, not raised.
+def by_header(source: CsvSource) -> CsvSource:
+    """The source read by column name, needing those that Silver uses. Sheets stay positional."""
+    if source.dialect != MICRODATA or source.layout is None:
+        return source
+    used = [f.source for how in CLEANINGS.values() if how.source == source.name for f in how.fields]
+    return replace(source, required_names=tuple(used or source.layout))
+
+
+def refresh(
+    landing: Landing,
+    warehouse: Warehouse,
+    extracts_dir: str | None = None,
+    match_headers: bool = False,
+) -> Refresh:
+    """Rebuild every layer from a delivery. Failed loads and checks are reported, not raised.
 
     For a source that fails to load, the warehouse's earlier Bronze table stays in force, or else
-    the extract of that name in ``extracts_dir``.
+    the extract of that name in ``extracts_dir``. With ``match_headers``, columns are found by their
+    names and not by position. The Silver pupils are rebuilt too if the warehouse keeps them.
     """
-    spark = warehouse.spark
-    tables: dict[str, Stored] = {}
-
-    def bronze(table: str) -> DataFrame:
-        if extracts_dir and warehouse.find("bronze", table) is None:
-            return bronze_table(spark, extracts_dir, table)
-        return warehouse.read("bronze", table)
-
-    def store(layer: str, **plans: DataFrame) -> dict[str, DataFrame]:
-        stored = concurrently(spark, lambda plan: warehouse.replace(layer, *plan), plans.items())
-        tables.update({f"{layer}.{table}": done for table, done in zip(plans, stored)})
-        return {table: done.rows for table, done in zip(plans, stored)}
-
-    loads = load_sources(lines, warehouse)
-    silver = store(
-        "silver", **{table: clean(table, bronze(how.source)) for table, how in CLEANINGS.items()}
-    )
-    schools, state_sheet = silver["censo_escola"], silver["metas_ufs"]
-    results, sheet = silver["aeeb_municipio"], silver["metas_municipios"]
-    joined = gold.municipal_indicators(results, sheet, schools)
-    municipal = store("gold", indicador_municipio=joined)["indicador_municipio"]
-    store(
-        "gold",
-        metas_vs_resultados=gold.targets_and_results(municipal, state_sheet),
-        indicador_uf=gold.state_indicators(silver["aeeb_estado"], state_sheet, schools, municipal),
-    )
+    sources = [by_header(source) if match_headers else source for source in MANIFEST]
+    loads = load_sources(landing, warehouse, sources)
+    due = [name for name in INPUTS if name in AUDITED or freshness(warehouse, name) == STALE]
+    tables = rebuild(warehouse, due, extracts_dir)
     audit = store_report({name: done.rows for name, done in tables.items()}, warehouse)
     return Refresh(loads, tables, audit)
 
 
+def census_load_by_header(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Refresh the Bronze and Silver census from files with any order and number of columns.
+
+    If the files fail to load, the reason is logged, both tables stay, and there are no rows.
+    """
+    warehouse, source = warehouse or Warehouse.scratch(spark), by_header(SOURCES["censo_escola"])
+    try:
+        load_by_header(Delivery(open_landing(spark, data_dir), [source]), source, warehouse)
+    except LoadError as error:
+        log.warning("could not load %s: %s", source.name, error)
+        return report_table(spark, [], ddl({f.name: f.kind for f in CLEANINGS[source.name].fields}))
+    return rebuild(warehouse, ["silver.censo_escola"])["silver.censo_escola"].rows
+
+
 def medallion_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Run the whole batch flow on the data folder's delivery and give the new state indicators."""
-    done = refresh(landing_lines(spark, data_dir), warehouse or Warehouse.scratch(spark), data_dir)
+    done = refresh(open_landing(spark, data_dir), warehouse or Warehouse.scratch(spark), data_dir)
     return done.tables["gold.indicador_uf"].rows
 
 

@@ -6,11 +6,13 @@ de-duplicated, imputed or clamped.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.operators.conform import Field, conform, without_junk_rows
 from cartilha.sources.layouts import BRONZE, LEVELS, RESULT_YEARS, TARGET_YEARS, Layout
+from cartilha.sources.lineage import current_table, store_built
 from cartilha.sources.tables import bronze_table
 from cartilha.sources.warehouse import Stored, Warehouse
 
@@ -97,15 +99,15 @@ def _from_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def silver_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Silver table as stored in the data folder, or else cleaned on the fly from Bronze."""
-    stored = Warehouse(spark, data_dir).find("silver", table)
+    stored = current_table(Warehouse(spark, data_dir), f"silver.{table}")
     if stored is None:
         return _from_bronze(spark, data_dir, table)
     return stored.select(*(field.name for field in CLEANINGS[table].fields))
 
 
 def _rebuild(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> Stored:
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace("silver", table, _from_bronze(spark, data_dir, table))
+    build = partial(_from_bronze, spark, data_dir, table)
+    return store_built(spark, data_dir, f"silver.{table}", build, warehouse)
 
 
 def silver_aeeb_municipio(

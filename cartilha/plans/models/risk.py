@@ -12,8 +12,6 @@ from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import report_table
 
 FOLDS = 5
-# A probability needs fewer digits than a reported coefficient, which saves a pass or two.
-RISK_TOLERANCE = 0.05
 INPUTS = [*TRACK_RECORD, *CONTEXT]
 
 
@@ -60,7 +58,6 @@ def predict_risk(features: DataFrame, folds: int = FOLDS) -> DataFrame:
         "missed_target",
         subsets=[f"fold != {fold}" for fold in range(folds)],
         penalise_intercept=True,
-        tolerance=RISK_TOLERANCE,
     )
     margin = " ".join(f"WHEN {fold} THEN {model.of(inputs)}" for fold, model in enumerate(models))
     risk = f"1 / (1 + exp(-CASE fold {margin} END)) AS risk"

@@ -29,8 +29,11 @@ NETWORKS_OF_OWNER = {
 _NETWORK_KEY = ["nu_ano_avaliacao", "co_municipio", "id_tipo_rede"]
 
 
-def network_results(pupils: DataFrame) -> DataFrame:
-    """Percent literate and mean score per year, municipality and network, by pupil weight."""
+def network_results(pupils: DataFrame, **more: str) -> DataFrame:
+    """Percent literate and mean score per year, municipality and network, by pupil weight.
+
+    Any ``more`` aggregates follow.
+    """
     cases = " ".join(
         f"WHEN {owner} THEN array({', '.join(f'{network}L' for network in networks)})"
         for owner, networks in NETWORKS_OF_OWNER.items()
@@ -39,13 +42,14 @@ def network_results(pupils: DataFrame) -> DataFrame:
         pupils.where("co_municipio IS NOT NULL")
         .selectExpr("*", f"explode(CASE tp_dependencia {cases} END) AS id_tipo_rede")
         .groupBy(*_NETWORK_KEY)
-        .agg(*named(**PUPIL_SUMS))
+        .agg(*named(**PUPIL_SUMS, **more))
         .selectExpr(
             *_NETWORK_KEY,
             "n_pupils",
             "n_scored",
             f"{PERCENT_LITERATE} AS pc_aluno_alfabetizado",
             f"{MEAN_SCORE} AS vl_media_lp",
+            *more,
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import pearson, ratio
 from cartilha.functions.sql import all_present, as_rows, named, record
+from cartilha.operators.grouping import stack
 from cartilha.operators.joins import lookup
 from cartilha.operators.planning import spread
 from cartilha.operators.rasch import fit_difficulties
@@ -71,19 +72,30 @@ def question_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
 def option_statistics(pupils: DataFrame, items: DataFrame) -> DataFrame:
     """Per question and answer, how many chose it and how well they did on the whole test.
 
-    A wrong answer ``beats_key`` if those who chose it outscore those who chose the right one.
+    A wrong answer ``beats_key`` if those who chose it outscore those who chose the right one. The
+    key has its row even if nobody chose it; then ``key_unchosen`` is set and every answer beats it.
     """
     figures = named(
-        is_key="max(correct) = 1", n_answers="count(*)", mean_score="avg(vl_proficiencia_lp)"
+        is_key="max(correct) = 1", n_answers="count(given)", mean_score="avg(vl_proficiencia_lp)"
     )
-    marked = marked_answers(pupils, answer_key(items))
+    key = answer_key(items)
+    given = marked_answers(pupils, key).selectExpr("*", "true AS given")
+    options = stack([given, key.selectExpr("co_item", "tx_gabarito AS answer", "1 AS correct")])
     # The window sees one row for each character that was given as an answer.
     question = "OVER (PARTITION BY co_item)"
-    comparisons = named(
-        share=f"n_answers / sum(n_answers) {question}",
-        beats_key=f"mean_score > max(if(is_key, mean_score, NULL)) {question}",
+    totals = named(
+        n_question=f"sum(n_answers) {question}",
+        key_score=f"max(if(is_key, mean_score, NULL)) {question}",
+        key_unchosen=f"sum(if(is_key, n_answers, 0)) {question} = 0",
+    )
+    counted = options.groupBy("co_item", "answer").agg(*figures)
+    answered = counted.select("*", *totals).where("n_question > 0")
+    return answered.selectExpr(
+        *counted.columns,
+        "n_answers / n_question AS share",
+        "if(key_unchosen, NOT is_key, mean_score > key_score) AS beats_key",
+        "key_unchosen",
     )
-    return marked.groupBy("co_item", "answer").agg(*figures).select("*", *comparisons)
 
 
 def skill_results(pupils: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """One record per pupil and year, and one per school: the base of the pupil-level jobs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import percentage, ratio
 from cartilha.operators.grouping import first_per_group
 from cartilha.sources.layouts import MUNICIPAL_OWNER
+from cartilha.sources.lineage import current_table, store_built
 from cartilha.sources.tables import typed_bronze_table
 from cartilha.sources.warehouse import Warehouse
 
+PUPILS = "silver.aeeb_aluno"
 IN_MUNICIPAL_NETWORK = f"tp_dependencia = {MUNICIPAL_OWNER} AND co_municipio IS NOT NULL"
 
 SCHOOL_CONTEXT = (
@@ -34,6 +38,14 @@ PERCENT_LITERATE = percentage("literate", "weight")
 MEAN_SCORE = ratio("points", "weight")
 
 _SITTING = ("co_uf", "co_municipio", "co_entidade", "tp_dependencia", "in_presenca_lp")
+RECORD = (
+    "nu_ano_avaliacao",
+    "id_aluno",
+    *_SITTING,
+    "vl_peso_aluno_lp",
+    "vl_proficiencia_lp",
+    "in_alfabetizado",
+)
 _SCORED = (
     "in_presenca_lp = 1 AND vl_peso_aluno_lp > 0"
     " AND vl_proficiencia_lp IS NOT NULL AND in_alfabetizado IN (0, 1)"
@@ -50,13 +62,7 @@ def clean_pupils(raw: DataFrame) -> DataFrame:
     identified = raw.where("nu_ano_avaliacao IS NOT NULL AND id_aluno IS NOT NULL")
     # The id leads the key because Spark sorts fastest when the first column decides.
     return first_per_group(identified, ["id_aluno", "nu_ano_avaliacao"], order).selectExpr(
-        "nu_ano_avaliacao",
-        "id_aluno",
-        *_SITTING,
-        "vl_peso_aluno_lp",
-        "vl_proficiencia_lp",
-        "in_alfabetizado",
-        f"coalesce({_SCORED}, false) AS scored",
+        *RECORD, f"coalesce({_SCORED}, false) AS scored"
     )
 
 
@@ -66,17 +72,19 @@ def latest_school_records(schools: DataFrame) -> DataFrame:
     return first_per_group(schools, ["co_entidade"], order).select("co_entidade", *SCHOOL_CONTEXT)
 
 
+def _from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_pupils(typed_bronze_table(spark, data_dir, "aeeb_ts_aluno"))
+
+
 def pupil_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver pupils as stored in the data folder, or else cleaned on the fly from Bronze."""
-    stored = Warehouse(spark, data_dir).find("silver", "aeeb_aluno")
-    if stored is not None:
-        return stored
-    return clean_pupils(typed_bronze_table(spark, data_dir, "aeeb_ts_aluno"))
+    stored = current_table(Warehouse(spark, data_dir), PUPILS)
+    return _from_bronze(spark, data_dir) if stored is None else stored.select(*RECORD, "scored")
 
 
 def silver_aeeb_aluno(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the Silver pupils, so that the pupil jobs need not each weed out repeated records."""
-    rows = clean_pupils(typed_bronze_table(spark, data_dir, "aeeb_ts_aluno"))
-    return (warehouse or Warehouse.scratch(spark)).replace("silver", "aeeb_aluno", rows).rows
+    build = partial(_from_bronze, spark, data_dir)
+    return store_built(spark, data_dir, PUPILS, build, warehouse).rows

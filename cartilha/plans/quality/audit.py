@@ -20,11 +20,13 @@ from cartilha.operators.checks import (
 )
 from cartilha.plans.layers import gold
 from cartilha.plans.layers.silver import CLEANINGS, silver_table
+from cartilha.sources.lineage import CURRENT, current_table, freshness
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import typed_bronze_table
 from cartilha.sources.warehouse import Warehouse
 
 REPORT_TABLE = "auditoria"
+HISTORY = ("gold", "auditoria_historico")
 GAP_TOLERANCE = 0.05
 
 _RESULTS = "silver.aeeb_municipio"
@@ -37,6 +39,7 @@ _COMPARISON = "gold.metas_vs_resultados"
 _STATES = "gold.indicador_uf"
 _PUPILS = "bronze.aeeb_ts_aluno"
 _RAW_SCHOOLS = "bronze.censo_escola"
+AUDITED = (*(f"silver.{table}" for table in CLEANINGS), _MUNICIPAL, _COMPARISON, _STATES)
 
 SILVER_RULES = (
     MinRows(_RESULTS, 1000),
@@ -133,6 +136,10 @@ _TABLE_LINE = (
 )
 
 
+class NotCurrent(Exception):
+    """A table that the audit covers is absent or older than its inputs."""
+
+
 @dataclass(frozen=True)
 class Report:
     """A stored audit: one row per check, each with the run's time and its counts by status."""
@@ -154,14 +161,40 @@ class Report:
         return "\n".join([*title, *_TABLE_HEAD, *(check.linha for check in checks), ""])
 
 
+def record_report(warehouse: Warehouse) -> int:
+    """Add the stored report to the history, unless it is there, and give its run's number."""
+    report = warehouse.version("gold", REPORT_TABLE)
+    if report is None:
+        return 0
+    run_no = int(report.inputs.get("run_no", 1))
+    if not warehouse.has_batch(*HISTORY, run_no, "run"):
+        rows = warehouse.scan("gold", REPORT_TABLE, report)
+        rows = rows.selectExpr(f"{run_no} AS run_no", *_RESULT_COLUMNS, "gerado_em")
+        warehouse.append_only(*HISTORY, rows.schema)
+        warehouse.append_batch(*HISTORY, rows, run_no, "run")
+    return run_no
+
+
 def store_report(tables: Tables, warehouse: Warehouse) -> Report:
-    """Run the Silver and Gold checks and replace the stored report with their results."""
+    """Run the Silver and Gold checks, replace the stored report, and add it to the history."""
+    # This also records the run before, if it stopped between those two writes.
+    run_no = record_report(warehouse) + 1
     results = run_checks(SILVER_RULES + GOLD_RULES, tables)
     line = f"struct({', '.join(_RESULT_COLUMNS)}, detalhe, {_TABLE_LINE} AS linha)"
     # Gathering the one row per check puts them in order and gives each the counts of the run.
     run = results.agg(*named(checks=f"sort_array(collect_list({line}))", **STATUS_COUNTS))
     rows = run.selectExpr("inline(checks)", "current_timestamp() AS gerado_em", *STATUS_COUNTS)
-    return Report(warehouse.replace("gold", REPORT_TABLE, rows).rows)
+    report = warehouse.replace("gold", REPORT_TABLE, rows, inputs={"run_no": str(run_no)})
+    record_report(warehouse)
+    return Report(report.rows)
+
+
+def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The audited tables exactly as stored. A gate must not pass on tables that it had to derive."""
+    states = {name: freshness(warehouse, name) for name in AUDITED}
+    if faults := [f"{name} is {state}" for name, state in states.items() if state != CURRENT]:
+        raise NotCurrent(", ".join(faults))
+    return {name: warehouse.read(*name.split(".")) for name in AUDITED}
 
 
 def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -169,11 +202,11 @@ def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The Silver and Gold tables as stored in the data folder, with missing ones derived."""
+    """The Silver and Gold tables as stored in the data folder, with absent and stale ones derived."""
     tables = _silver_tables(spark, data_dir)
     stored = Warehouse(spark, data_dir)
     for name in (_MUNICIPAL, _COMPARISON, _STATES):
-        tables[name] = stored.find(*name.split("."))
+        tables[name] = current_table(stored, name)
     municipal = tables[_MUNICIPAL]
     if municipal is None:
         municipal = gold.municipal_indicators(tables[_RESULTS], tables[_SHEET], tables[_SCHOOLS])

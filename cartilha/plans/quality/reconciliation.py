@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.functions.metrics import difference, reached
+from cartilha.functions.metrics import difference, outside, reached
 from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.conform import Field, conform
 from cartilha.operators.grouping import stack
@@ -94,18 +94,24 @@ def place_conflicts(sources: Iterable[DataFrame]) -> DataFrame:
 def states_against_municipalities(states: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Each published state result beside the range of its municipalities' in the same network.
 
-    However pupils are weighted, a state's result must lie within that range.
+    However pupils are weighted, a state's result must lie within that range. Municipal results
+    outside 0 to 100 would stretch it at will, so they are only counted.
     """
     key, result = ["nu_ano_avaliacao", "co_uf", "id_tipo_rede"], "pc_aluno_alfabetizado"
     both = stack(
         [
             states.selectExpr(*key, f"{result} AS of_state"),
-            municipalities.selectExpr(*key, f"{result} AS of_municipality"),
+            municipalities.selectExpr(
+                *key,
+                f"{outside(result)} AS impossible",
+                f"if(impossible, NULL, {result}) AS of_municipality",
+            ),
         ]
     )
     figures = named(
         state_result="avg(of_state)",
         n_results="count(of_municipality)",
+        n_impossible="count_if(impossible)",
         lowest_result="min(of_municipality)",
         mean_result="avg(of_municipality)",
         highest_result="max(of_municipality)",

@@ -8,6 +8,7 @@ per source, which is why the lines are checked here.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,13 @@ from cartilha.functions.csv_text import (
 from cartilha.functions.parsing import is_decimal, to_double, to_integer
 from cartilha.functions.sql import identifier, literal, named
 from cartilha.operators.planning import spread, with_once
-from cartilha.sources.landing import INDEX_BYTES, join_index, path_matches
+from cartilha.sources.landing import INDEX_BYTES, Landing, join_index
 from cartilha.sources.layouts import Layout
 from cartilha.sources.scratch import checkpointed
 
 _SOURCE_OF_FILE = "substring_index(file_path, '/', 1)"
-# The rough size of a line once it is compressed.
-_BYTES_PER_LINE = 40
+# Spark's cast to an integer skips these around the digits, as if they were white space.
+_CONTROL = literal(r"[\x00-\x08\x0E-\x1F\x7F]")
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class CsvSource:
 
     ``layout`` names and types the columns by position; without it, the files have to tell.
     Where ``header`` is false, the first line still sets the file's width, but is a record too.
+    Where ``required_names`` is given, each file's own header says which field is which column, and
+    must hold those names; the layout then only gives types.
     """
 
     name: str
@@ -42,10 +45,11 @@ class CsvSource:
     layout: Layout | None = None
     pattern: str = "*.csv"
     header: bool = True
+    required_names: tuple[str, ...] | None = None
 
     @property
-    def owns_file(self) -> str:
-        return path_matches(f"{self.name}/{self.pattern}")
+    def files(self) -> str:
+        return f"{self.name}/{self.pattern}"
 
 
 def _per_source(sources: Sequence[CsvSource], expression: Callable[[CsvSource], str]) -> str:
@@ -76,38 +80,49 @@ def _checked(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
 class Delivery:
     """The landing lines of some CSV sources, with the first line of each file looked up once."""
 
-    def __init__(self, lines: DataFrame, sources: Sequence[CsvSource]):
-        self.sources = list(sources)
-        self._lines = lines
-        files = self._lines_of(sources).groupBy("file_path")
-        extents = (
-            files.agg(*named(start="min(line_no)", n_lines="count(*)"))
-            .groupBy(*named(name=_SOURCE_OF_FILE))
-            .agg(
-                *named(
-                    last_start="max(start)",
-                    line_bytes=f"sum(n_lines) * {_BYTES_PER_LINE}",
-                    index_bytes=INDEX_BYTES,
-                )
-            )
-            .collect()
-        )
-        self._line_bytes = {extent.name: extent.line_bytes for extent in extents}
+    def __init__(self, landing: Landing, sources: Sequence[CsvSource]):
+        self.landing, self.sources = landing, list(sources)
+        self._files = checkpointed(self._headers())
+        sizes = named(n_bytes="sum(n_bytes)", index_bytes=INDEX_BYTES)
+        extents = self._files.groupBy("table_name").agg(*sizes).collect()
+        self._line_bytes = {extent.table_name: extent.n_bytes for extent in extents}
         self._index_bytes = sum(extent.index_bytes for extent in extents)
-        last_start = max((extent.last_start for extent in extents), default=0)
-        self._files = checkpointed(self._first_lines(last_start))
 
     def has_files(self, source: CsvSource) -> bool:
         return source.name in self._line_bytes
 
-    def records(self, *sources: CsvSource) -> DataFrame:
-        """Every record of the given sources, by default all: its ``text``, or why it is bad."""
+    def records(self, *sources: CsvSource, numbered: bool = False) -> DataFrame:
+        """Every record of the given sources, by default all: its ``text``, or why it is bad.
+
+        ``line_no`` orders a file's records, and is their true line number if ``numbered``.
+        """
         sources = sources or self.sources
         text = _per_source(sources, lambda s: s.dialect.decode("binary(line)"))
         columns = ["file_path", "line_no", "table_name", "reason", "n_expected", "n_found"]
-        checked = _checked(self._record_lines(sources), sources)
+        checked = _checked(self._record_lines(sources, numbered), sources)
         return checked.selectExpr(*columns, f"CASE WHEN reason IS NULL THEN {text} END AS text")
 
+    def sound_records(self, source: CsvSource) -> DataFrame:
+        """The ``text`` of every record of a source that is already known to have no bad one."""
+        text = source.dialect.decode("binary(line)")
+        return self._record_lines([source]).selectExpr("file_path", f"{text} AS text")
+
+    def header_names(self) -> DataFrame:
+        """Each file's ``names``: its header fields without outer spaces, A to Z in lower case."""
+        plain = f"translate(trim(name), '{ascii_uppercase}', '{ascii_lowercase}')"
+        return self._files.selectExpr(
+            "file_path", "table_name", f"transform(names, name -> {plain}) AS names"
+        )
+
+    def named_cells(self, source: CsvSource, names: Sequence[str]) -> DataFrame:
+        """The source's records with ``cells``: the first field under each name in their own file."""
+        places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in names)
+        index = self.header_names().selectExpr("file_path", f"array({places}) AS places")
+        index_bytes = self._index_bytes * (1 + len(names) // 24)
+        records = join_index(self.records(source), index, ["file_path"], index_bytes)
+        split = with_once(records, "fields", source.dialect.fields("text"))
+        return with_once(split, "cells", "transform(places, place -> nullif(get(fields, place), ''))")
+
     def column_names(self) -> DataFrame:
         """The header fields of each source's first file, numbered from 1."""
         first = self._files.groupBy("table_name").agg(*named(names="min_by(names, file_path)"))
@@ -144,8 +159,9 @@ class Delivery:
             )
         )
 
-    def _record_lines(self, sources: Sequence[CsvSource]) -> DataFrame:
-        lines = self._lines_of(sources).where(has_content("line_bytes"))
+    def _record_lines(self, sources: Sequence[CsvSource], numbered: bool = False) -> DataFrame:
+        lines = self.landing.lines(*(source.files for source in sources), numbered=numbered)
+        lines = lines.where(has_content("line_bytes"))
         n_bytes = sum(self._line_bytes.get(source.name, 0) for source in sources)
         files = self._files.drop("names")
         decodes = _per_source(sources, lambda s: s.dialect.decodes("line_bytes"))
@@ -157,26 +173,20 @@ class Delivery:
             .select("*", *named(decodes=decodes, line=line))
         )
 
-    def _lines_of(self, sources: Sequence[CsvSource]) -> DataFrame:
-        return self._lines.where(" OR ".join(source.owns_file for source in sources))
-
-    def _first_lines(self, last_start: int) -> DataFrame:
-        """One row per file. The bound on line numbers lets the scan skip nearly all the bytes."""
-        line = without_byte_order_mark(without_carriage_return("line"))
+    def _headers(self) -> DataFrame:
+        line = without_byte_order_mark(without_carriage_return("line_bytes"))
         text = _per_source(self.sources, lambda s: s.dialect.decode(line))
         fields = _per_source(self.sources, lambda s: s.dialect.fields("text"))
         is_header = _per_source(self.sources, lambda s: str(s.header))
         return (
-            self._lines_of(self.sources)
-            .where(f"line_no <= {last_start}")
-            .groupBy("file_path")
-            .agg(*named(start="min(line_no)", line="min_by(line_bytes, line_no)"))
+            self.landing.first_lines(*(source.files for source in self.sources))
             .selectExpr("*", f"{_SOURCE_OF_FILE} AS table_name")
             .selectExpr("*", f"{text} AS text")
             .selectExpr(
                 "file_path",
                 "table_name",
-                f"CASE WHEN {is_header} THEN start END AS header_line_no",
+                "n_bytes",
+                f"CASE WHEN {is_header} THEN line_no END AS header_line_no",
                 f"array_size({fields}) AS n_expected",
                 f"transform({fields}, name -> if({is_header}, name, '')) AS names",
             )
@@ -194,9 +204,16 @@ def parse_records(records: DataFrame, dialect: Dialect, layout: Layout, *extra:
     # column of a wide file does not. Doubles stay text here, as that cast would let NaN through.
     kinds = ["string" if kind == "double" else kind for kind in layout.values()]
     struct = ", ".join(f"{name}: {kind}" for name, kind in zip(names, kinds))
-    fields = f"try_cast({dialect.text_struct('text', layout)} AS STRUCT<{struct}>)"
+    cast = f"try_cast({dialect.text_struct('line', layout)} AS STRUCT<{struct}>)"
+    # A line with a control character is read a second time with those masked, for its integers.
+    masked = f"regexp_replace(text, {_CONTROL}, '?')"
+    readings = f"transform(if(text RLIKE {_CONTROL}, array(text, {masked}), array(text)), line -> {cast})"
+    read = with_once(records, "readings", readings).selectExpr(
+        "*", "readings[0] AS fields", "element_at(readings, -1) AS strict"
+    )
+    forms = {"double": to_double("fields.{0}"), "bigint": "strict.{0}"}
     columns = [
-        f"{to_double(f'fields.{name}') if kind == 'double' else f'fields.{name}'} AS {name}"
+        f"{forms.get(kind, 'fields.{0}').format(name)} AS {name}"
         for name, kind in zip(names, layout.values())
     ]
-    return with_once(records, "fields", fields).selectExpr(*columns, *extra)
+    return read.selectExpr(*columns, *extra)

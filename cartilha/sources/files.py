@@ -1,9 +1,10 @@
 """Paths on any file system that Spark can reach."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.functions.sql import named
@@ -23,6 +24,15 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def holds(self, path: str) -> bool:
+        """Whether the path lies below this folder. Only its text is looked at."""
+        spelled = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path).toString()
+        return any(text.startswith(f"{self.uri()}/") for text in (spelled, unquote(spelled)))
+
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
@@ -43,11 +53,21 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def glob(self, pattern: str) -> dict[str, int]:
+        """The paths below this folder that match a Hadoop glob, with their sizes."""
+        found, prefix = self._fs.globStatus((self / pattern)._path) or [], f"{self.uri()}/"
+        return {entry.getPath().toString().removeprefix(prefix): entry.getLen() for entry in found}
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def touch(self) -> None:
-        self._fs.create(self._path, False).close()
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file; one that exists is never overwritten."""
@@ -68,14 +88,20 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex[:12]}")
 
-    def fill(self, rows: DataFrame, verify: Callable[[int], None] | None = None) -> int:
+    def fill(
+        self,
+        rows: DataFrame,
+        verify: Callable[[int], None] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> int:
         """Write the rows here as Parquet and give their number, counted on the way.
 
         ``verify`` is given that number. If it raises, or the write fails, nothing is left behind.
         """
         written = Observation()
         try:
-            rows.observe(written, *named(n_rows="count(*)")).write.parquet(self.path)
+            counted = rows.observe(written, *named(n_rows="count(*)"))
+            counted.write.parquet(self.path, partitionBy=list(partition_by) or None)
             if verify:
                 verify(written.get["n_rows"])
         except Exception:
@@ -87,11 +113,33 @@ class OwnFolder(Location):
         self._fs.delete(self._path, True)
 
 
-def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader of new files, in batches of ``max_files`` or else of a size to suit the cluster."""
+def block_reader(spark: SparkSession, block_bytes: str) -> DataFrameReader:
+    """A reader whose tasks each take one block of one file.
+
+    A scan is split by the settings of the session that read it, wherever it is used afterwards. So
+    the reader belongs to a copy of the session, and the caller's settings stay as they are.
+    """
+    session = spark._jsparkSession.cloneSession()
+    for setting in "maxPartitionBytes", "openCostInBytes":
+        session.conf().set(f"spark.sql.files.{setting}", block_bytes)
+    session.conf().unset("spark.sql.files.maxPartitionNum")
+    reader = spark.read
+    reader._jreader = session.read()
+    return reader
+
+
+def file_stream(
+    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader of new files, in batches of ``max_files``, of ``max_bytes``, or to suit the cluster.
+
+    A batch takes at least one file, however large.
+    """
+    if max_files is not None and max_bytes is not None:
+        raise ValueError("a batch is bounded by files or by bytes, not by both")
     # A file that was copied in with an old modification time is still a new delivery.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files is not None:
         return reader.option("maxFilesPerTrigger", max_files)
     cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", max_bytes or cores * BATCH_BYTES_PER_CORE)

@@ -1,29 +1,43 @@
-"""The landing folder as a table of raw lines: ``file_path``, ``line_no`` and ``line_bytes``.
+"""A delivery as a table of raw lines: ``file_path``, ``line_no`` and ``line_bytes``.
 
 Working on lines lets a file of any size be checked and parsed by many tasks, and lets an error
 name the line that caused it. Paths are relative to the landing folder, as ``SOURCE/NAME.csv``.
+Files are chosen by case-sensitive globs, in which only ``**`` crosses a slash.
 """
 
+import logging
 import re
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from cartilha.functions.csv_text import has_content
 from cartilha.functions.sql import literal, named
+from cartilha.operators.grouping import top_per_group
 from cartilha.operators.joins import lookup
 from cartilha.operators.planning import broadcast_limit
 from cartilha.sources import layouts
-from cartilha.sources.files import Location
-from cartilha.sources.scratch import checkpointed, scratch_folder, written
+from cartilha.sources.files import Location, block_reader
+from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import report_table
 
+log = logging.getLogger(__name__)
+
 # Aggregate: the size of an index in memory, at its paths plus a few numbers per entry.
 INDEX_BYTES = "coalesce(sum(octet_length(file_path) + 96), 0)"
 _MAX_INDEX_BYTES = 256 * 1024 * 1024
 _SCHEMA = layouts.ddl(layouts.LANDING_LINES)
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 _WILDCARD = re.compile(r"(\*\*|\*|\?)")
+_FILLED = has_content("line_bytes")
+# The rough size of an archived line, and how many blank ones a first look at a file allows for.
+_BYTES_PER_LINE = 40
+_SPARE_LINES = 100
+# Reading this much to its end is cheaper than the new Python worker that stopping early costs.
+_OPENING_BYTES = 1024 * 1024
 
 
 def join_index(lines: DataFrame, index: DataFrame, keys: list[str], index_bytes: int) -> DataFrame:
@@ -35,81 +49,184 @@ def join_index(lines: DataFrame, index: DataFrame, keys: list[str], index_bytes:
     return lookup(lines, F.broadcast(index) if may_broadcast else index, keys, "inner")
 
 
-def path_matches(pattern: str) -> str:
-    """A filter on ``file_path`` by a case-sensitive glob, in which only ``**`` crosses a slash."""
-    parts = _WILDCARD.split(pattern)
-    regex = r"(?s)\A{}\z".format("".join(_WILDCARDS.get(p) or re.escape(p) for p in parts))
-    # The prefix test is redundant, but it lets Parquet skip other sources' row groups.
-    return f"(startswith(file_path, {literal(parts[0])}) AND file_path RLIKE {literal(regex)})"
-
+def _regex(pattern: str) -> str:
+    return "".join(_WILDCARDS.get(part) or re.escape(part) for part in _WILDCARD.split(pattern))
 
-def _path_within(landing: Location) -> str:
-    above = literal(rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{landing.depth()}}}/")
-    encoded = f"regexp_replace(_metadata.file_path, {above}, '')"
-    return f"url_decode(replace({encoded}, '+', '%2B'))"
 
-
-def scan_lines(
-    reader: DataFrameReader | DataStreamReader, landing: Location, subfolder: str = ""
-) -> DataFrame:
-    """Read the files below a landing folder as lines that :func:`number_lines` can number."""
-    text = reader.options(lineSep="\n", recursiveFileLookup=True).text((landing / subfolder).path)
-    return text.selectExpr(
-        f"{_path_within(landing)} AS file_path",
-        "_metadata.file_block_start AS block_start",
-        "binary(value) AS line_bytes",
+def path_matches(*patterns: str) -> str:
+    """A filter on ``file_path`` by any of the globs."""
+    # The prefix test is redundant, but it lets Parquet skip other sources' row groups.
+    tests = (
+        "startswith(file_path, {}) AND file_path RLIKE {}".format(
+            literal(_WILDCARD.split(pattern)[0]), literal(rf"(?s)\A{_regex(pattern)}\z")
+        )
+        for pattern in patterns
     )
-
-
-def number_lines(scanned: DataFrame, snapshot: Location) -> DataFrame:
-    """Give each scanned line its number in its file, counted from 1.
-
-    A task sees one block of a file, so it can only count within the block; the blocks' sizes then
-    give each its offset. The lines are kept in ``snapshot``, so that the numbers, the checks and
-    the load all rest on one reading of the files.
+    return f"({' OR '.join(tests)})"
+
+
+class Archive:
+    """Files that are stored in a table, line by line."""
+
+    def __init__(self, lines: DataFrame):
+        self.spark = lines.sparkSession
+        self._lines = lines
+
+    def lines(self, *patterns: str, numbered: bool = False) -> DataFrame:
+        """The files' lines, which always have their true numbers."""
+        return self._lines.where(path_matches(*patterns))
+
+    def unreadable(self, *patterns: str) -> dict[str, int]:
+        """An archive can hold a file of any name."""
+        return {}
+
+    def first_lines(self, *patterns: str) -> DataFrame:
+        """Each file's first line, and the rough size ``n_bytes`` of all its lines."""
+        lines = self.lines(*patterns)
+        extent = named(line_no="min(line_no)", n_bytes=f"count(*) * {_BYTES_PER_LINE}")
+        files = checkpointed(lines.groupBy("file_path").agg(*extent))
+        last_start, index_bytes = files.selectExpr("nvl(max(line_no), 0)", INDEX_BYTES).collect()[0]
+        # The bound on line numbers lets the scan skip nearly all the bytes.
+        early = lines.where(f"line_no <= {last_start}")
+        return join_index(early, files, ["file_path", "line_no"], index_bytes)
+
+    def first_records(self, pattern: str, n: int) -> DataFrame:
+        """Each file's first ``n`` filled lines after its header, with their ``record_no``.
+
+        Only the bytes of the opening lines are read, unless some file has its records further on.
+        """
+        lines, opening = self.lines(pattern), n + _SPARE_LINES
+        ends = named(first_no="min(line_no)", last_no="max(line_no)")
+        files = checkpointed(lines.groupBy("file_path").agg(*ends))
+
+        def among(some: DataFrame) -> DataFrame:
+            # One line more than wanted, as the first of them is usually the header.
+            heads = top_per_group(some.where(_FILLED), ["file_path"], ["line_no"], n + 1)
+            records = heads.join(files, "file_path").where("line_no > first_no")
+            return top_per_group(records, ["file_path"], ["line_no"], n, "record_no")
+
+        records = checkpointed(among(lines.where(f"line_no <= {opening}")))
+        served = records.where(f"record_no = {n}").select("file_path")
+        unserved = files.where(f"last_no > {opening}").join(served, "file_path", "left_anti")
+        return records if unserved.isEmpty() else among(lines)
+
+    def listing(self, pattern: str) -> DataFrame:
+        """Each file's ``size_bytes``, and as ``n_rows`` its filled lines after the first."""
+        figures = named(
+            size_bytes="sum(length(line_bytes) + 1L)",
+            n_rows=f"count_if({_FILLED}) - int(min_by({_FILLED}, line_no))",
+        )
+        return self.lines(pattern).groupBy("file_path").agg(*figures)
+
+
+class Folder:
+    """Files that are read where they lie: all below ``path``, or those of them that ``only`` lists.
+
+    Nothing is copied, and files that match no pattern are not opened.
     """
-    counted = scanned.selectExpr("*", "monotonically_increasing_id() AS position")
-    lines = written(counted, snapshot)
-    blocks = lines.groupBy("file_path", "block_start").agg(
-        *named(n_lines="count(*)", last_position="max(position)")
-    )
-    shifts = blocks.selectExpr(
-        "file_path",
-        "block_start",
-        "sum(n_lines) OVER (PARTITION BY file_path ORDER BY block_start) - last_position AS shift",
-    )
-    index = checkpointed(shifts)
-    index_bytes = index.selectExpr(INDEX_BYTES).collect()[0][0]
-    numbered = join_index(lines, index, ["file_path", "block_start"], index_bytes)
-    return numbered.selectExpr("file_path", "position + shift AS line_no", "line_bytes")
 
-
-def read_folder(spark: SparkSession, folder: str, source: str = "") -> DataFrame:
-    """The lines of all files below a landing folder, or of one source's. There may be none."""
-    landing = Location(spark, folder)
-    if landing.exists() and not (landing / source).exists():
-        return report_table(spark, [], _SCHEMA)
-    return number_lines(scan_lines(spark.read, landing, source), scratch_folder(spark, "landing"))
-
-
-def file_sizes(landing: Location) -> DataFrame:
-    """The ``file_path`` and ``size_bytes`` of the files below a folder, from its listing alone."""
-    listing = landing.spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True)
-    return listing.select(*named(file_path=_path_within(landing), size_bytes="length"))
-
-
-def landing_folder(spark: SparkSession, data_dir: str) -> Location | None:
-    """A data folder's ``landing`` subfolder, if it has one."""
-    folder = Location(spark, f"{data_dir}/landing")
-    return folder if folder.exists() else None
-
-
-def landing_lines(spark: SparkSession, data_dir: str, source: str = "") -> DataFrame:
-    """A data folder's delivery: its ``landing`` folder, or else ``landing_lines.parquet``.
-
-    A caller that needs only one ``source`` can name it, and spare the reading of the others.
-    """
-    folder = landing_folder(spark, data_dir)
-    if folder:
-        return read_folder(spark, folder.path, source)
-    return spark.read.schema(_SCHEMA).parquet(f"{data_dir}/landing_lines.parquet")
+    def __init__(self, spark: SparkSession, path: str, only: Sequence[str] | None = None):
+        self.spark = spark
+        self.location = Location(spark, path)
+        paths = [self.location.path] if only is None else only
+        self._globs = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+
+    def lines(self, *patterns: str, numbered: bool = False) -> DataFrame:
+        """The files' lines. Their numbers rise from 1, with gaps between a large file's blocks.
+
+        ``numbered`` closes the gaps, which takes one more reading to count each block's lines.
+        """
+        lines = self._scan(patterns, self.spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        if not numbered:
+            return lines.selectExpr("file_path", "2 * block_start + place AS line_no", "line_bytes")
+        block = ["file_path", "block_start"]
+        before = "sum(count) OVER (PARTITION BY file_path ORDER BY block_start) - count AS before"
+        index = checkpointed(lines.groupBy(*block).count().selectExpr(*block, before))
+        lines = join_index(lines, index, block, index.selectExpr(INDEX_BYTES).collect()[0][0])
+        return lines.selectExpr("file_path", "before + place AS line_no", "line_bytes")
+
+    def unreadable(self, *patterns: str) -> dict[str, int]:
+        """The matching files that Spark passes over for a leading ``_`` or ``.``, with their size."""
+        wanted = re.compile("|".join(map(_regex, patterns)), re.DOTALL)
+        return {path: size for path, size in self._hidden.items() if wanted.fullmatch(path)}
+
+    def first_lines(self, *patterns: str) -> DataFrame:
+        """Each file's first line, and its size ``n_bytes``."""
+        return self._openings(patterns, 0).selectExpr("* EXCEPT (record_no)", "1L AS line_no")
+
+    def first_records(self, pattern: str, n: int) -> DataFrame:
+        """Each file's first ``n`` filled lines after its header, with their ``record_no``."""
+        return self._openings([pattern], n).where("record_no > 0")
+
+    def listing(self, pattern: str) -> DataFrame:
+        """Each file's ``size_bytes``, and its filled lines after the first, unless it is unreadable."""
+        counts = self.lines(pattern).where(f"line_no > 1 AND {_FILLED}").groupBy("file_path").count()
+        files = self.spark.read.load(self._globs, "binaryFile", recursiveFileLookup=True)
+        files = files.select(*named(file_path=self.relative_path(), size_bytes="length"))
+        hidden = list(self.unreadable(pattern).items())
+        hidden = report_table(self.spark, hidden, "file_path string, size_bytes bigint")
+        return (
+            files.where(path_matches(pattern))
+            .join(counts, "file_path", "left")
+            .selectExpr("file_path", "size_bytes", "coalesce(count, 0) AS n_rows")
+            .unionByName(hidden, allowMissingColumns=True)
+        )
+
+    def relative_path(self) -> str:
+        """An expression for the path of a scanned file within this folder."""
+        above = literal(rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self.location.depth()}}}/")
+        return f"url_decode(replace(regexp_replace(_metadata.file_path, {above}, ''), '+', '%2B'))"
+
+    @cached_property
+    def _hidden(self) -> dict[str, int]:
+        return self.location.glob("{[_.]*,*/[_.]*,[_.]*/*}")
+
+    def _scan(self, patterns: Sequence[str], block_bytes: str) -> DataFrame:
+        """Lines with their ``place`` in their block. A task reads one block, so it can count them."""
+        for path in self.unreadable(*patterns):
+            log.warning("cannot read %s until its name no longer starts with _ or .", path)
+        reader = block_reader(self.spark, block_bytes)
+        text = reader.options(lineSep="\n", recursiveFileLookup=True).text(self._globs)
+        return (
+            text.selectExpr(
+                f"{self.relative_path()} AS file_path",
+                "_metadata.file_block_start AS block_start",
+                "_metadata.file_size AS n_bytes",
+                "binary(value) AS line_bytes",
+            )
+            .where(path_matches(*patterns))
+            .selectExpr("*", f"monotonically_increasing_id() % {2**33} + 1 AS place")
+        )
+
+    def _openings(self, patterns: Sequence[str], n: int) -> DataFrame:
+        """Each file's first line and next ``n`` filled ones, by a task that then stops reading."""
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = []
+            lines = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+            for line in lines:
+                if line["block_start"][0].as_py():
+                    return
+                if not found or line["line_bytes"][0].as_py() not in (b"", b"\r"):
+                    found.append(line.append_column("record_no", pa.array([len(found)], pa.int32())))
+                if len(found) > n:
+                    break
+            if found:
+                yield pa.concat_batches(found).drop_columns(["block_start", "place"])
+                if found[0]["n_bytes"][0].as_py() <= _OPENING_BYTES:
+                    for _ in batches:
+                        pass
+
+        schema = "file_path string, n_bytes bigint, line_bytes binary, record_no int"
+        return self._scan(patterns, "1t").mapInArrow(read, schema)
+
+
+Landing = Archive | Folder
+
+
+def open_landing(spark: SparkSession, data_dir: str) -> Landing:
+    """A data folder's delivery: its ``landing`` folder, or else ``landing_lines.parquet``."""
+    folder = Folder(spark, f"{data_dir}/landing")
+    if folder.location.exists():
+        return folder
+    return Archive(spark.read.schema(_SCHEMA).parquet(f"{data_dir}/landing_lines.parquet"))

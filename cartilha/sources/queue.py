@@ -35,13 +35,13 @@ class Queue:
         """Every delivery so far, as a batch."""
         return spread(self._scan())
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The deliveries as a stream, in batches of ``max_files`` or else sized to the cluster."""
+    def stream(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+        """The deliveries as a stream, in batches within either bound or sized to the cluster."""
         path = self.location.path
         if self.location.is_file():
             # A file stream takes a folder or a glob, so a single file is named by a glob.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        arriving = file_stream(self.spark, max_files).schema(SCHEMA).parquet(path)
+        arriving = file_stream(self.spark, max_files, max_bytes).schema(SCHEMA).parquet(path)
         return spread(arriving, estimated_bytes(self._scan()))
 
     def publish(self, messages: DataFrame) -> int:

@@ -24,14 +24,19 @@ def bronze_table(
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
-def typed_bronze_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A Bronze table in its declared types, also where a load had to keep a column as text."""
-    rows, layout = bronze_table(spark, data_dir, table), layouts.BRONZE[table]
+def typed(rows: DataFrame, table: str) -> DataFrame:
+    """Bronze rows in their declared types, also where a load had to keep a column as text."""
+    layout = layouts.BRONZE[table]
     if dict(rows.dtypes) == layout:
         return rows
     return conform(rows, [Field(column, column, kind) for column, kind in layout.items()])
 
 
+def typed_bronze_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A Bronze table in its declared types."""
+    return typed(bronze_table(spark, data_dir, table), table)
+
+
 def report_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of run figures as a DataFrame, passed as Arrow so that no task has to start."""
     struct = StructType.fromDDL(schema)

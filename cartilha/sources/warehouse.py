@@ -6,31 +6,33 @@ is replaced by writing a new version beside the current one and then marking it
     ROOT/gold/indicador_uf/v00000007-3f9c…/_PUBLISHED
 
 A write that fails or is stopped leaves the earlier table in force, and a job can read the table
-that it is replacing.
+that it is replacing. The mark notes what the version was built from and, if it replaces only some
+partitions, in which earlier versions the others lie.
 """
 
+import json
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartilha.functions.sql import identifier, literal
+from cartilha.sources import catalog
 from cartilha.sources.files import Location, OwnFolder
 from cartilha.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-_VERSION = re.compile(r"v(\d{8})-\w+")
+_VERSION = re.compile(r"v=?(\d{8})-\w+")
+_BATCH = re.compile(r"([a-z]+)-(\d{8})")
 _PUBLISHED = "_PUBLISHED"
 _APPEND_ONLY = "appended"
-# The version before the current one stays for readers that started before the switch.
-_VERSIONS_KEPT = 2
 
 
 @dataclass(frozen=True)
@@ -42,15 +44,45 @@ class Stored:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Version:
+    """A published write of ``n_rows``. ``parts`` gives the version that holds each partition."""
+
+    name: str
+    n_rows: int | None = None
+    schema: dict | None = None
+    inputs: dict[str, str | None] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    parts: dict[str, str] = field(default_factory=dict)
+
+    def folders(self) -> list[str]:
+        if not self.partition_by:
+            return [self.name]
+        return [f"{version}/{part}" for part, version in self.parts.items()]
+
+
 class Warehouse:
-    """Three layers under one root folder. ``namespaces`` renames layers in the catalog."""
+    """Three layers under one root folder. ``namespaces`` renames layers in the catalog.
+
+    Of the versions that this object writes, the last ``keep_versions`` stay, for readers that
+    started before a switch. It never removes others; :meth:`superseded` lists them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, namespaces: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespaces: Mapping[str, str] | None = None,
+        keep_versions: int = 2,
+    ):
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
         self.spark = spark
         self.root = Location(spark, root)
         self.namespaces = {layer: layer for layer in LAYERS} | dict(namespaces or {})
-        self._written: dict[tuple[str, str], list[OwnFolder]] = defaultdict(list)
-        self._schemas: dict[str, StructType] = {}
+        self.keep_versions = keep_versions
+        self._written: dict[tuple[str, str], list[tuple[OwnFolder, Version]]] = defaultdict(list)
+        self._schemas: dict[tuple[str, str], StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -70,14 +102,29 @@ class Warehouse:
             f" LOCATION {literal((self.root / layer).uri())}"
         )
 
-    def find(self, layer: str, table: str) -> DataFrame | None:
-        """The table's current rows, or None if it was never written."""
+    def version(self, layer: str, table: str) -> Version | None:
+        """The table's last published version, if it has one."""
         folder = self.root / f"{layer}/{table}"
-        for name in reversed(folder.names()):
-            if name == _APPEND_ONLY or (folder / f"{name}/{_PUBLISHED}").exists():
-                return self._scan(folder / name)
+        for _, name in reversed(self._numbered(folder)):
+            if (mark := folder / f"{name}/{_PUBLISHED}").exists():
+                return Version(**{"name": name} | json.loads(mark.read_bytes() or "{}"))
         return None
 
+    def find(self, layer: str, table: str) -> DataFrame | None:
+        """The table's current rows, or None if it was never written."""
+        folder, version = self.root / f"{layer}/{table}", self.version(layer, table)
+        rows = version and self.scan(layer, table, version)
+        if not (folder / _APPEND_ONLY).exists():
+            return rows
+        if version:
+            rows = rows.drop(*version.partition_by)
+            fresh = [batch.path for batch in self.fresh_batches(layer, table, version)]
+            return rows.unionByName(self.spark.read.schema(rows.schema).parquet(*fresh))
+        reader = self.spark.read
+        if (layer, table) in self._schemas:
+            reader = reader.schema(self._schemas[layer, table])
+        return reader.parquet((folder / _APPEND_ONLY).path, recursiveFileLookup=True)
+
     def read(self, layer: str, table: str) -> DataFrame:
         """The table's current rows."""
         rows = self.find(layer, table)
@@ -85,79 +132,147 @@ class Warehouse:
             raise LookupError(f"{self.root.path} has no {layer} table {table}")
         return rows
 
+    def scan(self, layer: str, table: str, version: Version) -> DataFrame:
+        """The rows of one version. A filter on its partition columns skips the other folders."""
+        folder, reader = f"{self.root.path}/{layer}/{table}", self.spark.read
+        paths = [f"{folder}/{name}" for name in version.folders()]
+        if version.schema is None:
+            return reader.parquet(*paths)
+        schema = StructType.fromJson(version.schema)
+        if not version.parts:
+            return reader.schema(schema).parquet(*paths)
+        rows = reader.schema(schema).option("basePath", folder).parquet(*paths)
+        return rows.select(*map(identifier, schema.names))
+
     def replace(
-        self, layer: str, table: str, rows: DataFrame, verify: Callable[[int], None] | None = None
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        verify: Callable[[int], None] | None = None,
+        inputs: Mapping[str, str | None] | None = None,
+        partition_by: Sequence[str] = (),
+        keep_other_partitions: bool = False,
     ) -> Stored:
-        """Replace the table's rows and schema whole.
+        """Replace the table's rows and schema whole, or just the partitions that the rows fill.
 
         ``verify`` runs between writing and publishing; by raising, it keeps the earlier table.
+        ``inputs`` is kept with the version, to tell later what it was built from.
         """
         folder = self.root / f"{layer}/{table}"
-        numbers = [int(found[1]) for found in map(_VERSION.fullmatch, folder.names()) if found]
-        version = OwnFolder(folder, f"v{max(numbers, default=0) + 1:08d}")
-        n_rows = version.fill(rows, verify)
-        (version / _PUBLISHED).touch()
-        self._register(layer, table, version, rows.schema)
-
-        own_versions = self._written[layer, table]
-        own_versions.append(version)
-        if len(own_versions) > _VERSIONS_KEPT:
-            own_versions.pop(0).remove()
-        stored = Stored(self.name(layer, table), n_rows, self._scan(version))
-        log.info("replaced %s: %d rows", stored.name, stored.n_rows)
-        return stored
+        self._claim(layer, table)
+        earlier = self.version(layer, table) if keep_other_partitions else None
+        if earlier and list(earlier.partition_by) != list(partition_by):
+            raise ValueError(f"{layer}.{table} is not partitioned by {', '.join(partition_by)}")
+        number = max(self._numbered(folder), default=[0])[0] + 1
+        # Spark reads partitions from several folders only if those are named like partitions too.
+        own = OwnFolder(folder, f"v{'=' * bool(partition_by)}{number:08d}")
+        n_rows = own.fill(rows, verify, partition_by)
+        filled = own.glob("/".join("*=*" for _ in partition_by)) if partition_by else {}
+        parts = (earlier.parts if earlier else {}) | dict.fromkeys(filled, own.name)
+        version = Version(own.name, n_rows, rows.schema.jsonValue(), dict(inputs or {}), partition_by, parts)
+        (own / "_publishing").write_bytes(json.dumps(asdict(version)).encode())
+        (own / "_publishing").rename(own / _PUBLISHED)
+        self._register(layer, table, rows.schema, version)
+
+        written = self._written[layer, table]
+        written.append((own, version))
+        in_use = {n for _, v in written[-self.keep_versions :] for n in (v.name, *v.parts.values())}
+        for entry in [entry for entry in written if entry[0].name not in in_use]:
+            written.remove(entry)
+            entry[0].remove()
+        log.info("wrote %d rows to %s", n_rows, self.name(layer, table))
+        return Stored(self.name(layer, table), n_rows, self.scan(layer, table, version))
 
     def append_only(self, layer: str, table: str, schema: StructType) -> Location:
         """Create an append-only table if it is absent, and give the folder to append to."""
+        self._claim(layer, table)
         folder = self.root / f"{layer}/{table}/{_APPEND_ONLY}"
         folder.make_folder()
-        self._register(layer, table, folder, schema)
+        self._schemas[layer, table] = schema
+        self._register(layer, table, schema, self.version(layer, table))
         return folder
 
-    def append_batch(self, layer: str, table: str, rows: DataFrame, batch_no: int) -> int:
+    def append_batch(
+        self, layer: str, table: str, rows: DataFrame, batch_no: int, writer: str = "batch"
+    ) -> int:
         """Add a numbered batch to an append-only table, all or nothing, and give its row count.
 
-        A number that the table already has is not stored again.
+        Each ``writer`` numbers its own batches upwards, and a number is never stored twice.
         """
-        folder = self.root / f"{layer}/{table}/{_APPEND_ONLY}"
-        batch = folder / f"batch-{batch_no:08d}"
-        if batch.exists():
+        folder, version = self.root / f"{layer}/{table}/{_APPEND_ONLY}", self.version(layer, table)
+        if self.has_batch(layer, table, batch_no, writer):
             # The rows are still computed: a stream updates its state only as they are read.
             return rows.count()
         hidden = OwnFolder(folder, "_staged")
         n_rows = hidden.fill(rows)
-        hidden.rename(batch)
+        hidden.rename(folder / f"{writer}-{batch_no:08d}")
+        if version:
+            self._register(layer, table, rows.schema, version)
         self.spark.catalog.refreshTable(self.name(layer, table))
         return n_rows
 
+    def has_batch(self, layer: str, table: str, batch_no: int, writer: str) -> bool:
+        """Whether the batch is stored, as it was appended or within a later version."""
+        name, version = f"{writer}-{batch_no:08d}", self.version(layer, table)
+        if version and name <= version.inputs.get(writer, ""):
+            return True
+        return (self.root / f"{layer}/{table}/{_APPEND_ONLY}/{name}").exists()
+
+    def fresh_batches(self, layer: str, table: str, version: Version | None) -> list[Location]:
+        """The appended batches that a version lacks. Its inputs name each writer's last one in it."""
+        folder, last = self.root / f"{layer}/{table}/{_APPEND_ONLY}", version.inputs if version else {}
+        batches = filter(None, map(_BATCH.fullmatch, folder.names()))
+        return [folder / batch[0] for batch in batches if batch[0] > last.get(batch[1], "")]
+
+    def superseded(self, layer: str, table: str) -> list[str]:
+        """The folders that the current table no longer reads, for an operator to expire."""
+        folder, version = self.root / f"{layer}/{table}", self.version(layer, table)
+        if version is None:
+            return []
+        names, unused = [name for _, name in self._numbered(folder)], []
+        for name in names[: names.index(version.name)]:
+            parts = "/".join([name, *("*=*" for _ in version.partition_by)])
+            unused += folder.glob(parts) if name in version.parts.values() else [name]
+        unused += folder.glob(f"{_APPEND_ONLY}/[a-z]*")
+        used = {f"{_APPEND_ONLY}/{batch.name}" for batch in self.fresh_batches(layer, table, version)}
+        return [f"{folder.path}/{name}" for name in sorted({*unused} - used - {*version.folders()})]
+
     def progress_folder(self, layer: str, table: str) -> str:
         """Where the stream that feeds a table keeps its offsets and state."""
         progress = self.root / f"_progress/{layer}/{table}"
-        if not progress.exists() and (self.root / f"{layer}/{table}/{_APPEND_ONLY}").names():
+        appended = self.root / f"{layer}/{table}/{_APPEND_ONLY}"
+        if not progress.exists() and appended.exists():
             # The stream would number its batches from 0 again, and they would pass for repeats.
-            raise RuntimeError(f"{layer}.{table} has rows, but {progress.path} is missing")
+            if appended.names() or self.version(layer, table):
+                raise RuntimeError(f"{layer}.{table} has rows, but {progress.path} is missing")
         return progress.path
 
-    def _scan(self, folder: Location) -> DataFrame:
-        reader = self.spark.read
-        if folder.path in self._schemas:
-            reader = reader.schema(self._schemas[folder.path])
-        return reader.parquet(folder.path, recursiveFileLookup=True)
-
-    def _register(self, layer: str, table: str, folder: Location, schema: StructType) -> None:
-        """Point the catalog's external table at the folder. This changes no files."""
-        self._schemas[folder.path] = schema
-        name, location = self.name(layer, table), literal(folder.uri())
-        self.create_layer(layer)
+    @staticmethod
+    def _numbered(folder: Location) -> list[tuple[int, str]]:
+        return sorted((int(v[1]), v[0]) for v in map(_VERSION.fullmatch, folder.names()) if v)
+
+    def _claim(self, layer: str, table: str) -> None:
+        """Refuse a catalog name that stands for files outside this warehouse's own folder."""
+        name = self.name(layer, table)
         if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            location = catalog.external_location(self.spark, name)
+            if not (location and (self.root / f"{layer}/{table}").holds(location)):
                 raise ValueError(f"{name} is not one of this warehouse's tables; rename or drop it")
-            if self.spark.table(name).schema.toNullable() == schema.toNullable():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet"
-            f" OPTIONS (recursiveFileLookup true) LOCATION {location}"
-        )
+
+    def _register(self, layer: str, table: str, schema: StructType, version: Version | None) -> None:
+        self.create_layer(layer)
+        name, folder = self.name(layer, table), self.root / f"{layer}/{table}"
+        if version is None:
+            catalog.point(self.spark, name, schema, f"{folder.uri()}/{_APPEND_ONLY}")
+        elif (folder / _APPEND_ONLY).exists():
+            fresh = [f"{_APPEND_ONLY}/{b.name}" for b in self.fresh_batches(layer, table, version)]
+            columns = StructType([f for f in schema if f.name not in version.partition_by])
+            folders = ",".join(version.folders() + fresh or [version.name])
+            catalog.point(self.spark, name, columns, f"{folder.uri()}/{{{folders}}}")
+        elif version.partition_by:
+            parts = {part: f"{folder.uri()}/{v}/{part}" for part, v in version.parts.items()}
+            home = f"{folder.uri()}/{version.name}"
+            catalog.point_partitions(self.spark, name, schema, home, version.partition_by, parts)
+        else:
+            catalog.point(self.spark, name, schema, f"{folder.uri()}/{version.name}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.functions.json_text import object_keys
 from cartilha.functions.metrics import reached
 from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.distributions import exact_quantiles
@@ -32,7 +33,7 @@ def status_periods(messages: DataFrame) -> DataFrame:
 def payload_keys(messages: DataFrame) -> DataFrame:
     """Each top-level key of the accepted payloads: how often it came, and from when to when."""
     # Every payload also gets a null key, whose count is the number of payloads.
-    keys = "explode(array_union(json_object_keys(payload_json), array(NULL))) AS key_name"
+    keys = f"explode(array_union({object_keys('payload_json')}, array(NULL))) AS key_name"
     counts = checkpointed(
         accepted(messages)
         .selectExpr("publish_ts", keys)

@@ -1,5 +1,7 @@
 """Update events: their format, and the one parser that batch and stream jobs share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions import json_text
@@ -28,44 +30,45 @@ FIELDS = {
 _HEAD, _BODY = list(FIELDS)[:3], list(FIELDS)[3:]
 EVENT_COLUMNS = [*_HEAD, "ingest_ts", *_BODY, "payload_json", "message_id"]
 
-_READERS = {
-    "bigint": lambda text: to_integer(text, padded=False),
-    "double": lambda text: to_double(text, padded=False),
-    "timestamp": to_timestamp,
-}
-
 
-def parse(messages: DataFrame) -> DataFrame:
+def parse(messages: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Each delivery with its typed event fields, and ``reason`` set if it has to be rejected.
 
     A payload is rejected if it is not UTF-8, not one strict JSON value, not an object, or has a
     known key whose value does not fit. Missing keys, unknown keys and implausible values pass.
+    With ``decimal_comma``, a quoted number may have a comma for its point.
     """
+    readers = {
+        "bigint": partial(to_integer, padded=False),
+        "double": partial(to_double, padded=False, decimal_comma=decimal_comma),
+        "timestamp": to_timestamp,
+    }
     texts = {key: f"sent.{key}" for key, kind in FIELDS.items() if kind == "string"}
     values = {key: json_text.as_sent("tagged", key, sent) for key, sent in texts.items()}
     misfits = [json_text.is_nested("tagged", key) for key in texts]
     for key, kind in FIELDS.items():
-        if kind in _READERS:
-            values[key] = _READERS[kind](f"sent.{key}")
+        if kind in readers:
+            values[key] = readers[kind](f"sent.{key}")
             misfits.append(f"(sent.{key} IS NOT NULL AND {key} IS NULL)")
     values["event_id"] = f"if(sent.event_id != '', {values['event_id']}, message_id)"
     # An explicit null says that the sender is unknown; only a missing key means the default one.
-    names_sender = f"sent.fonte IS NOT NULL OR {json_text.has_key('payload_json', 'fonte')}"
+    names_sender = f"sent.fonte IS NOT NULL OR {json_text.has_key('body', 'fonte')}"
     values["fonte"] = f"if({names_sender}, {values['fonte']}, {literal(DEFAULT_SENDER)})"
     reason = f"""
         CASE WHEN NOT is_valid_utf8(payload_json) THEN 'bad_utf8'
-             WHEN sent IS NULL AND {json_text.is_json("payload_json")} THEN 'not_object'
+             WHEN sent IS NULL AND {json_text.is_json("body")} THEN 'not_object'
              WHEN sent IS NULL THEN 'bad_json'
              WHEN {" OR ".join(misfits)} THEN 'bad_type' END"""
     # The cast changes no byte, not even an invalid one.
     bodies = messages.selectExpr("* EXCEPT (payload)", "string(payload) AS payload_json")
+    bodies = with_once(bodies, "body", json_text.within_limits("payload_json"))
     typed = (
-        with_once(bodies, "parsed", json_text.parse_object("payload_json", FIELDS))
+        with_once(bodies, "parsed", json_text.parse_object("body", FIELDS))
         .selectExpr("*", f"{json_text.object_fields('parsed')} AS sent")
-        .selectExpr("*", f"{json_text.parse_tagged('payload_json', texts)} AS tagged")
+        .selectExpr("*", f"{json_text.parse_tagged('body', texts)} AS tagged")
         .selectExpr("*", *(f"{value} AS {key}" for key, value in values.items()))
     )
-    return with_once(typed, "reason", reason).drop("parsed", "sent", "tagged")
+    return with_once(typed, "reason", reason).drop("body", "parsed", "sent", "tagged")
 
 
 def accepted(messages: DataFrame) -> DataFrame:

@@ -1,20 +1,19 @@
 """A Bronze history of landed CSV files: each file is loaded once and earlier loads stay."""
 
-from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from cartilha.plans.ingest.manifest import SOURCES
+from cartilha.operators.joins import lookup
+from cartilha.plans.ingest.manifest import SOURCES, require_readable
 from cartilha.sources.delivery import CsvSource, Delivery, parse_records
-from cartilha.sources.files import Location, file_stream
-from cartilha.sources.landing import number_lines, scan_lines
-from cartilha.sources.scratch import scratch_folder
+from cartilha.sources.files import file_stream
+from cartilha.sources.landing import Folder, path_matches
 from cartilha.sources.warehouse import Warehouse
 from cartilha.streaming import sinks
 
-# Pupil files arrive in instalments, which may come in subfolders of their own.
-PUPIL_FILES = replace(SOURCES["aeeb_ts_aluno"], pattern="**.csv")
-_LINEAGE = ("substring_index(file_path, '/', -1) AS file_name", "current_timestamp() AS ingest_ts")
+PUPIL_FILES = SOURCES["aeeb_ts_aluno"]
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def append_landed_files(
@@ -22,29 +21,35 @@ def append_landed_files(
     warehouse: Warehouse,
     source: CsvSource = PUPIL_FILES,
     max_files: int | None = None,
+    sent_names: DataFrame | None = None,
 ) -> DataFrame:
     """Append the source's files that no earlier run loaded, and give the whole history.
 
-    Each record keeps its file's name and its time of loading. A bad record is left out and does
-    not hold up the rest of its file.
+    The stream only lists whole files; each is then parsed and stored in one pass. A record keeps its
+    file's name and its time of loading. Where files land under generated names, ``sent_names`` has
+    the ``sent_name`` of each ``file_path``. A bad record is left out and does not hold up the rest
+    of its file. A file that Spark cannot read for its name is an error, once the others are in.
     """
     spark = warehouse.spark
-    table = ("bronze", f"{source.name}_historico")
+    table, landing = ("bronze", f"{source.name}_historico"), Folder(spark, landing_dir)
 
     def typed(records: DataFrame) -> DataFrame:
-        return parse_records(records, source.dialect, source.layout, *_LINEAGE)
-
-    def load(scanned: DataFrame, batch_no: int) -> None:
-        snapshot = scratch_folder(spark, "landing")
-        try:
-            records = Delivery(number_lines(scanned, snapshot), [source]).records()
+        name = "substring_index(file_path, '/', -1)"
+        if sent_names is not None:
+            records, name = lookup(records, sent_names, ["file_path"]), f"nvl(sent_name, {name})"
+        lineage = f"{name} AS file_name", "current_timestamp() AS ingest_ts"
+        return parse_records(records, source.dialect, source.layout, *lineage)
+
+    def load(files: DataFrame, batch_no: int) -> None:
+        # A batch's paths are already on the driver, in the stream's own log.
+        if paths := [unquote(file.uri) for file in files.collect()]:
+            records = Delivery(Folder(spark, landing_dir, paths), [source]).records()
             warehouse.append_batch(*table, typed(records.where("reason IS NULL")), batch_no)
-        finally:
-            snapshot.remove()
 
     warehouse.append_only(*table, typed(spark.sql("SELECT '' AS file_path, '' AS text")).schema)
-    landing = Location(spark, landing_dir)
-    if (landing / source.name).exists():
-        landed = scan_lines(file_stream(spark, max_files), landing, source.name)
-        sinks.for_each_batch(landed.where(source.owns_file), warehouse, *table, load)
+    if (folder := landing.location / source.name).exists():
+        listed = file_stream(spark, max_files).load(folder.path, "binaryFile", _LISTING)
+        files = listed.selectExpr("_metadata.file_path AS uri", f"{landing.relative_path()} AS file_path")
+        sinks.for_each_batch(files.where(path_matches(source.files)), warehouse, *table, load)
+    require_readable(landing, source)
     return warehouse.read(*table)

@@ -1,9 +1,12 @@
 """Silver and Gold tables that follow the stream of update events.
 
-None depends on arrival order or batch sizes, and a batch that is repeated changes nothing.
+None depends on arrival order or batch sizes, and a batch that is repeated changes nothing. The
+tables that are updated in place lie in buckets by municipality, and a batch rewrites only its own.
 """
 
+from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from cartilha.operators.joins import lookup
 from cartilha.plans.layers.census import school_context
 from cartilha.plans.layers.gold import municipal_table
 from cartilha.plans.layers.silver import silver_table
+from cartilha.sources.buckets import BucketedTable
+from cartilha.sources.lineage import CURRENT, freshness, versions
 from cartilha.sources.queue import Queue
 from cartilha.sources.scratch import checkpointed, scratch_folder, written
 from cartilha.sources.warehouse import Warehouse
@@ -25,6 +30,7 @@ LATEST_EVENTS = ("silver", "eventos_recentes")
 ENRICHED_EVENTS = ("silver", "eventos_com_contexto")
 CURRENT_INDICATORS = ("gold", "indicador_municipio_atual")
 _APPLIED_UPDATES = ("silver", "atualizacoes_aplicadas")
+_BATCH_INDICATORS = "gold.indicador_municipio"
 
 EVENT_CONTEXT = (
     "qtd_escolas",
@@ -81,22 +87,27 @@ def _updates(messages: DataFrame) -> DataFrame:
     return placed.selectExpr(*_UPDATE_COLUMNS)
 
 
-def _upsert_newest(updates: DataFrame, warehouse: Warehouse, layer: str, table: str) -> DataFrame:
-    stored = warehouse.find(layer, table)
-    contenders = updates if stored is None else stack([stored, updates])
-    newest = first_per_group(contenders, _UPDATE_KEY, NEWEST_FIRST)
-    return warehouse.replace(layer, table, newest).rows
+def _upsert_newest(updates: DataFrame, table: BucketedTable) -> list[int] | None:
+    """Merge updates into a table of the newest per key, and tell which buckets that touched."""
+    newest = first_per_group(updates, _UPDATE_KEY, NEWEST_FIRST)
+    if table.is_bucketed():
+        newest = checkpointed(newest)
+    buckets = table.touched_by(newest)
+    if (stored := table.find(buckets)) is not None:
+        newest = first_per_group(stack([stored, newest]), _UPDATE_KEY, NEWEST_FIRST)
+    table.replace(newest, buckets)
+    return buckets
 
 
 def keep_latest_events(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert each batch into a table of the newest event per municipality and type."""
-    updates = _updates(messages)
+    updates, table = _updates(messages), BucketedTable(warehouse, *LATEST_EVENTS, "co_municipio")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        _upsert_newest(batch, warehouse, *LATEST_EVENTS)
+        _upsert_newest(batch, table)
 
     sinks.for_each_batch(updates, warehouse, *LATEST_EVENTS, upsert)
-    return (warehouse.find(*LATEST_EVENTS) or sinks.empty_like(updates)).drop("publish_ts")
+    return (table.find() or sinks.empty_like(updates)).drop("publish_ts")
 
 
 def apply_updates(municipalities: DataFrame, latest: DataFrame) -> DataFrame:
@@ -124,23 +135,36 @@ def apply_updates(municipalities: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def keep_current_indicators(
-    messages: DataFrame, municipalities: DataFrame, warehouse: Warehouse
+    messages: DataFrame,
+    municipalities: DataFrame,
+    warehouse: Warehouse,
+    built_from: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
-    """Keep the batch indicators, overlaid with the newest events, in a table of their own."""
+    """Keep the batch indicators, overlaid with the newest events, in a table of their own.
+
+    ``built_from`` names the version of the batch indicators. While that stays the same only the
+    buckets of new events are rewritten; otherwise, and without it, a run first rewrites them all.
+    """
     types = f"{literal(INDICATOR_UPDATE)}, {literal(TARGET_UPDATE)}"
     updates = _updates(messages).where(f"event_type IN ({types})")
-    base = checkpointed(municipalities.select("co_uf", "co_municipio", *_UPDATED_BY))
+    base = municipalities.select("co_uf", "co_municipio", *_UPDATED_BY)
+    applied = BucketedTable(warehouse, *_APPLIED_UPDATES, "co_municipio")
+    current = BucketedTable(warehouse, *CURRENT_INDICATORS, "co_municipio", applied.n_buckets)
+    inputs = dict(built_from or {"run": uuid4().hex})
 
-    def overlay(latest: DataFrame) -> None:
-        warehouse.replace(*CURRENT_INDICATORS, apply_updates(base, latest))
+    def overlay(buckets: list[int] | None) -> None:
+        if not current.is_bucketed() or warehouse.version(*CURRENT_INDICATORS).inputs != inputs:
+            buckets = None
+        latest = applied.find(buckets) or sinks.empty_like(updates)
+        current.replace(apply_updates(current.within(base, buckets), latest), buckets, inputs)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        overlay(_upsert_newest(batch, warehouse, *_APPLIED_UPDATES))
+        overlay(_upsert_newest(batch, applied))
 
     if not sinks.for_each_batch(updates, warehouse, *CURRENT_INDICATORS, upsert):
         # No event was waiting, but the batch table may have been rebuilt since the last run.
-        overlay(warehouse.find(*_APPLIED_UPDATES) or sinks.empty_like(updates))
-    return warehouse.read(*CURRENT_INDICATORS)
+        overlay([])
+    return current.find()
 
 
 def with_school_context(messages: DataFrame, schools: DataFrame) -> DataFrame:
@@ -182,8 +206,11 @@ def stream_indicator_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Follow the queue with indicators that need not wait for the next batch refresh."""
-    messages, municipalities = Queue.of(spark, data_dir).stream(), municipal_table(spark, data_dir)
-    return keep_current_indicators(messages, municipalities, warehouse or Warehouse.scratch(spark))
+    messages, source = Queue.of(spark, data_dir).stream(), Warehouse(spark, data_dir)
+    is_stored = freshness(source, _BATCH_INDICATORS) == CURRENT
+    built_from = versions(source, {_BATCH_INDICATORS}) if is_stored else None
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return keep_current_indicators(messages, municipal_table(spark, data_dir), warehouse, built_from)
 
 
 def stream_enrich(

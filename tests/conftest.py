@@ -2,8 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cartilha.session import build_session
+from cartilha.sources.warehouse import LAYERS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -28,8 +30,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def own_catalog(request):
+    """Each test has its own warehouse, and a warehouse refuses the table names of another."""
+    yield
+    if "spark" in request.fixturenames:
+        session = SparkSession.getActiveSession()
+        for layer in filter(session.catalog.databaseExists, LAYERS):
+            for table in session.sql(f"SHOW TABLES IN {layer}").collect():
+                session.sql(f"DROP TABLE {layer}.{table.tableName}")
+
+
 @pytest.fixture(scope="session")
 def typical_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

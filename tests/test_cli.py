@@ -2,6 +2,8 @@ import pyarrow.parquet as pq
 
 from cartilha.cli import main
 from cartilha.jobs import all_jobs
+from cartilha.sources.tables import bronze_table
+from cartilha.sources.warehouse import Warehouse
 from tests.support import as_files, sheet_row, write_files, write_tables
 
 
@@ -22,8 +24,10 @@ def test_from_landing_files_to_events_and_analysis(spark, typical_data, tmp_path
     assert "bronze.metas_ufs_variaveis: no file matches" in printed
 
     assert main(["publish", "--queue", queue, "--sample", "15", *warehouse]) == 0
-    assert main(["consume", "--queue", queue, *warehouse]) == 0
+    assert main(["consume", "--queue", queue, "--max-bytes", "1000", *warehouse]) == 0
     assert "n_appended: 30" in capsys.readouterr().out
+    assert [main([name, *warehouse]) for name in ("replay", "compact", "superseded", "trend")] == [0] * 4
+    assert "eventos_streaming/appended/batch-00000000" in capsys.readouterr().out
     assert spark.table("bruto.eventos_streaming").count() == 30
 
     assert main(["history", "--landing", landing, *warehouse]) == 0
@@ -35,7 +39,7 @@ def test_from_landing_files_to_events_and_analysis(spark, typical_data, tmp_path
     assert len(pq.read_table(tmp_path / "ranks")) == ranked.count()
 
 
-def test_an_audit_with_warnings_only_exits_with_zero(spark, tmp_path, capsys):
+def test_an_audit_passes_warnings_but_no_absent_or_stale_table(spark, tmp_path, capsys):
     data = write_tables(
         tmp_path,
         aeeb_ts_municipio=[{"co_municipio": code, "id_tipo_rede": 3} for code in range(1100)],
@@ -49,5 +53,12 @@ def test_an_audit_with_warnings_only_exits_with_zero(spark, tmp_path, capsys):
             for code in range(10_000)
         ],
     )
+    assert main(["audit", "--warehouse", data]) == 1
+    assert "gold.indicador_uf is absent" in capsys.readouterr().out
+    assert main(["rebuild", "--warehouse", data]) == 0
     assert main(["audit", "--warehouse", data]) == 0
     assert "26 PASS, 1 WARN, 0 FAIL" in capsys.readouterr().out
+
+    Warehouse(spark, data).replace("bronze", "metas_ufs", bronze_table(spark, data, "metas_ufs"))
+    assert main(["audit", "--warehouse", data]) == 1
+    assert "silver.metas_ufs is stale" in capsys.readouterr().out

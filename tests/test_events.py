@@ -6,12 +6,13 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from cartilha.functions.json_text import object_keys
 from cartilha.streaming.consumer import events_quarantine, stream_append
 from cartilha.streaming.event_log import payload_key_profile
-from cartilha.streaming.events import EVENT_COLUMNS, FIELDS, events_parse
+from cartilha.streaming.events import DEFAULT_SENDER, EVENT_COLUMNS, FIELDS, events_parse, parse
 from tests import brute_force
 from tests.awkward import START
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import assert_same_rows, frame, tuples, write_tables
 
 SOUND = json.dumps(
     {"event_id": "e", "co_municipio": 12, "meta_2025": 7.5, "x": [{"y": "ã\n"}, None], "fonte": "f"}
@@ -124,3 +125,48 @@ def test_only_top_level_keys_are_profiled_and_each_once(spark, hard_data):
     expected = [(key, sum(key in body for body in bodies)) for key in set().union(*bodies)]
     profile = payload_key_profile(spark, hard_data)
     assert_same_rows(tuples(profile, "key_name", "n_present"), expected)
+
+
+def parsed(spark, payloads, *columns):
+    rows = [(str(number), payload) for number, payload in enumerate(payloads)]
+    found = parse(frame(spark, "message_id string, payload binary", rows))
+    return tuples(found.orderBy(found.message_id.cast("int")), *columns)
+
+
+def test_no_size_of_key_number_or_nesting_decides_a_verdict(spark):
+    deep = "[" * 1100 + "]" * 1100
+    expected = {
+        f'{{"x": {deep}, "co_municipio": 7, "fonte": null}}': (None, 7, None),
+        f'{{"co_municipio": 7, "x": {"9" * 1200}}}': (None, 7, DEFAULT_SENDER),
+        f'{{"{"k" * 60_000}": 1, "fonte": 1.50, "co_municipio": "7"}}': (None, 7, "1.50"),
+        f'{{"fonte": {"9" * 1200}}}': (None, None, "9" * 1200),
+    }
+    found = parsed(spark, [text.encode() for text in expected], "reason", "co_municipio", "fonte")
+    assert found == list(expected.values())
+    faults = {
+        f'{{"sg_uf": {deep}}}': "bad_type",
+        deep: "not_object",
+        "9" * 1200: "not_object",
+        f'{{"x": {deep}]}}': "bad_json",
+        f'{{"x": {deep}}} 1': "bad_json",
+    }
+    assert parsed(spark, [text.encode() for text in faults], "reason") == [(r,) for r in faults.values()]
+    keys = frame(spark, "x string", [(text,) for text in expected]).selectExpr(object_keys("x"))
+    assert [row[0] for row in keys.collect()][:3] == [
+        ["x", "co_municipio", "fonte"],
+        ["co_municipio", "x"],
+        ["k" * 60_000, "fonte", "co_municipio"],
+    ]
+
+
+def test_the_second_look_agrees_with_the_parser(spark):
+    plain = [text for text in [*HARD_CASES, *mutations(1500)] if text.startswith(b'{"')]
+    beyond = [b'{"big": ' + b"9" * 1200 + b"," + text[1:] for text in plain]
+    ours, theirs = (parsed(spark, payloads, "reason", *FIELDS) for payloads in (beyond, plain))
+    assert [row[0] or row for row in ours] == [row[0] or row for row in theirs]
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1e999", "-1E999", "-0", "0", "-0.0", "1E2"]
+    payloads = [f'{{"event_id": {number}}}'.encode() for number in numbers]
+    assert parsed(spark, payloads, "event_id") == [(number,) for number in numbers]

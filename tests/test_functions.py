@@ -1,10 +1,12 @@
 from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 
 from cartilha.functions import metrics, parsing
 from cartilha.functions.sql import identifier, literal
+from cartilha.operators.grouping import exact_means
 from tests.support import frame, tuples
 
 
@@ -44,7 +46,13 @@ def test_to_timestamp_applies_the_offset_and_assumes_utc(spark):
         "2026-03-02T10:00:00": utc(2026, 3, 2, 10),
         "2026-03-02T10:00+03": utc(2026, 3, 2, 7),
         "2026-03-02T10:00": utc(2026, 3, 2, 10),
+        "20260302T100000Z": utc(2026, 3, 2, 10),
+        "2026-03-02T10:00:00,5Z": utc(2026, 3, 2, 10, 0, 0, 500000),
+        "20260302T10-03": utc(2026, 3, 2, 13),
+        "2026-W10-1T10:30": utc(2026, 3, 2, 10, 30),
+        "2026061T1030": utc(2026, 3, 2, 10, 30),
     }
+    expected |= dict.fromkeys(["2026-366T10:00", "2025-W53-1T10:00", "20260230T10", "20260302T2500"])
     expected |= dict.fromkeys(["2026-03-02", "2026", "2026-02-30T10:00:00Z", "now", "", None])
     assert applied(spark, parsing.to_timestamp("x"), expected) == expected
 
@@ -78,7 +86,7 @@ def test_a_tiny_shortfall_is_a_plain_zero(spark):
 )
 def test_exact_mean_takes_decimal_halves_away_from_zero(spark, values, mean):
     rows = frame(spark, "x double", [(value,) for value in values]).repartition(3)
-    assert rows.selectExpr(metrics.exact_mean("x", 2)).first()[0] == mean
+    assert exact_means(rows, [], {"mean": "x"}, 2).first().mean == mean
 
 
 def test_pearson_of_a_constant_is_null_across_partitions(spark):
@@ -91,3 +99,9 @@ def test_pearson_of_a_constant_is_null_across_partitions(spark):
 def test_literals_and_identifiers_survive_sql(spark, value):
     result = spark.sql(f"SELECT {literal(value)} AS {identifier('a.`b')}")
     assert (result.columns, result.first()[0]) == (["a.`b"], value)
+
+
+def test_exact_mean_of_huge_values_does_not_depend_on_their_order(spark):
+    values = list(enumerate(permutations([1e30, 3.0, -1e30, 2e9])))
+    rows = frame(spark, "k int, x double", [(key, x) for key, order in values for x in order])
+    assert {mean for _, mean in tuples(exact_means(rows, ["k"], {"mean": "x"}, 2))} == {500000000.75}

@@ -8,7 +8,7 @@ import pytest
 from cartilha.functions.csv_text import Dialect
 from cartilha.plans.ingest import inventory, manifest, revisions
 from cartilha.sources.delivery import CsvSource, Delivery, parse_records
-from cartilha.sources.landing import landing_lines, read_folder
+from cartilha.sources.landing import Folder, open_landing
 from cartilha.sources.layouts import BRONZE, positional
 from cartilha.sources.warehouse import Warehouse
 from tests import brute_force
@@ -30,7 +30,7 @@ from tests.support import (
 def lines_of(spark, tmp_path_factory):
     def store(files):
         folder = write_tables(tmp_path_factory.mktemp("lines"), landing_lines=as_lines(files))
-        return landing_lines(spark, folder)
+        return open_landing(spark, folder)
 
     return store
 
@@ -78,7 +78,7 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, awkward_data,
     settings({"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 100})
     files = {path: data.removeprefix(BOM_UTF8) for path, data in as_files(awkward_data).items()}
     files["censo_escola/100% a+b.csv"] = b"x\n\ny"
-    lines = read_folder(spark, write_files(tmp_path / "new delivery", files))
+    lines = Folder(spark, write_files(tmp_path / "new delivery", files)).lines("**", numbered=True)
     assert_same_rows(lines, [tuple(line.values()) for line in as_lines(files)])
 
 
@@ -200,7 +200,76 @@ def test_drift_shows_emptied_and_dropped_columns(spark, tmp_path):
     )
     drift = {row[:2]: row[2:] for row in tuples(revisions.delivery_drift(spark, data))}
     assert len(drift) == sum(map(len, BRONZE.values()))
-    assert drift["aeeb_ts_item", "co_item"] == (2, 4, 50, 0, -50)
-    assert drift["aeeb_ts_item", "nu_ano_avaliacao"] == (2, 4, 50, 75, 25)
-    assert drift["aeeb_ts_item", "co_bloco"] == (2, 4, 0, 100, 100)
-    assert drift["censo_escola", "co_uf"] == (0, None, None, None, None)
+    assert drift["aeeb_ts_item", "co_item"] == (2, 4, 50, 0, -50, False)
+    assert drift["aeeb_ts_item", "nu_ano_avaliacao"] == (2, 4, 50, 75, 25, False)
+    assert drift["aeeb_ts_item", "co_bloco"] == (2, 4, 0, 100, 100, False)
+    assert drift["censo_escola", "co_uf"] == (0, None, None, None, None, False)
+
+
+def test_drift_tells_an_emptying_delivery_from_none(spark, tmp_path):
+    files = {"aeeb_ts_item/a.csv": b"A;B\n", "aeeb_ts_estado/a.csv": b"A\n2025\n"}
+    data = write_tables(tmp_path, aeeb_ts_item=[{"co_item": 1}], landing_lines=as_lines(files))
+    drift = {row[:2]: row[2:] for row in tuples(revisions.delivery_drift(spark, data))}
+    assert drift["aeeb_ts_item", "co_item"] == (1, 0, 0, 100, 100, True)
+    assert drift["aeeb_ts_estado", "nu_ano_avaliacao"] == (0, 1, None, 0, None, True)
+
+
+def test_control_characters_unfit_a_number_and_stay_in_a_text(spark, lines_of):
+    layout = {"a": "bigint", "b": "bigint", "c": "bigint", "text": "string"}
+    landing = lines_of({"t/a.csv": b"A,B,C,D\n12\x00,\x1a7,\t5 ,x\x00y"})
+    loaded = manifest.load_declared(landing, CsvSource("t", Dialect(), layout), Warehouse.scratch(spark))
+    assert tuples(loaded) == [(None, None, 5, "x\x00y")]
+
+
+def test_a_file_that_spark_hides_is_listed_and_fails_its_source(spark, tmp_path):
+    files = {f"aeeb_ts_item/{name}": b"A\n1\n" for name in ("a.csv", "_b.csv", ".c.csv", "_d.tmp")}
+    write_files(tmp_path / "landing", files | {"aeeb_ts_estado/a.csv": b"A\n1\n"})
+    listed = inventory.folder_scan(spark, str(tmp_path)).where("folder = 'aeeb_ts_item'")
+    expected = [("a.csv", 4, 1), ("_b.csv", 4, None), (".c.csv", 4, None)]
+    assert_same_rows(tuples(listed, "file_name", "size_bytes", "n_rows"), expected)
+    errors = dict(tuples(manifest.manifest_load(spark, str(tmp_path)), "table_name", "error"))
+    assert "_b.csv" in errors["aeeb_ts_item"] and ".c.csv" in errors["aeeb_ts_item"]
+    assert errors["aeeb_ts_estado"] is None
+
+
+def bytes_moved(spark) -> tuple[int, int]:
+    """What this JVM has read from and written to local files so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    return counters.getLong("bytesRead"), counters.getLong("bytesWritten")
+
+
+@pytest.mark.parametrize("job, readings", [(inventory.preview, 0.25), (manifest.manifest_load, 2.25)])
+def test_a_folder_is_never_copied_and_read_at_most_twice(spark, tmp_path, job, readings):
+    draw = random.Random(1)
+    records = (b"1;;;;;;ab%s\n" % draw.randbytes(20).hex().encode() for _ in range(1_000_000))
+    content = b"A;B;C;D;E;F;UNUSED\n" + b"".join(records)
+    write_files(tmp_path / "landing", {"aeeb_ts_item/a.csv": content, "aeeb_ts_item/a.bak": content})
+    Folder(spark, str(tmp_path))
+    before = bytes_moved(spark)
+    assert job(spark, str(tmp_path)).collect()
+    read, written = (now - then for now, then in zip(bytes_moved(spark), before))
+    assert read < readings * len(content) and written < len(content) / 100
+
+
+def test_header_check_gives_the_first_status_that_applies(spark, tmp_path):
+    files = {
+        "aeeb_ts_item/a.csv": BOM_UTF8 + b'" CO_Item ";CO_BLOCO;x;nu_posicao;NU_POSICAO;;X\r\nbad',
+        "aeeb_ts_item/b.csv": ";".join(BRONZE["aeeb_ts_item"]).encode(),
+        "aeeb_ts_item/c.bak": b"other",
+    }
+    found = inventory.csv_header_check(spark, write_tables(tmp_path, landing_lines=as_lines(files)))
+    rows = tuples(found, "file_path", "column_name", "expected_no", "found_no", "status")
+    assert [row[-1] for row in rows if row[0] != "aeeb_ts_item/a.csv"] == ["ok"] * 6
+    assert_same_rows(
+        [row[1:] for row in rows if row[0] == "aeeb_ts_item/a.csv"],
+        [
+            ("co_item", 1, 1, "ok"),
+            ("nu_ano_avaliacao", 2, None, "missing"),
+            ("co_bloco", 3, 2, "moved"),
+            ("nu_posicao", 4, 4, "repeated"),
+            ("tx_gabarito", 5, None, "missing"),
+            ("ds_habilidade", 6, None, "missing"),
+            ("x", None, 3, "extra"),
+            ("", None, 6, "extra"),
+        ],
+    )

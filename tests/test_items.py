@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cartilha.operators.rasch import fit_difficulties
+from cartilha.operators import rasch
 from cartilha.plans.pupils.items import item_calibration
 from tests.support import assert_same_rows, frame, stated, tuples
 
@@ -26,11 +26,15 @@ def test_difficulties_equal_those_of_the_ungrouped_fit(spark, any_data):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_groups_too_large_to_fetch_give_the_same_fit(spark):
+def test_groups_in_many_tasks_settle_in_a_few_steps(spark, monkeypatch):
     groups = frame(
         spark,
         "items array<bigint>, correct array<bigint>, score int, n bigint",
         [([1, 2], [9, 1], 1, 10), ([2, 3], [4, 4], 2, 4), ([4], [0], 0, 7), ([], [], 0, 3)],
     )
-    in_memory = tuples(fit_difficulties(groups))
-    assert_same_rows(fit_difficulties(groups, in_memory_cells=0), in_memory)
+    sheets = [{1: 1, 2: 0}] * 9 + [{1: 0, 2: 1}] + [{2: 1, 3: 1}] * 4 + [{4: 0}] * 7
+    answers = [(number, *answer) for number, sheet in enumerate(sheets) for answer in sheet.items()]
+    expected = fit_every_examinee(pd.DataFrame(answers, columns=["examinee", "co_item", "correct"]))
+    monkeypatch.setattr(rasch, "MAX_STEPS", 8)
+    found = rasch.fit_difficulties(groups.repartition(4))
+    assert_same_rows(found, [row[:3] for row in expected], tolerance=1e-6)

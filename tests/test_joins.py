@@ -2,7 +2,7 @@ import pytest
 
 from cartilha.operators.changes import changed_keys
 from cartilha.operators.joins import coalesce_merge, left_join, lookup, orphan_counts, upsert
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, tuples
 
 
 @pytest.fixture(params=["small", "large"])
@@ -26,6 +26,17 @@ def test_left_join_multiplies_repeats_and_keeps_the_unmatched(spark, either_plan
     assert_same_rows(left_join(rows, other, "k"), expected)
 
 
+def test_hot_keys_of_either_side_join_like_ordinary_ones(spark, as_on_a_cluster):
+    def repeated(name, counts):
+        return frame(spark, f"k int, {name} int", [(k, n) for k in counts for n in range(counts[k])])
+
+    rows = repeated("a", {None: 1200, 1: 1200, 2: 2, 3: 2, 4: 1200, 6: 1})
+    other = repeated("b", {None: 1200, 1: 2, 2: 1200, 3: 2, 5: 1200})
+    table = repeated("c", {None: 1, 1: 1, 2: 1, 6: 1})
+    plain = rows.join(other, "k", "left").join(table, "k", "left")
+    assert_same_rows(left_join(rows, other, "k", table), tuples(plain))
+
+
 def test_null_children_are_orphans_even_beside_null_parents(spark):
     children = frame(spark, "k int", [(1,), (2,), (2,), (None,)])
     parents = frame(spark, "k int", [(1,), (1,), (None,)])

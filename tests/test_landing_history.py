@@ -1,3 +1,6 @@
+import pytest
+
+from cartilha.plans.ingest.manifest import LoadError
 from cartilha.sources.layouts import BRONZE
 from cartilha.sources.warehouse import Warehouse
 from cartilha.streaming.landing_history import append_landed_files
@@ -25,3 +28,13 @@ def test_each_landed_file_is_appended_once(spark, awkward_data, tmp_path):
     assert_same_rows([row[:-1] for row in final], [(*row.values(), name) for name, row in sound])
     assert first and set(first) < set(final) and all(row[-1] for row in final)
     assert_same_rows(run(), final)
+
+
+def test_odd_names_load_subfolders_do_not_and_hidden_files_are_reported(spark, tmp_path):
+    names = ["a.csv", "x" * 200 + ".csv", "[1] 50%+{a,b}*.csv"]
+    files = {f"aeeb_ts_aluno/{name}": b"A\n1\n" for name in [*names, "old/a.csv", "_b.csv"]}
+    warehouse = Warehouse(spark, tmp_path / "tables")
+    with pytest.raises(LoadError, match="_b.csv"):
+        append_landed_files(write_files(tmp_path / "landing", files), warehouse)
+    history = warehouse.read("bronze", "aeeb_ts_aluno_historico")
+    assert_same_rows(history.select("file_name"), [(name,) for name in names])

@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from cartilha.operators.neighbours import nearest_neighbours
+from cartilha.operators import clustering, neighbours
 from cartilha.operators.regression import fit_logistic
 from cartilha.plans.models import benchmarks, need, risk
 from cartilha.plans.models.features import CONTEXT, RESULT
@@ -163,6 +163,15 @@ def test_a_few_far_outliers_among_many_points_get_their_cluster(spark):
     assert_sound_clusters(clusters, table)
 
 
+def test_an_emptied_cluster_starts_again_and_an_unsettled_fit_is_an_error(spark, monkeypatch):
+    rows = frame(spark, "x double", [(0.0,), (1.0,), (10.0,), (11.0,)])
+    stranded = np.array([[[5.0], [500.0]]])
+    assert sorted(clustering.settle(rows, stranded).ravel()) == [0.5, 10.5]
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        clustering.settle(rows, stranded)
+
+
 def test_peers_are_the_true_nearest(spark, any_data):
     rows = features_of(any_data).dropna(subset=CONTEXT)
     nearest = nearest_by_brute_force(rows.index.tolist(), standardised(rows[CONTEXT]), 5)
@@ -171,8 +180,13 @@ def test_peers_are_the_true_nearest(spark, any_data):
     assert_same_rows(benchmarks.peer_municipalities(spark, any_data), expected)
 
 
-@pytest.mark.parametrize("n_points, cell_points", [(1, 10), (4, 1), (3000, 40), (3000, 50_000)])
-def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, n_points, cell_points):
+@pytest.mark.parametrize(
+    "n_points, cell_points, max_cells",
+    [(1, 10, 99), (4, 1, 99), (3000, 40, 99), (3000, 50_000, 99), (3000, 40, 2)],
+)
+def test_neighbours_are_exact_among_copies_ties_and_outliers(
+    spark, monkeypatch, n_points, cell_points, max_cells
+):
     draw = np.random.default_rng(4)
     points = draw.normal(size=(n_points, 4))
     points[::3] = 0.25
@@ -181,6 +195,7 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, n_points, ce
     ids = draw.permutation(n_points).tolist()
     schema = "id bigint, a double, b double, c double, d double"
     table = frame(spark, schema, [(own, *point) for own, point in zip(ids, points.tolist())])
-    found = nearest_neighbours(table, list("abcd"), 5, cell_points)
+    monkeypatch.setattr(neighbours, "MAX_CELLS", max_cells)
+    found = neighbours.nearest_neighbours(table, list("abcd"), 5, cell_points)
     expected = nearest_by_brute_force(ids, points, 5)
     assert_same_rows(tuples(found, "id", "place", "neighbour", "distance"), expected)

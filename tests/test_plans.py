@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.operators.joins import left_join, lookup
 from cartilha.plans.analysis.standings import attainment_transitions
@@ -38,9 +39,15 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, kilobytes_count_as_s
     assert "skew=true" in final_plan(lookup(one_hot_key(spark), totals, ["k"]))
 
 
-def test_a_left_join_splits_a_hot_key_on_its_optional_side(spark, kilobytes_count_as_skew):
+def largest_task_share(rows) -> float:
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_left_join_splits_a_hot_key_on_either_side(spark, kilobytes_count_as_skew):
     keys = spark.range(1000).selectExpr("id AS k")
-    assert "skew=true" in final_plan(left_join(keys, one_hot_key(spark), "k"))
+    assert largest_task_share(left_join(keys, one_hot_key(spark), "k")) < 0.2
+    assert largest_task_share(left_join(one_hot_key(spark), keys, "k")) < 0.2
 
 
 def test_a_key_hot_on_both_small_sides_is_multiplied_by_several_tasks(spark):
@@ -49,19 +56,25 @@ def test_a_key_hot_on_both_small_sides_is_multiplied_by_several_tasks(spark):
     assert paired.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
-def test_both_gold_joins_split_a_hot_municipality(spark, tmp_path, kilobytes_count_as_skew):
+def test_both_gold_joins_split_a_flood_of_exact_copies(spark, tmp_path, kilobytes_count_as_skew):
     codes = [number if number % 3 else 0 for number in range(30_000)]
     data = write_tables(
         tmp_path,
         aeeb_ts_municipio=[{"co_municipio": code, "id_tipo_rede": 3} for code in range(30_000)],
         metas_municipios=[
-            sheet_row("2025", "1", "AV", str(code), "Vila", "MUNICIPAL", *[f"{number**0.5}"] * 10)
-            for number, code in enumerate(codes)
+            sheet_row("2025", "1", "AV", str(code), "Vila", "MUNICIPAL", *["70"] * 10)
+            for code in codes
         ],
         censo_escola=[{"co_entidade": 1, "co_municipio": 0, "in_fund_ai": 1}],
     )
-    split = re.findall(r"Join\(skew=true\).*, (\w+)", final_plan(municipal_table(spark, data)))
-    assert sorted(split) == ["Inner", "LeftOuter"]
+    rows = municipal_table(spark, data).select("*", F.spark_partition_id().alias("task")).toArrow()
+    assert max(rows["task"].value_counts().field("counts").to_pylist()) < 0.1 * len(rows)
+
+
+def test_gold_reads_and_shuffles_each_table_once(spark, typical_data, as_on_a_cluster):
+    plan = final_plan(municipal_table(spark, typical_data))
+    # The census takes a second shuffle for its count of distinct schools.
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 4)
 
 
 def test_the_census_scan_is_pruned_and_filtered(spark, typical_data, settings):

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 
 from cartilha.plans.layers.refresh import medallion_refresh, refresh
 from cartilha.plans.layers.silver import CLEANINGS
-from cartilha.sources.landing import read_folder
+from cartilha.sources.landing import Folder
 from cartilha.sources.layouts import BRONZE
 from cartilha.sources.warehouse import Warehouse
 from tests import brute_force
@@ -27,11 +27,11 @@ def test_failed_sources_leave_their_earlier_tables_in_force(spark, awkward_data,
     files = {path: data for path, data in as_files(awkward_data).items() if "_ufs/" not in path}
     expected = bronze_after_loading(files, awkward_data, tmp_path / "expected")
     landing = write_files(tmp_path / "landing", files)
-    refresh(read_folder(spark, landing), Warehouse(spark, tmp_path / "tables"), awkward_data)
+    refresh(Folder(spark, landing), Warehouse(spark, tmp_path / "tables"), awkward_data)
 
     # A made-up file with a short record, which fails the census in the second run.
     write_files(tmp_path / "landing", {"censo_escola/late.csv": b"A;B\n1\n"})
-    done = refresh(read_folder(spark, landing), Warehouse(spark, tmp_path / "tables"), awkward_data)
+    done = refresh(Folder(spark, landing), Warehouse(spark, tmp_path / "tables"), awkward_data)
 
     failed = {load.table_name for load in done.loads if load.status == "failed"}
     assert {"censo_escola", "metas_ufs"} <= failed and "aeeb_ts_municipio" not in failed

@@ -1,5 +1,6 @@
 """Streams that are stopped, crashed and restarted while messages arrive in instalments."""
 
+import json
 import threading
 
 import pyarrow.parquet as pq
@@ -10,7 +11,9 @@ from cartilha.plans.layers.gold import gold_indicador_municipio
 from cartilha.sources.queue import Queue
 from cartilha.sources.warehouse import Warehouse
 from cartilha.streaming import consumer, live_tables, monitors
-from tests.support import LAYOUTS, assert_same_rows, assert_same_table, stated, tuples
+from cartilha.streaming.events import TARGET_UPDATE
+from tests.awkward import START
+from tests.support import LAYOUTS, assert_same_rows, assert_same_table, stated, tuples, write_table
 
 N_INSTALMENTS = 3
 
@@ -43,8 +46,8 @@ def crash_after(monkeypatch):
     def arm(method, table):
         write = getattr(Warehouse, method)
 
-        def write_then_crash(warehouse, *args):
-            result = write(warehouse, *args)
+        def write_then_crash(warehouse, *args, **options):
+            result = write(warehouse, *args, **options)
             if args[:2] == table:
                 monkeypatch.undo()
                 raise RuntimeError("crash")
@@ -160,3 +163,32 @@ def test_the_catalog_serves_only_committed_stream_files(spark, awkward_data, tmp
     (folder / "part-orphan.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
     assert spark.table("silver.eventos_com_contexto").count() == n_events
     assert Warehouse(spark, tmp_path).read(*live_tables.ENRICHED_EVENTS).count() == n_events
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (live_tables.stream_latest_upsert, live_tables.LATEST_EVENTS),
+        (live_tables.stream_indicator_refresh, live_tables.CURRENT_INDICATORS),
+    ],
+)
+def test_one_event_rewrites_one_bucket(spark, data, deliver, tmp_path, job, table):
+    warehouse = Warehouse(spark, data)
+    code = gold_indicador_municipio(spark, data, warehouse).first().co_municipio
+    deliver(0)
+    job(spark, data, warehouse)
+    before = warehouse.version(*table).parts
+
+    event = {"co_municipio": code, "event_type": TARGET_UPDATE, "event_ts": "2099-01-01T00:00"}
+    payload = json.dumps(event | {"meta_2025": 12.5}).encode()
+    message = {"message_id": "last", "publish_ts": START, "payload": payload}
+    write_table(tmp_path / "queue_messages.parquet/last.parquet", "queue_messages", [message])
+    updated = job(spark, data, warehouse).where(f"co_municipio = {code} AND meta_2025 = 12.5")
+    assert not updated.isEmpty()
+    assert len(before) > 1 and len(warehouse.version(*table).parts.items() - before.items()) == 1
+
+
+def test_a_byte_bound_cuts_the_queue_into_batches(spark, data, deliver):
+    deliver(0, 1, 2)
+    messages = Queue.of(spark, data).stream(max_bytes=1)
+    assert consumer.consume(messages, Warehouse(spark, data)).n_batches == 3

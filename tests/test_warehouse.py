@@ -5,7 +5,7 @@ import pytest
 from cartilha.plans.layers.refresh import table_replace
 from cartilha.sources import scratch
 from cartilha.sources.warehouse import Warehouse
-from tests.support import duck, tuples
+from tests.support import assert_same_rows, duck, final_plan, frame, tuples
 
 
 def test_replace_changes_rows_and_schema_under_a_chosen_namespace(spark, tmp_path):
@@ -100,3 +100,42 @@ def test_table_replace_reports_both_writes(spark, any_data):
     counts = duck(any_data, "SELECT count(*), count(co_entidade) FROM censo_escola")
     ((raw, keyed),) = tuples(counts)
     assert tuples(table_replace(spark, any_data)) == [(1, raw, raw, 60), (2, keyed, keyed, 39)]
+
+
+def test_someone_else_s_external_table_is_refused_before_anything_is_written(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS gold")
+    spark.range(4).write.saveAsTable("gold.t", path=str(tmp_path / "theirs"))
+    warehouse = Warehouse(spark, tmp_path / "ours")
+    with pytest.raises(ValueError, match="not one of this warehouse's tables"):
+        warehouse.replace("gold", "t", spark.range(1))
+    with pytest.raises(ValueError, match="not one of this warehouse's tables"):
+        warehouse.append_only("gold", "t", spark.range(1).schema)
+    assert spark.table("gold.t").count() == 4 and not (tmp_path / "ours").exists()
+
+
+def test_some_partitions_can_be_replaced_and_the_others_stay_where_they_are(spark, tmp_path):
+    def write(rows, **options):
+        table = frame(spark, "year int, name string, n int", rows)
+        warehouse = Warehouse(spark, tmp_path / "my tables")
+        warehouse.replace("gold", "t", table, partition_by=["year", "name"], **options)
+        return warehouse
+
+    first = write([(2024, "a/b", 1), (2025, "007", 2), (None, "c", 3)])
+    (outdated,) = (f for f in first.read("gold", "t").inputFiles() if "year=2025" in f)
+    warehouse = write([(2025, "007", 20), (2026, "d", 4)], keep_other_partitions=True)
+    expected = [(2024, "a/b", 1), (2025, "007", 20), (None, "c", 3), (2026, "d", 4)]
+    assert_same_rows(warehouse.read("gold", "t"), expected)
+    assert_same_rows(spark.table("gold.t").select("year", "name", "n"), expected)
+    assert "PartitionFilters: [isnotnull(year" in final_plan(spark.table("gold.t").where("year = 2026"))
+    (superseded,) = warehouse.superseded("gold", "t")
+    assert superseded.partition("/gold/")[2] in outdated
+    assert write([]).read("gold", "t").isEmpty() and spark.table("gold.t").isEmpty()
+
+
+def test_retention_spares_own_versions_that_still_hold_a_partition(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, keep_versions=1)
+    for part in 1, 2, 2, 2:
+        rows = spark.sql(f"SELECT {part} AS part, 0 AS n")
+        warehouse.replace("gold", "t", rows, partition_by=["part"], keep_other_partitions=True)
+    assert sorted(int(path.name[2:10]) for path in (tmp_path / "gold/t").iterdir()) == [1, 4]
+    assert_same_rows(warehouse.read("gold", "t"), [(1, 0), (2, 0)])
