@@ -43,11 +43,11 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
 
 def shifted(values: np.ndarray, by: int, fill=0) -> np.ndarray:
     """Each element's neighbour ``by`` places earlier, or later if that is negative."""
-    moved = np.full_like(values, fill)
+    moved = np.empty_like(values)
     if by > 0:
-        moved[by:] = values[:-by]
+        moved[:by], moved[by:] = fill, values[:-by]
     else:
-        moved[:by] = values[-by:]
+        moved[by:], moved[:by] = fill, values[-by:]
     return moved
 
 

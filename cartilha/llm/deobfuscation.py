@@ -12,8 +12,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartilha.llm.arrays import offsets_of, opens_run, ranges, shifted, short_hashes, true_runs
-from cartilha.llm.kneser_ney import SYMBOL_BITS, START, KneserNey, fit_kneser_ney, ngram_keys
+from cartilha.llm.arrays import (
+    offsets_of,
+    opens_run,
+    owners,
+    ranges,
+    shifted,
+    short_hashes,
+    true_runs,
+)
+from cartilha.llm.kneser_ney import START, SYMBOL_BITS, KneserNey, fit_kneser_ney, ngram_keys
 from cartilha.llm.tasks import count_keys
 from cartilha.llm.texts import SPACE, Characters, byte_classes
 
@@ -121,6 +129,15 @@ def _advance(model: KneserNey, states: np.ndarray, points: np.ndarray) -> tuple[
     return np.where(moves, onward, states), surprise
 
 
+def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The first row of least cost for each key."""
+    order = np.argsort(keys, kind="stable")
+    opens, costs = opens_run(keys[order]), costs[order]
+    group = np.cumsum(opens) - 1
+    least = np.flatnonzero(costs == np.minimum.reduceat(costs, np.flatnonzero(opens))[group])
+    return order[least[opens_run(group[least])]]
+
+
 def best_paths(
     model: KneserNey, readings: np.ndarray, costs: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
@@ -129,20 +146,22 @@ def best_paths(
     A place is a row of ``readings`` and of their ``costs``, which are infinite for those it lacks.
     Of the paths that reach one model state only the cheapest goes on, so the search is exact.
     """
+    offered = np.isfinite(costs)
+    arc_readings, arc_costs, n_arcs = readings[offered], costs[offered], offered.sum(axis=1)
+    first_arc = offsets_of(n_arcs)
     place, ends = offsets_of(lengths)[:-1], np.cumsum(lengths)
     states, totals = np.full(len(place), START), np.zeros(len(place))
     origin, trail = np.arange(len(place)), []
     while len(place):
-        path, choice = np.nonzero(np.isfinite(costs[place]))
-        place, ends, points = place[path], ends[path], readings[place[path], choice]
+        path, arc = owners(n_arcs[place]), ranges(first_arc[place], n_arcs[place])
+        place, ends, points = place[path], ends[path], arc_readings[arc]
         states, surprise = _advance(model, states[path], points)
-        totals = totals[path] + costs[place, choice] + surprise
+        totals = totals[path] + arc_costs[arc] + surprise
         last = place + 1 == ends
         states[last], closing = _advance(model, states[last], np.full(last.sum(), SPACE, np.uint32))
         totals[last] += closing
 
-        order = np.lexsort((totals, states, place))
-        best = order[opens_run(place[order], states[order])]
+        best = _cheapest(np.cumsum(opens_run(place)) << SYMBOL_BITS * (ORDER - 1) | states, totals)
         trail.append((place[best], points[best], origin[path[best]], np.flatnonzero(last[best])))
         origin = np.flatnonzero(~last[best])
         going = best[origin]

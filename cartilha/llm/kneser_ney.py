@@ -50,19 +50,26 @@ def _contexts(keys: np.ndarray) -> np.ndarray:
 
 
 class KneserNey(NamedTuple):
-    """Per order, each n-gram's discounted share and what each context leaves to shorter ones."""
+    """Per order, the chance of each known n-gram and what each context leaves to shorter ones."""
 
     n_symbols: int
-    shares: list[SortedHashes]
+    known: list[SortedHashes]
     backoffs: list[SortedHashes]
 
+    def chances(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """The chance of each n-gram's last symbol, by the model of the given order."""
+        if not order or not len(keys):
+            return np.full(len(keys), 1 / self.n_symbols)
+        ngrams = keys & _last(order)
+        chances = self.known[order - 1][mix(ngrams)]
+        unknown = np.flatnonzero(chances == 0)
+        backoffs = self.backoffs[order - 1][mix(_contexts(ngrams[unknown]))]
+        chances[unknown] = backoffs * self.chances(ngrams[unknown], order - 1)
+        return chances
+
     def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of each n-gram's last symbol after the others."""
-        chance = np.full(len(keys), 1 / self.n_symbols)
-        for order, (shares, backoffs) in enumerate(zip(self.shares, self.backoffs, strict=True), 1):
-            ngrams = keys & _last(order)
-            chance = shares[mix(ngrams)] + backoffs[mix(_contexts(ngrams))] * chance
-        return np.log(chance)
+        return np.log(self.chances(keys, len(self.known)))
 
 
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
@@ -106,7 +113,8 @@ def fit_kneser_ney(
     for length in range(1, order + 1):
         key, share = keys[lengths == length], shares[lengths == length]
         contexts, context = np.unique(_contexts(key), return_inverse=True)
-        model.shares.append(SortedHashes(mix(key), share.astype(np.float32), 0))
         left = 1 - np.bincount(context, share, len(contexts))
-        model.backoffs.append(SortedHashes(mix(contexts), left.astype(np.float32), 1))
+        interpolated = share + left[context] * model.chances(key, length - 1)
+        model.known.append(SortedHashes(mix(key), interpolated, 0))
+        model.backoffs.append(SortedHashes(mix(contexts), left, 1))
     return model

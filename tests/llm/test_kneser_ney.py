@@ -59,7 +59,7 @@ def test_each_model_follows_the_textbook_formula(spark):
 
 def test_a_model_of_bounded_size_still_sums_to_one(spark):
     model = fitted(spark, max_ngrams=200)
-    assert 0 < sum(map(len, model.shares)) <= 200
+    assert 0 < sum(map(len, model.known)) <= 200
     for context in (START, START), (1, 1), (2, 7), (39, 39):
         keys = np.array([key((*context, symbol)) for symbol in range(1, N_SYMBOLS + 1)])
         assert np.exp(model.log_probabilities(keys)).sum() == pytest.approx(1, rel=1e-5)
