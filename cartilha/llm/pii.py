@@ -29,6 +29,8 @@ SAMPLED_DOCUMENTS = 10_000
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _FEATURE_BITS = 18
 _EXCERPT_CHARS = 160
+# Viterbi takes a step per token of the longest line, which pays off over many lines at once.
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 class Span(NamedTuple):
@@ -265,4 +267,4 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
         return {"spans": spans, "text": redact and list(map(_redacted, decoded(column), spans))}
 
     texts = docs.selectExpr("doc_id", "make_valid_utf8(string(text)) AS text")
-    return map_texts(texts, find, f"spans {SPANS}" + ", text string" * redact)
+    return map_texts(texts, find, f"spans {SPANS}" + ", text string" * redact, _SLICE_BYTES)
