@@ -39,6 +39,16 @@ def spread(
     return rows.repartition(tasks) if is_narrow else rows
 
 
+def first_of_each_task(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of every partition, after which its task stops reading.
+
+    Spark plans any ``limit`` as this step followed by an overall one, which is left off here.
+    """
+    spark, per_task = rows.sparkSession, rows.limit(n)._jdf.logicalPlan().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def with_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that is computed one time per row, whatever is done with it later.
 

@@ -7,10 +7,9 @@ Files are chosen by case-sensitive globs, in which only ``**`` crosses a slash.
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from cartilha.functions.csv_text import has_content
 from cartilha.functions.sql import literal, named
 from cartilha.operators.grouping import top_per_group
 from cartilha.operators.joins import lookup
-from cartilha.operators.planning import broadcast_limit
+from cartilha.operators.planning import broadcast_limit, first_of_each_task
 from cartilha.sources import layouts
 from cartilha.sources.files import Location, block_reader
 from cartilha.sources.scratch import checkpointed
@@ -36,8 +35,9 @@ _FILLED = has_content("line_bytes")
 # The rough size of an archived line, and how many blank ones a first look at a file allows for.
 _BYTES_PER_LINE = 40
 _SPARE_LINES = 100
-# Reading this much to its end is cheaper than the new Python worker that stopping early costs.
-_OPENING_BYTES = 1024 * 1024
+_WHOLE_FILE = "1t"
+# A row's number within its task, from 0.
+_TURN = f"monotonically_increasing_id() % {2**33}"
 
 
 def join_index(lines: DataFrame, index: DataFrame, keys: list[str], index_bytes: int) -> DataFrame:
@@ -195,30 +195,14 @@ class Folder:
                 "binary(value) AS line_bytes",
             )
             .where(path_matches(*patterns))
-            .selectExpr("*", f"monotonically_increasing_id() % {2**33} + 1 AS place")
+            .selectExpr("*", f"{_TURN} + 1 AS place")
         )
 
     def _openings(self, patterns: Sequence[str], n: int) -> DataFrame:
         """Each file's first line and next ``n`` filled ones, by a task that then stops reading."""
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = []
-            lines = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-            for line in lines:
-                if line["block_start"][0].as_py():
-                    return
-                if not found or line["line_bytes"][0].as_py() not in (b"", b"\r"):
-                    found.append(line.append_column("record_no", pa.array([len(found)], pa.int32())))
-                if len(found) > n:
-                    break
-            if found:
-                yield pa.concat_batches(found).drop_columns(["block_start", "place"])
-                if found[0]["n_bytes"][0].as_py() <= _OPENING_BYTES:
-                    for _ in batches:
-                        pass
-
-        schema = "file_path string, n_bytes bigint, line_bytes binary, record_no int"
-        return self._scan(patterns, "1t").mapInArrow(read, schema)
+        wanted = self._scan(patterns, _WHOLE_FILE).where(f"place = 1 OR {_FILLED}")
+        opening = first_of_each_task(wanted, n + 1).where("block_start = 0")
+        return opening.selectExpr("file_path", "n_bytes", "line_bytes", f"int({_TURN}) AS record_no")
 
 
 Landing = Archive | Folder
