@@ -26,6 +26,9 @@ def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add values to rows that may repeat. As complex numbers they are scattered two at a time."""
+    pairs = np.dtype(f"c{2 * table.itemsize}")
+    table, values = table.view(pairs), values.view(pairs)
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
 
@@ -54,6 +57,8 @@ class Layout(NamedTuple):
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random embeddings and zero outputs: the model starts as the unigram model."""
+        if self.dimension % 2:
+            raise ValueError("the dimension must be even")
         inputs = np.random.default_rng(seed).normal(0, 0.05, (self.n_inputs, self.dimension))
         mixing = np.tile(np.eye(self.dimension), (self.context, 1))
         outputs = np.zeros((self.n_classes + self.n_symbols, self.dimension))

@@ -11,7 +11,7 @@ from cartilha.llm.lm_scoring import fit_language_model, score_texts
 from cartilha.llm.log_bilinear import Layout, LogBilinear
 from tests.llm.corpus import Doc, frame, lowered, words
 
-LAYOUT = Layout(n_inputs=7, n_classes=3, class_size=4, context=2, dimension=5)
+LAYOUT = Layout(n_inputs=7, n_classes=3, class_size=4, context=2, dimension=6)
 
 
 def random_model() -> LogBilinear:
