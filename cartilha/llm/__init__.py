@@ -1,6 +1,7 @@
 """Operators that turn a table of documents into training data for a language model.
 
-Every operator takes a DataFrame with a ``doc_id`` and a ``text`` column, and they share these rules:
+Every operator takes a DataFrame with a ``doc_id`` and a ``text`` column, and they share these
+rules:
 
 * A null text is an empty text. Texts are processed whole, however long.
 * A document is its ``doc_id`` together with its text, so rows with a null or reused id are still

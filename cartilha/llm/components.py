@@ -24,7 +24,9 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     renames = names.selectExpr(f"node AS {column}", "component AS _name")
     joined = lookup(rows, renames, [column])
-    return joined.selectExpr(f"* EXCEPT ({column}, _name)", f"coalesce(_name, {column}) AS {column}")
+    return joined.selectExpr(
+        f"* EXCEPT ({column}, _name)", f"coalesce(_name, {column}) AS {column}"
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:

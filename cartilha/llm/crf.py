@@ -33,7 +33,7 @@ class Chains:
 
 
 class Crf(NamedTuple):
-    """``weights`` has a row per feature and a column per label; transitions go from row to column."""
+    """``weights`` are by feature and label, and ``transitions`` by label and next label."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -101,8 +101,12 @@ def fit_crf(
     squares = [np.ones_like(table) for table in model]
     for _ in range(n_steps):
         chances, expected = model.expectations(compact, chains)
-        pulls = [sum(np.bincount(row, miss, len(used)) for row in compact) for miss in truth - chances]
-        for table, square, pull in zip(model, squares, (np.array(pulls).T, seen - expected), strict=True):
+        pulls = [
+            sum(np.bincount(row, miss, len(used)) for row in compact) for miss in truth - chances
+        ]
+        for table, square, pull in zip(
+            model, squares, (np.array(pulls).T, seen - expected), strict=True
+        ):
             slope = pull - penalty * table
             square += slope**2
             table += slope / np.sqrt(square)

@@ -61,7 +61,9 @@ _READINGS = np.zeros((256, 2), np.uint32)
 for _sign, _letters in LOOK_ALIKES.items():
     _READINGS[ord(_sign), : len(_letters)] = list(_letters.encode())
 _SIGN, _BAR, _SEPARATOR = 1, 2, 3
-_ROLES = byte_classes({"".join(LOOK_ALIKES).encode(): _SIGN, b"!|": _BAR, SEPARATORS: _SEPARATOR}, 0)
+_ROLES = byte_classes(
+    {"".join(LOOK_ALIKES).encode(): _SIGN, b"!|": _BAR, SEPARATORS: _SEPARATOR}, 0
+)
 
 
 def _symbols(points: np.ndarray) -> np.ndarray:

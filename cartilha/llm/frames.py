@@ -26,8 +26,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows whose files are too small to occupy the cores; leave any others alone."""
-    return spread(rows, scanned_bytes(rows))
+    """Deal out rows whose files are too small to occupy the cores; leave any others alone.
+
+    Like those of a file, a task's rows then come in the same order on every attempt.
+    """
+    dealt = spread(rows, scanned_bytes(rows))
+    if dealt is rows:
+        return rows
+    hashed = dealt.selectExpr("*", "xxhash64(string(struct(*))) AS _order")
+    return hashed.sortWithinPartitions("_order").drop("_order")
 
 
 def boxed(docs: DataFrame) -> DataFrame:

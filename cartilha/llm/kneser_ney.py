@@ -86,7 +86,9 @@ def _discounts(ngrams: DataFrame) -> DataFrame:
     """Per model and length, the discounts of counts 1, 2 and more; half where data is too thin."""
     times = {n: f"double(count_if(n = {n}))" for n in range(1, 5)}
     y = f"try_divide({times[1]}, {times[1]} + 2 * {times[2]})"
-    estimates = {n: f"{n} - {n + 1} * {y} * try_divide({times[n + 1]}, {times[n]})" for n in (1, 2, 3)}
+    estimates = {
+        n: f"{n} - {n + 1} * {y} * try_divide({times[n + 1]}, {times[n]})" for n in (1, 2, 3)
+    }
     discounts = [f"if({d} > 0 AND {d} < {n}, {d}, {n} / 2)" for n, d in estimates.items()]
     return ngrams.groupBy("model", "length").agg(*named(discounts=f"array({', '.join(discounts)})"))
 

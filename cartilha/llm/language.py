@@ -59,7 +59,9 @@ class LanguageFilters(NamedTuple):
         hashes, lengths = ngram_hashes(column)
         owner, hits = owners(lengths), 0
         for row in hashes:
-            one, other = (self.cells.take(row >> by & len(self.cells) - 1, 0) for by in _HASH_SHIFTS)
+            one, other = (
+                self.cells.take(row >> by & len(self.cells) - 1, 0) for by in _HASH_SHIFTS
+            )
             hits = hits + bit_counts(one & other, owner, len(column))[:, : len(self.languages)]
         seen = hits / np.maximum(len(hashes) * lengths, 1)[:, None]
         return (seen - self.false_positives) / np.maximum(1 - self.false_positives, 1e-9), lengths
@@ -85,7 +87,9 @@ def fit_language_filters(
     load, and that it uses at least ``min_share_of_best`` times as often as any other language,
     which keeps out quotations and boilerplate.
     """
-    rows = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "string(text) AS text")
+    rows = labelled.where("lang IS NOT NULL").selectExpr(
+        "string(lang) AS lang", "string(text) AS text"
+    )
     spoken = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in spoken.take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:

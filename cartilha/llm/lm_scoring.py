@@ -1,12 +1,12 @@
 """Scoring texts with a unigram model and with a log-bilinear model, both of a whole corpus.
 
 Tokens are the words with A to Z lower-cased, and one end per text; a token is known by its 64-bit
-hash. Spark counts them all. The frequent ones are broadcast, and the others are looked up by a join,
-so every count is exact whatever the size of the vocabulary.
+hash. Spark counts them all. The frequent ones are broadcast, and the others are looked up by a
+join, so every count is exact whatever the size of the vocabulary.
 
 The neural model predicts the commonest tokens and one symbol for all the rest, whose chance is then
-shared out by their counts. Both models are thus distributions over the same tokens. It is trained in
-passes over growing, disjoint parts of the corpus: in each, every task goes on from the current
+shared out by their counts. Both models are thus distributions over the same tokens. It is trained
+in passes over growing, disjoint parts of the corpus: in each, every task goes on from the current
 weights over its own texts, and Spark averages the results.
 """
 
@@ -20,7 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import literal, named
-from cartilha.llm.arrays import SortedHashes, mix, part_sums, shifted, short_hashes
+from cartilha.llm.arrays import SortedHashes, part_sums, shifted, short_hashes
 from cartilha.llm.frames import least_count_within, on_all_cores, stored
 from cartilha.llm.log_bilinear import Layout, LogBilinear, Trainer
 from cartilha.llm.tasks import Columns, count_keys, fetched, map_partitions, map_texts, slices
@@ -67,7 +67,9 @@ class Vocabulary(NamedTuple):
     def unigram(self, layout: Layout) -> np.ndarray:
         """The chance of each symbol: the commonest tokens by rank, and then the rest."""
         chances = (self.counts[:-1][: layout.n_symbols - 1] + SMOOTHING) / self.mass
-        return np.pad(np.append(chances, 1 - chances.sum()), (0, layout.n_symbols - len(chances) - 1))
+        return np.pad(
+            np.append(chances, 1 - chances.sum()), (0, layout.n_symbols - len(chances) - 1)
+        )
 
     def examples(self, tokens: Tokens, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's rank, the inputs before it, and its symbol."""
@@ -86,7 +88,9 @@ class LanguageModel(NamedTuple):
     network: LogBilinear
 
 
-def _train_pass(texts: DataFrame, vocabulary: Broadcast, model: LogBilinear, seed: int) -> LogBilinear:
+def _train_pass(
+    texts: DataFrame, vocabulary: Broadcast, model: LogBilinear, seed: int
+) -> LogBilinear:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         trainer = Trainer(model, [seed, TaskContext.get().partitionId()])
         for batch in slices(batches):
@@ -99,7 +103,9 @@ def _train_pass(texts: DataFrame, vocabulary: Broadcast, model: LogBilinear, see
             }
 
     axes = [f"w{axis}" for axis in range(model.layout.dimension)]
-    trained = map_partitions(on_all_cores(texts), train, " float, ".join([*axes, "row int, n long"]))
+    trained = map_partitions(
+        on_all_cores(texts), train, " float, ".join([*axes, "row int, n long"])
+    )
     means = named(**{axis: f"float(sum(double({axis}) * n) / sum(n))" for axis in axes})
     rows, *columns = fetched(trained.groupBy("row").agg(*means))
     weights = np.stack(columns, axis=1)[np.argsort(rows)] if len(rows) else model.weights
@@ -131,7 +137,9 @@ def fit_language_model(
     layout = Layout(n_classes**2 + _SPELLINGS, n_classes, n_classes, context, dimension)
     network = LogBilinear(layout, vocabulary.unigram(layout), layout.initial_weights(seed))
     for first, end in pairwise(PASSES):
-        part = texts.where(f"pmod(xxhash64({seed}, text), {PASSES[-1]}) BETWEEN {first} AND {end - 1}")
+        part = texts.where(
+            f"pmod(xxhash64({seed}, text), {PASSES[-1]}) BETWEEN {first} AND {end - 1}"
+        )
         network = _train_pass(part, shared, network, seed + end)
     return LanguageModel(shared, counts.where(f"n < {least}"), network)
 

@@ -1,9 +1,10 @@
 """A log-bilinear language model and its training by noise-contrastive estimation.
 
 The embeddings of the preceding tokens are mapped linearly to a prediction, whose dot product with a
-symbol's output vector is added to the symbol's unigram log chance. Symbols are grouped in classes of
-equal size, so an exact probability takes two small softmaxes: the class, and the symbol within it.
-See Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models".
+symbol's output vector is added to the symbol's unigram log chance. Symbols are grouped in classes
+of equal size, so an exact probability takes two small softmaxes: the class, and the symbol within
+it. See Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language
+Models".
 """
 
 from typing import NamedTuple
@@ -86,7 +87,9 @@ class LogBilinear:
                 rows = order[start : min(start + BATCH_TOKENS // 2, bounds[kind + 1])]
                 guess = (inputs.take(contexts.take(rows, 0), 0).reshape(len(rows), -1) @ mixing).T
                 among = _log_softmax_at(class_vectors @ guess + self._class_prior, classes[rows])
-                within = _log_softmax_at(members[kind] @ guess + self._symbol_prior[kind], places[rows])
+                within = _log_softmax_at(
+                    members[kind] @ guess + self._symbol_prior[kind], places[rows]
+                )
                 result[rows] = among + within
         return result
 

@@ -15,7 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import literal, named
-from cartilha.llm.frames import boxed, document_key, on_all_cores, one_row_per, stored, with_weight_before
+from cartilha.llm.frames import (
+    boxed,
+    document_key,
+    on_all_cores,
+    one_row_per,
+    stored,
+    with_weight_before,
+)
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordering import running_total, with_position
 
@@ -34,14 +41,18 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     size = f"bigint(regexp_count(coalesce(text, ''), {literal(WORD)}))"
     texts = on_all_cores(docs.select("doc_id", "text", "source"))
     sizes = texts.select(*named(member=_member(), size=size)).distinct()
-    return stored(sizes, "sizes").select("member", "member.document.doc_id", "member.source", "size")
+    return stored(sizes, "sizes").select(
+        "member", "member.document.doc_id", "member.source", "size"
+    )
 
 
 def weights_in_turn(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in code point order, the null source last."""
     ranked = with_position(sizes.select("source").distinct(), "place", "source IS NULL", "source")
     weights = ", ".join(literal(float(weight)) for weight in cycle)
-    return ranked.selectExpr("source", f"array({weights})[int((place - 1) % {len(cycle)})] AS weight")
+    return ranked.selectExpr(
+        "source", f"array({weights})[int((place - 1) % {len(cycle)})] AS weight"
+    )
 
 
 def source_targets(
@@ -118,7 +129,8 @@ def mix_plan(
         .where("start < quota")
         .selectExpr("*", "least(start + size, quota) AS stop")
         .selectExpr(
-            "*", f"explode(sequence(start DIV {block_words}, (stop - 1) DIV {block_words})) AS block"
+            "*",
+            f"explode(sequence(start DIV {block_words}, (stop - 1) DIV {block_words})) AS block",
         )
         .selectExpr("*", f"greatest(start, block * {block_words}) AS enters")
     )

@@ -53,7 +53,9 @@ def _sweep(bins: list[Bin], lengths: list[int], capacity: int) -> bool:
     A bin hands over one or two pieces and takes back none, one or two that are shorter in all.
     """
     fill_of = [sum(lengths[piece] for piece in pieces) for pieces in bins]
-    order = sorted((n for n, fill in enumerate(fill_of) if fill < capacity), key=fill_of.__getitem__)
+    order = sorted(
+        (n for n, fill in enumerate(fill_of) if fill < capacity), key=fill_of.__getitem__
+    )
     underfull, fills = [bins[n] for n in order], np.array([fill_of[n] for n in order], np.int64)
     offers = [_bundles(pieces, lengths) for pieces in underfull]
     n_offers = np.array([len(bundles) for bundles in offers], np.int64)

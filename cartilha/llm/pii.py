@@ -1,8 +1,9 @@
 """Finding personal data, by checked patterns and by a tagger that learns what it looks like.
 
 Four kinds have strict patterns. A conditional random field labels the tokens of every line by their
-shapes and their neighbours, and adds what the patterns miss: mistyped card numbers, credentials, and
-whatever other kinds its labelled table teaches. Spans count code points and their end is exclusive.
+shapes and their neighbours, and adds what the patterns miss: mistyped card numbers, credentials,
+and whatever other kinds its labelled table teaches. Spans count code points and their end is
+exclusive.
 """
 
 import re
@@ -84,7 +85,9 @@ PATTERNS = (
 HINTS = (
     Pattern("card", digits, re.compile(r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b")),
     Pattern("phone", digits, re.compile(r"(?:\([0-9]{3}\) |\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\b")),
-    Pattern("secret", "=:", re.compile(r"""(?i)(?:password|secret|token|key) ?[=:] ?["']?(\w{8,})""")),
+    Pattern(
+        "secret", "=:", re.compile(r"""(?i)(?:password|secret|token|key) ?[=:] ?["']?(\w{8,})""")
+    ),
     Pattern("secret", "K", re.compile(r"\bAKIA[0-9A-Z]{16}\b")),
 )
 KINDS = [pattern.kind for pattern in PATTERNS]
@@ -115,7 +118,9 @@ def with_added(spans: list[Span], more: list[Span]) -> list[Span]:
 
 
 _LETTERS = ascii_lowercase.encode() + bytes(range(0x80, 0x100))
-_SHAPES = byte_classes({_LETTERS: ord("a"), ascii_uppercase.encode(): ord("A"), digits.encode(): ord("0")})
+_SHAPES = byte_classes(
+    {_LETTERS: ord("a"), ascii_uppercase.encode(): ord("A"), digits.encode(): ord("0")}
+)
 _KINDS_OF_BYTES = byte_classes({b"a": 1, b"A": 2, b"0": 4, b"@": 8, b".": 16, b"-": 32}, other=64)
 # Separators end a token. It also starts and ends with a core byte, which trims punctuation.
 _SEPARATOR, _INNER, _CORE = range(3)
@@ -217,7 +222,9 @@ def fit_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
         for span in spans or []:
             first = np.searchsorted(ends, base + span["start"], "right")
             for token in range(first, np.searchsorted(starts, base + span["end"])):
-                labels[token] = numbers.setdefault((span["kind"], bool(token > first)), len(numbers))
+                labels[token] = numbers.setdefault(
+                    (span["kind"], bool(token > first)), len(numbers)
+                )
     shape = 2**_FEATURE_BITS, len(numbers)
     return Tagger(list(numbers), fit_crf(lines.features(), labels, lines.lengths, shape))
 

@@ -2,8 +2,8 @@
 
 Each language gets a word n-gram model of the whole corpus. Its commonest words stand for themselves
 and every other word for its shape and length, so the model knows how prose is built and not what it
-is about. Lists, shouting and text without the language's common words are far easier to predict than
-prose, and garbled text is far harder, so a document is rejected on either side of its band.
+is about. Lists, shouting and text without the language's common words are far easier to predict
+than prose, and garbled text is far harder, so a document is rejected on either side of its band.
 """
 
 from typing import NamedTuple
@@ -96,7 +96,9 @@ def _word_keys(texts: Texts, words: Words, models: np.ndarray) -> np.ndarray:
 
 def _models(batch: pa.RecordBatch, languages: pa.Array) -> np.ndarray:
     """Each row's model: that of its language, or else the one after them, which the rest share."""
-    return pc.index_in(batch["lang"], languages).fill_null(len(languages)).to_numpy().astype(np.int64)
+    return pc.index_in(
+        batch["lang"], languages
+    ).fill_null(len(languages)).to_numpy().astype(np.int64)
 
 
 class Alphabet(NamedTuple):

@@ -1,9 +1,9 @@
 """Removing every passage that occurred before, with suffix arrays over shards of the corpus.
 
 A *window* is any string of ``window_bytes`` in a text, and its *anchor* is the lowest hash of the
-shorter strings inside it. Equal windows have equal anchors wherever they stand, so the corpus can be
-sharded by anchor without losing a match. Consecutive windows with one anchor travel together, as a
-*fragment*.
+shorter strings inside it. Equal windows have equal anchors wherever they stand, so the corpus can
+be sharded by anchor without losing a match. Consecutive windows with one anchor travel together, as
+a *fragment*.
 
 1. Fragments are first shuffled without their bytes, and reduced on both sides of that shuffle:
    identical ones, by anchor and 64-bit digest, fold into the earliest, and an anchor that occurs
@@ -73,7 +73,9 @@ def _anchor_runs(data: np.ndarray, window: int, anchor_bytes: int) -> list[np.nd
     for first in range(0, len(data), _HASH_BLOCK):
         hashes, span = mix(octets(padded[first : first + _HASH_BLOCK + window])[:-8]), 8
         while step := min(span, anchor_bytes - span):
-            hashes, span = hashes[:-step] * (GOLDEN + np.uint64(2 * span)) + hashes[step:], span + step
+            hashes, span = hashes[:-step] * (
+                GOLDEN + np.uint64(2 * span)
+            ) + hashes[step:], span + step
         lowest, span = hashes, 1
         while step := min(span, width - span):
             lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
@@ -122,7 +124,7 @@ def _folded(fragments: Fragments) -> Fragments:
 
 
 def _joined_copies(copies: Fragments) -> Fragments:
-    """Copies that follow each other as one run. It needs to meet nothing, so it goes by document."""
+    """Neighbouring copies as one run. It needs to meet nothing, so it goes by document."""
     rows = _only(copies, np.argsort(copies["at"]))
     firsts = np.flatnonzero(rows["at"] != shifted(rows["at"] + rows["n_windows"], 1, -1))
     runs = _only(rows, firsts)
@@ -153,7 +155,9 @@ def _screened(texts: DataFrame, window: int, share: float) -> tuple[DataFrame, D
     """Cut texts into fragments. Give the copies, and with their bytes those that need sorting."""
     cut = partial(_cut, window=window, anchor_bytes=max(8, int(share * window)))
     route = F.expr(f"if((state & {_LEADS}) != 0, anchor, digest)")
-    routed = map_partitions(on_all_cores(texts), cut, f"{_FRAGMENT}, digest long").repartition(route)
+    routed = map_partitions(
+        on_all_cores(texts), cut, f"{_FRAGMENT}, digest long"
+    ).repartition(route)
     together = routed.withColumn("route", route).sortWithinPartitions("route")
     met = stored(map_partitions(together, _meet, _FRAGMENT), "fragments")
 
@@ -222,7 +226,9 @@ def _repeated_windows(texts: DataFrame, window: int, max_anchor_bytes: int) -> D
             break
         to_sort.append(lookup(contested, hot, ["anchor"], "left_anti"))
         crowded = lookup(contested, hot, ["anchor"], "left_semi")
+        # Fragments fold batch by batch, so a task that is run again must get the same batches.
         sources = crowded.selectExpr(*_DOCUMENT, "start AS origin", "text")
+        sources = sources.sortWithinPartitions(*_SOURCE)
 
     shards = stack(to_sort).repartition("anchor").sortWithinPartitions("anchor")
     return stack([map_partitions(shards, partial(_sort_shards, window=window), _RUN), *copies])

@@ -75,7 +75,9 @@ def close_lanes(
     counters = [np.full(len(lanes), _LOW_LANES[_LANES * (start >> n & 1)]) for n in range(width)]
     running = np.arange(len(lanes))
     for bit in range(0, 64, 2):
-        one, other = (planes[b, blocks] ^ (-(queries >> b & 1)).view(np.uint64) for b in (bit, bit + 1))
+        one, other = (
+            planes[b, blocks] ^ (-(queries >> b & 1)).view(np.uint64) for b in (bit, bit + 1)
+        )
         # A carry-save adder takes both planes into the lowest digit and leaves a single carry.
         either = one ^ other
         carry = one & other | either & counters[0]
@@ -100,7 +102,9 @@ def bucket_roots(buckets: np.ndarray, fingerprints: np.ndarray, radius: int) ->
         asking = askers[start : start + _QUERIES_AT_ONCE]
         n_blocks = (asking - 1) // _LANES - firsts[asking] // _LANES + 1
         row, block = np.repeat(asking, n_blocks), ranges(firsts[asking] // _LANES, n_blocks)
-        low, high = (_LOW_LANES[np.clip(at - block * _LANES, 0, _LANES)] for at in (firsts[row], row))
+        low, high = (
+            _LOW_LANES[np.clip(at - block * _LANES, 0, _LANES)] for at in (firsts[row], row)
+        )
         match, lane = close_lanes(planes, fingerprints[row], block, high & ~low, radius)
         roots = merge_roots(roots, row[match], block[match] * _LANES + lane)
     return roots

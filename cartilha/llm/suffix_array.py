@@ -50,7 +50,9 @@ def _scan(symbols: np.ndarray, to_induce: np.ndarray, seeds: np.ndarray) -> np.n
     return queue
 
 
-def _step(queue: memoryview, heads: memoryview, bucket_before: memoryview, at: int, end: int) -> int:
+def _step(
+    queue: memoryview, heads: memoryview, bucket_before: memoryview, at: int, end: int
+) -> int:
     for slot in range(at, end):
         suffix = queue[slot]
         bucket = bucket_before[suffix]

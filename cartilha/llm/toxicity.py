@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-Spark counts which words and stems lean towards the toxic examples. A sparse logistic regression then
-keeps those that the others cannot explain away. Its weights are never negative, because no friendly
-word makes up for an offensive one.
+Spark counts which words and stems lean towards the toxic examples. A sparse logistic regression
+then keeps those that the others cannot explain away. Its weights are never negative, because no
+friendly word makes up for an offensive one.
 """
 
 from typing import NamedTuple
@@ -165,7 +165,9 @@ def fit_toxicity(
 
     table = map_texts(examples, features, "terms array<int>, strengths array<double>").toArrow()
     toxic, terms, strengths = (column.combine_chunks() for column in table.columns)
-    hits = Hits(*map(np.asarray, (pc.list_parent_indices(terms), terms.flatten(), strengths.flatten())))
+    hits = Hits(
+        *map(np.asarray, (pc.list_parent_indices(terms), terms.flatten(), strengths.flatten()))
+    )
     return ToxicityModel(spelling, lexicon, *fit_weights(hits, np.asarray(toxic), len(lexicon)))
 
 

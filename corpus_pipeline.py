@@ -31,13 +31,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target, by leaving documents out or giving them up to three times."""
+    """Bring each source to its target, giving each document between zero and three times."""
     sizes = mixing.document_sizes(docs)
     return mixing.mixed_documents(docs, mixing.mix_plan(sizes, jobs.standard_targets(sizes)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the place of every piece of every row, repeats included, in sequences of 4,096 tokens."""
+    """Place every piece of every row, repeats included, in sequences of 4,096 tokens."""
     return pack_pieces(jobs.standard_pieces(docs).drop("ids"), jobs.SEQUENCE_TOKENS)
 
 

@@ -11,7 +11,9 @@ def typical_docs(typical_data) -> list[Doc]:
 
 @pytest.fixture(scope="session")
 def typical_labels(typical_data) -> dict[int, dict]:
-    return {row["doc_id"]: row for row in pq.read_table(f"{typical_data}/labels.parquet").to_pylist()}
+    return {
+        row["doc_id"]: row for row in pq.read_table(f"{typical_data}/labels.parquet").to_pylist()
+    }
 
 
 @pytest.fixture(params=["odd", "empty"])

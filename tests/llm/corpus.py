@@ -24,7 +24,7 @@ SYLLABLES = {
     "east": "жи ла ко ны ст ро ве чу да".split(),
 }
 # Names that the operators use for working columns or results.
-CLASHING = "row key n size score kept length digest suspect member document start offset _salt".split()
+CLASHING = "row key n size score kept length digest suspect member start offset _salt".split()
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 

@@ -53,19 +53,25 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
         for n, (context, symbol) in enumerate(zip(contexts, symbols)):
             for vectors, size in (class_vectors, 4), (symbol_vectors, 1):
                 logits = vectors @ (inputs[context].ravel() @ mixing) - np.log(4)
-                total -= np.logaddexp(0, [-logits[symbol // size], *logits[noise[n // 3] // size]]).sum()
+                total -= np.logaddexp(
+                    0, [-logits[symbol // size], *logits[noise[n // 3] // size]]
+                ).sum()
         return total
 
     step = 1e-6 * draw.normal(size=model.weights.shape)
     change = (objective(model.weights + step) - objective(model.weights - step)) / 2
-    assert (model.gradient(contexts, symbols, noise) * step).sum() == pytest.approx(change, rel=1e-4)
+    assert (
+        model.gradient(contexts, symbols, noise) * step
+    ).sum() == pytest.approx(change, rel=1e-4)
 
 
 def test_word_order_matters_to_the_network_alone(spark):
     def counting(first: int) -> list[str]:
         return [f"w{n % 30}" for n in range(first, first + 2000)]
 
-    model = fit_language_model(frame(spark, [Doc(n, f"{n} {' '.join(counting(n))}") for n in range(150)]))
+    model = fit_language_model(
+        frame(spark, [Doc(n, f"{n} {' '.join(counting(n))}") for n in range(150)])
+    )
     texts = counting(7), random.Random(1).sample(counting(7), 2000)
     docs = frame(spark, [Doc(n, " ".join(text)) for n, text in enumerate(texts)])
     ordered, shuffled = sorted(score_texts(docs, model).collect())

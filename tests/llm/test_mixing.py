@@ -54,7 +54,10 @@ def test_unusual_rows_fill_equal_blocks_up_to_the_targets(spark, unusual_docs):
     plan = mixing.mix_plan(sizes, targets, block_words=50)
     fills, used = defaultdict(Counter), Counter()
     for row in sorted(plan.collect(), key=lambda row: (row.slot, row.offset)):
-        assert (row.offset, row.first_word) == (fills[row.source][row.slot], used[row.member, row.epoch])
+        assert (row.offset, row.first_word) == (
+            fills[row.source][row.slot],
+            used[row.member, row.epoch],
+        )
         assert row.first_word + row.n_words <= row.size and row.epoch < 3
         fills[row.source][row.slot] += row.n_words
         used[row.member, row.epoch] += row.n_words
@@ -77,7 +80,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, settings):
 
 
 def test_the_report_on_typical_documents(spark, typical_data, typical_docs):
-    rows, targets = jobs.source_mix(spark, typical_data).collect(), brute_force_targets(typical_docs)
+    rows = jobs.source_mix(spark, typical_data).collect()
+    targets = brute_force_targets(typical_docs)
     assert bag(row[:2] for row in rows) == bag((d.doc_id, len(words(d.text))) for d in typical_docs)
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]

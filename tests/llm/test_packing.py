@@ -46,7 +46,9 @@ def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     parts = parts * 20 + ["<|endoftext|>", "<|ENDOFTEXT|>"]
     draw = random.Random(1)
     for _ in range(300):
-        texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(draw.randint(1, 4))]
+        texts = [
+            "".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(draw.randint(1, 4))
+        ]
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
@@ -89,7 +91,9 @@ def test_shards_number_their_sequences_apart(spark):
 
 def test_unusual_rows_come_back_out_of_their_sequences(spark, unusual_docs):
     packed = pack_pieces(jobs.standard_pieces(frame(spark, unusual_docs)), 4096)
-    rows, sequences = packed.collect(), dict(packed_sequences(packed).drop("doc_ids", "offsets").collect())
+    rows, sequences = packed.collect(), dict(
+        packed_sequences(packed).drop("doc_ids", "offsets").collect()
+    )
     assert gapless_fills(rows) == {number: len(ids) // 4 for number, ids in sequences.items()}
     found = [
         (*row[:4], zlib.crc32(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]))

@@ -36,7 +36,23 @@ def brute_force(text: str | None) -> list[tuple]:
 
 
 def test_the_patterns_match_their_plain_definitions():
-    parts = ["a@b.c", "@", "_", ".", "-", " ", "+1", "(", "0", "007", "255", "256", "1.2", "é😀", "\n"]
+    parts = [
+        "a@b.c",
+        "@",
+        "_",
+        ".",
+        "-",
+        " ",
+        "+1",
+        "(",
+        "0",
+        "007",
+        "255",
+        "256",
+        "1.2",
+        "é😀",
+        "\n",
+    ]
     parts += ["4111 1111 1111 1111", "5550100", "1.2.3.4"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(3000)]
@@ -54,7 +70,9 @@ def test_viterbi_and_marginals_agree_with_trying_every_labelling():
     draw, lengths = np.random.default_rng(1), np.array([2, 5, 1, 5, 3])
     crf = Crf(draw.normal(size=(20, 3)), 2 * draw.normal(size=(3, 3)))
     features = draw.integers(0, 20, (2, lengths.sum()))
-    labels, (chances, _) = crf.decode(features, lengths), crf.expectations(features, Chains(lengths))
+    labels, (chances, _) = crf.decode(features, lengths), crf.expectations(
+        features, Chains(lengths)
+    )
     for tokens in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         paths = np.array(list(product(range(3), repeat=len(tokens))))
         scores = [
@@ -70,7 +88,9 @@ def test_the_tagger_learns_a_new_kind_from_a_small_table(spark):
     def example(seed: int) -> tuple[str, list[tuple]]:
         name = re.sub("[.,]", "", prose(seed, 2, "south")).replace("\n", " ").title()
         before = f"{prose(seed, 5)} señor "
-        return f"{before}{name}, {prose(-seed, 5).lower()}", [("name", len(before), len(before + name))]
+        return f"{before}{name}, {prose(-seed, 5).lower()}", [
+            ("name", len(before), len(before + name))
+        ]
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     labelled = [example(seed) for seed in range(80)] + [(prose(1), None), (None, None)]
@@ -88,7 +108,9 @@ def test_the_tagger_learns_a_new_kind_from_a_small_table(spark):
 def test_unusual_rows(spark, unusual_docs):
     docs = frame(spark, unusual_docs)
     tagger = pii.fit_tagger(pii.pattern_labelled_excerpts(docs))
-    found = pii.find_personal_data(docs, tagger, redact=True).selectExpr("doc_id", "size(spans)", "text")
+    found = pii.find_personal_data(docs, tagger, redact=True).selectExpr(
+        "doc_id", "size(spans)", "text"
+    )
     assert bag(found) == bag((doc.doc_id, 0, doc.text or "") for doc in unusual_docs)
 
 

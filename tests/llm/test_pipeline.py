@@ -24,10 +24,14 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, typical_data, ty
     *kept, pieces = stage_results(spark, jobs.documents_table(spark, typical_data), typical_data)
     harmless, different, distant, mix = ([Doc(*row) for row in rows] for rows in kept)
 
-    toxic = {row.doc_id for row in jobs.toxicity_scores(spark, typical_data).collect() if row.predicted}
+    toxic = {
+        row.doc_id for row in jobs.toxicity_scores(spark, typical_data).collect() if row.predicted
+    }
     assert toxic and bag(harmless) == bag(doc for doc in typical_docs if doc.doc_id not in toxic)
     assert bag(different) == bag(d for d, row in zip(harmless, exact_verdicts(harmless)) if row[3])
-    assert bag(distant) == bag(d for d, row in zip(different, components(different)) if row[0] == row[2])
+    assert bag(distant) == bag(
+        d for d, row in zip(different, components(different)) if row[0] == row[2]
+    )
     assert len(distant) < len(different) < len(harmless)
 
     assert set(mix) < set(distant) and max(Counter(mix).values()) in (2, 3)

@@ -44,7 +44,9 @@ def test_both_sides_of_a_language_s_own_band_reject(spark):
     docs = [Doc(n, prose(n, 400, lang), lang) for n, lang in enumerate(["north", "south"] * 400)]
     shouting = " ".join(f"{word.upper()}###" for word in words(prose(1, 400)))
     draw = random.Random(1)
-    garbled = "".join(draw.choices([c, c.upper(), ",", "1"], [12, 2, 1, 1])[0] for c in prose(2, 400))
+    garbled = "".join(
+        draw.choices([c, c.upper(), ",", "1"], [12, 2, 1, 1])[0] for c in prose(2, 400)
+    )
     junk = [Doc(-1, shouting), Doc(-2, prose(3, 400, "east")), Doc(-3, garbled)]
     rows = {row.doc_id: row for row in judged(spark, docs + junk)}
     assert np.mean([rows[doc.doc_id].kept for doc in docs]) > 0.99
@@ -56,13 +58,17 @@ def test_both_sides_of_a_language_s_own_band_reject(spark):
 
 def test_unusual_rows(spark, unusual_docs):
     rows = judged(spark, unusual_docs)
-    assert bag(row[:7] for row in rows) == bag((d.doc_id, *brute_force(d.text)) for d in unusual_docs)
+    assert bag(row[:7] for row in rows) == bag(
+        (d.doc_id, *brute_force(d.text)) for d in unusual_docs
+    )
     assert all(row.kept is False or row.kept is True and not row.base_failed for row in rows)
 
 
 def test_the_report_on_typical_documents(spark, typical_data, typical_docs, typical_labels):
     rows = jobs.quality_verdicts(spark, typical_data).collect()
-    assert bag(row[:7] for row in rows) == bag((d.doc_id, *brute_force(d.text)) for d in typical_docs)
+    assert bag(row[:7] for row in rows) == bag(
+        (d.doc_id, *brute_force(d.text)) for d in typical_docs
+    )
     undecided = [row for row in rows if row.doc_id in typical_labels and not row.base_failed]
     for label in 0, 1:
         verdicts = [row.kept for row in undecided if typical_labels[row.doc_id]["quality"] == label]

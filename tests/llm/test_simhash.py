@@ -80,7 +80,9 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_unusual_rows(spark, unusual_docs):
     found = simhash_groups(frame(spark, unusual_docs)).collect()
-    assert bag((a, value % 2**64, b, c) for a, value, b, c in found) == bag(brute_force(unusual_docs))
+    assert bag(
+        (a, value % 2**64, b, c) for a, value, b, c in found
+    ) == bag(brute_force(unusual_docs))
 
 
 def test_one_unchanged_row_of_each_component_stays(spark, unusual_docs):

@@ -50,7 +50,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def surprise(points) -> float:
         spelled = "".join(chr(point) for point in points if point).split()
         symbols = [np.array([*map(ord, word + " ")]) + 1 for word in spelled]
-        return -sum(model.spelling.log_probabilities(ngram_keys(s, [0], ORDER)).sum() for s in symbols)
+        return -sum(
+            model.spelling.log_probabilities(ngram_keys(s, [0], ORDER)).sum() for s in symbols
+        )
 
     draw, lengths = np.random.default_rng(1), np.array([6, 1, 4])
     readings = np.array([draw.choice([0, *b" theron"], 3, replace=False) for _ in range(11)], "u4")
@@ -72,7 +74,9 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
 
 def test_only_toxic_rows_go_and_the_others_stay_unchanged(spark, model):
     insults = [Doc(None, "stupid loser"), Doc(3, "w0rthless 1diot")]
-    assert bag(drop_toxic(frame(spark, odd_docs() + insults), model)) == bag(frame(spark, odd_docs()))
+    assert bag(
+        drop_toxic(frame(spark, odd_docs() + insults), model)
+    ) == bag(frame(spark, odd_docs()))
 
 
 def test_unusual_rows_without_labels_are_all_harmless(spark, unusual_docs):
