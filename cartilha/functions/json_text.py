@@ -4,8 +4,8 @@ Left alone, ``from_json`` stops after the first value and ignores what follows i
 parsed inside an envelope, as the first of two array elements. The second is a seal that no sender
 can know; it is found in its place only if the text was exactly one JSON value.
 
-The parser also refuses sound JSON that is very deep or has a very long number or key. Such a text is
-checked against the grammar token by token, and flattened into one that the parser takes.
+The parser also refuses sound JSON that is very deep or has a very long number or key. Such a text
+is checked against the grammar token by token, and flattened into one that the parser takes.
 """
 
 from collections.abc import Iterable, Mapping
@@ -46,12 +46,13 @@ def _members(text: str) -> str:
     scalar, string = (literal(rf"\A(?:{pattern})\z") for pattern in (_SCALAR, _STRING))
     kind = f"CASE WHEN t RLIKE {string} THEN 's' WHEN t RLIKE {scalar} THEN 'v' ELSE upper(t) END"
     moves = ", ".join(literal(part) for move in _MOVES.items() for part in move)
-    stack = f"concat(try_element_at(map({moves}), left(at.stack, 1) || {kind}), substr(at.stack, 2))"
-    value = """CASE WHEN t IN ('[', '{') THEN '[]' WHEN t RLIKE '^[-0-9]' THEN '"' || t || '"' ELSE t END"""
+    stack = f"try_element_at(map({moves}), left(at.stack, 1) || {kind}) || substr(at.stack, 2)"
+    value = """if(t IN ('[', '{'), '[]', if(t RLIKE '^[-0-9]', '"' || t || '"', t))"""
+    nothing = "slice(array(struct('' AS key, '' AS value)), 1, 0)"
     member = f"array(struct(at.key AS key, {value} AS value))"
     return f"""aggregate(
         regexp_extract_all({text}, {token}, 0),
-        struct('$' AS stack, '' AS key, slice(array(struct('' AS key, '' AS value)), 1, 0) AS found),
+        struct('$' AS stack, '' AS key, {nothing} AS found),
         (at, t) -> struct(
             {stack} AS stack,
             if(at.stack IN ('o.', 'y.'), t, at.key) AS key,
@@ -60,7 +61,7 @@ def _members(text: str) -> str:
 
 
 def within_limits(text: str) -> str:
-    """The text, or if the parser refuses a long one, a plain one with the same verdict and fields."""
+    """The text or, if the parser refuses it, a plain one with the same verdict and fields."""
     kept = f"filter({_members(text)}, m -> octet_length(m.key) < {_SAFE_KEY})"
     inside = f"array_join(transform({kept}, m -> m.key || ':' || m.value), ',')"
     brackets = f"if({text} RLIKE {literal(_OPENS_OBJECT)}, '{{%s}}', '[%s]')"
@@ -103,8 +104,8 @@ def parse_tagged(text: str, parsed: Mapping[str, str]) -> str:
     """Look again at keys whose ``parsed`` text leaves a doubt; null if there is none.
 
     ``from_json`` gives an array, an object and a string that looks like one as the same text, and
-    it respells some numbers. So those rare payloads are parsed once more, with each string and number
-    turned into a tagged string. Pass the result to :func:`is_nested` and :func:`as_sent`.
+    it respells some numbers. So those rare payloads are parsed once more, with each string and
+    number turned into a tagged string. Pass the result to :func:`is_nested` and :func:`as_sent`.
     """
     doubt = " OR ".join(
         f"""left({value}, 1) IN ('[', '{{', '"') OR contains({value}, '.') OR {value} = '0'"""

@@ -44,7 +44,7 @@ def to_double(text: str, padded: bool = True, decimal_comma: bool = False) -> st
 
 
 def _usual_spelling(text: str) -> str:
-    """Any ISO-8601 date and time in the one form that Spark's cast reads; null if it has no such day."""
+    """Any ISO-8601 date and time as Spark's cast reads it; null if there is no such day."""
     groups = " ".join(f"${group}" for group in range(1, 12))
     parts = f"split(regexp_replace({text}, {literal(ISO_ANY)}, '{groups}'), ' ')"
     fourth = "make_date(int(p[0]), 1, 4)"
@@ -56,7 +56,8 @@ def _usual_spelling(text: str) -> str:
         f" WHEN year({by_count}) = int(p[0]) THEN string({by_count}) END"
     )
     time = "p[6], ':', rpad(p[7], 2, '0'), ':', rpad(p[8], 2, '0'), '.', rpad(p[9], 6, '0')"
-    return f"transform(array({parts}), p -> concat({day}, 'T', {time}, if(p[10] = '', 'Z', p[10])))[0]"
+    offset = "if(p[10] = '', 'Z', p[10])"
+    return f"transform(array({parts}), p -> concat({day}, 'T', {time}, {offset}))[0]"
 
 
 def to_timestamp(text: str) -> str:

@@ -1,7 +1,8 @@
 """K-means from many starts, in few passes over the data.
 
-K-means needs many starts to find a good split, and each start needs many passes. So the starts share
-their passes: they are all seeded, iterated and compared together, over all rows, on the cluster.
+K-means needs many starts to find a good split, and each start needs many passes. So the starts
+share their passes: they are all seeded, iterated and compared together, over all rows, on the
+cluster.
 """
 
 import sys
@@ -47,16 +48,24 @@ def _draw(matrix: DataFrame, starts: np.ndarray, turn: int) -> np.ndarray:
     def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             points, waits = np.hsplit(np.column_stack(batch.columns), [width])
-            pulls = [_squares(points, c).min(axis=1) if len(c) else np.ones(len(batch)) for c in starts]
+            pulls = [
+                _squares(points, c).min(axis=1) if len(c) else np.ones(len(batch)) for c in starts
+            ]
             with np.errstate(divide="ignore"):
                 times = waits.T / pulls
             winners = points[times.argmin(axis=1)].tolist()
-            yield pa.record_batch({"start": range(len(starts)), "time": times.min(axis=1), "point": winners})
+            yield pa.record_batch(
+                {"start": range(len(starts)), "time": times.min(axis=1), "point": winners}
+            )
 
-    waits = [f"{exponential(str(turn), str(n), *matrix.columns)} AS t{n}" for n in range(len(starts))]
+    waits = [
+        f"{exponential(str(turn), str(n), *matrix.columns)} AS t{n}" for n in range(len(starts))
+    ]
     timed = matrix.selectExpr("*", *waits)
     drawn = timed.mapInArrow(earliest, "start bigint, time double, point array<double>")
-    first = drawn.where("time < double('inf')").groupBy("start").agg(*named(row="min(struct(time, point))"))
+    first = drawn.where("time < double('inf')").groupBy("start").agg(
+        *named(row="min(struct(time, point))")
+    )
     return np.array([row.point for _, row in sorted(first.collect())])
 
 
@@ -79,14 +88,17 @@ def settle(matrix: DataFrame, starts: np.ndarray) -> np.ndarray:
         sums = matrix_sum(matrix, partial(_tally, starts, earlier))
         sizes, moved, costs = np.moveaxis(sums[..., -3:], -1, 0)
         best = costs.sum(axis=1).argmin()
-        if n_passes and sizes[best].all() and moved[best].sum() <= SETTLED_SHARE * sizes[best].sum():
+        is_still = n_passes and moved[best].sum() <= SETTLED_SHARE * sizes[best].sum()
+        if is_still and sizes[best].all():
             return starts[best]
         earlier, starts = starts, sums[..., :-3] / np.maximum(sizes, 1)[..., None]
         if not sizes.all():
             # An emptied cluster starts again from a row that lies far from the other centres.
             fullest = starts[np.arange(len(starts)), sizes.argmax(axis=1)]
             others = np.where(sizes[..., None] > 0, starts, fullest[:, None])
-            starts = np.where(sizes[..., None] > 0, starts, _draw(matrix, others, -1 - n_passes)[:, None])
+            starts = np.where(
+                sizes[..., None] > 0, starts, _draw(matrix, others, -1 - n_passes)[:, None]
+            )
     raise ArithmeticError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 

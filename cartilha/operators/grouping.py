@@ -69,8 +69,12 @@ def exact_means(
             f" round(aggregate({parts}, 0D, (mean, part) -> mean + {share}), {decimals}))"
         )
     counted = {name: f"count_if({condition})" for name, condition in counts.items()}
-    by_order = rows.select("*", *named(**orders)).groupBy(*keys, *orders).agg(*named(**sums, **counted))
-    return by_order.groupBy(*keys).agg(*named(**merged, **{name: f"sum({name})" for name in counts}))
+    by_order = rows.select("*", *named(**orders)).groupBy(*keys, *orders).agg(
+        *named(**sums, **counted)
+    )
+    return by_order.groupBy(*keys).agg(
+        *named(**merged, **{name: f"sum({name})" for name in counts})
+    )
 
 
 def roll_up(

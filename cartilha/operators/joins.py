@@ -2,8 +2,8 @@
 
 Spark broadcasts a side whose size is under the session's limit. Beyond it, adaptive execution
 splits oversized partitions, but only if both sides come straight from a shuffle, and never on the
-optional side of an outer join. A lookup keeps to the shape that it can split, and a join that may be
-hot on either side finds its hot keys and splits them itself.
+optional side of an outer join. A lookup keeps to the shape that it can split, and a join that may
+be hot on either side finds its hot keys and splits them itself.
 """
 
 from collections.abc import Sequence
@@ -56,11 +56,13 @@ def among(key: str, values: Sequence[object]) -> Column:
 
 
 def _salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Deal ``other`` out by position, which also parts exact copies, and send ``rows`` to each part."""
+    """Deal ``other`` out by position, which parts even copies, and send ``rows`` to each part."""
     n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), HOT_KEY_ROWS)
     dealt = other.selectExpr("*", f"int(monotonically_increasing_id() % {n_salts}) AS _salt")
     copies = rows.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
-    left, right = (side.repartition(n_salts, key, "_salt") for side in (copies, checkpointed(dealt)))
+    left, right = (
+        side.repartition(n_salts, key, "_salt") for side in (copies, checkpointed(dealt))
+    )
     return left.join(right, [key, "_salt"]).drop("_salt")
 
 
@@ -88,7 +90,9 @@ def left_join(rows: DataFrame, other: DataFrame, key: str, *tables: DataFrame) -
     few = among(key, [value for value, n_other in hot.items() if n_other <= HOT_KEY_ROWS])
     split = rows.where(few).join(F.broadcast(other.where(few)), key, "left")
     if max(hot.values()) > HOT_KEY_ROWS:
-        split = split.unionByName(_salted_join(*(s.where(is_hot & ~few) for s in (rows, other)), key))
+        split = split.unionByName(
+            _salted_join(*(s.where(is_hot & ~few) for s in (rows, other)), key)
+        )
     for table in tables:
         split = split.join(F.broadcast(table.where(is_hot)), key, "left")
     return joined.unionByName(split)

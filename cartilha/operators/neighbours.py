@@ -1,9 +1,10 @@
 """An exact nearest-neighbour self-join that never forms all pairs.
 
 Space is cut into cells that hold about as many points each, and Spark groups the points by cell.
-A first pass finds each point's nearest in its own cell, and so the reach within which any nearer ones
-must lie. A second pass sends the point to the other cells that its reach touches. A cell that turns
-out too large is split into parts, and one that too many points ask is copied to several tasks.
+A first pass finds each point's nearest in its own cell, and so the reach within which any nearer
+ones must lie. A second pass sends the point to the other cells that its reach touches. A cell that
+turns out too large is split into parts, and one that too many points ask is copied to several
+tasks.
 """
 
 import math
@@ -27,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_POINTS = 50_000
 BLOCK_POINTS = 400
 SAMPLE_PER_CELL = 32
-# Bounds the sample and the broadcast cuts. With more points than this provides for, cells are split.
+# Bounds the sample and the broadcast cuts. Beyond it, cells are split into parts.
 MAX_CELLS = 2**15
 # Rounding must never rule out a true neighbour, so comparisons of squared distances allow this.
 _SLACK = 1e-9
@@ -116,8 +117,10 @@ def _closest(askers: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int)
     return np.concatenate(pairs, axis=1)
 
 
-def _nearest(askers: pa.Table, sites: pa.Table, axes: list[str], k: int) -> tuple[pa.Table, np.ndarray]:
-    """Each asker's ``k`` nearest sites within its reach, and its squared reach after finding them."""
+def _nearest(
+    askers: pa.Table, sites: pa.Table, axes: list[str], k: int
+) -> tuple[pa.Table, np.ndarray]:
+    """Each asker's ``k`` nearest sites within its reach, and its squared reach afterwards."""
     ours, theirs, reach = _matrix(askers, axes), _matrix(sites, axes), askers["reach"].to_numpy()
     asker, found = _closest(ours, reach, theirs, k)
     # Without the last bits of noise, points that are equally far do tie.
@@ -161,16 +164,22 @@ def _search(sites: DataFrame, axes: list[str], k: int, cell_points: int) -> Data
         return pa.concat_tables([found, sent], promote_options="default")
 
     by_part, found = ["cell", "part"], "id bigint, neighbour bigint, distance double"
-    placed = checkpointed(sites.mapInArrow(place, f"{sites.schema.toNullable().toDDL()}, cell bigint"))
+    placed = checkpointed(
+        sites.mapInArrow(place, f"{sites.schema.toNullable().toDDL()}, cell bigint")
+    )
     parts = _shares(placed, "n_parts", 2 * cell_points)
     placed = lookup(placed, parts, ["cell"]).selectExpr("*", "pmod(xxhash64(id), n_parts) AS part")
     sent = ", ".join(f"{name} double" for name in [*axes, "reach"])
-    home = checkpointed(placed.groupBy(*by_part).applyInArrow(search_home, f"{found}, {sent}, cell bigint"))
+    home = checkpointed(
+        placed.groupBy(*by_part).applyInArrow(search_home, f"{found}, {sent}, cell bigint")
+    )
 
     asking = home.where("cell IS NOT NULL").drop("neighbour", "distance")
     turns = _shares(asking, "n_turns", 2 * cell_points)
     askers = lookup(asking, turns.join(parts, "cell"), ["cell"], "inner").selectExpr(
-        *asking.columns, "explode(sequence(0, n_parts - 1)) AS part", "pmod(hash(id), n_turns) AS turn"
+        *asking.columns,
+        "explode(sequence(0, n_parts - 1)) AS part",
+        "pmod(hash(id), n_turns) AS turn",
     )
     asked = lookup(placed, turns, ["cell"], "inner").selectExpr(
         "id", *axes, *by_part, "explode(sequence(0, n_turns - 1)) AS turn"

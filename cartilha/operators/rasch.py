@@ -35,7 +35,9 @@ def _damped_newton(start: np.ndarray, step_at: Callable[[np.ndarray], np.ndarray
     raise ArithmeticError(f"the fit did not settle in {MAX_STEPS} steps")
 
 
-def _newton_sums(groups: pa.RecordBatch, items: np.ndarray, difficulty: np.ndarray) -> pa.RecordBatch:
+def _newton_sums(
+    groups: pa.RecordBatch, items: np.ndarray, difficulty: np.ndarray
+) -> pa.RecordBatch:
     """Some groups' part of the Newton system, as cells of a matrix with a row per item.
 
     Its last column has the right answers expected at the groups' best abilities. The others have
@@ -58,7 +60,9 @@ def _newton_sums(groups: pa.RecordBatch, items: np.ndarray, difficulty: np.ndarr
     variances = np.zeros((len(score), len(met)))
     np.add.at(variances, (group, place), p * (1 - p))
     followed = variances.T * (size / (variances.sum(axis=1) + 1)) @ variances
-    sums = np.column_stack([np.diag(size @ variances) - followed, np.bincount(place, size[group] * p)])
+    sums = np.column_stack(
+        [np.diag(size @ variances) - followed, np.bincount(place, size[group] * p)]
+    )
     row, column = np.nonzero(sums)
     cells = met[row], np.append(met, len(items))[column], sums[row, column]
     return pa.record_batch(list(cells), names=["row", "column", "value"])

@@ -108,8 +108,10 @@ def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missing, extra and moved columns before a load by position puts values in the wrong one."""
+    """Find missing, extra and moved columns before a load by position mixes them up."""
     tables = [table for table in BRONZE if not table.startswith(SPREADSHEET_PREFIX)]
-    expected = {name: bronze_table(spark, data_dir, name, declared=False).columns for name in tables}
+    expected = {
+        name: bronze_table(spark, data_dir, name, declared=False).columns for name in tables
+    }
     delivery = Delivery(open_landing(spark, data_dir), [SOURCES[table] for table in tables])
     return header_changes(delivery, expected)

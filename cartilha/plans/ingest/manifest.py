@@ -119,7 +119,7 @@ def load_by_header(delivery: Delivery, source: CsvSource, warehouse: Warehouse)
     if missing := [name for name in source.required_names if name not in everywhere]:
         raise LoadError(f"a file lacks the columns {', '.join(missing)}")
     names = [column.name for column in columns]
-    # Spark folds the case of all letters, so two names that differ in that of an accented one clash.
+    # Spark ignores the case of accented letters too, so names that differ only there would clash.
     folded = [name.lower() for name in names]
     labels = [f"{name}_{n}" if name.lower() in folded[:n] else name for n, name in enumerate(names)]
     cells = [f"cells[{n}] AS {identifier(label)}" for n, label in enumerate(labels)]

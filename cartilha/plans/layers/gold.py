@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.metrics import difference, percentage, ratio, reached
 from cartilha.functions.parsing import to_integer
-from cartilha.functions.sql import named
 from cartilha.operators.grouping import exact_means, first_per_group, stack
 from cartilha.operators.joins import coalesce_merge, left_join
 from cartilha.plans.layers import census

@@ -37,7 +37,9 @@ def start_tables(pupils: DataFrame, warehouse: Warehouse) -> None:
     """Store cleaned pupils and their indicator in the form that batches are merged into."""
     inputs, silver = versions(warehouse, ancestors(PUPILS)), _silver(warehouse)
     if not silver.is_bucketed() or freshness(warehouse, PUPILS) != CURRENT:
-        silver.replace(pupils.selectExpr("*", "false AS came_late"), None, inputs | {"start": uuid4().hex})
+        silver.replace(
+            pupils.selectExpr("*", "false AS came_late"), None, inputs | {"start": uuid4().hex}
+        )
     # Both tables note the same start, unless a stop came between the two writes.
     inputs, summed = warehouse.version(*PUPILS.split(".")).inputs, warehouse.version(*INDICATOR)
     if summed is None or summed.inputs != inputs:
@@ -53,7 +55,9 @@ def merge_batch(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     batch = kept(clean_pupils(records))
     rivals = kept(silver.find(silver.touched_by(batch)).join(batch, _KEY, "left_semi"))
-    winners = clean_pupils(stack([batch, rivals])).selectExpr("*", f"struct({', '.join(RECORD)}) AS now")
+    winners = clean_pupils(stack([batch, rivals])).selectExpr(
+        "*", f"struct({', '.join(RECORD)}) AS now"
+    )
     before = rivals.selectExpr(*_KEY, "came_late", f"struct({', '.join(RECORD)}) AS before")
     changes = winners.join(before, _KEY, "left").where("NOT now <=> before")
     changes = kept(changes.selectExpr("now.*", "scored", "coalesce(came_late, true) AS came_late"))
@@ -75,7 +79,7 @@ def merge_batch(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 def pupil_batch_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Take the delivery's pupil files into Silver and the indicator; ``n_new`` counts added pupils."""
+    """Take the delivery's pupil files into Silver and the indicator, counting the new pupils."""
     warehouse, source = warehouse or Warehouse.scratch(spark), SOURCES["aeeb_ts_aluno"]
     landing = open_landing(spark, data_dir)
     require_readable(landing, source)

@@ -190,7 +190,7 @@ def store_report(tables: Tables, warehouse: Warehouse) -> Report:
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The audited tables exactly as stored. A gate must not pass on tables that it had to derive."""
+    """The audited tables exactly as stored. A gate must not pass on tables that it derived."""
     states = {name: freshness(warehouse, name) for name in AUDITED}
     if faults := [f"{name} is {state}" for name, state in states.items() if state != CURRENT]:
         raise NotCurrent(", ".join(faults))
@@ -202,7 +202,7 @@ def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The Silver and Gold tables as stored in the data folder, with absent and stale ones derived."""
+    """The data folder's Silver and Gold tables, with absent and stale ones derived."""
     tables = _silver_tables(spark, data_dir)
     stored = Warehouse(spark, data_dir)
     for name in (_MUNICIPAL, _COMPARISON, _STATES):

@@ -41,7 +41,9 @@ def check_trends(history: DataFrame) -> DataFrame:
     )
 
 
-def audit_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def audit_trend(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Audit before and after taking in the delivery, to see which checks it improves or harms.
 
     A warehouse that has been audited before keeps its history, and the two runs are added to it.

@@ -12,7 +12,9 @@ from cartilha.sources.tables import typed_bronze_table
 
 # The accented capitals of Portuguese, their plain letters, and the characters that names may omit.
 _ACCENTED, _PLAIN, _OPTIONAL = "ÁÀÂÃÉÊÍÓÔÕÚÜÇ", "AAAAEEIOOOUUC", " -'"
-_NAME_KEY = f"nullif(translate(upper(no_municipio), {literal(_ACCENTED + _OPTIONAL)}, '{_PLAIN}'), '')"
+_NAME_KEY = (
+    f"nullif(translate(upper(no_municipio), {literal(_ACCENTED + _OPTIONAL)}, '{_PLAIN}'), '')"
+)
 
 
 def propose_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,7 +31,9 @@ def propose_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
     candidates = known.groupBy("co_uf", *named(name_key=_NAME_KEY)).agg(
         *named(n="count(DISTINCT co_municipio)", code="min(co_municipio)")
     )
-    lacking = places.where("co_municipio IS NULL").groupBy("tabela", "co_uf", "no_municipio").count()
+    lacking = places.where("co_municipio IS NULL").groupBy(
+        "tabela", "co_uf", "no_municipio"
+    ).count()
     keyed = lacking.select("*", *named(name_key=_NAME_KEY))
     return lookup(keyed, candidates, ["co_uf", "name_key"]).selectExpr(
         "tabela",
@@ -43,8 +47,10 @@ def propose_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def municipality_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose codes for the results, targets and schools that miss the indicators for lack of one."""
-    silver = {name: silver_table(spark, data_dir, name) for name in ("metas_municipios", "censo_escola")}
+    """Propose codes for the results, targets and schools that lack one and so never reach Gold."""
+    silver = {
+        name: silver_table(spark, data_dir, name) for name in ("metas_municipios", "censo_escola")
+    }
     # Silver has already dropped the results without a code, so those come from Bronze.
     results = typed_bronze_table(spark, data_dir, "aeeb_ts_municipio")
     return propose_codes({"aeeb_ts_municipio": results, **silver})

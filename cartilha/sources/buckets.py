@@ -44,7 +44,7 @@ class BucketedTable:
         return rows if buckets is None else rows.where(f"{bucket} IN ({listed})")
 
     def find(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """The stored rows of some buckets, without reading the others; None if there is no table."""
+        """The rows of some buckets, without reading the others; None if there is no table."""
         rows = self._warehouse.find(*self._table)
         return rows and self.within(rows, buckets).drop(self._stored_column() or self._column)
 
@@ -54,7 +54,7 @@ class BucketedTable:
         buckets: list[int] | None,
         inputs: Mapping[str, str | None] | None = None,
     ) -> None:
-        """Replace the buckets by the rows. An update can change and add keys, but not remove any."""
+        """Replace the buckets by the rows. They may change and add keys, but not remove any."""
         if buckets == []:
             return
         dealt = rows.selectExpr("*", f"{self._bucket} AS {self._column}")

@@ -19,7 +19,9 @@ def _create(spark: SparkSession, name: str, schema: StructType, clause: str, loc
     columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clause} LOCATION {literal(location)}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet {clause} LOCATION {literal(location)}"
+    )
 
 
 def point(spark: SparkSession, name: str, schema: StructType, location: str) -> None:

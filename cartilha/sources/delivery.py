@@ -115,13 +115,15 @@ class Delivery:
         )
 
     def named_cells(self, source: CsvSource, names: Sequence[str]) -> DataFrame:
-        """The source's records with ``cells``: the first field under each name in their own file."""
+        """The records with ``cells``: the first field under each name in their own file."""
         places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in names)
         index = self.header_names().selectExpr("file_path", f"array({places}) AS places")
         index_bytes = self._index_bytes * (1 + len(names) // 24)
         records = join_index(self.records(source), index, ["file_path"], index_bytes)
         split = with_once(records, "fields", source.dialect.fields("text"))
-        return with_once(split, "cells", "transform(places, place -> nullif(get(fields, place), ''))")
+        return with_once(
+            split, "cells", "transform(places, place -> nullif(get(fields, place), ''))"
+        )
 
     def column_names(self) -> DataFrame:
         """The header fields of each source's first file, numbered from 1."""
@@ -207,8 +209,8 @@ def parse_records(records: DataFrame, dialect: Dialect, layout: Layout, *extra:
     cast = f"try_cast({dialect.text_struct('line', layout)} AS STRUCT<{struct}>)"
     # A line with a control character is read a second time with those masked, for its integers.
     masked = f"regexp_replace(text, {_CONTROL}, '?')"
-    readings = f"transform(if(text RLIKE {_CONTROL}, array(text, {masked}), array(text)), line -> {cast})"
-    read = with_once(records, "readings", readings).selectExpr(
+    lines = f"if(text RLIKE {_CONTROL}, array(text, {masked}), array(text))"
+    read = with_once(records, "readings", f"transform({lines}, line -> {cast})").selectExpr(
         "*", "readings[0] AS fields", "element_at(readings, -1) AS strict"
     )
     forms = {"double": to_double("fields.{0}"), "bigint": "strict.{0}"}

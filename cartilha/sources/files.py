@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
+import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
@@ -12,6 +13,11 @@ from cartilha.functions.sql import named
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
+def as_glob(path: str) -> str:
+    """The Hadoop glob that matches just this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, handled through Hadoop so that local, HDFS and object paths all work."""
 
@@ -55,7 +61,8 @@ class Location:
 
     def glob(self, pattern: str) -> dict[str, int]:
         """The paths below this folder that match a Hadoop glob, with their sizes."""
-        found, prefix = self._fs.globStatus((self / pattern)._path) or [], f"{self.uri()}/"
+        wanted = Location(self.spark, f"{as_glob(self.path)}/{pattern}")._path
+        found, prefix = self._fs.globStatus(wanted) or [], f"{self.uri()}/"
         return {entry.getPath().toString().removeprefix(prefix): entry.getLen() for entry in found}
 
     def make_folder(self) -> None:

@@ -19,7 +19,7 @@ from cartilha.operators.grouping import top_per_group
 from cartilha.operators.joins import lookup
 from cartilha.operators.planning import broadcast_limit, first_of_each_task
 from cartilha.sources import layouts
-from cartilha.sources.files import Location, block_reader
+from cartilha.sources.files import Location, as_glob, block_reader
 from cartilha.sources.scratch import checkpointed
 from cartilha.sources.tables import report_table
 
@@ -129,7 +129,7 @@ class Folder:
         self.spark = spark
         self.location = Location(spark, path)
         paths = [self.location.path] if only is None else only
-        self._globs = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+        self._globs = list(map(as_glob, paths))
 
     def lines(self, *patterns: str, numbered: bool = False) -> DataFrame:
         """The files' lines. Their numbers rise from 1, with gaps between a large file's blocks.
@@ -146,7 +146,7 @@ class Folder:
         return lines.selectExpr("file_path", "before + place AS line_no", "line_bytes")
 
     def unreadable(self, *patterns: str) -> dict[str, int]:
-        """The matching files that Spark passes over for a leading ``_`` or ``.``, with their size."""
+        """The sizes of the matching files that Spark skips for a leading ``_`` or ``.``."""
         wanted = re.compile("|".join(map(_regex, patterns)), re.DOTALL)
         return {path: size for path, size in self._hidden.items() if wanted.fullmatch(path)}
 
@@ -159,8 +159,10 @@ class Folder:
         return self._openings([pattern], n).where("record_no > 0")
 
     def listing(self, pattern: str) -> DataFrame:
-        """Each file's ``size_bytes``, and its filled lines after the first, unless it is unreadable."""
-        counts = self.lines(pattern).where(f"line_no > 1 AND {_FILLED}").groupBy("file_path").count()
+        """Each file's ``size_bytes`` and, if it can be read, its filled lines after the first."""
+        counts = self.lines(pattern).where(
+            f"line_no > 1 AND {_FILLED}"
+        ).groupBy("file_path").count()
         files = self.spark.read.load(self._globs, "binaryFile", recursiveFileLookup=True)
         files = files.select(*named(file_path=self.relative_path(), size_bytes="length"))
         hidden = list(self.unreadable(pattern).items())
@@ -182,7 +184,7 @@ class Folder:
         return self.location.glob("{[_.]*,*/[_.]*,[_.]*/*}")
 
     def _scan(self, patterns: Sequence[str], block_bytes: str) -> DataFrame:
-        """Lines with their ``place`` in their block. A task reads one block, so it can count them."""
+        """Lines with their ``place`` in their block, which is all that their task reads."""
         for path in self.unreadable(*patterns):
             log.warning("cannot read %s until its name no longer starts with _ or .", path)
         reader = block_reader(self.spark, block_bytes)
@@ -202,7 +204,9 @@ class Folder:
         """Each file's first line and next ``n`` filled ones, by a task that then stops reading."""
         wanted = self._scan(patterns, _WHOLE_FILE).where(f"place = 1 OR {_FILLED}")
         opening = first_of_each_task(wanted, n + 1).where("block_start = 0")
-        return opening.selectExpr("file_path", "n_bytes", "line_bytes", f"int({_TURN}) AS record_no")
+        return opening.selectExpr(
+            "file_path", "n_bytes", "line_bytes", f"int({_TURN}) AS record_no"
+        )
 
 
 Landing = Archive | Folder

@@ -170,7 +170,9 @@ class Warehouse:
         n_rows = own.fill(rows, verify, partition_by)
         filled = own.glob("/".join("*=*" for _ in partition_by)) if partition_by else {}
         parts = (earlier.parts if earlier else {}) | dict.fromkeys(filled, own.name)
-        version = Version(own.name, n_rows, rows.schema.jsonValue(), dict(inputs or {}), partition_by, parts)
+        version = Version(
+            own.name, n_rows, rows.schema.jsonValue(), dict(inputs or {}), partition_by, parts
+        )
         (own / "_publishing").write_bytes(json.dumps(asdict(version)).encode())
         (own / "_publishing").rename(own / _PUBLISHED)
         self._register(layer, table, rows.schema, version)
@@ -220,8 +222,9 @@ class Warehouse:
         return (self.root / f"{layer}/{table}/{_APPEND_ONLY}/{name}").exists()
 
     def fresh_batches(self, layer: str, table: str, version: Version | None) -> list[Location]:
-        """The appended batches that a version lacks. Its inputs name each writer's last one in it."""
-        folder, last = self.root / f"{layer}/{table}/{_APPEND_ONLY}", version.inputs if version else {}
+        """The appended batches that a version lacks. Its inputs name each writer's last batch."""
+        folder = self.root / f"{layer}/{table}/{_APPEND_ONLY}"
+        last = version.inputs if version else {}
         batches = filter(None, map(_BATCH.fullmatch, folder.names()))
         return [folder / batch[0] for batch in batches if batch[0] > last.get(batch[1], "")]
 
@@ -235,7 +238,9 @@ class Warehouse:
             parts = "/".join([name, *("*=*" for _ in version.partition_by)])
             unused += folder.glob(parts) if name in version.parts.values() else [name]
         unused += folder.glob(f"{_APPEND_ONLY}/[a-z]*")
-        used = {f"{_APPEND_ONLY}/{batch.name}" for batch in self.fresh_batches(layer, table, version)}
+        used = {
+            f"{_APPEND_ONLY}/{batch.name}" for batch in self.fresh_batches(layer, table, version)
+        }
         return [f"{folder.path}/{name}" for name in sorted({*unused} - used - {*version.folders()})]
 
     def progress_folder(self, layer: str, table: str) -> str:
@@ -260,7 +265,9 @@ class Warehouse:
             if not (location and (self.root / f"{layer}/{table}").holds(location)):
                 raise ValueError(f"{name} is not one of this warehouse's tables; rename or drop it")
 
-    def _register(self, layer: str, table: str, schema: StructType, version: Version | None) -> None:
+    def _register(
+        self, layer: str, table: str, schema: StructType, version: Version | None
+    ) -> None:
         self.create_layer(layer)
         name, folder = self.name(layer, table), self.root / f"{layer}/{table}"
         if version is None:

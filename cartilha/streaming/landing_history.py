@@ -25,10 +25,11 @@ def append_landed_files(
 ) -> DataFrame:
     """Append the source's files that no earlier run loaded, and give the whole history.
 
-    The stream only lists whole files; each is then parsed and stored in one pass. A record keeps its
-    file's name and its time of loading. Where files land under generated names, ``sent_names`` has
-    the ``sent_name`` of each ``file_path``. A bad record is left out and does not hold up the rest
-    of its file. A file that Spark cannot read for its name is an error, once the others are in.
+    The stream only lists whole files; each is then parsed and stored in one pass. A record keeps
+    its file's name and its time of loading. Where files land under generated names, ``sent_names``
+    has the ``sent_name`` of each ``file_path``. A bad record is left out and does not hold up the
+    rest of its file. A file that Spark cannot read for its name is an error, once the others are
+    in.
     """
     spark = warehouse.spark
     table, landing = ("bronze", f"{source.name}_historico"), Folder(spark, landing_dir)
@@ -41,7 +42,7 @@ def append_landed_files(
         return parse_records(records, source.dialect, source.layout, *lineage)
 
     def load(files: DataFrame, batch_no: int) -> None:
-        # A batch's paths are already on the driver, in the stream's own log.
+        # These are no more paths than the stream itself holds for the batch.
         if paths := [unquote(file.uri) for file in files.collect()]:
             records = Delivery(Folder(spark, landing_dir, paths), [source]).records()
             warehouse.append_batch(*table, typed(records.where("reason IS NULL")), batch_no)
@@ -49,7 +50,9 @@ def append_landed_files(
     warehouse.append_only(*table, typed(spark.sql("SELECT '' AS file_path, '' AS text")).schema)
     if (folder := landing.location / source.name).exists():
         listed = file_stream(spark, max_files).load(folder.path, "binaryFile", _LISTING)
-        files = listed.selectExpr("_metadata.file_path AS uri", f"{landing.relative_path()} AS file_path")
+        files = listed.selectExpr(
+            "_metadata.file_path AS uri", f"{landing.relative_path()} AS file_path"
+        )
         sinks.for_each_batch(files.where(path_matches(source.files)), warehouse, *table, load)
     require_readable(landing, source)
     return warehouse.read(*table)

@@ -210,7 +210,9 @@ def stream_indicator_refresh(
     is_stored = freshness(source, _BATCH_INDICATORS) == CURRENT
     built_from = versions(source, {_BATCH_INDICATORS}) if is_stored else None
     warehouse = warehouse or Warehouse.scratch(spark)
-    return keep_current_indicators(messages, municipal_table(spark, data_dir), warehouse, built_from)
+    return keep_current_indicators(
+        messages, municipal_table(spark, data_dir), warehouse, built_from
+    )
 
 
 def stream_enrich(

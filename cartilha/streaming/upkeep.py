@@ -34,7 +34,9 @@ def repaired(quarantine: DataFrame) -> DataFrame:
         "concat_ws('+', if(latin1, 'latin1', NULL), nvl2(reason, 'decimal_comma', NULL)) AS repair",
     )
     mended = parse(decoded, decimal_comma=True).where("reason IS NULL")
-    return mended.selectExpr("*", "current_timestamp() AS ingest_ts").select(*EVENT_COLUMNS, "repair")
+    return mended.selectExpr(
+        "*", "current_timestamp() AS ingest_ts"
+    ).select(*EVENT_COLUMNS, "repair")
 
 
 def replay(warehouse: Warehouse) -> int:
@@ -45,7 +47,9 @@ def replay(warehouse: Warehouse) -> int:
     """
     candidates = warehouse.read(*QUARANTINE)
     warehouse.append_only(*REPAIRS, repaired(candidates).schema)
-    new = checkpointed(repaired(lookup(candidates, warehouse.read(*REPAIRS), ["message_id"], "left_anti")))
+    new = checkpointed(
+        repaired(lookup(candidates, warehouse.read(*REPAIRS), ["message_id"], "left_anti"))
+    )
     n_new = new.count()
     if n_new:
         warehouse.append_batch(*REPAIRS, new, len(warehouse.fresh_batches(*REPAIRS, None)))
@@ -77,7 +81,9 @@ def compact_events(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> None:
         rows = rows.unionByName(earlier.selectExpr("*", *located))
     share = "count * file_size / sum(count) OVER (PARTITION BY file) AS n_bytes"
     sizes = rows.groupBy("file", "file_size", "event_day").count().selectExpr("event_day", share)
-    n_files = sizes.groupBy("event_day").agg(*named(n_files=f"greatest(floor(sum(n_bytes) / {file_bytes}), 1)"))
+    n_files = sizes.groupBy("event_day").agg(
+        *named(n_files=f"greatest(floor(sum(n_bytes) / {file_bytes}), 1)")
+    )
     dealt = lookup(rows, checkpointed(n_files), ["event_day"], nulls_match=True).selectExpr(
         *EVENT_COLUMNS, "event_day", "pmod(xxhash64(message_id, file), n_files) AS part"
     )
@@ -97,7 +103,7 @@ def compacted_events(warehouse: Warehouse) -> DataFrame:
 
 
 def day_inventory(warehouse: Warehouse) -> DataFrame:
-    """Per compacted day, its rows, messages, payload bytes and times, and the files that hold it."""
+    """Per compacted day, its rows, messages, payload bytes and times, and its files."""
     events = compacted_events(warehouse)
     contents = events.groupBy("event_day").agg(
         *named(
@@ -109,7 +115,9 @@ def day_inventory(warehouse: Warehouse) -> DataFrame:
         )
     )
     files = events.select("event_day", "_metadata.file_path", "_metadata.file_size").distinct()
-    storage = files.groupBy("event_day").agg(*named(n_files="count(*)", stored_bytes="sum(file_size)"))
+    storage = files.groupBy("event_day").agg(
+        *named(n_files="count(*)", stored_bytes="sum(file_size)")
+    )
     return lookup(contents, storage, ["event_day"], nulls_match=True)
 
 

@@ -29,7 +29,9 @@ def on_gold(spark, tmp_path, on_raw):
     """Run a job on a stored municipal table that has just the columns of ``schema``."""
 
     def run(job, schema, rows, **tables):
-        Warehouse(spark, tmp_path).replace("gold", "indicador_municipio", frame(spark, schema, rows))
+        Warehouse(spark, tmp_path).replace(
+            "gold", "indicador_municipio", frame(spark, schema, rows)
+        )
         return on_raw(job, **tables)
 
     return run
@@ -70,12 +72,28 @@ FAILING = {"vl_proficiencia_lp": 600.0, "in_alfabetizado": 0}
 QUESTIONS = [
     {"co_item": item, "nu_ano_avaliacao": 2025, "co_bloco": 1, "nu_posicao": item}
     | {"tx_gabarito": key, "ds_habilidade": skill}
-    for item, key, skill in [(1, "A", "ler"), (1, "A", "ler"), (2, "D", None), (3, None, "ler"), (4, "B", "ler")]
+    for item, key, skill in [
+        (1, "A", "ler"),
+        (1, "A", "ler"),
+        (2, "D", None),
+        (3, None, "ler"),
+        (4, "B", "ler"),
+    ]
 ]
 ANSWERS = pupils(
     *(
-        {"co_uf": state, "co_bloco_1": 1, "tx_resposta_bloco_1": answers, "vl_proficiencia_lp": score}
-        for state, answers, score in [(1, "ABC", 600.0), (1, "AB", 600.0), (1, "B*", 800.0), (None, ".", 800.0)]
+        {
+            "co_uf": state,
+            "co_bloco_1": 1,
+            "tx_resposta_bloco_1": answers,
+            "vl_proficiencia_lp": score,
+        }
+        for state, answers, score in [
+            (1, "ABC", 600.0),
+            (1, "AB", 600.0),
+            (1, "B*", 800.0),
+            (None, ".", 800.0),
+        ]
     )
 )
 
@@ -174,7 +192,12 @@ def test_place_names_conflict_by_accents_but_not_by_case(on_raw):
         "hierarchy_conflicts",
         aeeb_ts_municipio=[result(1, 3, no_municipio=" são joão"), result(2, 3, no_municipio="Sé")],
         metas_municipios=[target(1, name="SÃO JOÃO"), target(2, name="Se")],
-        censo_escola=[school(1, 3, co_uf=10), school(2, 3, co_uf=9), school(3, 3), school(4, co_uf=1)],
+        censo_escola=[
+            school(1, 3, co_uf=10),
+            school(2, 3, co_uf=9),
+            school(3, 3),
+            school(4, co_uf=1),
+        ],
     )
     assert_same_rows(found, [(2, 1, 2, "1", "SE|SÉ"), (3, 2, 0, "9,10", "")])
 
@@ -184,7 +207,12 @@ def test_impossible_percentages_do_not_widen_a_state_s_range(on_raw):
     found = on_raw(
         "state_result_consistency",
         aeeb_ts_estado=[
-            {"nu_ano_avaliacao": 2025, "co_uf": 1, "id_tipo_rede": network, "pc_aluno_alfabetizado": value}
+            {
+                "nu_ano_avaliacao": 2025,
+                "co_uf": 1,
+                "id_tipo_rede": network,
+                "pc_aluno_alfabetizado": value,
+            }
             for network, value in states
         ],
         aeeb_ts_municipio=[
@@ -201,11 +229,22 @@ def test_impossible_percentages_do_not_widen_a_state_s_range(on_raw):
 
 
 def test_a_code_is_proposed_only_where_one_place_has_the_name(on_raw):
-    known = [(1, 1, "São João d'Oeste"), (2, 1, "Sé"), (3, 1, "SE"), (4, 2, "Vila"), (5, None, "Vila"), (6, 1, "-")]
+    known = [
+        (1, 1, "São João d'Oeste"),
+        (2, 1, "Sé"),
+        (3, 1, "SE"),
+        (4, 2, "Vila"),
+        (5, None, "Vila"),
+        (6, 1, "-"),
+    ]
     found = on_raw(
         "municipality_code_recovery",
-        censo_escola=[school(1, code, co_uf=state, no_municipio=name) for code, state, name in known * 2],
-        metas_municipios=[target("?", name=name) for name in ("sao-joao doeste", "sé", "sé", "Vila", " ", None)],
+        censo_escola=[
+            school(1, code, co_uf=state, no_municipio=name) for code, state, name in known * 2
+        ],
+        metas_municipios=[
+            target("?", name=name) for name in ("sao-joao doeste", "sé", "sé", "Vila", " ", None)
+        ],
         aeeb_ts_municipio=[result(None, 3, no_municipio="Vila")],
     )
     expected = [
@@ -226,7 +265,9 @@ def test_shapes_list_empty_tables_and_count_blank_rows(on_raw):
 
 def test_only_nulls_and_empty_texts_are_missing(on_raw):
     rows = [QUESTIONS[0] | {"tx_gabarito": text} for text in (None, "", " ", "-", "NaN")]
-    assert tuples(on_raw("profile_nulls", aeeb_ts_item=rows)) == [("aeeb_ts_item", "tx_gabarito", 2, 5)]
+    assert tuples(
+        on_raw("profile_nulls", aeeb_ts_item=rows)
+    ) == [("aeeb_ts_item", "tx_gabarito", 2, 5)]
 
 
 def test_the_density_of_two_values(on_raw):
@@ -248,13 +289,18 @@ def test_states_go_by_median_then_name_with_the_empty_last(on_raw):
 def test_top_movers_stop_at_ten_and_break_ties_by_code(on_gold):
     rows = [(1, code, 2.0) for code in range(12)] * 2 + [(1, 50, 3.0), (1, 0, -1.0), (1, 60, -4.0)]
     rows += [(2, 1, 0.0), (None, 1, 9.0), (2, None, 9.0), (2, 2, None)]
-    found = on_gold("top_movers_by_state", "co_uf long, co_municipio long, evolucao_2023_2025 double", rows)
+    found = on_gold(
+        "top_movers_by_state", "co_uf long, co_municipio long, evolucao_2023_2025 double", rows
+    )
     gains = [(1, "up", 1, 50, 3.0), *((1, "up", code + 2, code, 2.0) for code in range(9))]
     assert_same_rows(found, [*gains, (1, "down", 1, 60, -4.0), (1, "down", 2, 0, -1.0)])
 
 
 def test_a_tie_reaches_the_target_and_a_hair_below_misses_it(on_gold):
-    rows = [(None, 60.0, 60.0, 69.999, 70.0)] * 3 + [(None, None, 1.0, 2.0, 1.0), (1, 1.0, 2.0, 3.0, None)]
+    rows = [(None, 60.0, 60.0, 69.999, 70.0)] * 3 + [
+        (None, None, 1.0, 2.0, 1.0),
+        (1, 1.0, 2.0, 3.0, None),
+    ]
     schema = f"co_uf long, {doubles('pc_alfabetizado_2024', 'meta_2024', SHEET, 'meta_2025')}"
     expected = [
         (None, "reached", "missed", 3, 75.0),
@@ -265,14 +311,19 @@ def test_a_tie_reaches_the_target_and_a_hair_below_misses_it(on_gold):
 
 
 def test_a_series_has_all_eight_years_and_bridges_none(on_raw):
-    rows = [target(5, [None, "69,999", "71,004"], ["70", "71,004", "80"]), target(6, label="ESTADUAL")]
+    rows = [
+        target(5, [None, "69,999", "71,004"], ["70", "71,004", "80"]),
+        target(6, label="ESTADUAL"),
+    ]
     expected = [
         (2024, 69.999, 70.0, 0.0, False, None),
         (2025, 71.004, 71.004, 0.0, True, 1.01),
         (2026, None, 80.0, None, None, None),
         *((year, *[None] * 5) for year in (2023, 2027, 2028, 2029, 2030)),
     ]
-    assert_same_rows(on_raw("yearly_series", metas_municipios=rows), [(1, 5, *row) for row in expected])
+    assert_same_rows(
+        on_raw("yearly_series", metas_municipios=rows), [(1, 5, *row) for row in expected]
+    )
 
 
 def test_the_outlook_fits_a_line_and_stays_within_0_to_100(on_raw):
@@ -294,7 +345,12 @@ def test_a_path_breaks_where_it_falls_or_has_an_inner_hole(on_raw):
 
 
 def test_facility_bands_begin_at_their_lower_limit(on_gold):
-    rows = [(None, 1.0, True, 1), (0.2499, None, None, None), (0.25, 10.0, False, 2), (0.4999, 20.0, True, 3)]
+    rows = [
+        (None, 1.0, True, 1),
+        (0.2499, None, None, None),
+        (0.25, 10.0, False, 2),
+        (0.4999, 20.0, True, 3),
+    ]
     rows += [(0.5, 5.0, None, 4), (0.75, 6.0, True, 5)]
     schema = f"{doubles(*FACILITIES, ASSESSED)}, atingiu_meta_2025 boolean, total_mat_fund_ai long"
     found = on_gold("infrastructure_vs_result", schema, [(*row[:1] * 4, *row) for row in rows])
@@ -306,10 +362,19 @@ def test_facility_bands_begin_at_their_lower_limit(on_gold):
 def test_correlations_use_each_pair_s_own_complete_rows(on_gold):
     factors = [*FACILITIES, "alunos_por_docente_ai", "total_mat_fund_ai", "pc_participacao"]
     outcomes = {ASSESSED: (3, 0.5), "gap_meta_2025": (4, None), "evolucao_2023_2025": (1, None)}
-    rows = [(1.0, 1.0, 7.0, None), (2.0, 3.0, 7.0, None), (3.0, 2.0, 7.0, 1.0), (4.0, None, 7.0, None)]
+    rows = [
+        (1.0, 1.0, 7.0, None),
+        (2.0, 3.0, 7.0, None),
+        (3.0, 2.0, 7.0, 1.0),
+        (4.0, None, 7.0, None),
+    ]
     rows.append((None, 9.0, 8.0, 2.0))
-    found = on_gold("context_correlations", doubles(*factors, *outcomes), [(*row[:1] * 7, *row) for row in rows])
-    assert_same_rows(found, [(name, factor, *outcomes[name]) for name in outcomes for factor in factors])
+    found = on_gold(
+        "context_correlations", doubles(*factors, *outcomes), [(*row[:1] * 7, *row) for row in rows]
+    )
+    assert_same_rows(
+        found, [(name, factor, *outcomes[name]) for name in outcomes for factor in factors]
+    )
 
 
 def test_territories_roll_up_under_their_smallest_region_code(on_gold):
@@ -329,14 +394,32 @@ def test_territories_roll_up_under_their_smallest_region_code(on_gold):
 
 
 def test_level_shares_are_weighted_over_complete_rows_and_not_rescaled(on_gold):
-    rows = [(None, 3, *[4.0] * 9), (None, 1, *[8.0] * 9), (None, 5, *[50.0] * 8, None), (1, 0, *[9.0] * 9)]
-    found = on_gold("level_distribution", f"co_uf long, total_mat_1_2_ano long, {doubles(*LEVEL_SHARES)}", rows)
+    rows = [
+        (None, 3, *[4.0] * 9),
+        (None, 1, *[8.0] * 9),
+        (None, 5, *[50.0] * 8, None),
+        (1, 0, *[9.0] * 9),
+    ]
+    found = on_gold(
+        "level_distribution", f"co_uf long, total_mat_1_2_ano long, {doubles(*LEVEL_SHARES)}", rows
+    )
     assert_same_rows(found, [(None, level, 2, 5.0, 5.0 * (level + 1)) for level in range(9)])
 
 
 def test_the_leading_network_goes_by_the_rounded_difference(on_raw):
-    rows = [result(1, 2, 50.0), result(1, 3, 40.0), result(1, 3, 70.0), result(1, 5, 52.0), result(2, 4, 1.0)]
-    rows += [result(1, 2, 50.0, None), result(1, 3, 50.0000004, None), result(3, 3, 1.0), result(3, 2)]
+    rows = [
+        result(1, 2, 50.0),
+        result(1, 3, 40.0),
+        result(1, 3, 70.0),
+        result(1, 5, 52.0),
+        result(2, 4, 1.0),
+    ]
+    rows += [
+        result(1, 2, 50.0, None),
+        result(1, 3, 50.0000004, None),
+        result(3, 3, 1.0),
+        result(3, 2),
+    ]
     rows += [result(4, 2, 50.0000005), result(4, 3, 50.0)]
     expected = [
         (1, 2025, 50.0, 55.0, 52.0, 5.0, "municipal"),
@@ -349,20 +432,40 @@ def test_the_leading_network_goes_by_the_rounded_difference(on_raw):
 
 def test_participation_counts_each_municipal_school_once(on_raw):
     changes = [{}, {}, {}, {"in_presenca_lp": 0}, {"tp_dependencia": 2}, {"nu_ano_avaliacao": 2024}]
-    enrolments = [(1, 1, 2024, 3, 1), (1, 1, 2024, 3, 2), (2, 1, 2023, 3, 9), (3, 1, 2024, 2, 9), (4, 2, 2024, 3, 5)]
+    enrolments = [
+        (1, 1, 2024, 3, 1),
+        (1, 1, 2024, 3, 2),
+        (2, 1, 2023, 3, 9),
+        (3, 1, 2024, 2, 9),
+        (4, 2, 2024, 3, 5),
+    ]
     found = on_raw(
         "assessment_participation",
-        aeeb_ts_aluno=pupils(*({"co_municipio": 1} | change for change in changes), {"co_municipio": 3}),
-        censo_escola=[school(*keys, tp_dependencia=owner, qt_mat_fund_ai_2=n) for *keys, owner, n in enrolments],
+        aeeb_ts_aluno=pupils(
+            *({"co_municipio": 1} | change for change in changes), {"co_municipio": 3}
+        ),
+        censo_escola=[
+            school(*keys, tp_dependencia=owner, qt_mat_fund_ai_2=n)
+            for *keys, owner, n in enrolments
+        ],
+    )
+    assert_same_rows(
+        found, [(1, 4, 3, 2, 75.0, 150.0), (2, 0, 0, 5, None, 0.0), (3, 1, 1, 0, 100.0, None)]
     )
-    assert_same_rows(found, [(1, 4, 3, 2, 75.0, 150.0), (2, 0, 0, 5, None, 0.0), (3, 1, 1, 0, 100.0, None)])
 
 
 def test_published_and_recomputed_results_meet_by_key_whatever_their_values(on_raw):
     found = on_raw(
         "pupil_vs_published",
-        aeeb_ts_aluno=pupils({"co_municipio": 1, "vl_peso_aluno_lp": 3.0}, {"co_municipio": 1} | FAILING),
-        aeeb_ts_municipio=[result(1, 3, 70.0), result(1, 3, 72.0), result(2, 3), result(1, None, 5.0)],
+        aeeb_ts_aluno=pupils(
+            {"co_municipio": 1, "vl_peso_aluno_lp": 3.0}, {"co_municipio": 1} | FAILING
+        ),
+        aeeb_ts_municipio=[
+            result(1, 3, 70.0),
+            result(1, 3, 72.0),
+            result(2, 3),
+            result(1, None, 5.0),
+        ],
     )
     expected = [
         (2025, 1, 3, "both", 2, 71.0, 75.0, 4.0),
@@ -378,7 +481,12 @@ SCHOOL_PUPILS = pupils(
     {"co_entidade": 2, "vl_peso_aluno_lp": 0.0},
     FAILING,
 )
-SCHOOL_RECORDS = [school(1, 4, 2023), school(1, None), school(1, 6, in_internet=0), school(1, 5, in_internet=1)]
+SCHOOL_RECORDS = [
+    school(1, 4, 2023),
+    school(1, None),
+    school(1, 6, in_internet=0),
+    school(1, 5, in_internet=1),
+]
 
 
 def test_a_school_gets_its_latest_record_and_then_the_smallest(on_raw):
@@ -386,22 +494,32 @@ def test_a_school_gets_its_latest_record_and_then_the_smallest(on_raw):
         (2025, 1, 2, 2, 75.0, 750.0, True, 5, None, None, 1, None, None, None),
         (2025, 2, 1, 0, None, None, False, *[None] * 7),
     ]
-    assert_same_rows(on_raw("school_indicator", aeeb_ts_aluno=SCHOOL_PUPILS, censo_escola=SCHOOL_RECORDS), expected)
+    assert_same_rows(
+        on_raw("school_indicator", aeeb_ts_aluno=SCHOOL_PUPILS, censo_escola=SCHOOL_RECORDS),
+        expected,
+    )
 
 
 def test_every_context_factor_covers_each_scored_pupil_once(on_raw):
-    found = on_raw("inequality_by_school_context", aeeb_ts_aluno=SCHOOL_PUPILS, censo_escola=SCHOOL_RECORDS)
+    found = on_raw(
+        "inequality_by_school_context", aeeb_ts_aluno=SCHOOL_PUPILS, censo_escola=SCHOOL_RECORDS
+    )
     expected = [
         (None, "in_internet", 1, 2, 75.0, 750.0, 15.0),
         (None, "in_internet", None, 1, 0.0, 600.0, -60.0),
-        *((None, factor, None, 3, 60.0, 720.0, 0.0) for factor in ("in_biblioteca", "tp_localizacao")),
+        *(
+            (None, factor, None, 3, 60.0, 720.0, 0.0)
+            for factor in ("in_biblioteca", "tp_localizacao")
+        ),
     ]
     assert_same_rows(found, expected)
 
 
 def test_questions_are_marked_only_where_an_answer_reaches(on_raw):
     expected = [(1, 4, 2, 1, 0.5, -1.0), (2, 3, 0, 0, 0.0, None), (4, 0, 0, 0, None, None)]
-    assert_same_rows(on_raw("item_statistics", aeeb_ts_aluno=ANSWERS, aeeb_ts_item=QUESTIONS), expected)
+    assert_same_rows(
+        on_raw("item_statistics", aeeb_ts_aluno=ANSWERS, aeeb_ts_item=QUESTIONS), expected
+    )
 
 
 def test_a_key_that_nobody_chose_has_its_row_and_flags_the_question(on_raw):
@@ -413,19 +531,36 @@ def test_a_key_that_nobody_chose_has_its_row_and_flags_the_question(on_raw):
         (2, "B", False, 2, 600.0, 2 / 3, True, True),
         (2, "*", False, 1, 800.0, 1 / 3, True, True),
     ]
-    assert_same_rows(on_raw("item_distractors", aeeb_ts_aluno=ANSWERS, aeeb_ts_item=QUESTIONS), expected)
+    assert_same_rows(
+        on_raw("item_distractors", aeeb_ts_aluno=ANSWERS, aeeb_ts_item=QUESTIONS), expected
+    )
 
 
 def test_a_state_s_skill_gap_is_to_all_answers_of_the_country(on_raw):
     expected = [(1, "ler", 3, 2, 2 / 3, 1 / 6), (None, "ler", 1, 0, 0.0, -0.5)]
-    assert_same_rows(on_raw("skill_mastery", aeeb_ts_aluno=ANSWERS, aeeb_ts_item=QUESTIONS), expected)
+    assert_same_rows(
+        on_raw("skill_mastery", aeeb_ts_aluno=ANSWERS, aeeb_ts_item=QUESTIONS), expected
+    )
 
 
 def test_priority_ties_share_their_ranks_and_go_by_code(spark):
-    rows = [(9, -5.0, -1.0, 0.2), (4, -5.0, -1.0, 0.200004), (2, 3.0, -1.0, 0.9), (1, 3.0, 2.0, 0.9), (3, None, 0.0, 0.0)]
+    rows = [
+        (9, -5.0, -1.0, 0.2),
+        (4, -5.0, -1.0, 0.200004),
+        (2, 3.0, -1.0, 0.9),
+        (1, 3.0, 2.0, 0.9),
+        (3, None, 0.0, 0.0),
+    ]
     schema = f"co_municipio long, {doubles('gap_meta_2025', 'evolucao_2023_2025', *FACILITIES)}"
-    found = prioritise(frame(spark, schema, [(*row, *row[-1:] * 4) for row in rows])).orderBy("priority_place")
-    expected = [(4, 0.2, 1, 1, 1, 1), (9, 0.2, 1, 1, 1, 2), (2, 0.9, 3, 1, 3, 3), (1, 0.9, 3, 4, 3, 4)]
+    found = prioritise(
+        frame(spark, schema, [(*row, *row[-1:] * 4) for row in rows])
+    ).orderBy("priority_place")
+    expected = [
+        (4, 0.2, 1, 1, 1, 1),
+        (9, 0.2, 1, 1, 1, 2),
+        (2, 0.9, 3, 1, 3, 3),
+        (1, 0.9, 3, 4, 3, 4),
+    ]
     assert tuples(found.drop("priority_score")) == expected
     first, second, third, last = (row.priority_score for row in found.collect())
     assert 1 == first == second > third > last >= 0
@@ -438,11 +573,16 @@ def test_delays_interpolate_and_can_be_negative(on_raw):
     queue = messages(sent("a", 0), sent("a", 100), {"fonte": "a"}, sent(None, -2.5), {"fonte": []})
     found = on_raw("event_delays", queue_messages=queue)
     expected = [("a", 0.0, 50.0, 95.0, 99.0, 100.0), (None, *[-2.5] * 5)]
-    assert_same_rows(tuples(found, "fonte", "min_s", "median_s", "p95_s", "p99_s", "max_s"), expected)
+    assert_same_rows(
+        tuples(found, "fonte", "min_s", "median_s", "p95_s", "p99_s", "max_s"), expected
+    )
 
 
 def test_an_id_conflicts_only_if_its_events_differ_in_a_known_field(on_raw):
-    retried = [{"event_id": "retried", "meta_2025": 1}, {"event_id": "retried", "meta_2025": "1.0", "x": 1}]
+    retried = [
+        {"event_id": "retried", "meta_2025": 1},
+        {"event_id": "retried", "meta_2025": "1.0", "x": 1},
+    ]
     reused = [{"event_id": "reused", "meta_2025": 1}] * 2 + [{"event_id": "reused"}]
     queue = messages(*retried, *reused, {"meta_2025": 1}, {"meta_2025": 2})
     assert tuples(on_raw("event_id_conflicts", queue_messages=queue)) == [("reused", 3, 2)]

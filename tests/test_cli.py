@@ -26,7 +26,9 @@ def test_from_landing_files_to_events_and_analysis(spark, typical_data, tmp_path
     assert main(["publish", "--queue", queue, "--sample", "15", *warehouse]) == 0
     assert main(["consume", "--queue", queue, "--max-bytes", "1000", *warehouse]) == 0
     assert "n_appended: 30" in capsys.readouterr().out
-    assert [main([name, *warehouse]) for name in ("replay", "compact", "superseded", "trend")] == [0] * 4
+    assert [
+        main([name, *warehouse]) for name in ("replay", "compact", "superseded", "trend")
+    ] == [0] * 4
     assert "eventos_streaming/appended/batch-00000000" in capsys.readouterr().out
     assert spark.table("bruto.eventos_streaming").count() == 30
 

@@ -150,7 +150,9 @@ def test_no_size_of_key_number_or_nesting_decides_a_verdict(spark):
         f'{{"x": {deep}]}}': "bad_json",
         f'{{"x": {deep}}} 1': "bad_json",
     }
-    assert parsed(spark, [text.encode() for text in faults], "reason") == [(r,) for r in faults.values()]
+    assert parsed(
+        spark, [text.encode() for text in faults], "reason"
+    ) == [(r,) for r in faults.values()]
     keys = frame(spark, "x string", [(text,) for text in expected]).selectExpr(object_keys("x"))
     assert [row[0] for row in keys.collect()][:3] == [
         ["x", "co_municipio", "fonte"],

@@ -52,7 +52,9 @@ def test_to_timestamp_applies_the_offset_and_assumes_utc(spark):
         "2026-W10-1T10:30": utc(2026, 3, 2, 10, 30),
         "2026061T1030": utc(2026, 3, 2, 10, 30),
     }
-    expected |= dict.fromkeys(["2026-366T10:00", "2025-W53-1T10:00", "20260230T10", "20260302T2500"])
+    expected |= dict.fromkeys(
+        ["2026-366T10:00", "2025-W53-1T10:00", "20260230T10", "20260302T2500"]
+    )
     expected |= dict.fromkeys(["2026-03-02", "2026", "2026-02-30T10:00:00Z", "now", "", None])
     assert applied(spark, parsing.to_timestamp("x"), expected) == expected
 
@@ -104,4 +106,6 @@ def test_literals_and_identifiers_survive_sql(spark, value):
 def test_exact_mean_of_huge_values_does_not_depend_on_their_order(spark):
     values = list(enumerate(permutations([1e30, 3.0, -1e30, 2e9])))
     rows = frame(spark, "k int, x double", [(key, x) for key, order in values for x in order])
-    assert {mean for _, mean in tuples(exact_means(rows, ["k"], {"mean": "x"}, 2))} == {500000000.75}
+    assert {
+        mean for _, mean in tuples(exact_means(rows, ["k"], {"mean": "x"}, 2))
+    } == {500000000.75}

@@ -217,7 +217,9 @@ def test_drift_tells_an_emptying_delivery_from_none(spark, tmp_path):
 def test_control_characters_unfit_a_number_and_stay_in_a_text(spark, lines_of):
     layout = {"a": "bigint", "b": "bigint", "c": "bigint", "text": "string"}
     landing = lines_of({"t/a.csv": b"A,B,C,D\n12\x00,\x1a7,\t5 ,x\x00y"})
-    loaded = manifest.load_declared(landing, CsvSource("t", Dialect(), layout), Warehouse.scratch(spark))
+    loaded = manifest.load_declared(
+        landing, CsvSource("t", Dialect(), layout), Warehouse.scratch(spark)
+    )
     assert tuples(loaded) == [(None, None, 5, "x\x00y")]
 
 
@@ -238,12 +240,16 @@ def bytes_moved(spark) -> tuple[int, int]:
     return counters.getLong("bytesRead"), counters.getLong("bytesWritten")
 
 
-@pytest.mark.parametrize("job, readings", [(inventory.preview, 0.25), (manifest.manifest_load, 2.25)])
+@pytest.mark.parametrize(
+    "job, readings", [(inventory.preview, 0.25), (manifest.manifest_load, 2.25)]
+)
 def test_a_folder_is_never_copied_and_read_at_most_twice(spark, tmp_path, job, readings):
     draw = random.Random(1)
     records = (b"1;;;;;;ab%s\n" % draw.randbytes(20).hex().encode() for _ in range(1_000_000))
     content = b"A;B;C;D;E;F;UNUSED\n" + b"".join(records)
-    write_files(tmp_path / "landing", {"aeeb_ts_item/a.csv": content, "aeeb_ts_item/a.bak": content})
+    write_files(
+        tmp_path / "landing", {"aeeb_ts_item/a.csv": content, "aeeb_ts_item/a.bak": content}
+    )
     Folder(spark, str(tmp_path))
     before = bytes_moved(spark)
     assert job(spark, str(tmp_path)).collect()

@@ -4,7 +4,7 @@ import pytest
 
 from cartilha.operators import rasch
 from cartilha.plans.pupils.items import item_calibration
-from tests.support import assert_same_rows, frame, stated, tuples
+from tests.support import assert_same_rows, frame, stated
 
 
 def fit_every_examinee(answers: pd.DataFrame) -> list[tuple]:

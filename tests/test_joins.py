@@ -28,7 +28,9 @@ def test_left_join_multiplies_repeats_and_keeps_the_unmatched(spark, either_plan
 
 def test_hot_keys_of_either_side_join_like_ordinary_ones(spark, as_on_a_cluster):
     def repeated(name, counts):
-        return frame(spark, f"k int, {name} int", [(k, n) for k in counts for n in range(counts[k])])
+        return frame(
+            spark, f"k int, {name} int", [(k, n) for k in counts for n in range(counts[k])]
+        )
 
     rows = repeated("a", {None: 1200, 1: 1200, 2: 2, 3: 2, 4: 1200, 6: 1})
     other = repeated("b", {None: 1200, 1: 2, 2: 1200, 3: 2, 5: 1200})

@@ -1,4 +1,4 @@
-"""Stored tables as deliveries come in: staleness, audit history, loads by header and late pupils."""
+"""Stored tables over time: staleness, audit history, loads by header and late pupils."""
 
 import random
 
@@ -50,7 +50,10 @@ def pupil(number, municipality, score):
 
 
 def census_file(names, *records):
-    lines = [names, *([record.get(name.strip().lower(), "9") for name in names] for record in records)]
+    lines = [
+        names,
+        *([record.get(name.strip().lower(), "9") for name in names] for record in records),
+    ]
     return "\n".join(map(";".join, lines)).encode("latin-1")
 
 
@@ -60,7 +63,9 @@ def test_no_job_answers_from_a_table_that_is_older_than_its_inputs(spark, tmp_pa
         aeeb_ts_aluno=[pupil(1, 1, 700.0), pupil(2, 1, 700.0)],
         aeeb_ts_municipio=[{"co_municipio": 1, "id_tipo_rede": 3}],
         metas_municipios=[sheet_row("2025", "1", "AV", "1", "Vila", "MUNICIPAL", "50")],
-        landing_lines=as_lines({"metas_municipios/a.csv": b",,,,,,\n2025,1,AV,1,Vila,MUNICIPAL,60"}),
+        landing_lines=as_lines(
+            {"metas_municipios/a.csv": b",,,,,,\n2025,1,AV,1,Vila,MUNICIPAL,60"}
+        ),
     )
     warehouse = Warehouse(spark, data)
     assert len(rebuild_stale(warehouse, data)) == 9
@@ -70,13 +75,19 @@ def test_no_job_answers_from_a_table_that_is_older_than_its_inputs(spark, tmp_pa
     assert set(rebuild_stale(warehouse, data)) == {name for name in INPUTS if "gold." in name}
 
     pupils = "\n".join(f"{number};2025;;;1;;;1" for number in range(8)).encode()
-    refresh(Folder(spark, write_files(tmp_path / "new", {"aeeb_ts_aluno/a.csv": pupils})), warehouse, data)
+    refresh(
+        Folder(spark, write_files(tmp_path / "new", {"aeeb_ts_aluno/a.csv": pupils})),
+        warehouse,
+        data,
+    )
     assert freshness(warehouse, "silver.aeeb_aluno") == "current"
     assert pupil_indicator(spark, data).first().n_pupils == 7
 
 
 def test_only_what_a_delivery_makes_stale_is_rebuilt(spark, typical_data, tmp_path):
-    rows = history.stale_table_rebuild(spark, typical_data, Warehouse(spark, tmp_path / "w")).collect()
+    rows = history.stale_table_rebuild(
+        spark, typical_data, Warehouse(spark, tmp_path / "w")
+    ).collect()
     first, second, third = (
         {f"{row.camada}_{row.tabela}": row for row in rows if row.run_no == n} for n in (1, 2, 3)
     )
@@ -88,8 +99,15 @@ def test_only_what_a_delivery_makes_stale_is_rebuilt(spark, typical_data, tmp_pa
         state = "stale" if name in stale else "current"
         n_rows = second[name].n_after if "aluno" in name else len(stated(after, name))
         assert second[name][3:] == (state, row.n_after, n_rows, None)
-        assert third[name][3:] == ("current", n_rows, n_rows, stated(after, "audit_summary")["n_fail"][0].as_py())
-        assert len(list((tmp_path / "w" / row.camada / row.tabela).iterdir())) == 1 + (name in stale)
+        assert third[name][3:] == (
+            "current",
+            n_rows,
+            n_rows,
+            stated(after, "audit_summary")["n_fail"][0].as_py(),
+        )
+        assert len(
+            list((tmp_path / "w" / row.camada / row.tabela).iterdir())
+        ) == 1 + (name in stale)
 
 
 def test_two_audits_are_kept_and_none_is_recorded_twice(spark, typical_data, tmp_path):
@@ -111,7 +129,9 @@ def test_status_decides_a_trend_and_then_the_direction_of_the_value(spark):
     }
     rows = [(n, "gold", "t", name, *run, 0) for name in runs for n, run in enumerate(runs[name], 1)]
     schema = "run_no int, camada string, tabela string, nome string, status string, valor double"
-    trends = history.check_trends(frame(spark, f"{schema}, gerado_em int", rows)).orderBy("nome", "run_no")
+    trends = history.check_trends(
+        frame(spark, f"{schema}, gerado_em int", rows)
+    ).orderBy("nome", "run_no")
     assert tuples(trends, "delta", "trend") == [
         *[(None, "first"), (0, "better"), (0.1, "better"), (None, "worse")],
         *[(None, "first"), (1, "worse"), (-2, "better"), (-1, "better")],
@@ -121,15 +141,26 @@ def test_status_decides_a_trend_and_then_the_direction_of_the_value(spark):
 
 def test_a_census_in_the_usual_order_loads_by_header_as_by_position(spark, typical_data, tmp_path):
     after = bronze_after_loading(as_files(typical_data), typical_data, tmp_path)
-    assert_same_table(census_load_by_header(spark, typical_data), stated(after, "silver_censo_escola"))
+    assert_same_table(
+        census_load_by_header(spark, typical_data), stated(after, "silver_censo_escola")
+    )
 
 
 def test_shuffled_wide_census_files_load_by_their_own_headers(spark, empty_data, tmp_path, caplog):
     wide = [f" {name.upper()}" for name in CENSUS_NAMES] + [f"Outra, nº {n}" for n in range(387)]
-    school = {"co_entidade": "1", "no_entidade": '" Escola; ""São"" Jó"', "in_inf": "1.0", "co_uf": ""}
+    school = {
+        "co_entidade": "1",
+        "no_entidade": '" Escola; ""São"" Jó"',
+        "in_inf": "1.0",
+        "co_uf": "",
+    }
     files = {
-        "censo_escola/a.csv": census_file(random.Random(1).sample(wide, 426), school, {"co_entidade": ""}),
-        "censo_escola/b.csv": census_file([*CENSUS_NAMES, "CO_UF"], {"co_entidade": "N/D"})[:-1] + b"5",
+        "censo_escola/a.csv": census_file(
+            random.Random(1).sample(wide, 426), school, {"co_entidade": ""}
+        ),
+        "censo_escola/b.csv": census_file(
+            [*CENSUS_NAMES, "CO_UF"], {"co_entidade": "N/D"}
+        )[:-1] + b"5",
     }
     warehouse = Warehouse(spark, tmp_path / "w")
     refresh(Folder(spark, write_files(tmp_path / "landing", files)), warehouse, empty_data, True)
@@ -157,7 +188,9 @@ def test_a_merged_batch_gives_the_indicator_of_all_records(spark, any_data, tmp_
 
 
 def test_batches_merge_alike_in_parts_again_and_after_a_stop(spark, tmp_path, monkeypatch):
-    data = write_tables(tmp_path, aeeb_ts_aluno=[pupil(1, 10, 700.0), pupil(2, 20, 800.0), pupil(3, 30, 600.0)])
+    data = write_tables(
+        tmp_path, aeeb_ts_aluno=[pupil(1, 10, 700.0), pupil(2, 20, 800.0), pupil(3, 30, 600.0)]
+    )
     warehouse, layout = Warehouse(spark, data), BRONZE["aeeb_ts_aluno"]
 
     def merge(*records):
@@ -175,4 +208,7 @@ def test_batches_merge_alike_in_parts_again_and_after_a_stop(spark, tmp_path, mo
     for _ in range(2):
         assert_same_rows(merge(worse, moved, new, new), expected)
     assert len(warehouse.version("silver", "aeeb_aluno").parts.items() - before.items()) == 1
-    assert_same_rows(pupil_table(spark, data).select("id_aluno", "co_municipio"), [(1, 20), (2, 20), (3, 30), (4, 20)])
+    assert_same_rows(
+        pupil_table(spark, data).select("id_aluno", "co_municipio"),
+        [(1, 20), (2, 20), (3, 30), (4, 20)],
+    )

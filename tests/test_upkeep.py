@@ -30,7 +30,9 @@ def receive(spark, tmp_path):
     """Consume pairs of a message id and a payload, and give the warehouse."""
 
     def run(deliveries):
-        rows = [{"message_id": key, "publish_ts": START, "payload": body} for key, body in deliveries]
+        rows = [
+            {"message_id": key, "publish_ts": START, "payload": body} for key, body in deliveries
+        ]
         queue = tmp_path / "queue_messages.parquet"
         write_table(queue / f"{len(list(queue.glob('*')))}.parquet", "queue_messages", rows)
         consume(Queue.of(spark, str(tmp_path)).stream(), Warehouse(spark, tmp_path))
@@ -57,7 +59,8 @@ def test_repairs_land_once_per_message_and_are_named(spark, tmp_path, receive):
                 ("both", "é", -0.5, "latin1+decimal_comma"),
             ],
         )
-    assert table.where("message_id = 'both'").first().payload_json == PAYLOADS["both"].decode("latin-1")
+    landed = table.where("message_id = 'both'").first()
+    assert landed.payload_json == PAYLOADS["both"].decode("latin-1")
     assert len(warehouse.read(*EVENTS).columns) == 13 and warehouse.read(*QUARANTINE).count() == 14
 
 
@@ -90,7 +93,9 @@ def test_compaction_keeps_every_row_and_leaves_quiet_days_alone(spark, receive):
     assert_same_rows(spark.table("bronze.eventos_streaming"), rows)
     upkeep.compact_events(warehouse)
     assert_same_rows(spark.table("bronze.eventos_streaming"), rows)
-    assert dict(before.items() & warehouse.version(*EVENTS).parts.items()).keys() == {"event_day=2026-03-02"}
+    assert dict(
+        before.items() & warehouse.version(*EVENTS).parts.items()
+    ).keys() == {"event_day=2026-03-02"}
     assert_same_rows(
         upkeep.day_inventory(warehouse).select("event_day", "n_rows", "n_messages", "n_files"),
         [(date(2026, 3, 1), 3, 3, 1), (date(2026, 3, 2), 2, 1, 1), (None, 2, 1, 1)],

@@ -126,7 +126,9 @@ def test_some_partitions_can_be_replaced_and_the_others_stay_where_they_are(spar
     expected = [(2024, "a/b", 1), (2025, "007", 20), (None, "c", 3), (2026, "d", 4)]
     assert_same_rows(warehouse.read("gold", "t"), expected)
     assert_same_rows(spark.table("gold.t").select("year", "name", "n"), expected)
-    assert "PartitionFilters: [isnotnull(year" in final_plan(spark.table("gold.t").where("year = 2026"))
+    assert "PartitionFilters: [isnotnull(year" in final_plan(
+        spark.table("gold.t").where("year = 2026")
+    )
     (superseded,) = warehouse.superseded("gold", "t")
     assert superseded.partition("/gold/")[2] in outdated
     assert write([]).read("gold", "t").isEmpty() and spark.table("gold.t").isEmpty()
