@@ -1,9 +1,10 @@
 """Quality rules: simple counts, and perplexity bands per language.
 
-Each language gets a word n-gram model of the whole corpus. Its commonest words stand for themselves
-and every other word for its shape and length, so the model knows how prose is built and not what it
-is about. Lists, shouting and text without the language's common words are far easier to predict
-than prose, and garbled text is far harder, so a document is rejected on either side of its band.
+Each language gets a class-based word n-gram model of the whole corpus. Its commonest words are
+classes of their own, and every other word belongs to the class of its shape and length. That gives
+two perplexities: of the words, which is high for gibberish and for another language, and of their
+classes alone, which is low for lists, shouting and repetition. Each has a band per language, and a
+document is rejected on either side of either band.
 """
 
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.sql import named
 from cartilha.llm.arrays import GOLDEN, SortedHashes, mix, part_sums, shifted, short_hashes
-from cartilha.llm.frames import stored
+from cartilha.llm.frames import least_count_within, stored
 from cartilha.llm.kneser_ney import (
     MAX_MODELS,
     MAX_NGRAMS,
@@ -28,6 +29,7 @@ from cartilha.llm.kneser_ney import (
 )
 from cartilha.llm.tasks import Columns, count_keys, fetched, map_texts
 from cartilha.llm.texts import LINE_FEED, Texts, Words, byte_classes, is_space
+from cartilha.sources.layouts import ddl
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -35,9 +37,10 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 ORDER = 3
 COMMON_WORDS = 100
+MAX_WORDS = 2**20
 FENCE = 3.0
-# A band is never narrower than this many standard errors of a document's own mean.
-_STANDARD_ERRORS = 4.0
+# A band also allows for this many standard errors of a document's own mean.
+_STANDARD_ERRORS = 3.0
 
 _IS_SYMBOL = byte_classes({SYMBOLS: 1}, other=0)
 # The kinds of characters that make up a word's shape, one bit each. Lower-case letters have none.
@@ -54,7 +57,11 @@ _SHAPE_BITS = byte_classes(
 )
 _LENGTH_CLASSES = 4
 _END, _FIRST_SHAPE = 1, 2
-_FIRST_WORD = _FIRST_SHAPE + 32 * _LENGTH_CLASSES
+_N_SHAPES = 32 * _LENGTH_CLASSES
+_FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
+# A word's key is its hash, with its shape and then its model in place of the lowest bits.
+_KINDS = _N_SHAPES * MAX_MODELS
+_MEASURES = ("word", "class")
 
 
 def _occurs_again(keys: np.ndarray) -> np.ndarray:
@@ -91,7 +98,10 @@ def text_statistics(texts: Texts, words: Words) -> Columns:
 
 def _word_keys(texts: Texts, words: Words, models: np.ndarray) -> np.ndarray:
     hashes = mix(short_hashes(texts.data, words.starts, words.ends)).view(np.int64)
-    return hashes & -MAX_MODELS | np.repeat(models, np.diff(words.offsets))
+    marks = np.bitwise_or.reduceat(_SHAPE_BITS.take(texts.data), words.starts)
+    length = np.minimum((words.ends - words.starts) // 5, _LENGTH_CLASSES - 1)
+    shape = _LENGTH_CLASSES * marks + length
+    return hashes & -_KINDS | shape * MAX_MODELS | np.repeat(models, np.diff(words.offsets))
 
 
 def _models(batch: pa.RecordBatch, languages: pa.Array) -> np.ndarray:
@@ -108,44 +118,69 @@ class Alphabet(NamedTuple):
     common: SortedHashes
     order: int
 
-    def ngrams(self, batch: pa.RecordBatch, texts: Texts, words: Words) -> np.ndarray:
-        """One n-gram for each word and for the end of each text."""
+    def read(self, batch: pa.RecordBatch, texts: Texts, words: Words) -> tuple[np.ndarray, ...]:
+        """The key of each word, and an n-gram for each word and for the end of each text."""
         models = _models(batch, self.languages)
-        known = self.common[_word_keys(texts, words, models).view(np.uint64)]
-        shape = np.bitwise_or.reduceat(_SHAPE_BITS.take(texts.data), words.starts)
-        length = np.minimum((words.ends - words.starts) // 5, _LENGTH_CLASSES - 1)
-        symbols = np.where(known > 0, known, _FIRST_SHAPE + _LENGTH_CLASSES * shape + length)
+        keys = _word_keys(texts, words, models)
+        known = self.common[keys.view(np.uint64)]
+        symbols = np.where(known > 0, known, _FIRST_SHAPE + (keys & _KINDS - 1) // MAX_MODELS)
         firsts = words.offsets[:-1] + np.arange(len(batch))
-        keys = ngram_keys(np.insert(symbols, words.offsets[1:], _END), firsts, self.order)
-        return keys | np.repeat(models << MODEL_SHIFT, np.diff(words.offsets) + 1)
+        ngrams = ngram_keys(np.insert(symbols, words.offsets[1:], _END), firsts, self.order)
+        return keys, ngrams | np.repeat(models << MODEL_SHIFT, np.diff(words.offsets) + 1)
 
 
 class ProseModel(NamedTuple):
+    """The n-grams of classes, and the log counts that give a word's share of its class."""
+
     alphabet: Alphabet
     ngrams: KneserNey
+    word_counts: SortedHashes
+    class_counts: np.ndarray
 
     def measure(self, batch: pa.RecordBatch) -> Columns:
+        """The counts, and the mean and deviation of the surprise at each word and each class."""
         texts = Texts.of(batch["text"])
         words = texts.words()
-        surprise = -self.ngrams.log_probabilities(self.alphabet.ngrams(batch, texts, words))
+        keys, ngrams = self.alphabet.read(batch, texts, words)
+        of_class = -self.ngrams.log_probabilities(ngrams)
+        within = self.class_counts[keys & _KINDS - 1] - self.word_counts[keys.view(np.uint64)]
+        of_word = of_class + np.insert(within, words.offsets[1:], 0)
         offsets = words.offsets + np.arange(len(batch) + 1)
-        mean, square = (part_sums(x, offsets) / np.diff(offsets) for x in (surprise, surprise**2))
-        return text_statistics(texts, words) | {
-            "model": _models(batch, self.alphabet.languages),
-            "surprise": mean,
-            "deviation": np.sqrt(np.maximum(square - mean**2, 0)),
-        }
+        columns = text_statistics(texts, words) | {"model": _models(batch, self.alphabet.languages)}
+        for name, nats in zip(_MEASURES, (of_word, of_class), strict=True):
+            mean, square = (part_sums(x, offsets) / np.diff(offsets) for x in (nats, nats**2))
+            deviation = np.sqrt(np.maximum(square - mean**2, 0))
+            columns |= {f"{name}_mean": mean, f"{name}_deviation": deviation}
+        return columns
+
+
+def _log_counts(
+    counts: DataFrame, common: np.ndarray, n_common: np.ndarray, max_words: int
+) -> tuple[SortedHashes, np.ndarray]:
+    """The log counts of the frequent words and of all classes. Any other word counts as one."""
+    kinds, totals = fetched(counts.groupBy(F.expr(f"key & {_KINDS - 1}")).sum("n"))
+    shared = np.bincount(kinds, totals, _KINDS) - np.bincount(common & _KINDS - 1, n_common, _KINDS)
+    keys, n = fetched(counts.where(f"n >= {max(2, least_count_within(counts, max_words))}"))
+    others = ~np.isin(keys, common)
+    # A common word is alone in its class, which is the same as having all of its shape's count.
+    keys, n = np.append(keys[others], common), np.append(n[others], shared[common & _KINDS - 1] + 1)
+    return SortedHashes(keys, np.log(n).astype(np.float32), 0), np.log1p(shared).astype(np.float32)
 
 
 def fit_prose_model(
     docs: DataFrame,
     order: int = ORDER,
     common_words: int = COMMON_WORDS,
+    max_words: int = MAX_WORDS,
     max_ngrams: int = MAX_NGRAMS,
 ) -> ProseModel:
-    """Count every ``text`` into the model of its ``lang``, which knows ``common_words`` by name."""
+    """Count every ``text`` into the model of its ``lang``.
+
+    Each has ``common_words`` that are classes of their own. The arrays of all models together hold
+    at most ``max_words`` other words and ``max_ngrams``, so that they can be broadcast.
+    """
     if _FIRST_WORD + common_words > 2**SYMBOL_BITS:
-        raise ValueError(f"a model knows at most {2**SYMBOL_BITS - _FIRST_WORD} words by name")
+        raise ValueError(f"a model has at most {2**SYMBOL_BITS - _FIRST_WORD} common words")
     rows = docs.selectExpr("string(lang) AS lang", "string(text) AS text")
     spoken = rows.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = pa.array([row.lang for row in spoken.take(MAX_MODELS - 1)], pa.string())
@@ -154,59 +189,55 @@ def fit_prose_model(
         texts = Texts.of(batch["text"])
         return _word_keys(texts, texts.words(), _models(batch, languages))
 
+    counts = stored(count_keys(rows, words_of), "words")
     # Each task keeps only its own commonest words of a language before they meet.
     rank = f"row_number() OVER (PARTITION BY key & {MAX_MODELS - 1} ORDER BY n DESC, key) AS rank"
-    ranked = count_keys(rows, words_of).selectExpr("key", rank)
-    keys, ranks = fetched(ranked.where(f"rank <= {common_words}"))
+    keys, n, ranks = fetched(counts.selectExpr("key", "n", rank).where(f"rank <= {common_words}"))
     alphabet = Alphabet(languages, SortedHashes(keys, _FIRST_WORD + ranks - 1, 0), order)
 
     def ngrams_of(batch: pa.RecordBatch) -> np.ndarray:
         texts = Texts.of(batch["text"])
-        return alphabet.ngrams(batch, texts, texts.words())
+        return alphabet.read(batch, texts, texts.words())[1]
 
     n_symbols = _FIRST_WORD + common_words - 1
-    counts = count_keys(rows, ngrams_of)
-    return ProseModel(alphabet, fit_kneser_ney(counts, order, n_symbols, max_ngrams))
+    ngrams = fit_kneser_ney(count_keys(rows, ngrams_of), order, n_symbols, max_ngrams)
+    return ProseModel(alphabet, ngrams, *_log_counts(counts, keys, n, max_words))
 
 
 def judge_quality(docs: DataFrame, model: ProseModel, fence: float = FENCE) -> DataFrame:
-    """Every row's counts, ``base_failed``, ``kept``, and its ``perplexity`` with its band.
+    """Every row's counts, ``base_failed``, ``kept``, and its two perplexities with their bands.
 
-    A band reaches ``fence`` interquartile ranges of the language's log perplexities to both sides
-    of their median, and further for a text so short that its perplexity is uncertain. Copies of a
-    text count once for the band. Null is a language of its own. A null or empty text fails for
-    having too few words, and repeated rows get the same verdict.
+    A band reaches ``fence`` interquartile ranges beyond the quartiles of the language's log
+    perplexities, and further for a text so short that its own is uncertain. Copies of a text count
+    once for the bands. Null is a language of its own. A null or empty text fails for having too
+    few words, and repeated rows get the same verdict.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    moments = [f"{name}_{moment}" for name in _MEASURES for moment in ("mean", "deviation")]
     measured = map_texts(
         docs.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text"),
         lambda batch: shared.value.measure(batch),
-        " long, ".join([*counts, "model int, surprise double, deviation double"]),
+        ddl(dict.fromkeys([*counts, "model"], "long") | dict.fromkeys(moments, "double")),
     )
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     measured = stored(measured, "perplexities").selectExpr("*", f"{failed} AS base_failed")
-    # Rounding leaves a few thousand different values, so the exact quartiles need little memory.
-    bands = (
-        measured.where("NOT base_failed")
-        .select("model", "surprise", "deviation")
-        .distinct()
-        .groupBy("model")
-        .agg(
-            *named(
-                quartiles="percentile(round(surprise, 3), array(0.25, 0.5, 0.75))",
-                usual_deviation="median(round(deviation, 3))",
-            )
-        )
-    )
-    noise = f"{_STANDARD_ERRORS} * usual_deviation / sqrt(n_words + 1)"
-    reach = f"greatest({fence} * (quartiles[2] - quartiles[0]), {noise}, 0.001)"
-    return measured.join(F.broadcast(bands), "model", "left").selectExpr(
-        "doc_id",
-        *counts,
-        "base_failed",
-        f"NOT base_failed AND abs(surprise - quartiles[1]) <= {reach} AS kept",
-        "exp(surprise) AS perplexity",
-        f"exp(quartiles[1] - {reach}) AS band_low",
-        f"exp(quartiles[1] + {reach}) AS band_high",
+
+    usual, figures, inside = {}, {}, ["NOT base_failed"]
+    for name in _MEASURES:
+        # Rounding leaves a few thousand different values, so exact quantiles need little memory.
+        usual[f"{name}_q"] = f"percentile(round({name}_mean, 3), array(0.25, 0.75))"
+        usual[f"{name}_noise"] = f"median(round({name}_deviation, 3))"
+        noise = f"{_STANDARD_ERRORS} * {name}_noise / sqrt(n_words + 1)"
+        reach = f"greatest(hypot({fence} * ({name}_q[1] - {name}_q[0]), {noise}), 0.001)"
+        figures[f"{name}_perplexity"] = f"exp({name}_mean)"
+        figures[f"{name}_low"] = f"exp({name}_q[0] - {reach})"
+        figures[f"{name}_high"] = f"exp({name}_q[1] + {reach})"
+        inside.append(f"{name}_perplexity BETWEEN {name}_low AND {name}_high")
+    passing = measured.where("NOT base_failed").select("model", *moments).distinct()
+    bands = passing.groupBy("model").agg(*named(**usual))
+    return (
+        measured.join(F.broadcast(bands), "model", "left")
+        .select("*", *named(**figures))
+        .select("doc_id", *counts, "base_failed", *named(kept=" AND ".join(inside)), *figures)
     )

@@ -27,9 +27,9 @@ def brute_force(text: str | None) -> tuple:
     )
 
 
-def judged(spark, docs: list[Doc]) -> list:
-    rows = frame(spark, docs)
-    return judge_quality(rows, fit_prose_model(rows)).collect()
+def judged(spark, counted: list[Doc], *unseen: Doc) -> list:
+    model = fit_prose_model(frame(spark, counted))
+    return judge_quality(frame(spark, [*counted, *unseen]), model).collect()
 
 
 def test_the_counts_match_their_plain_definitions():
@@ -48,12 +48,13 @@ def test_both_sides_of_a_language_s_own_band_reject(spark):
         draw.choices([c, c.upper(), ",", "1"], [12, 2, 1, 1])[0] for c in prose(2, 400)
     )
     junk = [Doc(-1, shouting), Doc(-2, prose(3, 400, "east")), Doc(-3, garbled)]
-    rows = {row.doc_id: row for row in judged(spark, docs + junk)}
+    rows = {row.doc_id: row for row in judged(spark, docs + junk[:1], *junk[1:])}
     assert np.mean([rows[doc.doc_id].kept for doc in docs]) > 0.99
-    assert all(rows[n].perplexity < rows[n].band_low for n in (-1, -2))
-    assert rows[-3].perplexity > rows[-3].band_high
+    assert rows[-1].class_perplexity < rows[-1].class_low
+    for row in rows[-3], rows[-2]:
+        assert row.word_perplexity > row.word_high
     assert not any(rows[doc.doc_id].kept or rows[doc.doc_id].base_failed for doc in junk)
-    assert rows[0].band_low == rows[2].band_low != rows[1].band_low
+    assert rows[0].word_low == rows[2].word_low != rows[1].word_low
 
 
 def test_unusual_rows(spark, unusual_docs):
