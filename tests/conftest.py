@@ -2,7 +2,6 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from cartilha.session import build_session
 from cartilha.sources.warehouse import LAYERS
@@ -33,9 +32,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(autouse=True)
 def own_catalog(request):
     """Each test has its own warehouse, and a warehouse refuses the table names of another."""
+    session = request.getfixturevalue("spark") if "spark" in request.fixturenames else None
     yield
-    if "spark" in request.fixturenames:
-        session = SparkSession.getActiveSession()
+    if session:
         for layer in filter(session.catalog.databaseExists, LAYERS):
             for table in session.sql(f"SHOW TABLES IN {layer}").collect():
                 session.sql(f"DROP TABLE {layer}.{table.tableName}")
