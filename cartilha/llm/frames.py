@@ -11,6 +11,8 @@ from cartilha.sources.scratch import scratch_folder, written
 
 # The words of a sieve, and so the most rows that it can ever broadcast.
 SIEVE_WORDS = 2**21
+# A key has the very type that it has once stored. A join would otherwise cast it and shuffle again.
+DOCUMENT_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,7 +47,7 @@ def boxed(docs: DataFrame) -> DataFrame:
 def document_key(prefix: str = "") -> str:
     """What identifies a document. Being a struct, it equals itself even if the id is null."""
     text_hash = f"xxhash64(coalesce({prefix}text, ''))"
-    return f"named_struct('doc_id', bigint({prefix}doc_id), 'text_hash', {text_hash})"
+    return f"CAST(struct({prefix}doc_id, {text_hash}) AS {DOCUMENT_KEY})"
 
 
 def one_row_per(rows: DataFrame, key: str, *order: str) -> DataFrame:

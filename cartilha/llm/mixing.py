@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import literal, named
 from cartilha.llm.frames import (
+    DOCUMENT_KEY,
     boxed,
     document_key,
     on_all_cores,
@@ -33,7 +34,8 @@ _CELL_BITS = 10
 
 
 def _member(prefix: str = "") -> str:
-    return f"named_struct('document', {document_key(prefix)}, 'source', {prefix}source)"
+    kind = f"STRUCT<document: {DOCUMENT_KEY}, source: STRING>"
+    return f"CAST(struct({document_key(prefix)}, {prefix}source) AS {kind})"
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import duckdb
 
 from cartilha.llm import jobs
@@ -6,9 +8,11 @@ from tests.llm.corpus import Doc, bag, frame, lowered, prose
 
 
 def brute_force(docs: list[Doc]) -> list[tuple]:
-    rows = []
+    rows, groups = [], defaultdict(list)
+    for doc in docs:
+        groups[lowered(doc.text)].append(doc.doc_id)
     for doc in docs:
-        ids = [other.doc_id for other in docs if lowered(other.text) == lowered(doc.text)]
+        ids = groups[lowered(doc.text)]
         keep_id = max(set(ids) - {None}, default=None)
         rows.append((doc.doc_id, keep_id, len(ids), doc.doc_id == keep_id))
     return rows
