@@ -126,8 +126,10 @@ class SortedHashes:
         self.values = np.append(values[order], np.array(default, values.dtype))
         bits = len(order).bit_length() + 1
         self._shift = np.uint64(64 - bits)
+        self._directory = np.zeros(2**bits + 1, np.int32)
         cells = (self.hashes[:-1] >> self._shift).view(np.int64)
-        self._directory = offsets_of(np.bincount(cells, minlength=2**bits)).astype(np.int32)
+        np.add.at(self._directory[1:], cells, np.int32(1))
+        np.cumsum(self._directory, dtype=np.int32, out=self._directory)
 
     def __len__(self) -> int:
         return len(self.hashes) - 1

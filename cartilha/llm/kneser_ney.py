@@ -61,7 +61,7 @@ class KneserNey(NamedTuple):
         if not order or not len(keys):
             return np.full(len(keys), 1 / self.n_symbols)
         ngrams = keys & _last(order)
-        chances = self.known[order - 1][mix(ngrams)]
+        chances = self.known[order - 1][mix(ngrams)].astype(np.float64)
         unknown = np.flatnonzero(chances == 0)
         backoffs = self.backoffs[order - 1][mix(_contexts(ngrams[unknown]))]
         chances[unknown] = backoffs * self.chances(ngrams[unknown], order - 1)
@@ -117,6 +117,6 @@ def fit_kneser_ney(
         contexts, context = np.unique(_contexts(key), return_inverse=True)
         left = 1 - np.bincount(context, share, len(contexts))
         interpolated = share + left[context] * model.chances(key, length - 1)
-        model.known.append(SortedHashes(mix(key), interpolated, 0))
-        model.backoffs.append(SortedHashes(mix(contexts), left, 1))
+        model.known.append(SortedHashes(mix(key), interpolated.astype(np.float32), 0))
+        model.backoffs.append(SortedHashes(mix(contexts), left.astype(np.float32), 1))
     return model
