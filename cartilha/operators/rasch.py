@@ -97,6 +97,8 @@ def fit_difficulties(groups: DataFrame) -> DataFrame:
         sums[row, column] += value
         return np.linalg.solve(sums[:, :-1], sums[:, -1] - correct - difficulty)
 
-    difficulty = _damped_newton(np.zeros(len(items)), difficulty_step)
+    # The log odds of a wrong answer are close to the difficulty, and so a good start.
+    odds = (bank["n_answers"].to_numpy() - correct + 1) / (correct + 1)
+    difficulty = _damped_newton(np.log(odds), difficulty_step)
     fitted = bank.select(["item", "n_answers"]).append_column("difficulty", pa.array(difficulty))
     return groups.sparkSession.createDataFrame(fitted)
