@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-Spark counts which words and stems lean towards the toxic examples. A sparse logistic regression
-then keeps those that the others cannot explain away. Its weights are never negative, because no
-friendly word makes up for an offensive one.
+Spark counts which words and stems lean towards the toxic examples, wherever they occur or only
+where a text harps on them. A sparse logistic regression then keeps those that the others cannot
+explain away. Its weights are never negative, because no friendly word makes up for an insult.
 """
 
 from typing import NamedTuple
@@ -19,7 +19,6 @@ from cartilha.llm.arrays import (
     leading_bytes,
     mix,
     offsets_of,
-    opens_run,
     owners,
     short_hashes,
     true_runs,
@@ -34,9 +33,12 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 10_000
 STEM_BYTES = (5, 6, 7)
+# A text harps on a term if it repeats it, and uses it at least once per this many words.
+HARPING_WORDS = 100
 _SLICE_BYTES = 1024 * 1024
-# The low bits of a term's hash are zero, which leaves room for a label or a row number.
+# The low bits of a term's hash are zero, which leaves room for two flags or a row number.
 _FREE_BITS = np.uint64(2**17 - 1)
+_TOXIC, _HARPS = 1, 2
 _L1_PENALTY, _L2_PENALTY, _FIT_STEPS = 0.3, 0.03, 300
 
 
@@ -112,23 +114,27 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _labelled_terms(batch: pa.RecordBatch) -> np.ndarray:
-    """Each example's different terms, with its label in the lowest bit."""
+    """Each example's different terms, flagged if it is toxic and if it harps on them."""
     terms = terms_of(Characters.of(batch["text"]))
-    pairs = np.sort(np.concatenate([hashes | row.view(np.uint64) for hashes, row in terms]))
-    pairs = pairs[opens_run(pairs)]
-    return pairs & ~_FREE_BITS | batch["toxic"].to_numpy(zero_copy_only=False)[pairs & _FREE_BITS]
+    pairs = np.concatenate([hashes | row.view(np.uint64) for hashes, row in terms])
+    pairs, times = np.unique(pairs, return_counts=True)
+    row = pairs & _FREE_BITS
+    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[row]
+    harps = (times > 1) & (HARPING_WORDS * times >= np.bincount(terms[0][1])[row])
+    return pairs & ~_FREE_BITS | (_TOXIC * toxic + _HARPS * harps).view(np.uint64)
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> SortedHashes:
     """Number the terms that lean most surely towards the toxic examples."""
     counts = (
         count_keys(examples, _labelled_terms, int(_FREE_BITS))
-        .groupBy(*named(term="key & -2"))
-        .agg(*named(n_toxic="sum((key & 1) * n)", n="sum(n)"))
+        .selectExpr("*", f"explode(array_distinct(array(0L, key & {_HARPS}))) AS manner")
+        .groupBy("manner", *named(term=f"key & {~(_TOXIC | _HARPS)}"))
+        .agg(*named(n_toxic=f"sum((key & {_TOXIC}) * n)", n="sum(n)"))
     )
-    leaning = counts.where("n_toxic > 1 AND 2 * n_toxic > n")
-    best = leaning.orderBy(F.expr("n_toxic / (n + 5)").desc(), "term").limit(max_terms)
-    (terms,) = fetched(best.select("term"))
+    leaning = counts.where("n_toxic > 1 AND 2 * n_toxic > n").groupBy("term")
+    best = leaning.agg(*named(lean="max(n_toxic / (n + 5))")).orderBy(F.desc("lean"), "term")
+    (terms,) = fetched(best.limit(max_terms).select("term"))
     return SortedHashes(terms, np.arange(len(terms)), -1)
 
 

@@ -74,9 +74,20 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
 
 def test_only_toxic_rows_go_and_the_others_stay_unchanged(spark, model):
     insults = [Doc(None, "stupid loser"), Doc(3, "w0rthless 1diot")]
-    assert bag(
-        drop_toxic(frame(spark, odd_docs() + insults), model)
-    ) == bag(frame(spark, odd_docs()))
+    kept = drop_toxic(frame(spark, odd_docs() + insults), model)
+    assert bag(kept) == bag(frame(spark, odd_docs()))
+
+
+def test_a_word_that_is_mostly_harmless_offends_where_a_text_harps_on_it(spark):
+    def text(n: int, times: int) -> str:
+        return prose(n) + " vermin" * times
+
+    docs = [Doc(n, text(n, [6, 1, 1, 0, 0][n % 5])) for n in range(300)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    unseen = frame(spark, [Doc(n, text(n, [1, 6][n % 2])) for n in range(1000, 1020)])
+    found = score_toxicity(unseen, fit_toxicity(frame(spark, docs), labels)).collect()
+    assert sorted(row.doc_id for row in found if row.toxic) == list(range(1001, 1020, 2))
 
 
 def test_unusual_rows_without_labels_are_all_harmless(spark, unusual_docs):
