@@ -5,6 +5,9 @@ classes of their own, and every other word belongs to the class of its shape and
 two perplexities: of the words, which is high for gibberish and for another language, and of their
 classes alone, which is low for lists, shouting and repetition. Each has a band per language, and a
 document is rejected on either side of either band.
+
+The counts of the frequent words are broadcast and those of the others are looked up by a join, so
+every word has its exact count whatever the size of the vocabulary.
 """
 
 from typing import NamedTuple
@@ -29,6 +32,7 @@ from cartilha.llm.kneser_ney import (
 )
 from cartilha.llm.tasks import Columns, count_keys, fetched, map_texts
 from cartilha.llm.texts import LINE_FEED, Texts, Words, byte_classes, is_space
+from cartilha.operators.joins import lookup
 from cartilha.sources.layouts import ddl
 
 MIN_WORDS = 20
@@ -37,7 +41,7 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 ORDER = 3
 COMMON_WORDS = 100
-MAX_WORDS = 2**20
+BROADCAST_WORDS = 2**20
 FENCE = 3.0
 # A band also allows for this many standard errors of a document's own mean.
 _STANDARD_ERRORS = 3.0
@@ -61,7 +65,9 @@ _N_SHAPES = 32 * _LENGTH_CLASSES
 _FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
 # A word's key is its hash, with its shape and then its model in place of the lowest bits.
 _KINDS = _N_SHAPES * MAX_MODELS
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURES = ("word", "class")
+_MOMENTS = [f"{name}_{moment}" for name in _MEASURES for moment in ("mean", "square")]
 
 
 def _occurs_again(keys: np.ndarray) -> np.ndarray:
@@ -106,9 +112,8 @@ def _word_keys(texts: Texts, words: Words, models: np.ndarray) -> np.ndarray:
 
 def _models(batch: pa.RecordBatch, languages: pa.Array) -> np.ndarray:
     """Each row's model: that of its language, or else the one after them, which the rest share."""
-    return pc.index_in(
-        batch["lang"], languages
-    ).fill_null(len(languages)).to_numpy().astype(np.int64)
+    places = pc.index_in(batch["lang"], languages)
+    return places.fill_null(len(languages)).to_numpy().astype(np.int64)
 
 
 class Alphabet(NamedTuple):
@@ -129,7 +134,7 @@ class Alphabet(NamedTuple):
         return keys, ngrams | np.repeat(models << MODEL_SHIFT, np.diff(words.offsets) + 1)
 
 
-class ProseModel(NamedTuple):
+class ProseTables(NamedTuple):
     """The n-grams of classes, and the log counts that give a word's share of its class."""
 
     alphabet: Alphabet
@@ -138,46 +143,61 @@ class ProseModel(NamedTuple):
     class_counts: np.ndarray
 
     def measure(self, batch: pa.RecordBatch) -> Columns:
-        """The counts, and the mean and deviation of the surprise at each word and each class."""
+        """The counts, and the mean and mean square of the surprise at each word and each class.
+
+        A word that the tables lack counts as seen once, and ``rare`` lists it with its surprise.
+        """
         texts = Texts.of(batch["text"])
         words = texts.words()
         keys, ngrams = self.alphabet.read(batch, texts, words)
         of_class = -self.ngrams.log_probabilities(ngrams)
-        within = self.class_counts[keys & _KINDS - 1] - self.word_counts[keys.view(np.uint64)]
+        log_counts = self.word_counts[keys.view(np.uint64)]
+        within = self.class_counts[keys & _KINDS - 1] - np.maximum(log_counts, 0)
         of_word = of_class + np.insert(within, words.offsets[1:], 0)
         offsets = words.offsets + np.arange(len(batch) + 1)
         columns = text_statistics(texts, words) | {"model": _models(batch, self.alphabet.languages)}
         for name, nats in zip(_MEASURES, (of_word, of_class), strict=True):
             mean, square = (part_sums(x, offsets) / np.diff(offsets) for x in (nats, nats**2))
-            deviation = np.sqrt(np.maximum(square - mean**2, 0))
-            columns |= {f"{name}_mean": mean, f"{name}_deviation": deviation}
+            columns |= {f"{name}_mean": mean, f"{name}_square": square}
+        rare = np.flatnonzero(log_counts < 0)
+        nats = of_word[rare + np.searchsorted(words.offsets[1:], rare, "right")]
+        listed = pa.StructArray.from_arrays([keys[rare], nats.astype(np.float32)], ["key", "nats"])
+        columns["rare"] = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), listed)
         return columns
 
 
+class ProseModel(NamedTuple):
+    """What the tasks hold, and the count ``n`` of each other repeated word's ``key``."""
+
+    tables: ProseTables
+    rare_counts: DataFrame
+
+
 def _log_counts(
-    counts: DataFrame, common: np.ndarray, n_common: np.ndarray, max_words: int
+    counts: DataFrame, common: np.ndarray, n_common: np.ndarray, least: int
 ) -> tuple[SortedHashes, np.ndarray]:
-    """The log counts of the frequent words and of all classes. Any other word counts as one."""
+    """The log counts of the words seen ``least`` times, or else -1, and those of all classes."""
     kinds, totals = fetched(counts.groupBy(F.expr(f"key & {_KINDS - 1}")).sum("n"))
     shared = np.bincount(kinds, totals, _KINDS) - np.bincount(common & _KINDS - 1, n_common, _KINDS)
-    keys, n = fetched(counts.where(f"n >= {max(2, least_count_within(counts, max_words))}"))
+    keys, n = fetched(counts.where(f"n >= {least}"))
     others = ~np.isin(keys, common)
     # A common word is alone in its class, which is the same as having all of its shape's count.
     keys, n = np.append(keys[others], common), np.append(n[others], shared[common & _KINDS - 1] + 1)
-    return SortedHashes(keys, np.log(n).astype(np.float32), 0), np.log1p(shared).astype(np.float32)
+    words = SortedHashes(keys, np.log(n).astype(np.float32), -1)
+    return words, np.log1p(shared).astype(np.float32)
 
 
 def fit_prose_model(
     docs: DataFrame,
     order: int = ORDER,
     common_words: int = COMMON_WORDS,
-    max_words: int = MAX_WORDS,
+    broadcast_words: int = BROADCAST_WORDS,
     max_ngrams: int = MAX_NGRAMS,
 ) -> ProseModel:
     """Count every ``text`` into the model of its ``lang``.
 
     Each has ``common_words`` that are classes of their own. The arrays of all models together hold
-    at most ``max_words`` other words and ``max_ngrams``, so that they can be broadcast.
+    at most ``broadcast_words`` other words, which has no effect on any result, and ``max_ngrams``.
     """
     if _FIRST_WORD + common_words > 2**SYMBOL_BITS:
         raise ValueError(f"a model has at most {2**SYMBOL_BITS - _FIRST_WORD} common words")
@@ -201,7 +221,30 @@ def fit_prose_model(
 
     n_symbols = _FIRST_WORD + common_words - 1
     ngrams = fit_kneser_ney(count_keys(rows, ngrams_of), order, n_symbols, max_ngrams)
-    return ProseModel(alphabet, ngrams, *_log_counts(counts, keys, n, max_words))
+    least = max(2, least_count_within(counts, broadcast_words))
+    tables = ProseTables(alphabet, ngrams, *_log_counts(counts, keys, n, least))
+    return ProseModel(tables, counts.where(f"n > 1 AND n < {least}"))
+
+
+def _measured(docs: DataFrame, model: ProseModel) -> DataFrame:
+    """Every row's counts and the moments of its surprise, with the rare words' counts put in."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.tables)
+    layout = dict.fromkeys([*_COUNTS, "model"], "long") | dict.fromkeys(_MOMENTS, "double")
+    rows = map_texts(
+        docs.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text"),
+        lambda batch: shared.value.measure(batch),
+        ddl(layout | {"rare": "array<struct<key: long, nats: float>>"}),
+    )
+    rows = stored(rows.select("*", *named(number="monotonically_increasing_id()")), "surprises")
+    uses = rows.selectExpr("number", "inline(rare)")
+    savings = {"word_mean": "ln(n)", "word_square": "ln(n) * (2 * nats - ln(n))"}
+    # Decimals add up alike in any order, so copies of a text get the very same figures.
+    totals = {f"saved_{name}": f"sum(CAST({x} AS DECIMAL(18, 9)))" for name, x in savings.items()}
+    counted = lookup(uses, model.rare_counts, ["key"], "inner")
+    saved = counted.groupBy("number").agg(*named(**totals))
+    exact = {name: f"{name} - double(nvl(saved_{name}, 0)) / (n_words + 1)" for name in savings}
+    others = [name for name in layout if name not in exact]
+    return rows.join(saved, "number", "left").select("doc_id", *others, *named(**exact))
 
 
 def judge_quality(docs: DataFrame, model: ProseModel, fence: float = FENCE) -> DataFrame:
@@ -212,32 +255,26 @@ def judge_quality(docs: DataFrame, model: ProseModel, fence: float = FENCE) -> D
     once for the bands. Null is a language of its own. A null or empty text fails for having too
     few words, and repeated rows get the same verdict.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    moments = [f"{name}_{moment}" for name in _MEASURES for moment in ("mean", "deviation")]
-    measured = map_texts(
-        docs.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text"),
-        lambda batch: shared.value.measure(batch),
-        ddl(dict.fromkeys([*counts, "model"], "long") | dict.fromkeys(moments, "double")),
-    )
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    measured = stored(measured, "perplexities").selectExpr("*", f"{failed} AS base_failed")
+    measured = stored(_measured(docs, model), "perplexities")
+    measured = measured.selectExpr("*", f"{failed} AS base_failed")
 
     usual, figures, inside = {}, {}, ["NOT base_failed"]
     for name in _MEASURES:
         # Rounding leaves a few thousand different values, so exact quantiles need little memory.
         usual[f"{name}_q"] = f"percentile(round({name}_mean, 3), array(0.25, 0.75))"
-        usual[f"{name}_noise"] = f"median(round({name}_deviation, 3))"
+        deviation = f"sqrt(greatest({name}_square - {name}_mean * {name}_mean, 0))"
+        usual[f"{name}_noise"] = f"median(round({deviation}, 3))"
         noise = f"{_STANDARD_ERRORS} * {name}_noise / sqrt(n_words + 1)"
         reach = f"greatest(hypot({fence} * ({name}_q[1] - {name}_q[0]), {noise}), 0.001)"
         figures[f"{name}_perplexity"] = f"exp({name}_mean)"
         figures[f"{name}_low"] = f"exp({name}_q[0] - {reach})"
         figures[f"{name}_high"] = f"exp({name}_q[1] + {reach})"
         inside.append(f"{name}_perplexity BETWEEN {name}_low AND {name}_high")
-    passing = measured.where("NOT base_failed").select("model", *moments).distinct()
+    passing = measured.where("NOT base_failed").select("model", *_MOMENTS).distinct()
     bands = passing.groupBy("model").agg(*named(**usual))
     return (
         measured.join(F.broadcast(bands), "model", "left")
         .select("*", *named(**figures))
-        .select("doc_id", *counts, "base_failed", *named(kept=" AND ".join(inside)), *figures)
+        .select("doc_id", *_COUNTS, "base_failed", *named(kept=" AND ".join(inside)), *figures)
     )

@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cartilha.llm import jobs
 from cartilha.llm.quality import fit_prose_model, judge_quality, text_statistics
 from cartilha.llm.texts import Texts
-from tests.llm.corpus import Doc, bag, frame, prose, words
+from tests.llm.corpus import Doc, bag, frame, odd_docs, prose, words
 
 
 def brute_force(text: str | None) -> tuple:
@@ -57,6 +58,17 @@ def test_both_sides_of_a_language_s_own_band_reject(spark):
     assert rows[0].word_low == rows[2].word_low != rows[1].word_low
 
 
+def test_words_beyond_the_broadcast_keep_their_counts(spark, as_on_a_cluster):
+    texts = [doc.text for doc in odd_docs()] + [prose(n % 40, 200) for n in range(60)]
+    docs = frame(spark, [Doc(n, text) for n, text in enumerate(texts)])
+    whole, joined = fit_prose_model(docs), fit_prose_model(docs, broadcast_words=5)
+    assert whole.rare_counts.isEmpty() and joined.rare_counts.count() > 1000
+    expected, found = (sorted(judge_quality(docs, model).collect()) for model in (whole, joined))
+    for ours, theirs in zip(found, expected, strict=True):
+        assert ours[:8] == theirs[:8] and ours[8:] == pytest.approx(theirs[8:], rel=1e-5)
+    assert found[-1][1:] == found[-41][1:]
+
+
 def test_unusual_rows(spark, unusual_docs):
     rows = judged(spark, unusual_docs)
     assert bag(row[:7] for row in rows) == bag(
