@@ -73,9 +73,8 @@ def _anchor_runs(data: np.ndarray, window: int, anchor_bytes: int) -> list[np.nd
     for first in range(0, len(data), _HASH_BLOCK):
         hashes, span = mix(octets(padded[first : first + _HASH_BLOCK + window])[:-8]), 8
         while step := min(span, anchor_bytes - span):
-            hashes, span = hashes[:-step] * (
-                GOLDEN + np.uint64(2 * span)
-            ) + hashes[step:], span + step
+            factor = GOLDEN + np.uint64(2 * span)
+            hashes, span = hashes[:-step] * factor + hashes[step:], span + step
         lowest, span = hashes, 1
         while step := min(span, width - span):
             lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
@@ -155,10 +154,8 @@ def _screened(texts: DataFrame, window: int, share: float) -> tuple[DataFrame, D
     """Cut texts into fragments. Give the copies, and with their bytes those that need sorting."""
     cut = partial(_cut, window=window, anchor_bytes=max(8, int(share * window)))
     route = F.expr(f"if((state & {_LEADS}) != 0, anchor, digest)")
-    routed = map_partitions(
-        on_all_cores(texts), cut, f"{_FRAGMENT}, digest long"
-    ).repartition(route)
-    together = routed.withColumn("route", route).sortWithinPartitions("route")
+    fragments = map_partitions(on_all_cores(texts), cut, f"{_FRAGMENT}, digest long")
+    together = fragments.repartition(route).withColumn("route", route).sortWithinPartitions("route")
     met = stored(map_partitions(together, _meet, _FRAGMENT), "fragments")
 
     wanted = _listed(met.where(f"state != {_COPY}"), _SOURCE, "start", "n_windows", "anchor")
