@@ -1,10 +1,16 @@
 """Drawing a fixed number of rows at random, repeatably."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.functions.sql import named
 
 _UNIFORM_BITS = 52
+_CELLS = 2**14
 
 
 def exponential(*keys: str) -> str:
@@ -16,19 +22,29 @@ def exponential(*keys: str) -> str:
 def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """Draw ``n`` rows without replacement, each with the same chance, exact copies included.
 
-    Every row gets an exponential waiting time and the ``n`` earliest win. The times are hashed
-    from the seed and the row, so partitioning and task retries cannot change the draw. Copies hash
-    alike, so each distinct row draws its copies' times in order: while ``k`` copies are left, the
-    next comes after an exponential wait divided by ``k``. No more than ``n`` of them can win.
+    The rows are lined up by a hash that puts each into one of a fixed number of cells. One pass
+    counts the cells, ``n`` places in the line are drawn, and a second pass shuffles only the cells
+    that hold one. Neither partitioning nor a retried task can change the draw.
     """
-    wait = f"{exponential(f'{seed}L', '_text', 'turn')} / (_copies - turn + 1)"
+    placed = rows.selectExpr("*", "to_json(struct(*)) AS _text").selectExpr(
+        "*", f"pmod(xxhash64({seed}L, _text), {_CELLS}) AS _cell"
+    )
+    counted = placed.groupBy("_cell").count().toArrow().sort_by("_cell")
+    cells, sizes = (column.to_numpy() for column in counted.columns)
+    n_rows, starts = int(sizes.sum()), np.cumsum(sizes) - sizes
+    places = np.array(random.Random(seed).sample(range(n_rows), min(n, n_rows)), np.int64)
+    hit = np.searchsorted(starts, places, "right") - 1
+    lots = {"_cell": cells[hit], "_place": places - starts[hit], "_turn": np.arange(len(places))}
+
+    end = "sum(_copies) OVER (PARTITION BY _cell ORDER BY _text ROWS UNBOUNDED PRECEDING)"
     return (
-        rows.groupBy(*rows.columns)
+        placed.where(F.col("_cell").isin(np.unique(lots["_cell"]).tolist()))
+        .groupBy(*placed.columns)
         .agg(*named(_copies="count(*)"))
-        .selectExpr("*", "to_json(struct(*)) AS _text")
-        .selectExpr("*", f"explode(sequence(1L, least(_copies, {max(n, 1)}))) AS _copy")
-        .selectExpr("*", f"aggregate(sequence(1L, _copy), 0D, (t, turn) -> t + {wait}) AS _time")
-        .orderBy("_time", "_text")
+        .select("*", *named(_end=end))
+        .join(rows.sparkSession.createDataFrame(pa.table(lots)), "_cell")
+        .where("_place >= _end - _copies AND _place < _end")
+        .orderBy("_turn")
         .limit(n)
         .select(*rows.columns)
     )

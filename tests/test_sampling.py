@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from cartilha.operators.sampling import sample_rows
@@ -25,6 +26,20 @@ def test_copies_are_drawn_in_proportion(spark):
     assert abs(sum(k >= 15_000 for k in drawn) - 400) < 60
 
 
+def test_every_row_has_the_same_chance(spark):
+    rows = frame(spark, "k int", [(1,), (1,), (2,), (None,)])
+    drawn = Counter(k for seed in range(24) for (k,) in tuples(sample_rows(rows, 3, seed)))
+    assert abs(drawn[1] - 36) <= 6 and abs(drawn[2] - 18) <= 5 and abs(drawn[None] - 18) <= 5
+
+
+def test_few_rows_are_shuffled_for_a_small_draw(spark, capsys):
+    sample = sample_rows(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS k"), 15, 1)
+    assert len(sample.collect()) == 15
+    sample.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < max(map(float, shuffled)) < 1000
+
+
 def test_sampled_municipalities_come_from_gold(spark, any_data):
     sample = sample_n(spark, any_data)
     gold = tuples(stated(any_data, "gold_indicador_municipio"), *sample.columns)
