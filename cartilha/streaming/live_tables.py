@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.functions.metrics import difference, reached
 from cartilha.functions.sql import all_present, literal, named
 from cartilha.operators.grouping import first_per_group, stack
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import left_join, lookup
 from cartilha.plans.layers.census import school_context
 from cartilha.plans.layers.gold import municipal_table
 from cartilha.plans.layers.silver import silver_table
@@ -39,6 +39,14 @@ EVENT_CONTEXT = (
     "pct_escolas_com_biblioteca",
 )
 NEWEST_FIRST = ["event_ts DESC", "publish_ts DESC", "message_id DESC"]
+_ENRICHED_COLUMNS = [
+    "message_id",
+    "event_type",
+    "event_ts",
+    "co_municipio",
+    "pc_alfabetizado",
+    "meta_2025",
+]
 _UPDATE_KEY = ["co_municipio", "event_type"]
 _UPDATE_COLUMNS = [
     *_UPDATE_KEY,
@@ -167,25 +175,43 @@ def keep_current_indicators(
     return current.find()
 
 
-def with_school_context(messages: DataFrame, schools: DataFrame) -> DataFrame:
-    """Each accepted delivery with its municipality's school context, which is summed only once."""
-    context = written(
-        school_context(schools, "co_municipio", EVENT_CONTEXT),
-        scratch_folder(schools.sparkSession, "context"),
-    )
-    return lookup(accepted(messages), context, ["co_municipio"]).selectExpr(
-        "message_id",
-        "event_type",
-        "event_ts",
-        "co_municipio",
-        "pc_alfabetizado",
-        "meta_2025",
+def with_school_context(events: DataFrame, context: DataFrame) -> DataFrame:
+    """Each event with its verdict and its municipality's row of ``context``.
+
+    Events of a municipality that floods the feed stay where they are, and its row comes to them.
+    """
+    return left_join(events, context, "co_municipio").selectExpr(
+        *_ENRICHED_COLUMNS,
         f"{reached('pc_alfabetizado', 'meta_2025')} AS atingiu_meta_2025",
         "qtd_escolas IS NOT NULL AS has_context",
         *EVENT_CONTEXT,
     )
 
 
+def keep_enriched_events(
+    messages: DataFrame, schools: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Append each accepted delivery with its school context, which is summed once per run."""
+    context = written(
+        school_context(schools, "co_municipio", EVENT_CONTEXT),
+        scratch_folder(schools.sparkSession, "context"),
+    )
+    events = accepted(messages).select(*_ENRICHED_COLUMNS)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        # The search for hot keys reads the batch too, and the payloads should be parsed once.
+        batch.persist()
+        try:
+            warehouse.append_batch(*ENRICHED_EVENTS, with_school_context(batch, context), batch_no)
+        finally:
+            batch.unpersist()
+
+    layout = with_school_context(sinks.empty_like(events), context.limit(0)).schema
+    warehouse.append_only(*ENRICHED_EVENTS, layout)
+    sinks.for_each_batch(events, warehouse, *ENRICHED_EVENTS, store)
+    return warehouse.read(*ENRICHED_EVENTS)
+
+
 def stream_dedup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -220,5 +246,5 @@ def stream_enrich(
 ) -> DataFrame:
     """Follow the queue with a table of events that carry their verdict and school context."""
     schools = silver_table(spark, data_dir, "censo_escola")
-    enriched = with_school_context(Queue.of(spark, data_dir).stream(), schools)
-    return sinks.append(enriched, warehouse or Warehouse.scratch(spark), *ENRICHED_EVENTS)
+    messages = Queue.of(spark, data_dir).stream()
+    return keep_enriched_events(messages, schools, warehouse or Warehouse.scratch(spark))

@@ -37,17 +37,6 @@ def _finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def append(rows: DataFrame, warehouse: Warehouse, layer: str, table: str) -> DataFrame:
-    """Append what is waiting in a stream to a table, created if absent, and give the table.
-
-    The sink logs the files of each finished batch, so one repeated after a crash is stored once.
-    """
-    folder = warehouse.append_only(layer, table, rows.schema)
-    _finish(_on_demand(rows, warehouse, layer, table).format("parquet").start(folder.path))
-    rows.sparkSession.catalog.refreshTable(warehouse.name(layer, table))
-    return warehouse.read(layer, table)
-
-
 def for_each_batch(
     rows: DataFrame,
     warehouse: Warehouse,

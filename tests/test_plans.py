@@ -13,6 +13,7 @@ from cartilha.plans.pupils.indicators import assessment_participation
 from cartilha.plans.quality.audit import audit_silver
 from cartilha.sources.queue import Queue
 from cartilha.streaming.events import accepted
+from cartilha.streaming.live_tables import EVENT_CONTEXT, with_school_context
 from tests.support import final_plan, sheet_row, write_tables
 
 
@@ -71,6 +72,20 @@ def test_both_gold_joins_split_a_flood_of_exact_copies(spark, tmp_path, kilobyte
     assert max(rows["task"].value_counts().field("counts").to_pylist()) < 0.1 * len(rows)
 
 
+def test_enrichment_splits_a_flood_of_redeliveries(spark, as_on_a_cluster):
+    events = one_hot_key(spark).selectExpr(
+        "string(k) AS message_id",
+        "'update' AS event_type",
+        "timestamp_seconds(k) AS event_ts",
+        "k AS co_municipio",
+        "70D AS pc_alfabetizado",
+        "60D AS meta_2025",
+    )
+    measures = [f"1 AS {measure}" for measure in EVENT_CONTEXT]
+    context = spark.range(1000).selectExpr("id AS co_municipio", *measures)
+    assert largest_task_share(with_school_context(events, context)) < 0.2
+
+
 def test_gold_reads_and_shuffles_each_table_once(spark, typical_data, as_on_a_cluster):
     plan = final_plan(municipal_table(spark, typical_data))
     # The census takes a second shuffle for its count of distinct schools.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartilha.plans.layers.gold import gold_indicador_municipio
+from cartilha.sources.files import OwnFolder
 from cartilha.sources.queue import Queue
 from cartilha.sources.warehouse import Warehouse
 from cartilha.streaming import consumer, live_tables, monitors
@@ -134,6 +135,7 @@ def test_restarts_and_arrival_order_do_not_matter(spark, awkward_data, data, del
     "job, write",
     [
         (live_tables.stream_dedup, ("append_batch", live_tables.UNIQUE_EVENTS)),
+        (live_tables.stream_enrich, ("append_batch", live_tables.ENRICHED_EVENTS)),
         (live_tables.stream_latest_upsert, ("replace", live_tables.LATEST_EVENTS)),
         (live_tables.stream_indicator_refresh, ("replace", live_tables.CURRENT_INDICATORS)),
         (monitors.stream_hourly_activity, ("replace", monitors.HOURLY_ACTIVITY)),
@@ -156,13 +158,31 @@ def test_the_stream_leaves_the_batch_indicators_alone(spark, awkward_data, data,
     assert_same_table(batch, stated(awkward_data, "gold_indicador_municipio"))
 
 
-def test_the_catalog_serves_only_committed_stream_files(spark, awkward_data, tmp_path):
-    n_events = live_tables.stream_enrich(spark, awkward_data, Warehouse(spark, tmp_path)).count()
-    # What a task leaves behind when its executor is lost before the batch commits.
+def test_the_catalog_serves_only_committed_stream_files(
+    spark, awkward_data, data, deliver, tmp_path, monkeypatch
+):
+    def crash(*_):
+        raise OSError("crash")
+
+    deliver(0)
+    n_events = live_tables.stream_enrich(spark, data, Warehouse(spark, data)).count()
     folder = tmp_path / "silver/eventos_com_contexto/appended"
-    (folder / "part-orphan.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
+    committed = set(folder.rglob("*.parquet"))
+    deliver(1, 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(OwnFolder, "rename", crash)
+        live_tables.stream_enrich(spark, data, Warehouse(spark, data))
+    assert set(folder.rglob("*.parquet")) > committed
+    spark.catalog.refreshTable("silver.eventos_com_contexto")
     assert spark.table("silver.eventos_com_contexto").count() == n_events
-    assert Warehouse(spark, tmp_path).read(*live_tables.ENRICHED_EVENTS).count() == n_events
+    assert Warehouse(spark, data).read(*live_tables.ENRICHED_EVENTS).count() == n_events
+    resumed = live_tables.stream_enrich(spark, data, Warehouse(spark, data))
+    assert_same_table(resumed, stated(awkward_data, "stream_enrich"))
+
+
+def test_enrichment_without_a_broadcast_gives_the_same(spark, awkward_data, as_on_a_cluster):
+    enriched = live_tables.stream_enrich(spark, awkward_data)
+    assert_same_table(enriched, stated(awkward_data, "stream_enrich"))
 
 
 @pytest.mark.parametrize(
