@@ -2,8 +2,8 @@
 
 Spark broadcasts a side whose size is under the session's limit. Beyond it, adaptive execution
 splits oversized partitions, but only if both sides come straight from a shuffle, and never on the
-optional side of an outer join. A lookup keeps to the shape that it can split, and a join that may
-be hot on either side finds its hot keys and splits them itself.
+optional side of an outer join. It also goes by compressed bytes, which copies keep small. A plain
+lookup keeps to the shape that it can split, and the other joins find hot keys by counting rows.
 """
 
 from collections.abc import Sequence
@@ -55,6 +55,27 @@ def among(key: str, values: Sequence[object]) -> Column:
     return F.when(F.expr(key).isNull(), None in values).otherwise(listed)
 
 
+def split_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """A ``lookup`` that never shuffles the rows of a hot key, for sides that are cheap to reread.
+
+    If the table is too large to broadcast, only its rows for the hot keys are.
+    """
+
+    def joined(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        return lookup(ours, theirs, [key], how, nulls_match)
+
+    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+        return joined(rows, F.broadcast(table))
+    hot = list(_hot_keys(rows, table.limit(0), key))
+    if not hot:
+        return joined(rows, table)
+    is_hot = among(key, hot)
+    in_place = joined(rows.where(is_hot), F.broadcast(table.where(is_hot)))
+    return joined(rows.where(~is_hot), table).unionByName(in_place)
+
+
 def _salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Deal ``other`` out by position, which parts even copies, and send ``rows`` to each part."""
     n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), HOT_KEY_ROWS)

@@ -1,7 +1,14 @@
 import pytest
 
 from cartilha.operators.changes import changed_keys
-from cartilha.operators.joins import coalesce_merge, left_join, lookup, orphan_counts, upsert
+from cartilha.operators.joins import (
+    coalesce_merge,
+    left_join,
+    lookup,
+    orphan_counts,
+    split_lookup,
+    upsert,
+)
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -19,6 +26,17 @@ def test_lookup_matches_null_keys_only_when_asked(spark, either_plan):
     assert_same_rows(lookup(rows, table, ["k"], nulls_match=True), [*matched, (None, "none")])
 
 
+@pytest.mark.parametrize(
+    "how, nulls_match",
+    [("left", False), ("inner", True), ("left_semi", False), ("left_anti", True)],
+)
+def test_a_split_lookup_gives_the_rows_of_a_plain_one(spark, either_plan, how, nulls_match):
+    rows = spark.range(6000).selectExpr("id", "array(NULL, 1, -1, id)[int(id % 4)] AS k")
+    table = spark.range(100).selectExpr("nullif(id, 0) AS k", "-id AS v")
+    plain = lookup(rows, table, ["k"], how, nulls_match)
+    assert_same_rows(split_lookup(rows, table, "k", how, nulls_match), tuples(plain))
+
+
 def test_left_join_multiplies_repeats_and_keeps_the_unmatched(spark, either_plan):
     rows = frame(spark, "k int, a string", [(1, "x"), (1, "x"), (2, "y"), (None, "z")])
     other = frame(spark, "k int, b int", [(1, 10), (1, None), (3, 30), (None, 40)])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import left_join, lookup
+from cartilha.operators.joins import left_join, lookup, split_lookup
 from cartilha.plans.analysis.standings import attainment_transitions
 from cartilha.plans.layers.census import census_by_state
 from cartilha.plans.layers.gold import municipal_table
@@ -45,6 +45,12 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_a_split_lookup_spreads_copies_too_small_to_count_as_skew(spark, as_on_a_cluster):
+    copies, table = one_hot_key(spark).select("k"), spark.range(1000).selectExpr("id AS k", "id")
+    assert largest_task_share(lookup(copies, table, ["k"])) > 0.33
+    assert largest_task_share(split_lookup(copies, table, "k")) < 0.15
+
+
 def test_a_left_join_splits_a_hot_key_on_either_side(spark, kilobytes_count_as_skew):
     keys = spark.range(1000).selectExpr("id AS k")
     assert largest_task_share(left_join(keys, one_hot_key(spark), "k")) < 0.2
