@@ -71,6 +71,10 @@ class KneserNey(NamedTuple):
         """The natural logarithm of the chance of each n-gram's last symbol after the others."""
         return np.log(self.chances(keys, len(self.known)))
 
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which n-grams of full order are not in the arrays, and so get a backed-off chance."""
+        return self.known[-1][mix(keys)] == 0
+
 
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """Count a shorter n-gram by its different predecessors, unless it opens a sequence."""
@@ -93,24 +97,23 @@ def _discounts(ngrams: DataFrame) -> DataFrame:
     return ngrams.groupBy("model", "length").agg(*named(discounts=f"array({', '.join(discounts)})"))
 
 
-def fit_kneser_ney(
-    counts: DataFrame, order: int, n_symbols: int, max_ngrams: int = MAX_NGRAMS
-) -> KneserNey:
-    """Estimate from the count ``n`` of each ``key`` of full order, over ``n_symbols`` symbols.
-
-    Discounts and totals come from all counts. The arrays hold at most ``max_ngrams`` entries, so
-    they can be broadcast; the chance of any rarer n-gram goes to its context's backoff.
-    """
+def _stored_ngrams(counts: DataFrame, order: int) -> DataFrame:
     ngrams = stored(_adjusted_counts(stored(counts, "counts"), order), "ngrams")
-    ngrams = ngrams.selectExpr("*", f"key >> {MODEL_SHIFT} AS model")
+    return ngrams.selectExpr("*", f"key >> {MODEL_SHIFT} AS model")
+
+
+def _shares(ngrams: DataFrame) -> DataFrame:
+    """Each n-gram's discounted ``share`` of its context's count."""
     # A context has no more n-grams than there are symbols, and a model has one row per length.
     total = f"sum(n) OVER (PARTITION BY length, key >> {SYMBOL_BITS})"
-    estimated = ngrams.join(F.broadcast(_discounts(ngrams)), ["model", "length"]).selectExpr(
+    return ngrams.join(F.broadcast(_discounts(ngrams)), ["model", "length"]).selectExpr(
         "length", "key", f"(n - discounts[int(least(n, 3)) - 1]) / {total} AS share", "n"
     )
-    frequent = estimated.where(f"n >= {least_count_within(ngrams, max_ngrams)}")
-    lengths, keys, shares = fetched(frequent.drop("n"))
 
+
+def _arrays(held: DataFrame, order: int, n_symbols: int) -> KneserNey:
+    """The model in which a context leaves to shorter ones whatever its shares do not take."""
+    lengths, keys, shares = fetched(held.select("length", "key", "share"))
     model = KneserNey(n_symbols, [], [])
     for length in range(1, order + 1):
         key, share = keys[lengths == length], shares[lengths == length]
@@ -120,3 +123,37 @@ def fit_kneser_ney(
         model.known.append(SortedHashes(mix(key), interpolated.astype(np.float32), 0))
         model.backoffs.append(SortedHashes(mix(contexts), left.astype(np.float32), 1))
     return model
+
+
+def fit_kneser_ney(
+    counts: DataFrame, order: int, n_symbols: int, max_ngrams: int = MAX_NGRAMS
+) -> KneserNey:
+    """Estimate from the count ``n`` of each ``key`` of full order, over ``n_symbols`` symbols.
+
+    This is for a search that needs its whole model inside the task. Discounts and totals come from
+    all counts. The arrays hold at most ``max_ngrams`` entries, so they can be broadcast; the chance
+    of any rarer n-gram goes to its context's backoff.
+    """
+    ngrams = _stored_ngrams(counts, order)
+    frequent = _shares(ngrams).where(f"n >= {least_count_within(ngrams, max_ngrams)}")
+    return _arrays(frequent, order, n_symbols)
+
+
+def fit_unpruned_kneser_ney(
+    counts: DataFrame, order: int, n_symbols: int, broadcast_ngrams: int = MAX_NGRAMS
+) -> tuple[KneserNey, DataFrame]:
+    """The exact model of any corpus, as arrays and as a table of the n-grams that they lack.
+
+    The arrays hold at most ``broadcast_ngrams`` of full order, and all shorter ones and contexts,
+    whose number the symbols bound. The chance of a ``key`` in the table is what the arrays give it
+    plus its ``share``.
+    """
+    ngrams, full = _stored_ngrams(counts, order), f"length = {order}"
+    is_rare = f"{full} AND n < {least_count_within(ngrams.where(full), broadcast_ngrams)}"
+    shares = stored(_shares(ngrams), "shares")
+    rare = stored(shares.where(is_rare).select("key", "share"), "rare-ngrams")
+    # No n-gram ends in the start symbol, so one that does can hold its context's rare shares back.
+    stand_in = named(length=str(order), key=f"key & {-(2**SYMBOL_BITS)} | {START}")
+    withheld = rare.groupBy(*stand_in).agg(*named(share="sum(share)"))
+    held = shares.where(f"NOT ({is_rare})").drop("n").unionByName(withheld)
+    return _arrays(held, order, n_symbols), rare

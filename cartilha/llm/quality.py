@@ -6,8 +6,8 @@ two perplexities: of the words, which is high for gibberish and for another lang
 classes alone, which is low for lists, shouting and repetition. Each has a band per language, and a
 document is rejected on either side of either band.
 
-The counts of the frequent words are broadcast and those of the others are looked up by a join, so
-every word has its exact count whatever the size of the vocabulary.
+The frequent words and n-grams are broadcast and the others are looked up by joins, so nothing is
+pruned and the model is the same whatever the size of the corpus.
 """
 
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from cartilha.llm.kneser_ney import (
     MODEL_SHIFT,
     SYMBOL_BITS,
     KneserNey,
-    fit_kneser_ney,
+    fit_unpruned_kneser_ney,
     ngram_keys,
 )
 from cartilha.llm.tasks import Columns, count_keys, fetched, map_texts
@@ -68,6 +68,8 @@ _KINDS = _N_SHAPES * MAX_MODELS
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURES = ("word", "class")
 _MOMENTS = [f"{name}_{moment}" for name in _MEASURES for moment in ("mean", "square")]
+# What is listed of a token whose word or n-gram the tables lack. The part that they have is null.
+_RARE = {"key": "long", "word_nats": "float", "ngram": "long", "class_nats": "float"}
 
 
 def _occurs_again(keys: np.ndarray) -> np.ndarray:
@@ -145,7 +147,8 @@ class ProseTables(NamedTuple):
     def measure(self, batch: pa.RecordBatch) -> Columns:
         """The counts, and the mean and mean square of the surprise at each word and each class.
 
-        A word that the tables lack counts as seen once, and ``rare`` lists it with its surprise.
+        A word that the tables lack counts as seen once, and such an n-gram as never seen. ``rare``
+        lists their tokens with the surprise that this gave.
         """
         texts = Texts.of(batch["text"])
         words = texts.words()
@@ -159,18 +162,25 @@ class ProseTables(NamedTuple):
         for name, nats in zip(_MEASURES, (of_word, of_class), strict=True):
             mean, square = (part_sums(x, offsets) / np.diff(offsets) for x in (nats, nats**2))
             columns |= {f"{name}_mean": mean, f"{name}_square": square}
-        rare = np.flatnonzero(log_counts < 0)
-        nats = of_word[rare + np.searchsorted(words.offsets[1:], rare, "right")]
-        listed = pa.StructArray.from_arrays([keys[rare], nats.astype(np.float32)], ["key", "nats"])
-        columns["rare"] = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), listed)
-        return columns
+        has_word = np.insert(log_counts >= 0, words.offsets[1:], True)
+        has_ngram = ~self.ngrams.lacks(ngrams)
+        rare = np.flatnonzero(~(has_word & has_ngram))
+        fields = [
+            pa.array(np.insert(keys, words.offsets[1:], 0)[rare], mask=has_word[rare]),
+            pa.array(of_word[rare].astype(np.float32)),
+            pa.array(ngrams[rare], mask=has_ngram[rare]),
+            pa.array(of_class[rare].astype(np.float32), mask=has_ngram[rare]),
+        ]
+        listed = pa.StructArray.from_arrays(fields, list(_RARE))
+        return columns | {"rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), listed)}
 
 
 class ProseModel(NamedTuple):
-    """What the tasks hold, and the count ``n`` of each other repeated word's ``key``."""
+    """What the tasks hold; the count of each other repeated word, and the share of each n-gram."""
 
     tables: ProseTables
     rare_counts: DataFrame
+    rare_shares: DataFrame
 
 
 def _log_counts(
@@ -192,12 +202,13 @@ def fit_prose_model(
     order: int = ORDER,
     common_words: int = COMMON_WORDS,
     broadcast_words: int = BROADCAST_WORDS,
-    max_ngrams: int = MAX_NGRAMS,
+    broadcast_ngrams: int = MAX_NGRAMS,
 ) -> ProseModel:
     """Count every ``text`` into the model of its ``lang``.
 
     Each has ``common_words`` that are classes of their own. The arrays of all models together hold
-    at most ``broadcast_words`` other words, which has no effect on any result, and ``max_ngrams``.
+    at most ``broadcast_words`` other words and ``broadcast_ngrams`` n-grams of full order. Neither
+    bound has an effect on any result.
     """
     if _FIRST_WORD + common_words > 2**SYMBOL_BITS:
         raise ValueError(f"a model has at most {2**SYMBOL_BITS - _FIRST_WORD} common words")
@@ -220,29 +231,49 @@ def fit_prose_model(
         return alphabet.read(batch, texts, texts.words())[1]
 
     n_symbols = _FIRST_WORD + common_words - 1
-    ngrams = fit_kneser_ney(count_keys(rows, ngrams_of), order, n_symbols, max_ngrams)
+    ngrams, rare_shares = fit_unpruned_kneser_ney(
+        count_keys(rows, ngrams_of), order, n_symbols, broadcast_ngrams
+    )
     least = max(2, least_count_within(counts, broadcast_words))
     tables = ProseTables(alphabet, ngrams, *_log_counts(counts, keys, n, least))
-    return ProseModel(tables, counts.where(f"n > 1 AND n < {least}"))
+    return ProseModel(tables, counts.where(f"n > 1 AND n < {least}"), rare_shares)
+
+
+def _savings(tokens: DataFrame, model: ProseModel) -> DataFrame:
+    """Per ``number``, what the true counts of its rare tokens take off the sum of each moment."""
+
+    def saved(gained: DataFrame, *measures: str) -> DataFrame:
+        means = {f"{name}_mean": "gain" for name in measures}
+        squares = {f"{name}_square": f"gain * (2 * {name}_nats - gain)" for name in measures}
+        return gained.select("number", *named(**means, **squares))
+
+    shares = model.rare_shares.withColumnRenamed("key", "ngram")
+    backed_off = lookup(tokens.where("ngram IS NOT NULL"), shares, ["ngram"]).selectExpr(
+        "*", "log1p(nvl(share, 0) * exp(class_nats)) AS gain"
+    )
+    words = backed_off.selectExpr("number", "key", "float(word_nats - gain) AS word_nats")
+    words = words.unionByName(tokens.where("ngram IS NULL").select(words.columns))
+    counted = lookup(words, model.rare_counts, ["key"], "inner").selectExpr("*", "ln(n) AS gain")
+    both = saved(backed_off, *_MEASURES).unionByName(
+        saved(counted, "word"), allowMissingColumns=True
+    )
+    # Decimals add up alike in any order, so copies of a text get the very same figures.
+    totals = {f"saved_{name}": f"sum(CAST({name} AS DECIMAL(18, 9)))" for name in _MOMENTS}
+    return both.groupBy("number").agg(*named(**totals))
 
 
 def _measured(docs: DataFrame, model: ProseModel) -> DataFrame:
-    """Every row's counts and the moments of its surprise, with the rare words' counts put in."""
+    """Every row's counts and the moments of its surprise, with the rare tokens' counts put in."""
     shared = docs.sparkSession.sparkContext.broadcast(model.tables)
     layout = dict.fromkeys([*_COUNTS, "model"], "long") | dict.fromkeys(_MOMENTS, "double")
     rows = map_texts(
         docs.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text"),
         lambda batch: shared.value.measure(batch),
-        ddl(layout | {"rare": "array<struct<key: long, nats: float>>"}),
+        ddl(layout | {"rare": f"array<struct<{ddl(_RARE)}>>"}),
     )
     rows = stored(rows.select("*", *named(number="monotonically_increasing_id()")), "surprises")
-    uses = rows.selectExpr("number", "inline(rare)")
-    savings = {"word_mean": "ln(n)", "word_square": "ln(n) * (2 * nats - ln(n))"}
-    # Decimals add up alike in any order, so copies of a text get the very same figures.
-    totals = {f"saved_{name}": f"sum(CAST({x} AS DECIMAL(18, 9)))" for name, x in savings.items()}
-    counted = lookup(uses, model.rare_counts, ["key"], "inner")
-    saved = counted.groupBy("number").agg(*named(**totals))
-    exact = {name: f"{name} - double(nvl(saved_{name}, 0)) / (n_words + 1)" for name in savings}
+    saved = _savings(rows.selectExpr("number", "inline(rare)"), model)
+    exact = {name: f"{name} - double(nvl(saved_{name}, 0)) / (n_words + 1)" for name in _MOMENTS}
     others = [name for name in layout if name not in exact]
     return rows.join(saved, "number", "left").select("doc_id", *others, *named(**exact))
 

@@ -3,7 +3,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartilha.llm.kneser_ney import MODEL_SHIFT, START, SYMBOL_BITS, fit_kneser_ney, ngram_keys
+from cartilha.llm.kneser_ney import (
+    MODEL_SHIFT,
+    START,
+    SYMBOL_BITS,
+    fit_kneser_ney,
+    fit_unpruned_kneser_ney,
+    ngram_keys,
+)
 
 N_SYMBOLS = 40
 
@@ -40,9 +47,9 @@ def textbook_chance(counts: Counter, ngram: tuple) -> float:
     return (own + sum(map(discount, rivals)) * lower) / sum(rivals)
 
 
-def fitted(spark, **options):
+def fitted(spark, fit=fit_kneser_ney, **options):
     rows = [(key(gram, model), n) for model in (0, 1) for gram, n in trigrams(model).items()]
-    return fit_kneser_ney(spark.createDataFrame(rows, "key long, n long"), 3, N_SYMBOLS, **options)
+    return fit(spark.createDataFrame(rows, "key long, n long"), 3, N_SYMBOLS, **options)
 
 
 def test_ngrams_do_not_reach_into_the_sequence_before():
@@ -57,6 +64,16 @@ def test_each_model_follows_the_textbook_formula(spark):
     assert found == pytest.approx([textbook_chance(counts, gram) for gram in asked], rel=1e-5)
 
 
+def test_the_arrays_and_the_rare_shares_add_up_to_the_textbook_formula(spark):
+    (model, rare), counts = fitted(spark, fit_unpruned_kneser_ney, broadcast_ngrams=50), trigrams(1)
+    asked, shares = [*list(counts)[:40], (1, 1, 40), (40, 1, 2)], dict(rare.collect())
+    keys = np.array([key(gram, 1) for gram in asked])
+    assert 0 < len(trigrams(0)) + len(counts) - len(shares) <= 50
+    assert model.lacks(keys[:40]).tolist() == [k in shares for k in keys[:40]]
+    found = np.exp(model.log_probabilities(keys)) + [shares.get(k, 0) for k in keys]
+    assert found == pytest.approx([textbook_chance(counts, gram) for gram in asked], rel=1e-5)
+
+
 def test_a_model_of_bounded_size_still_sums_to_one(spark):
     model = fitted(spark, max_ngrams=200)
     assert 0 < sum(map(len, model.known)) <= 200

@@ -58,11 +58,13 @@ def test_both_sides_of_a_language_s_own_band_reject(spark):
     assert rows[0].word_low == rows[2].word_low != rows[1].word_low
 
 
-def test_words_beyond_the_broadcast_keep_their_counts(spark, as_on_a_cluster):
+def test_words_and_ngrams_beyond_the_broadcast_keep_their_counts(spark, as_on_a_cluster):
     texts = [doc.text for doc in odd_docs()] + [prose(n % 40, 200) for n in range(60)]
     docs = frame(spark, [Doc(n, text) for n, text in enumerate(texts)])
-    whole, joined = fit_prose_model(docs), fit_prose_model(docs, broadcast_words=5)
+    whole = fit_prose_model(docs)
+    joined = fit_prose_model(docs, broadcast_words=5, broadcast_ngrams=50)
     assert whole.rare_counts.isEmpty() and joined.rare_counts.count() > 1000
+    assert whole.rare_shares.isEmpty() and joined.rare_shares.count() > 1000
     expected, found = (sorted(judge_quality(docs, model).collect()) for model in (whole, joined))
     for ours, theirs in zip(found, expected, strict=True):
         assert ours[:8] == theirs[:8] and ours[8:] == pytest.approx(theirs[8:], rel=1e-5)
