@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import named
 from cartilha.llm.frames import stored
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import split_lookup
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -23,7 +23,7 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     renames = names.selectExpr(f"node AS {column}", "component AS _name")
-    joined = lookup(rows, renames, [column])
+    joined = split_lookup(rows, renames, column)
     return joined.selectExpr(
         f"* EXCEPT ({column}, _name)", f"coalesce(_name, {column}) AS {column}"
     )
@@ -34,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass the nodes draw lots, and those whose neighbourhoods have the same winner merge.
     That removes a constant share of the nodes whatever the graph's shape, so the passes are few
-    and ever smaller. A node with many links is reduced on the map side.
+    and ever smaller. A node with many links is reduced on the map side, and renamed where its links
+    lie. The result is stored.
     """
     links, passes = stored(links.distinct(), "links"), []
     while not passes or not links.isEmpty():
@@ -51,5 +52,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(merged.distinct(), "links")
     final = passes.pop()
     for names in reversed(passes):
-        final = _renamed(names, "component", final)
+        final = stored(_renamed(names, "component", final), "merges")
     return final

@@ -16,7 +16,7 @@ from cartilha.llm.repeats import remove_repeats
 from cartilha.llm.simhash import simhash_groups
 from cartilha.llm.tokenizing import token_pieces
 from cartilha.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import split_lookup
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = standard_targets(sizes)
     taken = mixing.mix_plan(sizes, targets).groupBy("member")
     taken = taken.agg(*named(taken="sum(n_words)", first_slot="min(slot)"))
-    rows = lookup(sizes.join(taken, "member", "left"), targets, ["source"], nulls_match=True)
+    rows = split_lookup(sizes, targets, "source", nulls_match=True).join(taken, "member", "left")
     return rows.selectExpr(
         "doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source", "first_slot"
     )

@@ -24,7 +24,7 @@ from cartilha.llm.frames import (
     stored,
     with_weight_before,
 )
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import lookup, split_lookup
 from cartilha.operators.ordering import running_total, with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,7 +121,7 @@ def mix_plan(
     quotas = targets.selectExpr("source", "source_size", "bigint(round(target)) AS quota")
     quotas = quotas.where("quota > 0")
     uses = (
-        lookup(sizes.where("size > 0"), quotas, ["source"], "inner", nulls_match=True)
+        split_lookup(sizes.where("size > 0"), quotas, "source", "inner", nulls_match=True)
         .selectExpr("*", "explode(sequence(0, int((quota - 1) DIV source_size))) AS epoch")
         .selectExpr("*", "struct(source) AS pool", f"xxhash64({seed}, epoch, member) AS draw")
     )

@@ -41,7 +41,7 @@ from cartilha.llm.suffix_array import permuted_lcp, suffix_array
 from cartilha.llm.tasks import Columns, map_partitions, slices, whole_groups
 from cartilha.llm.texts import Texts, binary_array
 from cartilha.operators.grouping import stack
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import split_lookup
 
 WINDOW_BYTES = 100
 SHARD_BYTES = 1024 * 1024
@@ -221,8 +221,8 @@ def _repeated_windows(texts: DataFrame, window: int, max_anchor_bytes: int) -> D
         if share == 1 or (hot := stored(hot, "hot-anchors")).isEmpty():
             to_sort.append(contested)
             break
-        to_sort.append(lookup(contested, hot, ["anchor"], "left_anti"))
-        crowded = lookup(contested, hot, ["anchor"], "left_semi")
+        to_sort.append(split_lookup(contested, hot, "anchor", "left_anti"))
+        crowded = split_lookup(contested, hot, "anchor", "left_semi")
         # Fragments fold batch by batch, so a task that is run again must get the same batches.
         sources = crowded.selectExpr(*_DOCUMENT, "start AS origin", "text")
         sources = sources.sortWithinPartitions(*_SOURCE)

@@ -20,7 +20,7 @@ from cartilha.llm.components import connected_components, merge_roots
 from cartilha.llm.frames import boxed, document_key, one_row_per, sieved, stored, with_group_totals
 from cartilha.llm.tasks import Columns, map_partitions, map_texts, whole_groups
 from cartilha.llm.texts import SPACE, Texts, is_space
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import split_lookup
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -136,8 +136,8 @@ def _buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame
         large = stored(large.selectExpr("bucket", masks), "large-buckets")
         if large.isEmpty():
             return settled.unionByName(members)
-        settled = settled.unionByName(lookup(members, large, ["bucket"], "left_anti"))
-        crowded = lookup(members, large, ["bucket"], "inner")
+        settled = settled.unionByName(split_lookup(members, large, "bucket", "left_anti"))
+        crowded = split_lookup(members, large, "bucket", "inner")
 
 
 def spanning_links(
@@ -167,7 +167,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     )
     rows = stored(rows, "fingerprints")
     linked = connected_components(spanning_links(rows, radius))
-    rows = lookup(rows, linked.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    rows = split_lookup(rows, linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
     rows = rows.select("document", "fingerprint", *named(component="nvl(component, fingerprint)"))
     return with_group_totals(
         stored(rows, "components"),

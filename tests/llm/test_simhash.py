@@ -96,3 +96,9 @@ def test_one_unchanged_row_of_each_component_stays(spark, unusual_docs):
 def test_the_report_on_typical_documents(spark, typical_data, typical_docs):
     expected = [(a, f"{value:016x}", b, c) for a, value, b, c in brute_force(typical_docs)]
     assert bag(jobs.near_duplicates(spark, typical_data)) == bag(expected)
+
+
+def test_a_node_with_most_of_the_links_joins_them_all(spark, as_on_a_cluster):
+    links = spark.range(1, 3001).selectExpr("if(id <= 2000, 0, -id) AS a", "id AS b")
+    sizes = connected_components(links).groupBy("component").count().select("count")
+    assert bag(sizes) == {(2001,): 1, (2,): 1000}
