@@ -1,10 +1,14 @@
 """Connected components, inside one task and across a cluster."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartilha.functions.sql import named
 from cartilha.llm.frames import stored
+from cartilha.llm.tasks import Columns, map_partitions
 from cartilha.operators.joins import split_lookup
 
 
@@ -21,6 +25,25 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
             roots = above
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Link each node straight to the one with the lowest lot that its own batch connects it to."""
+    for batch in batches:
+        ends, lots = (np.concatenate([batch[f"{x}a"], batch[f"{x}b"]]) for x in ("", "lot_"))
+        _, first, places = np.unique(lots, return_index=True, return_inverse=True)
+        nodes = ends[first]
+        yield {"a": nodes[merge_roots(np.arange(len(nodes)), *places.reshape(2, -1))], "b": nodes}
+
+
+def _shortened(links: DataFrame, seed: int) -> DataFrame:
+    """Links that connect the same nodes by shorter ways, whichever batches a task happens to get.
+
+    The hash of a 64-bit number is one to one, so no two nodes draw the same lot.
+    """
+    ends = links.select(*named(a="bigint(least(a, b))", b="bigint(greatest(a, b))")).distinct()
+    drawn = ends.select("*", *named(lot_a=f"xxhash64({seed}, a)", lot_b=f"xxhash64({seed}, b)"))
+    return stored(map_partitions(drawn, _stars, "a long, b long"), "links")
+
+
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     renames = names.selectExpr(f"node AS {column}", "component AS _name")
     joined = split_lookup(rows, renames, column)
@@ -30,14 +53,14 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of the links ``a``, ``b`` a ``component``, named after one of its nodes.
+    """Give each integer ``node`` of the links ``a``, ``b`` a ``component``: one of its nodes.
 
     In each pass the nodes draw lots, and those whose neighbourhoods have the same winner merge.
     That removes a constant share of the nodes whatever the graph's shape, so the passes are few
-    and ever smaller. A node with many links is reduced on the map side, and renamed where its links
-    lie. The result is stored.
+    and ever smaller, and a component whose links meet in one batch merges at once. A node with many
+    links is reduced on the map side, and renamed where its links lie. The result is stored.
     """
-    links, passes = stored(links.distinct(), "links"), []
+    links, passes = _shortened(links, 0), []
     while not passes or not links.isEmpty():
         seed = len(passes)
         winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
@@ -48,8 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         passes.append(names := stored(names, "merges"))
         merged = _renamed(_renamed(links, "a", names), "b", names).where("a != b")
-        merged = merged.select(*named(a="least(a, b)", b="greatest(a, b)"))
-        links = stored(merged.distinct(), "links")
+        links = _shortened(merged, len(passes))
     final = passes.pop()
     for names in reversed(passes):
         final = stored(_renamed(names, "component", final), "merges")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cartilha.llm import jobs
+from cartilha.llm import components, frames, jobs
 from cartilha.llm.components import connected_components
 from cartilha.llm.simhash import bucket_roots, drop_near_duplicates, simhash_groups, spanning_links
 from tests.llm.corpus import Doc, bag, frame, lowered, words
@@ -102,3 +102,20 @@ def test_a_node_with_most_of_the_links_joins_them_all(spark, as_on_a_cluster):
     links = spark.range(1, 3001).selectExpr("if(id <= 2000, 0, -id) AS a", "id AS b")
     sizes = connected_components(links).groupBy("component").count().select("count")
     assert bag(sizes) == {(2001,): 1, (2,): 1000}
+
+
+@pytest.mark.parametrize("batch_links", [60, 1000])
+def test_chains_merge_across_batches_and_at_once_in_one(spark, settings, monkeypatch, batch_links):
+    labels = []
+
+    def noted(rows, label):
+        labels.append(label)
+        return frames.stored(rows, label)
+
+    monkeypatch.setattr(components, "stored", noted)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_links})
+    found = connected_components(spark.range(200).selectExpr("id AS a", "id + 2 AS b")).collect()
+    assert sorted(row.node for row in found) == list(range(202))
+    assert len({row.component for row in found}) == 2
+    assert all((row.node - row.component) % 2 == 0 for row in found)
+    assert (labels.count("merges") == 1) == (batch_links > 200)
